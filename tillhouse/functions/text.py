@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 # What counts as padding. Other Unicode spaces are content.
 WHITESPACE = " \t\r\n"
 
+MIN_PHONE_LENGTH = 7
+
 
 def stripped(text: Column) -> Column:
     """The text without padding at its ends; null if nothing is left."""
@@ -20,3 +22,14 @@ def normalize_email(text: Column) -> Column:
 def normalize_phone(text: Column) -> Column:
     """The number's ASCII digits and plus signs, wherever they stand."""
     return F.nullif(F.regexp_replace(text, "[^0-9+]", ""), F.lit(""))
+
+
+def usable_email(text: Column) -> Column:
+    """The normalized address, or null for a placeholder without an ``@``."""
+    return F.when(text.contains("@"), normalize_email(text))
+
+
+def usable_phone(text: Column) -> Column:
+    """The normalized number, or null for a placeholder too short to dial."""
+    number = normalize_phone(text)
+    return F.when(F.length(number) >= MIN_PHONE_LENGTH, number)
