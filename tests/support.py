@@ -1,9 +1,12 @@
 """Helpers for building small tables and comparing results."""
 
+import csv
+import io
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import datetime
+from itertools import zip_longest
 from pathlib import Path
 
 import duckdb
@@ -14,6 +17,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse.contracts import TableContract
+from tillhouse.contracts.retail import DELIVERED_TABLES
+from tillhouse.operators.ordered import CROWD_SETTING
+
+# Makes a few rows behave like many: nothing is broadcast, and small keys count as crowded.
+AS_IF_LARGE = {
+    CROWD_SETTING: 3,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.shuffle.partitions": 3,
+}
 
 
 def data_folder(scale: str) -> str:
@@ -93,3 +106,46 @@ def _same(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
     return left == right
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A separate session on the same cluster, with other settings."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
+def put_file(folder: str | Path, name: str, content: str) -> None:
+    path = Path(folder) / name
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(content.encode())
+
+
+def file_contents(folder: str | Path) -> dict[str, str]:
+    """The text of every file below a folder, by its relative path."""
+    files = [path for path in Path(folder).rglob("*") if path.is_file()]
+    return {str(path.relative_to(folder)): path.read_bytes().decode() for path in files}
+
+
+def csv_records(content: str) -> list[list[str]]:
+    """A text's records, header first, as Python's own CSV reader sees them."""
+    lines = io.StringIO(content.removeprefix("\N{BYTE ORDER MARK}"), newline="")
+    return [record for record in csv.reader(lines) if record]
+
+
+def conformed(content: str, contract: TableContract) -> list[tuple]:
+    """A text's records in the contract's column order."""
+    header, *records = csv_records(content) or [[]]
+    by_name = [dict(reversed(list(zip_longest(header, record)))) for record in records]
+    return [tuple(row.get(field.header) or None for field in contract.fields) for row in by_name]
+
+
+def owner(file_name: str) -> TableContract | None:
+    """The table that a dropped file belongs to."""
+    owners = [table for table in DELIVERED_TABLES if table.name in file_name]
+    return owners[0] if owners and file_name.endswith(".csv") else None
+
+
+def table_rows(location: str | Path, name: str) -> list[dict]:
+    return pq.read_table(f"{location}/{name}.parquet").to_pylist()

@@ -12,10 +12,15 @@ from pathlib import Path
 _FOLDERS = sorted(Path(__file__).parent.glob("*/sql"))
 
 
+def sql_files(more_folders: Iterable[Path] = ()) -> dict[str, Path]:
+    """The file of every statement, by name."""
+    folders = [*_FOLDERS, *more_folders]
+    return {path.stem: path for folder in folders for path in folder.glob("*.sql")}
+
+
 def sql_for(name: str, more_folders: Iterable[Path] = ()) -> str:
     """One self-contained query over views that are named as the warehouse's tables."""
-    folders = [*_FOLDERS, *more_folders]
-    files = {path.stem: path for folder in folders for path in folder.glob("*.sql")}
+    files = sql_files(more_folders)
     parts: dict[str, str] = {}
 
     def include(part: str) -> None:

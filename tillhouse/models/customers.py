@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +23,7 @@ _TRAITS = ["recency_days", "invoices", "line_count"]
 def predict_repeat_purchase(
     spark: SparkSession, source: Source, cut: date = date(2024, 2, 1), horizon_days: int = 60
 ) -> DataFrame:
-    """The chance that a customer known before ``cut`` buys within the horizon, and whether they did.
+    """Each known customer's chance of buying in the horizon after ``cut``, and whether they did.
 
     A logistic regression is trained by moving the cut back one horizon, so both its inputs and
     its labels lie before ``cut``. If that leaves no buyers or no others to learn from, everyone
@@ -85,11 +85,11 @@ def customer_segments(spark: SparkSession, source: Source, segments: int = 5) ->
 
     features = _standardized(points)
     weighted = points.select(features.alias("features"), "count")
-    fits = run_concurrently(
-        spark,
-        lambda seed: KMeans(k=segments, weightCol="count", seed=seed, maxIter=100, tol=0.01).fit(weighted),
-        KMEANS_SEEDS,
-    )
+    starts = [
+        KMeans(k=segments, weightCol="count", seed=seed, maxIter=100, tol=0.01)
+        for seed in KMEANS_SEEDS
+    ]
+    fits = run_concurrently(spark, lambda start: start.fit(weighted), starts)
     model = min(fits, key=lambda fit: fit.summary.trainingCost)
     centers = [(invoices, lines, -recency) for recency, invoices, lines in model.clusterCenters()]
     numbers = F.lit([sorted(centers).index(center) + 1 for center in centers])

@@ -9,23 +9,22 @@ from tillhouse.contracts.retail import CUSTOMERS
 from tillhouse.functions.parsing import parse_date
 from tillhouse.functions.text import usable_email, usable_phone
 from tillhouse.operators.components import connected_components, link_to_least, with_cluster
-from tillhouse.operators.similarity import Agree, similar_groups
+from tillhouse.operators.similarity import Rule, similar_groups
 from tillhouse.operators.versions import typed_columns
+from tillhouse.plans.star import Source, open_store
 from tillhouse.session import checkpointed
-from tillhouse.sources.store import Store
-from tillhouse.sources.warehouse import open_store
 
-_NAME, _BORN = Agree("name", near=True), Agree("born")
-_EMAIL, _PHONE = Agree("email", near=True), Agree("phone", near=True)
-
-# No single field is enough: names repeat, and a household or a shop shares a telephone.
+# No single field is enough: names repeat, and a household or a shop shares a telephone. Similar
+# emails must have the same digits, because a different number is how namesakes tell theirs apart.
 MATCH_RULES = {
-    "same email, similar name": (Agree("email"), _NAME),
-    "same email, similar phone": (Agree("email"), _PHONE),
-    "same phone, similar name": (Agree("phone"), _NAME),
-    "similar phone, name and email": (_PHONE, _NAME, _EMAIL),
-    "same birth date, similar phone and name": (_BORN, _PHONE, _NAME),
-    "same birth date, similar name and email": (_BORN, _NAME, _EMAIL),
+    "same email, similar name": Rule(same=("email",), near=("name",)),
+    "same email, similar phone": Rule(same=("email",), near=("phone",)),
+    "same phone, similar name": Rule(same=("phone",), near=("name",)),
+    "same birth date, similar phone and name": Rule(same=("born",), near=("phone", "name")),
+    "same birth date, similar name and email": Rule(
+        same=("born", "email_digits"), near=("name", "email")
+    ),
+    "similar phone, name and email": Rule(same=("email_digits",), near=("phone", "name", "email")),
 }
 
 # The Latin letters that are a plain letter with marks, and that letter.
@@ -36,7 +35,7 @@ _PLAIN_LETTERS = {
 }
 
 
-def match_similar_customers(spark: SparkSession, source: str | Store) -> DataFrame:
+def match_similar_customers(spark: SparkSession, source: Source) -> DataFrame:
     """Match all staged and delivered customers, old versions included, by ``MATCH_RULES``."""
     store = open_store(spark, source)
     staged, delivered = store.staged(CUSTOMERS), store.delivered(CUSTOMERS)
@@ -57,9 +56,11 @@ def match_customers(customers: DataFrame) -> DataFrame:
         parse_date(F.col("cstmr_birthdate"), CUSTOMERS.date_formats).alias("born"),
     )
     records = checkpointed(records.dropna(subset=["cstmr_id"]).distinct())
+    records = records.withColumn("email_digits", F.regexp_replace("email", "[^0-9]+", ""))
     groups = checkpointed(similar_groups(records, "cstmr_id", MATCH_RULES))
     roots = connected_components(link_to_least(groups, ["rule", "block"], "cstmr_id"))
-    matched = groups.groupBy("cstmr_id").agg(F.sort_array(F.collect_set("rule")).alias("matched_by"))
+    rules_met = F.sort_array(F.collect_set("rule"))
+    matched = groups.groupBy("cstmr_id").agg(rules_met.alias("matched_by"))
     return with_cluster(matched, "cstmr_id", roots).select(
         "cstmr_id",
         F.col("cluster_id").alias("person_id"),

@@ -9,9 +9,10 @@ best lie at the top of the popularity chart of a sub-category that the customer
 else at the top of the overall chart.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.retail import total
 from tillhouse.operators.joins import join_on_keys
 from tillhouse.operators.ordered import OrderedGroups
 from tillhouse.plans.star import Source, open_star
@@ -37,63 +38,70 @@ def recommend(purchases: DataFrame, top: int) -> DataFrame:
 
     ``score`` is the model's chance that the customer's next pick is that product.
     """
-    own_chart = F.to_json(F.array(_GOODS))
-    purchases = checkpointed(purchases.withColumn("goods", own_chart))
+    purchases = checkpointed(purchases)
     tastes = checkpointed(
-        purchases.groupBy("cstmr_id", "goods")
+        purchases.groupBy("cstmr_id", _GOODS)
         .agg(F.count("*").alias("picks"))
-        .groupBy("cstmr_id")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("goods", "picks"))).alias("picks"),
-            F.sum("picks").alias("all_picks"),
-        )
+        .withColumn("all_picks", F.sum("picks").over(Window.partitionBy("cstmr_id")))
     )
     products = checkpointed(
-        purchases.groupBy("product_id", "goods", _GOODS).agg(F.count("*").alias("buyers"))
+        purchases.groupBy("product_id", _GOODS).agg(F.count("*").alias("buyers"))
     )
-    ranges = products.groupBy("goods").agg(F.sum("buyers").alias("goods_buyers"))
-    everyone, concentration = ranges.agg(F.sum("goods_buyers"), F.sum(F.pow("goods_buyers", 2))).first()
-    everyone = everyone or 1
-    prior = _prior_purchases(tastes, (concentration or 0) / everyone**2)
+    goods = products.groupBy(_GOODS).agg(F.sum("buyers").alias("goods_buyers"))
+    everyone, squares = goods.agg(total("goods_buyers"), total(F.pow("goods_buyers", 2))).first()
+    everyone = max(everyone, 1)
+    prior = prior_purchases(tastes, by_chance=squares / everyone**2)
 
     # A chart is read deep enough to leave ``top`` products after removing all that were bought.
-    depths = F.map_concat("picks", F.create_map(F.lit(_OVERALL), "all_picks"))
+    own_charts = tastes.withColumns({"chart": _own_chart(), "depth": F.col("picks") + top})
+    overall = tastes.select("cstmr_id", "all_picks").distinct().withColumns(
+        {"picks": F.lit(0), "chart": F.lit(_OVERALL), "depth": F.col("all_picks") + top}
+    )
+    liking = F.col("picks") / F.col("goods_buyers") + prior / everyone
+    score = liking * F.col("buyers") / (F.col("all_picks") + prior)
     candidates = (
-        tastes.select("*", F.explode(depths).alias("chart", "owned"))
-        .withColumn("place", F.explode(F.sequence(F.lit(0), F.col("owned") + top - 1)))
-        .join(_charts(join_on_keys(products, ranges, ["goods"])), ["chart", "place"])
-        .withColumn("own_picks", F.try_element_at("picks", "goods"))
-        .where((F.col("chart") != _OVERALL) | F.isnull("own_picks"))
+        overall.unionByName(own_charts.drop(_GOODS))
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.col("depth") - 1)))
+        .join(_charts(join_on_keys(products, goods, [_GOODS])), ["chart", "place"])
+        .select("cstmr_id", "product_id", _GOODS, score.alias("score"))
     )
-    weight = F.coalesce(F.col("own_picks") / F.col("goods_buyers"), F.lit(0.0)) + prior / everyone
-    score = weight * F.col("buyers") / (F.col("all_picks") + prior)
     best_first = Window.partitionBy("cstmr_id").orderBy(F.desc("score"), "product_id")
     return (
-        candidates.select("cstmr_id", "product_id", _GOODS, score.alias("score"))
-        .join(purchases, ["cstmr_id", "product_id"], "left_anti")
+        candidates.unionByName(purchases, allowMissingColumns=True)
+        .groupBy("cstmr_id", "product_id", _GOODS)
+        .agg(F.max("score").alias("score"), F.bool_and(F.isnotnull("score")).alias("is_new"))
+        .where("is_new")
         .withColumn("offer_rank", F.row_number().over(best_first))
         .where(F.col("offer_rank") <= top)
         .select("cstmr_id", "offer_rank", "product_id", _GOODS, "score")
     )
 
 
-def _charts(products: DataFrame) -> DataFrame:
-    """Each product's ``place`` from 0 by buyers, in its sub-category's chart and the overall one."""
-    listed = products.withColumn("chart", F.explode(F.array("goods", F.lit(_OVERALL))))
-    order = [F.desc("buyers"), F.asc("product_id")]
-    return OrderedGroups(listed, ["chart"]).with_sum_before(listed, "place", F.lit(1), order)
-
-
-def _prior_purchases(tastes: DataFrame, by_chance: float) -> float:
-    """The moment estimate of a Dirichlet prior's weight.
+def prior_purchases(tastes: DataFrame, by_chance: float) -> float:
+    """The moment estimate of the weight of a Dirichlet prior on tastes.
 
     It compares how often two purchases of one customer share a sub-category with how often two
     purchases of anyone do. Each customer has one vote, so a walk-in account does not decide it.
     """
-    picks = F.col("all_picks").cast("double")
-    alike = F.aggregate(F.map_values("picks"), F.lit(0.0), lambda pairs, n: pairs + n * (n - 1.0))
-    observed = tastes.agg(F.avg(F.try_divide(alike, picks * (picks - 1)))).first()[0]
+
+    def pairs(count: str) -> Column:
+        return F.col(count) * (F.col(count) - 1.0)
+
+    alike = F.sum(F.try_divide(pairs("picks"), pairs("all_picks"))).alias("alike")
+    observed = tastes.groupBy("cstmr_id").agg(alike).agg(F.avg("alike")).first()[0]
     if observed is None or observed <= by_chance:
         return MAX_PRIOR_PURCHASES
     weight = round((1 - observed) / (observed - by_chance), 3)
     return min(max(weight, MIN_PRIOR_PURCHASES), MAX_PRIOR_PURCHASES)
+
+
+def _own_chart() -> Column:
+    """The name of a sub-category's chart, which is never null and never that of the overall one."""
+    return F.to_json(F.array(_GOODS))
+
+
+def _charts(products: DataFrame) -> DataFrame:
+    """Each product's ``place``, from 0 by buyers, in its own chart and in the overall one."""
+    listed = products.withColumn("chart", F.explode(F.array(_own_chart(), F.lit(_OVERALL))))
+    order = [F.desc("buyers"), F.asc("product_id")]
+    return OrderedGroups(listed, ["chart"]).with_sum_before(listed, "place", F.lit(1), order)

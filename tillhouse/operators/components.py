@@ -40,7 +40,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def with_cluster(rows: DataFrame, member: str, roots: DataFrame) -> DataFrame:
-    """Add ``cluster_id`` and ``cluster_size`` from ``connected_components``; a lone id has size 1."""
+    """Add each member's ``cluster_id`` and ``cluster_size``; an id without edges is alone."""
     sizes = roots.groupBy(F.col("root").alias("cluster_id")).agg(F.count("*").alias("_others"))
     labeled = rows.join(roots.withColumnRenamed("node", member), member, "left").withColumn(
         "cluster_id", F.coalesce("root", member)

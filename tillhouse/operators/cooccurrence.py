@@ -22,7 +22,9 @@ TILE_ITEMS = 64
 _PAIR = ["item_a", "item_b"]
 
 
-def frequent_pairs(contents: DataFrame, min_baskets: int, tile_items: int = TILE_ITEMS) -> DataFrame:
+def frequent_pairs(
+    contents: DataFrame, min_baskets: int, tile_items: int = TILE_ITEMS
+) -> DataFrame:
     """The pairs ``item_a < item_b`` with at least ``min_baskets`` in common, as ``pair_baskets``.
 
     ``contents`` has one row per ``basket`` and ``item``, neither null, and is read several times.
@@ -50,7 +52,7 @@ def frequent_pairs(contents: DataFrame, min_baskets: int, tile_items: int = TILE
         .groupBy(*_PAIR)
         .agg(F.count("*").alias("proposed"))
     )
-    counted = _add_set_aside_baskets(proposed, set_aside, in_large)
+    counted = _add_set_aside(proposed, set_aside, in_large)
     return counted.where(F.col("pair_baskets") >= min_baskets)
 
 
@@ -85,7 +87,7 @@ def _pairs_by_tile(entries: DataFrame, tile_items: int) -> DataFrame:
     )
 
 
-def _add_set_aside_baskets(pairs: DataFrame, set_aside: DataFrame, in_large: DataFrame) -> DataFrame:
+def _add_set_aside(pairs: DataFrame, set_aside: DataFrame, in_large: DataFrame) -> DataFrame:
     """Complete each pair's count with the set-aside baskets that hold both of its items.
 
     One that both items set aside counts at once; one that only one did is looked up for the other.

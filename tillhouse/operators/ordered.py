@@ -6,6 +6,7 @@ then takes in the totals of the ranges before it.
 """
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -16,12 +17,28 @@ from tillhouse.session import checkpointed
 CROWD_SETTING = "spark.tillhouse.crowdedKeyRows"
 DEFAULT_CROWD = 250_000
 
-# Crowded keys are known by their 8-byte hashes, so this bounds a broadcast at 8 MB.
-MAX_BROADCAST_KEYS = 1_000_000
+# Up to this many crowded keys are singled out. With more, every key is treated as crowded.
+MAX_LISTED_KEYS = 1000
 
 Order = Sequence[Column | str]
 
 
+class _Running(NamedTuple):
+    """An aggregate over a window, over a whole range, and over a later and an earlier result."""
+
+    over_rows: Callable[[Column], Column]
+    over_range: Callable[[Column], Column]
+    combine: Callable[[Column, Column], Column]
+
+
+_SUM = _Running(F.sum, F.sum, lambda later, earlier: F.coalesce(later + earlier, later, earlier))
+_LAST_KNOWN = _Running(
+    lambda value: F.last(value, ignorenulls=True),
+    lambda value: F.max_by(value, F.when(value.isNotNull(), F.col("_position"))),
+    F.coalesce,
+)
+
+
 class OrderedGroups:
     """The groups of ``rows`` by ``keys``, measured once and reusable for any subset of the rows.
 
@@ -31,67 +48,58 @@ class OrderedGroups:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         crowd = int(rows.sparkSession.conf.get(CROWD_SETTING, str(DEFAULT_CROWD)))
+        key_hash = F.xxhash64(*keys)
+        sizes = rows.groupBy(key_hash.alias("hash")).count().where(F.col("count") > crowd)
+        listed = [key.hash for key in sizes.orderBy("hash").take(MAX_LISTED_KEYS + 1)]
         self._keys = list(keys)
-        sizes = rows.groupBy(F.xxhash64(*keys).alias("_crowded_key")).count()
-        crowded = checkpointed(sizes.where(F.col("count") > crowd).select("_crowded_key"))
-        self.crowded_keys = crowded.count()
-        self._crowded = F.broadcast(crowded) if self.crowded_keys <= MAX_BROADCAST_KEYS else crowded
+        self.any_crowded = bool(listed)
+        self._is_crowded = key_hash.isin(listed) if len(listed) <= MAX_LISTED_KEYS else F.lit(True)
 
     def with_previous(self, rows: DataFrame, name: str, value: Column, order: Order) -> DataFrame:
         """Add the last non-null ``value`` among the key's earlier rows."""
-        return self._running(rows, name, value, order, _last_known, F.coalesce)
+        return self._with_running(rows, name, value, order, _LAST_KNOWN)
 
     def with_sum_before(self, rows: DataFrame, name: str, value: Column, order: Order) -> DataFrame:
         """Add the sum of ``value`` over the key's earlier rows; 0 for its first."""
-        summed = self._running(rows, name, value, order, F.sum, _add)
+        summed = self._with_running(rows, name, value, order, _SUM)
         return summed.withColumn(name, F.coalesce(name, F.lit(0)))
 
     def thin_copies(self, rows: DataFrame) -> DataFrame:
         """Reduce identical rows of crowded keys to one, for callers that discard them anyway."""
-        if not self.crowded_keys:
+        if not self.any_crowded:
             return rows
-        ordinary, crowded = self._split(rows)
-        return ordinary.unionByName(crowded.distinct())
-
-    def _split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        is_crowded = F.xxhash64(*self._keys) == F.col("_crowded_key")
-        return (
-            rows.join(self._crowded, is_crowded, "left_anti"),
-            rows.join(self._crowded, is_crowded, "left_semi"),
-        )
+        return rows.where(~self._is_crowded).unionByName(rows.where(self._is_crowded).distinct())
 
-    def _running(
-        self,
-        rows: DataFrame,
-        name: str,
-        value: Column,
-        order: Order,
-        aggregate: Callable[[Column], Column],
-        combine: Callable[[Column, Column], Column],
+    def _with_running(
+        self, rows: DataFrame, name: str, value: Column, order: Order, running: _Running
     ) -> DataFrame:
-        """Aggregate over earlier rows; ``combine(later, earlier)`` joins two partial results."""
-        keys = self._keys
-        whole_key = aggregate(value).over(_earlier_rows(keys, order))
-        if not self.crowded_keys:
+        keys, key_range = self._keys, [*self._keys, "_range"]
+        whole_key = running.over_rows(value).over(_earlier_rows(keys, order))
+        if not self.any_crowded:
             return rows.withColumn(name, whole_key)
 
-        ordinary, crowded = self._split(rows)
         # Range bounds come from a sample, so the assignment is stored before it is used twice.
         ranged = checkpointed(
-            crowded.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
+            rows.where(self._is_crowded)
+            .repartitionByRange(*keys, *order)
+            .sortWithinPartitions(*keys, *order)
+            .withColumn("_range", F.spark_partition_id())
+            .withColumn("_position", F.monotonically_increasing_id())
         )
-        key_range = [*keys, "_range"]
-        inside = ranged.withColumn(name, aggregate(value).over(_earlier_rows(key_range, order)))
-        following = F.lead(F.lit(True)).over(Window.partitionBy(*key_range).orderBy(*order))
-        range_ends = inside.withColumn("_following", following).where(F.col("_following").isNull())
-        range_total = combine(value, F.col(name))
-        carried = range_ends.select(
-            *key_range, aggregate(range_total).over(_earlier_rows(keys, ["_range"])).alias("_carry")
+        earlier_ranges = running.over_rows(F.col("_total")).over(_earlier_rows(keys, ["_range"]))
+        carried = (
+            ranged.groupBy(*key_range)
+            .agg(running.over_range(value).alias("_total"))
+            .select(*key_range, earlier_ranges.alias("_carry"))
         )
-        completed = join_on_keys(inside, carried, key_range).withColumn(
-            name, combine(F.col(name), F.col("_carry"))
+        own_range = running.over_rows(value).over(_earlier_rows(key_range, ["_position"]))
+        crowded = (
+            join_on_keys(ranged, carried, key_range)
+            .withColumn(name, own_range)
+            .withColumn(name, running.combine(F.col(name), F.col("_carry")))
+            .drop("_range", "_position", "_carry")
         )
-        return ordinary.withColumn(name, whole_key).unionByName(completed.drop("_range", "_carry"))
+        return rows.where(~self._is_crowded).withColumn(name, whole_key).unionByName(crowded)
 
 
 def standings(

@@ -2,12 +2,14 @@
 
 Two texts are *near* if dropping at most one character from each makes them equal, which covers a
 missing, extra, wrong or swapped character. So nearness is an equality on each text's variants,
-and records are grouped instead of compared: a rule's first field forms blocks, and each further
+and records are grouped instead of compared: a rule's exact fields form blocks, and each near
 field splits the blocks that still hold more than one id. No pairs are formed and no block is cut
 short, however large.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -17,11 +19,14 @@ from tillhouse.operators.joins import join_on_keys
 from tillhouse.session import checkpointed
 
 
-class Agree(NamedTuple):
-    """One condition of a rule. A null agrees with nothing."""
+class Rule(NamedTuple):
+    """The columns that must be the ``same`` and those that must be ``near``; null is neither.
 
-    column: str
-    near: bool = False
+    Put the most selective ``near`` column first.
+    """
+
+    same: tuple[str, ...] = ()
+    near: tuple[str, ...] = ()
 
 
 def variant_hashes(text: Column) -> Column:
@@ -34,45 +39,40 @@ def variant_hashes(text: Column) -> Column:
     )
 
 
-def similar_groups(records: DataFrame, member: str, rules: Mapping[str, Sequence[Agree]]) -> DataFrame:
+def similar_groups(records: DataFrame, member: str, rules: Mapping[str, Rule]) -> DataFrame:
     """Rows of ``rule``, ``block`` and ``member`` for each group of two or more matching ids.
 
-    An id may have several records. Put a rule's most selective condition first.
+    An id may have several records, but no record may be repeated.
     """
-    applicable = [
-        F.when(F.forall(F.array(*[F.isnotnull(c.column) for c in rule]), lambda ok: ok), name)
+    starts = [
+        F.when(
+            reduce(and_, map(F.isnotnull, [*rule.same, *rule.near])),
+            F.struct(F.lit(name).alias("rule"), F.xxhash64(F.lit(name), *rule.same).alias("block")),
+        )
         for name, rule in rules.items()
     ]
-    blocks = records.select(
-        "*", F.explode(F.array_compact(F.array(*applicable))).alias("rule"), F.lit(0).alias("block")
-    )
-    for step in range(max(map(len, rules.values()))):
-        variants = [
-            F.when(F.col("rule") == name, _variants(rule[step]))
+    blocks = records.select("*", F.inline(F.array_compact(F.array(*starts))))
+    for step in range(max(1, *[len(rule.near) for rule in rules.values()])):
+        texts = [
+            F.when(F.col("rule") == name, F.col(rule.near[step]))
             for name, rule in rules.items()
-            if step < len(rule)
+            if step < len(rule.near)
         ]
-        unchanged = F.array(F.lit(0).cast("long"))
-        blocks = _split(blocks, F.coalesce(*variants, unchanged), member, records.columns)
+        blocks = _split(blocks, F.coalesce(*texts, F.lit("")), member, records.columns)
     return blocks.select("rule", "block", member).distinct()
 
 
-def _variants(condition: Agree) -> Column:
-    value = F.col(condition.column)
-    return variant_hashes(value) if condition.near else F.array(F.xxhash64(value))
-
-
-def _split(blocks: DataFrame, variants: Column, member: str, fields: list[str]) -> DataFrame:
+def _split(blocks: DataFrame, text: Column, member: str, fields: list[str]) -> DataFrame:
     """Split blocks by shared variants. Parts with the same records get one name, and so merge."""
-    part = ["rule", "block", "variant"]
-    tried = blocks.withColumn("variant", F.explode(variants))
+    part = ["block", "_variant"]
+    tried = (
+        blocks.withColumns({"_record": F.xxhash64("rule", *fields), "_text": text})
+        .withColumn("_variant", F.explode(variant_hashes(F.col("_text"))))
+    )
     shared = (
         tried.groupBy(*part)
-        .agg(
-            (F.min(member) < F.max(member)).alias("shared"),
-            F.bit_xor(F.xxhash64(*fields)).alias("_members"),
-        )
-        .where("shared")
+        .agg((F.min(member) < F.max(member)).alias("_shared"), F.bit_xor("_record").alias("_name"))
+        .where("_shared")
     )
-    renamed = join_on_keys(tried, shared, part).select(*fields, "rule", F.col("_members").alias("block"))
-    return checkpointed(renamed.distinct())
+    parts = join_on_keys(tried, shared, part).select(*fields, "rule", F.col("_name").alias("block"))
+    return checkpointed(parts.distinct())

@@ -51,7 +51,7 @@ def run_daily(
         "load": load,
         "weather": lambda: fetch_missing_weather(staging, weather, run, time_zone),
         "snapshots": lambda: rebuild_snapshots([*contracts, WEATHER], staging, serving),
-        "fact": lambda: publish_fact(Star(serving, stored=True), serving),
+        "fact": lambda: publish_fact(Star(staging, snapshots=serving), serving),
     }
     folders = Folders(spark)
     executed = []

@@ -87,12 +87,8 @@ def refresh_fact_increment(
     return refresh_fact(warehouse, warehouse, since)
 
 
-def _loaded_since(staging: Store, contract: TableContract, since: datetime) -> DataFrame:
-    return staging.staged(contract).where(F.col("created_at") >= time_literal(since))
-
-
 def _reloaded_lines(staging: Store, since: datetime) -> DataFrame:
-    late = with_typed_key(_loaded_since(staging, TRANSACTIONS, since), TRANSACTIONS)
+    late = with_typed_key(staging.staged_since(TRANSACTIONS, since), TRANSACTIONS)
     return late.select(*_LINE_KEY).distinct()
 
 
@@ -110,7 +106,7 @@ def _reloaded_ids(staging: Store, contract: TableContract, name: str, since: dat
 
 
 def _store_days_with_new_weather(star: Star, since: datetime) -> DataFrame:
-    fetched = _loaded_since(star.store, WEATHER, since).select(
+    fetched = star.store.staged_since(WEATHER, since).select(
         F.col("weather_date").alias("sale_day"),
         *[round_coordinate(F.col(name)).alias(name) for name in PLACE],
     )
@@ -121,7 +117,7 @@ def _line_groups(staging: Store) -> DataFrame:
     """The key of every staged line version, and the fact row that it would count in."""
     return with_typed_key(staging.staged(TRANSACTIONS), TRANSACTIONS).select(
         *_LINE_KEY,
-        *[typed_column(TRANSACTIONS, source).alias(name) for source, name in _GROUP_COLUMNS.items()],
+        *[typed_column(TRANSACTIONS, own).alias(name) for own, name in _GROUP_COLUMNS.items()],
     )
 
 

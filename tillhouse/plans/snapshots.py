@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.contracts import TableContract
 from tillhouse.contracts.retail import CUSTOMERS, STAGED_TABLES, TRANSACTIONS, WEATHER
-from tillhouse.functions.dates import time_literal
 from tillhouse.operators.changes import newer_rows
 from tillhouse.operators.history import validity_periods
 from tillhouse.operators.joins import join_on_keys
@@ -55,11 +54,6 @@ def publish_history(contract: TableContract, staging: Store, target: Store) -> N
     target.replace(f"history_{contract.name}", validity_periods(staging.staged(contract), contract))
 
 
-def read_snapshot(store: Store, contract: TableContract) -> DataFrame:
-    """A table's stored snapshot."""
-    return store.read(contract.snapshot_table, contract.snapshot_schema)
-
-
 def summarize_snapshots(
     contracts: Sequence[TableContract], staging: Store, snapshots: Store
 ) -> DataFrame:
@@ -69,7 +63,7 @@ def summarize_snapshots(
 
     def summary(contract: TableContract) -> DataFrame:
         return (
-            value_counts(read_snapshot(snapshots, contract), contract.columns)
+            value_counts(snapshots.snapshot(contract), contract.columns)
             .groupBy("column_name")
             .agg(
                 F.lit(staged_rows[contract]).cast("long").alias("staged_rows"),
@@ -110,9 +104,9 @@ def merge_customer_snapshot(
     """
     warehouse = Warehouse.trial(spark, location)
     warehouse.replace(CUSTOMERS.snapshot_table, Star(warehouse, before=since).current(CUSTOMERS))
-    later = warehouse.staged(CUSTOMERS).where(F.col("created_at") >= time_literal(since))
+    later = warehouse.staged_since(CUSTOMERS, since)
     actions = merge_into_snapshot(later, CUSTOMERS, warehouse).select("cstmr_id", "merge_action")
-    merged = join_on_keys(read_snapshot(warehouse, CUSTOMERS), actions, CUSTOMERS.key, "left")
+    merged = join_on_keys(warehouse.snapshot(CUSTOMERS), actions, CUSTOMERS.key, "left")
     return merged.fillna("untouched", ["merge_action"])
 
 
@@ -125,4 +119,4 @@ def customer_history(spark: SparkSession, location: str) -> DataFrame:
 
 def _try_rebuild(warehouse: Warehouse, contract: TableContract) -> DataFrame:
     rebuild_snapshots([contract], warehouse, warehouse)
-    return read_snapshot(warehouse, contract)
+    return warehouse.snapshot(contract)

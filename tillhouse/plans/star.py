@@ -13,7 +13,7 @@ from tillhouse.functions.retail import SALE, store_tier
 from tillhouse.functions.weather import round_coordinate
 from tillhouse.operators.versions import current_rows
 from tillhouse.sources.store import Store
-from tillhouse.sources.warehouse import open_store
+from tillhouse.sources.warehouse import Warehouse
 
 PLACE = ["latitude", "longitude"]
 SALE_PLACE_DAY = ["sale_day", *PLACE]
@@ -33,21 +33,22 @@ class Star:
     """The current, typed rows of a store's tables.
 
     They are worked out from staging on each use, optionally as they stood ``before`` a load time.
-    With ``stored``, the snapshot tables are read instead, which spares every report that shuffle.
+    Given a store of ``snapshots``, those are read instead, which spares every report that shuffle.
     """
 
-    def __init__(self, store: Store, stored: bool = False, before: datetime | None = None):
-        if stored and before:
+    def __init__(
+        self, store: Store, snapshots: Store | None = None, before: datetime | None = None
+    ):
+        if snapshots and before:
             raise ValueError("Stored snapshots cannot be read as of an earlier time.")
         self.store = store
-        self._stored = stored
+        self._snapshots = snapshots
         self._before = before
 
     def current(self, contract: TableContract, *columns: str) -> DataFrame:
         """A table's current rows; all columns and lineage unless some are named."""
-        if self._stored:
-            snapshot = self.store.read(contract.snapshot_table, contract.snapshot_schema)
-            return snapshot.select(*columns) if columns else snapshot
+        if self._snapshots:
+            return self._snapshots.snapshot(contract).select(list(columns) or "*")
         return current_rows(self.staged(contract), contract, columns or None)
 
     def staged(self, contract: TableContract) -> DataFrame:
@@ -113,4 +114,11 @@ Source = str | Store | Star
 
 def open_star(spark: SparkSession, source: Source) -> Star:
     """The star itself, or the one over a store or a warehouse location."""
-    return source if isinstance(source, Star) else Star(open_store(spark, source))
+    if isinstance(source, Star):
+        return source
+    return Star(source if isinstance(source, Store) else Warehouse(spark, source))
+
+
+def open_store(spark: SparkSession, source: Source) -> Store:
+    """The store behind a source, for reports that look at more than current rows."""
+    return open_star(spark, source).store

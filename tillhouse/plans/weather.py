@@ -5,6 +5,8 @@ filled from that log. So the source is asked once however often Spark reads the
 place-days keep their reason, and a run that stops between the two writes asks nothing again.
 """
 
+from collections.abc import Sequence
+from datetime import date
 from itertools import count, islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,18 +23,18 @@ from tillhouse.functions.weather import (
     request_query,
     round_coordinate,
 )
-from tillhouse.operators.versions import typed_column, typed_columns
+from tillhouse.operators.versions import latest_per_key, typed_column, typed_columns
 from tillhouse.run import TRIAL_RUN, Run
 from tillhouse.session import checkpointed
 from tillhouse.sources.store import Store
-from tillhouse.sources.warehouse import Warehouse, open_store
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.sources.weather import (
     OK,
     RECORDED_RESPONSES,
+    RECORDED_SCHEMA,
     UNAVAILABLE,
     RecordedWeatherSource,
     WeatherSource,
-    reduce_answers,
 )
 
 ATTEMPTS = "weather_attempts"
@@ -80,75 +82,65 @@ def cache_coordinate(coordinate: Column) -> Column:
     return round_coordinate(coordinate).try_cast(COORDINATE)
 
 
-def uncached(place_days: DataFrame, store: Store) -> DataFrame:
-    """The place-days that the cache has no row for."""
-    cached = store.staged(WEATHER).select(
-        "weather_date",
-        *[cache_coordinate(F.col(name)).alias(name) for name in ("latitude", "longitude")],
-    )
-    return place_days.join(cached, PLACE_DAY, "left_anti")
-
-
-def missing_place_days(store: Store) -> DataFrame:
-    """The place-days with a staged line that the cache lacks."""
-    return uncached(sold_place_days(store.staged(TRANSACTIONS), store.staged(STORES)), store)
-
-
 def with_request(place_days: DataFrame, time_zone: str) -> DataFrame:
     """Add the ``request`` that asks for each place-day."""
     return place_days.withColumn("request", request_query(*map(F.col, PLACE_DAY), time_zone))
 
 
-def latest_attempts(store: Store) -> DataFrame:
-    """The last logged request for each place-day. Its ``attempt`` counts the requests made."""
-    details = ["attempt", "outcome", "city", "country", *MEASURES]
-    return (
-        store.read_or_empty(ATTEMPTS, ATTEMPTS_SCHEMA)
-        .groupBy(*PLACE_DAY)
-        .agg(F.max(F.struct(*details)).alias("last"))
-        .select(*PLACE_DAY, "last.*")
-    )
-
-
-def next_requests(place_days: DataFrame, store: Store, *final_outcomes: str) -> DataFrame:
-    """Number the next ``attempt`` for each place-day whose last one had no final outcome."""
-    last = latest_attempts(store).select(*PLACE_DAY, "attempt", "outcome")
-    return (
-        place_days.join(last, PLACE_DAY, "left")
-        .where(F.col("outcome").isNull() | ~F.col("outcome").isin(*final_outcomes))
-        .withColumn("attempt", F.coalesce("attempt", F.lit(0)) + 1)
-        .drop("outcome")
-    )
-
-
-def ask_and_log(
-    requests: DataFrame,
-    source: WeatherSource,
-    store: Store,
-    run: Run,
-    time_zone: str,
-    tries: int = 1,
-) -> None:
-    """Make the requests and append every answer, usable or not, to the log."""
-    answers = source.ask(with_request(requests, time_zone), tries)
-    logged = answers.withColumn("requested_at", time_literal(run.time))
-    store.append(ATTEMPTS, logged.select(*ATTEMPTS_SCHEMA.names))
-
-
-def cache_logged_answers(store: Store, run: Run) -> None:
-    """Append each usable answer in the log whose place-day the cache lacks."""
-    fresh = uncached(latest_attempts(store).where(F.col("outcome") == OK), store)
-    batch_id = F.lit(f"{run.time:%Y-%m-%d %H:%M:%S}")
-    store.append(WEATHER.staging_table, fresh.select(*WEATHER.columns, *lineage(run, batch_id)))
+class WeatherCache:
+    """A store's cached weather and its log of requests. Given ``days``, only those are read."""
+
+    def __init__(self, store: Store, days: Sequence[date] | None = None):
+        self._store = store
+        self._in_scope = F.lit(True) if days is None else F.col("weather_date").isin(*days)
+
+    def uncached(self, place_days: DataFrame) -> DataFrame:
+        """The place-days that the cache has no row for."""
+        coordinates = [cache_coordinate(F.col(name)).alias(name) for name in PLACE_DAY[1:]]
+        cached = self._store.staged(WEATHER).where(self._in_scope)
+        return place_days.join(cached.select("weather_date", *coordinates), PLACE_DAY, "left_anti")
+
+    def missing(self) -> DataFrame:
+        """The uncached place-days of all staged lines."""
+        staged = self._store.staged
+        return self.uncached(sold_place_days(staged(TRANSACTIONS), staged(STORES)))
+
+    def latest_attempts(self) -> DataFrame:
+        """The last logged request for each place-day. Its ``attempt`` counts the requests made."""
+        log = self._store.read_or_empty(ATTEMPTS, ATTEMPTS_SCHEMA).where(self._in_scope)
+        return latest_per_key(log, PLACE_DAY, ["attempt"])
+
+    def next_requests(self, place_days: DataFrame, *final_outcomes: str) -> DataFrame:
+        """Number the next ``attempt`` for each place-day whose last one had no final outcome."""
+        last = self.latest_attempts().select(*PLACE_DAY, "attempt", "outcome")
+        return (
+            place_days.join(last, PLACE_DAY, "left")
+            .where(F.isnull("outcome") | ~F.col("outcome").isin(*final_outcomes))
+            .withColumn("attempt", F.coalesce("attempt", F.lit(0)) + 1)
+            .drop("outcome")
+        )
+
+    def log(self, answers: DataFrame, run: Run) -> None:
+        """Append every answer, usable or not, to the log. This is what makes the requests."""
+        logged = answers.withColumn("requested_at", time_literal(run.time))
+        self._store.append(ATTEMPTS, logged.select(*ATTEMPTS_SCHEMA.names))
+
+    def fill_from_log(self, run: Run) -> None:
+        """Append each usable answer in the log whose place-day the cache lacks."""
+        fresh = self.uncached(self.latest_attempts().where(F.col("outcome") == OK))
+        fetch_time = F.lit(f"{run.time:%Y-%m-%d %H:%M:%S}")
+        rows = fresh.select(*WEATHER.columns, *lineage(run, fetch_time))
+        self._store.append(WEATHER.staging_table, rows)
 
 
 def fetch_missing_weather(
     store: Store, source: WeatherSource, run: Run, time_zone: str = DEFAULT_TIME_ZONE
 ) -> None:
     """Ask once for each missing place-day. A rejected one stays missing for the next run."""
-    requests = next_requests(missing_place_days(store), store, OK)
-    ask_and_log(requests, source, store, run, time_zone)
-    cache_logged_answers(store, run)
+    cache = WeatherCache(store)
+    requests = cache.next_requests(cache.missing(), OK)
+    cache.log(source.ask(with_request(requests, time_zone)), run)
+    cache.fill_from_log(run)
 
 
 def backfill_weather(
@@ -164,33 +156,20 @@ def backfill_weather(
     Give a live service ``max_passes``, since it may fail for ever. What is still open is found
     from the log, so a stopped or limited backfill goes on where it left off.
     """
-    open_days = missing_place_days(store)
+    cache = WeatherCache(store)
+    open_days = cache.missing()
     for _ in islice(count(), max_passes):
-        requests = checkpointed(next_requests(open_days, store, OK, UNAVAILABLE))
+        requests = checkpointed(cache.next_requests(open_days, OK, UNAVAILABLE))
         if requests.isEmpty():
             break
-        ask_and_log(requests, source, store, run, time_zone, tries_per_pass)
+        cache.log(source.ask(with_request(requests, time_zone), tries_per_pass), run)
         open_days = requests.drop("attempt")
-    cache_logged_answers(store, run)
+    cache.fill_from_log(run)
 
 
 def recorded_source(store: Store) -> RecordedWeatherSource:
     """The source that replays a store's ``weather_responses``."""
-    return RecordedWeatherSource(store.read(RECORDED_RESPONSES))
-
-
-def weather_requests(
-    spark: SparkSession, source: str | Store, time_zone: str = DEFAULT_TIME_ZONE
-) -> DataFrame:
-    """The calls that the weather job would make, without making them."""
-    return with_request(missing_place_days(open_store(spark, source)), time_zone)
-
-
-def weather_daily_rollup(spark: SparkSession, source: str | Store) -> DataFrame:
-    """Each recorded response's daily measures, or the reason why it has none."""
-    return reduce_answers(open_store(spark, source).read(RECORDED_RESPONSES)).select(
-        "response_id", *PLACE_DAY, "outcome", *MEASURES
-    )
+    return RecordedWeatherSource(store.read(RECORDED_RESPONSES, RECORDED_SCHEMA))
 
 
 def enrich_weather(spark: SparkSession, location: str, run: Run = TRIAL_RUN) -> DataFrame:
@@ -204,7 +183,7 @@ def weather_backfill(spark: SparkSession, location: str, run: Run = TRIAL_RUN) -
     """Trial run: backfill from the recorded responses; return how each place-day ended."""
     warehouse = Warehouse.trial(spark, location)
     backfill_weather(warehouse, recorded_source(warehouse), run)
-    return latest_attempts(warehouse.without_base()).select(
+    return WeatherCache(warehouse.without_base()).latest_attempts().select(
         *PLACE_DAY,
         F.col("attempt").alias("requests"),
         (F.col("outcome") == OK).alias("filled"),

@@ -19,7 +19,10 @@ SCORE_STEPS = 5
 def sales_by_customer_group(spark: SparkSession, source: Source) -> DataFrame:
     """Each category's sales by the customer's country, gender and age on the day of the sale."""
     star = open_star(spark, source)
-    customers = star.current(CUSTOMERS, "cstmr_id", "cstmr_cntry", "cstmr_gender", "cstmr_birthdate")
+    customers = star.current(
+        CUSTOMERS, "cstmr_id", "cstmr_cntry", "cstmr_gender", "cstmr_birthdate"
+    )
+    age = completed_years(F.col("cstmr_birthdate"), F.col("sale_day"))
     gender = F.col("cstmr_gender")
     known_gender = gender.isin(*CUSTOMERS.field("cstmr_gender").allowed_values)
     return (
@@ -29,7 +32,7 @@ def sales_by_customer_group(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy(
             F.col("cstmr_cntry").alias("customer_country"),
             F.when(known_gender, gender).otherwise("unknown").alias("gender"),
-            age_band(completed_years(F.col("cstmr_birthdate"), F.col("sale_day"))).alias("age_band"),
+            age_band(age).alias("age_band"),
             "product_category",
         )
         .agg(
@@ -64,7 +67,9 @@ def customer_value_scores(spark: SparkSession, source: Source) -> DataFrame:
         "invoices": "frequency_score",
         "net_spend": "spend_score",
     }
-    tables = run_concurrently(spark, lambda pair: standings(customers, ["currency"], *pair), rated.items())
+    tables = run_concurrently(
+        spark, lambda value: standings(customers, ["currency"], value, rated[value]), rated
+    )
     placed = join_on_keys(customers, customers.groupBy("currency").count(), ["currency"])
     for value, table in zip(rated, tables):
         placed = join_on_keys(placed, table, ["currency", value])

@@ -11,16 +11,15 @@ from tillhouse.functions.lineage import batch_of, batch_time
 from tillhouse.operators.profile import profile_columns
 from tillhouse.operators.quality import any_of, missing_flags, range_flags
 from tillhouse.operators.stack import for_each_table
+from tillhouse.plans.star import Source, open_store
 from tillhouse.sources.csv_text import declared_headers, record_blocks, split_fields
 from tillhouse.sources.deliveries import DROP_FILES, DROP_FILES_SCHEMA
 from tillhouse.sources.files import owning_table
 from tillhouse.sources.ledger import SUCCESS, read_ledger
-from tillhouse.sources.store import Store
-from tillhouse.sources.warehouse import open_store
 
 
 def drop_file_checks(
-    spark: SparkSession, source: str | Store, contracts: Sequence[TableContract] = DELIVERED_TABLES
+    spark: SparkSession, source: Source, contracts: Sequence[TableContract] = DELIVERED_TABLES
 ) -> DataFrame:
     """For each dropped file of a table: how its header and its records depart from the contract."""
     files = open_store(spark, source).read(DROP_FILES, DROP_FILES_SCHEMA)
@@ -53,7 +52,7 @@ def drop_file_checks(
 
 
 def batch_backlog(
-    spark: SparkSession, source: str | Store, contracts: Sequence[TableContract] = WATCHED_TABLES
+    spark: SparkSession, source: Source, contracts: Sequence[TableContract] = WATCHED_TABLES
 ) -> DataFrame:
     """Every delivered batch with its size, its time and what the ledger knows about it.
 
@@ -93,7 +92,7 @@ def batch_backlog(
 
 
 def quality_by_batch(
-    spark: SparkSession, source: str | Store, contract: TableContract = TRANSACTIONS
+    spark: SparkSession, source: Source, contract: TableContract = TRANSACTIONS
 ) -> DataFrame:
     """Incomplete rows, values out of range and repeated keys in each delivered batch."""
     incomplete, out_of_range = F.col("incomplete"), F.col("out_of_range")
@@ -114,7 +113,7 @@ def quality_by_batch(
 
 
 def column_profile(
-    spark: SparkSession, source: str | Store, contracts: Sequence[TableContract] = WATCHED_TABLES
+    spark: SparkSession, source: Source, contracts: Sequence[TableContract] = WATCHED_TABLES
 ) -> DataFrame:
     """Exact statistics of every delivered column, as a basis for writing its rules."""
     store = open_store(spark, source)

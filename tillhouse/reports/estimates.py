@@ -10,9 +10,7 @@ from tillhouse.contracts.retail import TRANSACTIONS, WATCHED_TABLES
 from tillhouse.operators.profile import distinct_sketch, estimate_distinct_values
 from tillhouse.operators.stack import for_each_table
 from tillhouse.operators.versions import typed_columns
-from tillhouse.plans.star import Source, open_star
-from tillhouse.sources.store import Store
-from tillhouse.sources.warehouse import open_store
+from tillhouse.plans.star import Source, open_star, open_store
 
 ID_COLUMNS = ("str_id", "cstmr_id", "trn_prd_id", "emply_id")
 
@@ -52,7 +50,7 @@ def approx_invoice_rollup(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def approx_uniqueness_check(
-    spark: SparkSession, source: str | Store, contracts: Sequence[TableContract] = WATCHED_TABLES
+    spark: SparkSession, source: Source, contracts: Sequence[TableContract] = WATCHED_TABLES
 ) -> DataFrame:
     """Estimated distinct and surplus values of every staged column."""
     store = open_store(spark, source)
@@ -80,14 +78,15 @@ def approx_line_total_quantiles(spark: SparkSession, source: Source) -> DataFram
 
 
 def approx_dominant_ids(
-    spark: SparkSession, source: str | Store, min_share: float = 0.0045
+    spark: SparkSession, source: Source, min_share: float = 0.0045
 ) -> DataFrame:
     """The ids whose estimated share of the staged lines is at least ``min_share``.
 
     One scan feeds a frequent-items sketch per column. Given the sketch's error, the default
     finds every id with 0.5% of the rows and none with under 0.4%.
     """
-    ids = open_store(spark, source).staged(TRANSACTIONS).select(*typed_columns(TRANSACTIONS, ID_COLUMNS))
+    lines = open_store(spark, source).staged(TRANSACTIONS)
+    ids = lines.select(*typed_columns(TRANSACTIONS, ID_COLUMNS))
     most_that_fit = F.lit(min(TRACKED_IDS, round(2 / min_share)))
     sketches = [
         F.call_function("approx_top_k", F.col(name), most_that_fit, F.lit(TRACKED_IDS)).alias(name)
@@ -96,14 +95,15 @@ def approx_dominant_ids(
     return (
         ids.agg(F.count("*").alias("total_rows"), *sketches)
         .unpivot("total_rows", list(ID_COLUMNS), "column_name", "frequent")
-        .select("column_name", F.inline("frequent").alias("id_value", "estimated_rows"), "total_rows")
+        .select("column_name", F.inline("frequent"), "total_rows")
+        .withColumnsRenamed({"item": "id_value", "count": "estimated_rows"})
         .dropna(subset=["id_value"])
         .where(F.col("estimated_rows") >= F.col("total_rows") * min_share)
     )
 
 
 def sample_invoices(
-    spark: SparkSession, source: str | Store, share: float = 0.05, seed: int = 0
+    spark: SparkSession, source: Source, share: float = 0.05, seed: int = 0
 ) -> DataFrame:
     """Every staged row of a random ``share`` of the invoices.
 

@@ -18,9 +18,7 @@ from tillhouse.functions.retail import money_total
 from tillhouse.operators.history import unreadable_value_counts, version_conflicts
 from tillhouse.operators.stack import for_each_table, union_all
 from tillhouse.operators.versions import typed_column
-from tillhouse.plans.star import SALE_PLACE_DAY, Source, open_star
-from tillhouse.sources.store import Store
-from tillhouse.sources.warehouse import open_store
+from tillhouse.plans.star import SALE_PLACE_DAY, Source, open_star, open_store
 
 # The columns of each table that hold another table's key.
 FOREIGN_KEYS = {
@@ -35,7 +33,7 @@ FOREIGN_KEYS = {
 
 
 def cast_failures(
-    spark: SparkSession, source: str | Store, contracts: Sequence[TableContract] = DELIVERED_TABLES
+    spark: SparkSession, source: Source, contracts: Sequence[TableContract] = DELIVERED_TABLES
 ) -> DataFrame:
     """Every staged value that cannot take its declared type, and whether it is still current."""
     store = open_store(spark, source)
@@ -45,7 +43,7 @@ def cast_failures(
 
 
 def key_conflicts(
-    spark: SparkSession, source: str | Store, contract: TableContract = TRANSACTIONS
+    spark: SparkSession, source: Source, contract: TableContract = TRANSACTIONS
 ) -> DataFrame:
     """The keys that were staged more than once: resent, corrected or contradicting themselves."""
     return version_conflicts(open_store(spark, source).staged(contract), contract)

@@ -13,13 +13,12 @@ from tillhouse.operators.joins import join_on_keys
 from tillhouse.operators.ordered import exact_median
 from tillhouse.operators.stack import for_each_table
 from tillhouse.operators.versions import newest_by_aggregate
+from tillhouse.plans.star import Source, open_store
 from tillhouse.sources.ledger import FAIL, SUCCESS, read_ledger, successes
-from tillhouse.sources.store import Store
-from tillhouse.sources.warehouse import open_store
 
 
 def ledger_reconciliation(
-    spark: SparkSession, source: str | Store, contracts: Sequence[TableContract] = DELIVERED_TABLES
+    spark: SparkSession, source: Source, contracts: Sequence[TableContract] = DELIVERED_TABLES
 ) -> DataFrame:
     """The rows that staging holds for each batch against those that the ledger recorded."""
     store = open_store(spark, source)
@@ -47,7 +46,7 @@ def ledger_reconciliation(
     )
 
 
-def load_health(spark: SparkSession, source: str | Store) -> DataFrame:
+def load_health(spark: SparkSession, source: Source) -> DataFrame:
     """Attempts, failures, rows and seconds per table and day.
 
     ``unresolved`` counts the entries whose batch has not been loaded on any day.
@@ -78,7 +77,7 @@ def load_health(spark: SparkSession, source: str | Store) -> DataFrame:
     )
 
 
-def late_arrivals(spark: SparkSession, source: str | Store) -> DataFrame:
+def late_arrivals(spark: SparkSession, source: Source) -> DataFrame:
     """Per store, the days between a sale and the first load of its line.
 
     A lag above one day has missed the next daily run. The quantiles are exact, and are read from

@@ -25,10 +25,9 @@ def fiscal_sales_rollup(spark: SparkSession, source: Source) -> DataFrame:
     periods = ["fiscal_year", "fiscal_quarter", "fiscal_month"]
     calendar = date_dimension(date_spine(spark)).withColumnRenamed("full_date", "sale_day")
     on_weekend = F.when(F.col("weekday_indicator") == "Weekend", F.col("trn_line_ttl"))
+    measures = ["trn_invc_id", "trn_line_ttl", "trn_qty"]
     invoices = (
-        star.lines(
-            "sale_day", "currency", "store_id", "product_id", "trn_invc_id", "trn_line_ttl", "trn_qty"
-        )
+        star.lines("sale_day", "currency", "store_id", "product_id", *measures)
         .join(star.products(), "product_id")
         .join(star.stores(), "store_id")
         .join(calendar, "sale_day")
@@ -60,7 +59,7 @@ def fiscal_sales_rollup(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def numbered_campaigns(star: Star) -> DataFrame:
-    """The campaigns with a ``campaign`` number, which is cheaper to shuffle than their six columns."""
+    """The campaigns with a ``campaign`` number, which is cheaper to shuffle than their key."""
     return checkpointed(star.campaigns().withColumn("campaign", F.monotonically_increasing_id()))
 
 

@@ -55,7 +55,8 @@ def store_sales_trend(spark: SparkSession, source: Source) -> DataFrame:
         .dropna()
     )
     by_store = Window.partitionBy("store_id")
-    until = F.coalesce(F.date_sub(F.lead("sold_on").over(by_store.orderBy("sold_on")), 1), "sold_on")
+    next_sale = F.lead("sold_on").over(by_store.orderBy("sold_on"))
+    until = F.coalesce(F.date_sub(next_sale, 1), "sold_on")
     day_total = F.when(F.col("sale_day") == F.col("sold_on"), F.col("sold")).otherwise(0)
     series = (
         sold.withColumn("until", until)

@@ -1,13 +1,35 @@
-"""Sales seen against the weather."""
+"""The state of the weather cache, and sales seen against the weather."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.retail import total
-from tillhouse.functions.weather import is_wet, rain_band, temperature_band
+from tillhouse.functions.weather import (
+    DEFAULT_TIME_ZONE,
+    MEASURES,
+    PLACE_DAY,
+    is_wet,
+    rain_band,
+    temperature_band,
+)
 from tillhouse.operators.versions import latest_per_key
-from tillhouse.plans.star import DAY_WEATHER, PLACE, Source, open_star
+from tillhouse.plans.star import DAY_WEATHER, PLACE, Source, open_star, open_store
+from tillhouse.plans.weather import WeatherCache, with_request
 from tillhouse.reports.stores import daily_invoices
+from tillhouse.sources.weather import RECORDED_RESPONSES, RECORDED_SCHEMA, reduce_answers
+
+
+def weather_requests(
+    spark: SparkSession, source: Source, time_zone: str = DEFAULT_TIME_ZONE
+) -> DataFrame:
+    """The calls that the weather job would make, without making them."""
+    return with_request(WeatherCache(open_store(spark, source)).missing(), time_zone)
+
+
+def weather_daily_rollup(spark: SparkSession, source: Source) -> DataFrame:
+    """Each recorded response's daily measures, or the reason why it has none."""
+    responses = open_store(spark, source).read(RECORDED_RESPONSES, RECORDED_SCHEMA)
+    return reduce_answers(responses).select("response_id", *PLACE_DAY, "outcome", *MEASURES)
 
 
 def sales_by_weather(spark: SparkSession, source: Source) -> DataFrame:
@@ -88,6 +110,6 @@ def fill_weather_gaps(spark: SparkSession, source: Source, carry_days: int = 3)
         .when(F.isnull("latitude") | F.isnull("longitude"), "no_location")
         .otherwise("missing")
     )
-    return latest_per_key(tried, ["store_id", "sale_day"], ["source_date"]).select(
-        "store_id", "sale_day", "line_count", coverage.alias("coverage"), "source_date", *DAY_WEATHER
+    return latest_per_key(tried, ["store_id", day], ["source_date"]).select(
+        "store_id", day, "line_count", coverage.alias("coverage"), "source_date", *DAY_WEATHER
     )

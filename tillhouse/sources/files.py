@@ -50,8 +50,8 @@ def list_files(spark: SparkSession, *folders: str) -> DataFrame:
 
     A missing folder is empty. Spark's own file sources would leave out empty files.
     """
-    qualified = Folders(spark).qualified
-    roots = spark.range(0, 1, 1, 1).select(F.explode(F.lit([*map(qualified, folders)])).alias("path"))
+    paths = [*map(Folders(spark).qualified, folders)]
+    roots = spark.range(0, 1, 1, 1).select(F.explode(F.lit(paths)).alias("path"))
     top = _on_executors(roots, partial(_entries, name="", recursive=False), _LISTING)
     spread = top.repartition(spark.sparkContext.defaultParallelism)
     return _on_executors(spread, _files_below, _LISTING).where("not is_folder").drop("is_folder")

@@ -30,6 +30,11 @@ class Folders:
         filesystem, target = self._open(f"{escape_glob(folder)}/{pattern}")
         return sorted(found.getPath().toString() for found in filesystem.globStatus(target) or ())
 
+    def size(self, folder: str) -> int:
+        """The bytes in all files below a folder."""
+        filesystem, target = self._open(folder)
+        return filesystem.getContentSummary(target).getLength()
+
     def create(self, folder: str) -> None:
         filesystem, target = self._open(folder)
         filesystem.mkdirs(target)

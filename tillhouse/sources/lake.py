@@ -44,10 +44,15 @@ def require_outside(folder: str, watched: str) -> None:
 
 
 def batch_folders(spark: SparkSession, cleaned: str, contract: TableContract) -> dict[str, str]:
-    """The path and batch name of every folder that holds a batch of the table."""
+    """The path and name of each of a table's batches, but for those still being written."""
     batch_name = re.compile(re.escape(contract.prefix) + BATCH_SUFFIX)
-    paths = Folders(spark).glob(cleaned, f"{escape_glob(contract.prefix)}_*")
-    return {path: last_part(path) for path in paths if batch_name.fullmatch(last_part(path))}
+    folders, pattern = Folders(spark), f"{escape_glob(contract.prefix)}_*"
+    unfinished = set(folders.glob(cleaned, f"{pattern}/_temporary"))
+    return {
+        path: last_part(path)
+        for path in folders.glob(cleaned, pattern)
+        if batch_name.fullmatch(last_part(path)) and f"{path}/_temporary" not in unfinished
+    }
 
 
 def read_batches(

@@ -1,12 +1,14 @@
 """What the jobs need from the place that holds their tables."""
 
 from abc import ABC, abstractmethod
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.contracts import TableContract
+from tillhouse.functions.dates import time_literal
 from tillhouse.session import apply_job_defaults
 
 
@@ -57,6 +59,14 @@ class Store(ABC):
         read = self.read if contract.staged_as_text else self.read_or_empty
         return read(contract.staging_table, contract.staging_schema)
 
+    def staged_since(self, contract: TableContract, since: datetime) -> DataFrame:
+        """The versions that were loaded at or after a time."""
+        return self.staged(contract).where(F.col("created_at") >= time_literal(since))
+
+    def snapshot(self, contract: TableContract) -> DataFrame:
+        """A table's current rows, as last stored."""
+        return self.read(contract.snapshot_table, contract.snapshot_schema)
+
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer can see is empty."""

@@ -10,7 +10,7 @@ table's first content and is never written to.
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -20,14 +20,17 @@ from pyspark.sql.types import StructType
 
 from tillhouse.contracts import TableContract
 from tillhouse.operators.changes import DELETED, apply_changes
+from tillhouse.operators.joins import matching_any
 from tillhouse.operators.stack import union_all
 from tillhouse.operators.versions import latest_per_key
 from tillhouse.session import new_shared_path
 from tillhouse.sources.folders import Folders, escape_glob, working_folder
-from tillhouse.sources.store import Store
+from tillhouse.sources.store import Store, empty_table
 
-# Upserts that readers merge before the next one folds them all into a new copy.
-MAX_PENDING_UPSERTS = 32
+# Pending upserts are folded into a new copy once there are this many and they hold this share
+# of the table's bytes. The share keeps the rewriting in proportion to the changes.
+FOLD_AFTER_UPSERTS = 16
+FOLD_AT_SHARE = 0.2
 
 DEFAULT_BYTES_PER_TRIGGER = 8 << 30
 
@@ -72,15 +75,16 @@ class Warehouse(Store):
         return bool(self._data_paths(name, markers)) or self._inherits(name, markers)
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        markers = self._markers(name)
-        parts = [self._base.read(name, schema)] if self._inherits(name, markers) else []
-        if paths := self._data_paths(name, markers):
-            reader = self.spark.read.option("recursiveFileLookup", True)
-            reader = reader.schema(schema) if schema else reader
-            parts.append(reader.parquet(*map(escape_glob, paths)))
-        if not parts:
-            raise FileNotFoundError(f"There is no table {name} in {self.location}")
-        return self._with_upserts(union_all(parts), markers[1:])
+        return self._read(name, schema, narrow=lambda rows: rows)
+
+    def lookup(self, name: str, schema: StructType, keys: DataFrame) -> DataFrame:
+        """The rows of an upserted table that have one of ``keys``; none if it is missing.
+
+        The keys are applied before pending upserts are merged, so only the matches are shuffled.
+        """
+        if not self.exists(name):
+            return empty_table(self.spark, schema)
+        return self._read(name, schema, narrow=lambda rows: matching_any(rows, keys))
 
     def read_stream(
         self, name: str, schema: StructType, bytes_per_trigger: int = DEFAULT_BYTES_PER_TRIGGER
@@ -135,7 +139,7 @@ class Warehouse(Store):
         flag = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
         changes = changes.withColumn(DELETED, flag).withMetadata(DELETED, {"key": list(key)})
         markers = self._markers(name)
-        if 0 < len(markers) <= MAX_PENDING_UPSERTS:
+        if markers and not self._due_for_folding(markers):
             live, number = markers[-1].copy, markers[-1].number + 1
             changes.write.parquet(f"{live}/_upserts/upsert={number}", mode="overwrite")
             self._commit(live, markers, token)
@@ -174,14 +178,32 @@ class Warehouse(Store):
     def _inherits(self, name: str, markers: list[_Marker]) -> bool:
         return not markers and self._base is not None and self._base.exists(name)
 
-    def _with_upserts(self, rows: DataFrame, upserts: list[_Marker]) -> DataFrame:
+    def _due_for_folding(self, markers: list[_Marker]) -> bool:
+        live, size = markers[-1].copy, self._folders.size
+        enough_upserts = len(markers) > FOLD_AFTER_UPSERTS
+        return enough_upserts and size(f"{live}/_upserts") >= size(live) * FOLD_AT_SHARE
+
+    def _read(
+        self, name: str, schema: StructType | None, narrow: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        markers = self._markers(name)
+        parts = [self._base.read(name, schema)] if self._inherits(name, markers) else []
+        if paths := self._data_paths(name, markers):
+            reader = self.spark.read.option("recursiveFileLookup", True)
+            reader = reader.schema(schema) if schema else reader
+            parts.append(reader.parquet(*map(escape_glob, paths)))
+        if not parts:
+            raise FileNotFoundError(f"There is no table {name} in {self.location}")
+        rows, upserts = narrow(union_all(parts)), markers[1:]
         if not upserts:
             return rows
+
         folder = f"{upserts[0].copy}/_upserts"
         changes = self.spark.read.option("basePath", folder).parquet(
             *[f"{escape_glob(folder)}/upsert={marker.number}" for marker in upserts]
         )
         key = changes.schema[DELETED].metadata["key"]
+        changes = narrow(changes)
         if len(upserts) > 1:
             changes = latest_per_key(changes, key, ["upsert"])
         return apply_changes(rows, changes.select(*rows.columns, DELETED), key)
@@ -192,8 +214,3 @@ def working_tables(spark: SparkSession) -> Iterator[Warehouse]:
     """An empty warehouse for a job's intermediate results, which lasts as long as the block."""
     with working_folder(spark) as folder:
         yield Warehouse(spark, folder)
-
-
-def open_store(spark: SparkSession, source: "str | Store") -> Store:
-    """The store itself, or the warehouse at a location."""
-    return source if isinstance(source, Store) else Warehouse(spark, source)

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import types as T
 
 from tillhouse.functions.weather import PLACE_DAY, daily_measures, parse_answer, usable_series
 from tillhouse.operators.ordered import OrderedGroups
@@ -22,6 +22,15 @@ from tillhouse.operators.ordered import OrderedGroups
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 RECORDED_RESPONSES = "weather_responses"
+RECORDED_SCHEMA = (
+    T.StructType()
+    .add("response_id", T.LongType())
+    .add("weather_date", T.DateType())
+    .add("latitude", T.DecimalType(8, 4))
+    .add("longitude", T.DecimalType(8, 4))
+    .add("http_status", T.IntegerType())
+    .add("body", T.StringType())
+)
 
 # The public Open-Meteo archive.
 ARCHIVE_URL = "https://archive-api.open-meteo.com/v1/archive"
@@ -113,7 +122,7 @@ class HttpWeatherSource(WeatherSource):
                     bodies = pa.array([body for _, body in responses], pa.string())
                     yield batch.append_column("http_status", statuses).append_column("body", bodies)
 
-        schema = StructType([*requests.schema]).add("http_status", "integer").add("body", "string")
+        schema = f"{requests.schema.toDDL()}, http_status int, body string"
         answers = requests.repartition(self._tasks).mapInArrow(call_all, schema)
         return answers.withColumn("unavailable", F.col("http_status").isin(400, 404))
 
@@ -144,5 +153,6 @@ class RecordedWeatherSource(WeatherSource):
         attempt = F.col("attempt")
         ahead = requests.withColumn("attempt", F.explode(F.sequence(attempt, attempt + tries - 1)))
         closing = F.min(F.when(F.col("outcome").isin(OK, UNAVAILABLE), attempt))
-        answers = super().ask(ahead).withColumn("_last", closing.over(Window.partitionBy(PLACE_DAY)))
+        last = closing.over(Window.partitionBy(*PLACE_DAY))
+        answers = super().ask(ahead).withColumn("_last", last)
         return answers.where(attempt <= F.coalesce("_last", attempt)).drop("_last")

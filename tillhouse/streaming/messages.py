@@ -25,7 +25,8 @@ def store_messages(messages: DataFrame, folder: str, settings: StreamSettings) -
     nearly all of a live topic belongs to today, which would leave one task to write it.
     """
     schema = TRANSACTIONS.text_schema.add(UNPARSED, StringType())
-    line = F.from_json(F.col("value").cast("string"), schema, {"columnNameOfCorruptRecord": UNPARSED})
+    text = F.col("value").cast("string")
+    line = F.from_json(text, schema, {"columnNameOfCorruptRecord": UNPARSED})
     lines = messages.select(line.alias("line")).select("line.*")
     writer = lines.withColumn("sale_day", delivered_sale_day()).writeStream.format("parquet")
     return settings.start(writer.partitionBy("sale_day").option("path", folder))

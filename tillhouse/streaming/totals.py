@@ -9,7 +9,6 @@ from tillhouse.contracts.retail import TRANSACTIONS
 from tillhouse.functions.dates import hour_start
 from tillhouse.functions.retail import money_total, total
 from tillhouse.operators.conform import normalize_table
-from tillhouse.operators.joins import matching_any
 from tillhouse.operators.quality import counts_by_metric, violation_flags
 from tillhouse.operators.versions import newest_by_aggregate, typed_column, typed_columns
 from tillhouse.plans.star import PLACE, Star
@@ -108,8 +107,7 @@ def total_daily_category_sales(
         with working_tables(warehouse.spark) as working:
             shares = working.keep("shares", _shares(working.keep("lines", lines), star))
             if warehouse.last_token(DAILY_SALES) != token:
-                counted = warehouse.read_or_empty(COUNTED_LINES, shares.schema)
-                replaced = matching_any(counted, shares.select(*line_key))
+                replaced = warehouse.lookup(COUNTED_LINES, shares.schema, shares.select(*line_key))
                 moves = shares.unionByName(replaced.withColumn("sign", -F.col("sign")))
                 deltas = working.keep("deltas", _net(moves.where("sign != 0"), _DAY_KEY))
                 days = updated_totals(warehouse, DAILY_SALES, deltas, _DAY_KEY, "line_count")

@@ -12,14 +12,11 @@ from tillhouse.operators.versions import typed_column
 from tillhouse.plans.exports import delivered_sale_day
 from tillhouse.plans.star import PLACE, Star
 from tillhouse.plans.weather import (
-    ask_and_log,
+    WeatherCache,
     cache_coordinate,
-    cache_logged_answers,
-    latest_attempts,
     named_place_days,
-    next_requests,
     recorded_source,
-    uncached,
+    with_request,
 )
 from tillhouse.run import Run, utc_now
 from tillhouse.sources.store import Store
@@ -47,17 +44,19 @@ def fetch_weather_on_arrival(
     ).dropna()
 
     def fetch(arrived: DataFrame, _token: str) -> None:
+        # The days are bounded by the calendar, and let Parquet skip the rest of the cache.
+        days = arrived.agg(F.collect_set("weather_date")).first()[0]
+        cache, now = WeatherCache(store, days), replace(run, time=utc_now())
         places = Star(store).stores().select(
             "store_id",
             *[cache_coordinate(F.col(name)).alias(name) for name in PLACE],
             F.col("store_city").alias("city"),
             F.col("store_country").alias("country"),
         )
-        wanted = uncached(named_place_days(places.join(arrived.distinct(), "store_id")), store)
-        first_requests = next_requests(wanted, store).where(F.col("attempt") == 1)
-        now = replace(run, time=utc_now())
-        ask_and_log(first_requests, source, store, now, time_zone)
-        cache_logged_answers(store, now)
+        wanted = cache.uncached(named_place_days(places.join(arrived.distinct(), "store_id")))
+        first_requests = cache.next_requests(wanted).where(F.col("attempt") == 1)
+        cache.log(source.ask(with_request(first_requests, time_zone)), now)
+        cache.fill_from_log(now)
 
     return settings.for_each_batch(store_days, fetch)
 
@@ -72,6 +71,6 @@ def stream_weather_enrichment(spark: SparkSession, location: str) -> DataFrame:
         Run(utc_now()),
         StreamSettings.inside(warehouse, "weather"),
     ).awaitTermination()
-    return latest_attempts(warehouse.without_base()).select(
+    return WeatherCache(warehouse.without_base()).latest_attempts().select(
         *PLACE_DAY, (F.col("outcome") == OK).alias("fetched"), *MEASURES
     )
