@@ -4,14 +4,17 @@ import csv
 import io
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime
 from itertools import zip_longest
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -149,3 +152,26 @@ def owner(file_name: str) -> TableContract | None:
 
 def table_rows(location: str | Path, name: str) -> list[dict]:
     return pq.read_table(f"{location}/{name}.parquet").to_pylist()
+
+
+def clusters(groups: Iterable[Iterable[int]]) -> dict[int, int]:
+    """The least id that each id reaches through a chain of the groups."""
+    merged: list[set[int]] = []
+    for group in map(set, groups):
+        touched = [other for other in merged if other & group]
+        merged = [other for other in merged if not other & group] + [group.union(*touched)]
+    return {member: min(cluster) for cluster in merged for member in cluster}
+
+
+@contextmanager
+def failing(kind: type, name: str, when: Callable[..., bool] = lambda *_: True) -> Iterator[None]:
+    """Expect the block to stop because a method breaks on the calls that ``when`` picks."""
+    original = getattr(kind, name)
+
+    def broken(*arguments, **named):
+        if when(*arguments):
+            raise ConnectionError("made-up outage")
+        return original(*arguments, **named)
+
+    with mock.patch.object(kind, name, broken), pytest.raises(Exception, match="made-up outage"):
+        yield

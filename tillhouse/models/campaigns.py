@@ -20,10 +20,10 @@ _LEAST_DISCOUNT = 0.01
 def campaign_uplift(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate each campaign's extra units, net of weather, weekday and season.
 
-    A *shelf* is a category and sub-category. One Poisson model explains the units of every shelf,
-    day and kind of weather by the stores that were open, the weekday, the week, the shelf's own
-    response to temperature and rain, and whether any campaign covered it. With that last factor
-    switched off it gives ``expected_units``; ``extra_units`` is what sold beyond them.
+    A *shelf* is a category and sub-category. A Poisson model learns the units of the shelf days
+    that no campaign covered from the stores that were open, the weekday, week and month, and the
+    shelf's own response to temperature and rain. For the covered days it gives
+    ``expected_units``, and ``extra_units`` is what sold beyond them.
 
     Overlapping campaigns share a shelf day in proportion to their discounts, so the campaigns'
     figures add up. ``standard_error`` is the chance variation of ``extra_units``, judged by how
@@ -41,9 +41,10 @@ def campaign_uplift(spark: SparkSession, source: Source) -> DataFrame:
     promoted = shares.select(*SHELF_DAY, F.lit(True).alias("promoted")).distinct()
     cells = join_on_keys(cells, promoted, SHELF_DAY, "left").fillna(False, ["promoted"])
 
-    model = RateModel(cells.withColumn("factors", _conditions(F.col("promoted"))))
+    cells = cells.withColumn("factors", _conditions())
+    model = RateModel(cells.where("not promoted"))
     shelf_days = checkpointed(
-        model.with_expected(cells.withColumn("factors", _conditions(F.lit(False))))
+        model.with_expected(cells)
         .groupBy(*SHELF_DAY, "promoted")
         .agg(F.sum("count").alias("units"), F.sum("expected").alias("expected"))
     )
@@ -116,12 +117,12 @@ def _shelf_days_by_weather(star: Star) -> DataFrame:
     )
 
 
-def _conditions(promoted: Column) -> Column:
+def _conditions() -> Column:
     day, goods = F.col("sale_day"), F.col("product_sub_category")
     return factors(
-        promoted=promoted,
         weekday=F.weekday(day),
         week=F.trunc(day, "week"),
+        month=F.trunc(day, "month"),
         shelf=F.concat_ws("/", *SHELF),
         temperature=F.concat_ws("/", goods, "temperature_band"),
         rain=F.concat_ws("/", goods, "rain_band"),

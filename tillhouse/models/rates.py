@@ -12,7 +12,13 @@ from tillhouse.session import checkpointed
 MAX_LEVELS = 4096
 
 # A light ridge penalty. It settles collinear factors and pulls rare levels towards the average.
-RIDGE = 1e-4
+RIDGE = 1e-5
+
+# The share of all counts that is spread evenly, so that no level's rate runs off towards zero.
+SMOOTHING = 0.01
+
+# In training, a count beyond this multiple of the average is winsorized; it would derail the fit.
+FREAK_MULTIPLE = 30
 
 
 def factors(**levels: Column) -> Column:
@@ -33,24 +39,30 @@ class RateModel:
         pooled = checkpointed(
             observations.where(F.col("exposure") > 0)
             .groupBy("factors")
-            .agg(F.sum("count").alias("count"), F.log(F.sum("exposure")).alias("_offset"))
+            .agg(F.sum("count").alias("count"), F.sum("exposure").alias("exposure"))
         )
+        self._mean_rate = pooled.agg(F.sum("count") / F.sum("exposure")).first()[0]
+        if not self._mean_rate:
+            return
+        at_mean_rate = F.col("exposure") * self._mean_rate
+        tamed = F.least("count", (at_mean_rate + 1) * FREAK_MULTIPLE)
+        label = tamed * (1 - SMOOTHING) + at_mean_rate * SMOOTHING
+        levels = CountVectorizer(inputCol="factors", outputCol="_features", vocabSize=MAX_LEVELS)
         regression = GeneralizedLinearRegression(
             family="poisson",
-            labelCol="count",
             featuresCol="_features",
             offsetCol="_offset",
-            predictionCol="_rate",
+            predictionCol="_multiplier",
             regParam=RIDGE,
-            tol=1e-3,
+            tol=1e-2,
         )
-        levels = CountVectorizer(inputCol="factors", outputCol="_features", vocabSize=MAX_LEVELS)
-        nothing_counted = pooled.where(F.col("count") > 0).isEmpty()
-        self._model = None if nothing_counted else Pipeline(stages=[levels, regression]).fit(pooled)
+        training = pooled.withColumns({"label": label, "_offset": F.log(at_mean_rate)})
+        self._model = Pipeline(stages=[levels, regression]).fit(training)
 
     def with_expected(self, rows: DataFrame) -> DataFrame:
         """Add the ``expected`` count. A level that was never seen has the average effect."""
-        if self._model is None:
+        if not self._mean_rate:
             return rows.withColumn("expected", F.lit(0.0))
         rated = self._model.transform(rows.withColumn("_offset", F.lit(0.0)))
-        return rated.select(*rows.columns, (F.col("_rate") * F.col("exposure")).alias("expected"))
+        expected = F.col("exposure") * self._mean_rate * F.col("_multiplier")
+        return rated.select(*rows.columns, expected.alias("expected"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.contracts import TableContract
@@ -14,28 +14,30 @@ from tillhouse.sources.lake import Lake
 
 def land_files(
     spark: SparkSession, contracts: Sequence[TableContract], lake: Lake, run: Run
-) -> int:
+) -> DataFrame:
     """Copy each table's dropped files to ``<table>/<table>_<run time>/`` and archive them.
 
-    Stray files stay where they are. Returns the number of files taken.
+    Stray files stay where they are. Returns the listing of the files that were taken.
 
     A delivery is known by its modification time and its name, which together name the landed
     file. So a name can be dropped again, and a file that a stopped run landed but did not
     archive is not landed a second time, whatever the next run's time.
     """
-    qualified = Folders(spark).qualified
-    landed = list_files(spark, lake.raw).select(
-        F.regexp_replace("name", r"\A[^/]+/[^/]+/", "").alias("delivery"),
-        F.lit(True).alias("landed"),
+    archive_folder = f"{lake.archive}/drop/{run.stamp}"
+    raw, archive = map(Folders(spark).qualified, (lake.raw, archive_folder))
+    in_raw = F.col("path").startswith(f"{raw}/")
+    delivery = F.when(in_raw, F.regexp_replace("name", r"\A[^/]+/[^/]+/", "")).otherwise(
+        F.concat_ws("_", "modified", "name")
     )
-    dropped = owned_files(list_files(spark, lake.drop), contracts).withColumn(
-        "delivery", F.concat_ws("_", "modified", "name")
+    dropped = (
+        list_files(spark, lake.drop, raw)
+        .withColumn("delivery", delivery)
+        .withColumn("landed", F.bool_or(in_raw).over(Window.partitionBy("delivery")))
+        .where(~in_raw)
     )
-    taken = FileSet(dropped.join(landed.distinct(), "delivery", "left"))
+    taken = FileSet(owned_files(dropped, contracts))
 
     prefix = F.format_string("%1$s/%1$s_%2$s", "table_name", F.lit(run.stamp))
-    raw_path = F.concat_ws("/", F.lit(qualified(lake.raw)), prefix, "delivery")
-    taken.copy_to(F.when(F.col("landed").isNull(), raw_path))
-    archive = qualified(f"{lake.archive}/drop/{run.stamp}")
+    taken.copy_to(F.when(~F.col("landed"), F.concat_ws("/", F.lit(raw), prefix, "delivery")))
     taken.move_to(F.concat_ws("/", F.lit(archive), "delivery"))
-    return taken.count
+    return taken.files

@@ -179,6 +179,14 @@ def enrich_weather(spark: SparkSession, location: str, run: Run = TRIAL_RUN) ->
     return warehouse.without_base().staged(WEATHER)
 
 
+def rejected_weather_days(spark: SparkSession, location: str, run: Run = TRIAL_RUN) -> DataFrame:
+    """Trial run: fetch missing weather; return the place-days that stay missing, and why."""
+    warehouse = Warehouse.trial(spark, location)
+    fetch_missing_weather(warehouse, recorded_source(warehouse), run)
+    failed = WeatherCache(warehouse.without_base()).latest_attempts().where(F.col("outcome") != OK)
+    return failed.select(*PLACE_DAY, "city", "country", "http_status", "outcome")
+
+
 def weather_backfill(spark: SparkSession, location: str, run: Run = TRIAL_RUN) -> DataFrame:
     """Trial run: backfill from the recorded responses; return how each place-day ended."""
     warehouse = Warehouse.trial(spark, location)

@@ -15,6 +15,16 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Settings that can only be made when a session starts.
+START_SETTINGS = {
+    # Delete a checkpoint once nothing uses it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The jobs build wide plans and run many small queries. These cut the fixed cost of each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 # These change how work is spread, never what it returns.
 JOB_DEFAULTS = {
     # Split a hot join key even when the next step must then shuffle again.
@@ -34,13 +44,8 @@ def build_session(
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Start a session for the jobs. Under ``spark-submit``, leave ``master`` unset."""
-    builder = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(settings or {}))
-    )
+    builder = SparkSession.builder.appName(app_name)
+    builder = builder.config(map=START_SETTINGS | dict(settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
     apply_job_defaults(spark)
     return spark

@@ -31,9 +31,6 @@ def records_by_table(
     All files are parsed in one job into a working table, which lasts as long as the block.
     """
     spark = files.files.sparkSession
-    if not files.count:
-        yield {}
-        return
     with working_folder(spark) as working:
         records = conformed_records(record_blocks(files.csv_pieces()), contracts)
         records.write.partitionBy("table_name").parquet(f"{working}/records")

@@ -32,6 +32,8 @@ _LISTING = "path string, name string, length long, modified long, is_folder bool
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
+_FILESYSTEMS: dict[str, fs.FileSystem] = {}
+
 
 def owning_table(name: Column, contracts: Sequence[TableContract]) -> Column:
     """The first table whose file name a ``.csv`` file's name contains; null for a stray file."""
@@ -80,18 +82,15 @@ class FileSet:
     """A listing fixed at one moment, so that the files a job archives are the ones it read."""
 
     def __init__(self, files: DataFrame):
-        self.files = checkpointed(files)
-        sizes = self.files.agg(F.count("*"), F.sum("length"), F.max("length")).first()
-        self.count, total_bytes, self._longest = (size or 0 for size in sizes)
-        cores = files.sparkSession.sparkContext.defaultParallelism
-        self._tasks = max(cores, total_bytes // TASK_BYTES)
+        self._cores = files.sparkSession.sparkContext.defaultParallelism
+        self.files = checkpointed(files.repartition(self._cores))
 
     def copy_to(self, target: Column) -> None:
         """Copy each file to its ``target`` URI, where it appears only once it is complete."""
         self._transfer(_copy, target)
 
     def move_to(self, target: Column) -> None:
-        """Move each file to its ``target`` URI; a file with a null target stays."""
+        """Move each file to its ``target`` URI."""
         self._transfer(_move, target)
 
     def csv_pieces(self, piece_bytes: int = PIECE_BYTES) -> DataFrame:
@@ -108,31 +107,29 @@ class FileSet:
             .withColumn("start", F.explode(F.sequence(F.lit(0), last_byte, F.lit(piece_bytes))))
             .withColumn("end", F.least(F.col("start") + piece_bytes, "length"))
         )
+        total_bytes, longest = self.files.agg(F.sum("length"), F.max("length")).first()
+        tasks = max(self._cores, (total_bytes or 0) // TASK_BYTES)
         quotes_before = F.lit(0)
-        if self._longest > piece_bytes:
-            counted = StructType([*ranges.schema]).add("quotes", "long")
-            ranges = _on_executors(ranges.repartition(self._tasks), _count_quotes, counted)
+        if (longest or 0) > piece_bytes:
+            counted = f"{ranges.schema.toDDL()}, quotes long"
+            ranges = _on_executors(ranges.repartition(tasks), _count_quotes, counted)
             in_file_order = Window.partitionBy("path").orderBy("start")
             quotes_before = F.sum("quotes").over(in_file_order) - F.col("quotes")
         ranges = ranges.withColumn("quotes_before", quotes_before).drop("quotes")
         pieces = "table_name string, name string, content string"
-        return _on_executors(ranges.repartition(self._tasks), _read_piece, pieces, batch_rows=8)
+        return _on_executors(ranges.repartition(tasks), _read_piece, pieces, batch_rows=8)
 
     def _transfer(self, step: Callable[..., Iterator[dict]], target: Column) -> None:
-        if self.count:
-            pairs = self.files.select("path", target.alias("target")).dropna()
-            done = _on_executors(pairs.repartition(self._tasks), step, "target string")
-            done.write.format("noop").mode("append").save()
+        """Run ``step`` for every file whose target is not null."""
+        pairs = self.files.select("path", target.alias("target")).dropna()
+        _on_executors(pairs, step, "target string").write.format("noop").mode("append").save()
 
 
 def _on_executors(
-    rows: DataFrame,
-    step: Callable[..., Iterator[dict]],
-    schema: StructType | str,
-    batch_rows: int = 1000,
+    rows: DataFrame, step: Callable[..., Iterator[dict]], columns: str, batch_rows: int = 1000
 ) -> DataFrame:
     """Call ``step`` with each row's columns and gather the rows that it yields."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    schema = StructType.fromDDL(columns)
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,9 +140,6 @@ def _on_executors(
     return rows.mapInArrow(run, schema)
 
 
-_FILESYSTEMS: dict[str, fs.FileSystem] = {}
-
-
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system and path for a qualified Hadoop path, which is not URL-encoded."""
     scheme, _, rest = uri.partition(":")

@@ -188,10 +188,12 @@ class Warehouse(Store):
     ) -> DataFrame:
         markers = self._markers(name)
         parts = [self._base.read(name, schema)] if self._inherits(name, markers) else []
-        if paths := self._data_paths(name, markers):
-            reader = self.spark.read.option("recursiveFileLookup", True)
-            reader = reader.schema(schema) if schema else reader
-            parts.append(reader.parquet(*map(escape_glob, paths)))
+        for path in self._data_paths(name, markers):
+            # An export may be partitioned by its columns; a copy's subfolders mean nothing.
+            is_copy = not path.endswith(".parquet")
+            reader = self.spark.read.option("recursiveFileLookup", is_copy)
+            part = reader.load(escape_glob(path), "parquet", schema)
+            parts.append(part.select(schema.names) if schema else part)
         if not parts:
             raise FileNotFoundError(f"There is no table {name} in {self.location}")
         rows, upserts = narrow(union_all(parts)), markers[1:]

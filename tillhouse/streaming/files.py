@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.contracts import TableContract
 from tillhouse.contracts.retail import DELIVERED_TABLES, TRANSACTIONS
+from tillhouse.run import Run, utc_now
 from tillhouse.session import run_concurrently
 from tillhouse.sources.csv_text import conformed_records, named_fields, record_blocks
 from tillhouse.sources.deliveries import DROP_FILES, DROP_FILES_SCHEMA, records_by_table
@@ -45,9 +46,9 @@ def ingest_and_archive(
 ) -> StreamingQuery:
     """Append each dropped file's records to ``raw_<table>``, then move it to the archive.
 
-    A record's ``source_path`` is its file's name below the drop folder. Stray files stay. A
-    marker is left between storing and archiving: a replay may find some files already gone, and
-    must not replace the stored records by those of the rest.
+    A record's ``source_path`` is a batch name for its arrival time, followed by its file's name
+    below the drop folder. Stray files stay. A marker is left between storing and archiving: a
+    replay may find some files already gone, and must not replace the stored records by the rest.
     """
     spark = warehouse.spark
     folders = Folders(spark)
@@ -58,12 +59,7 @@ def ingest_and_archive(
         files = FileSet(owned_files(arrived.unionByName(empty), contracts))
         stored = f"{settings.checkpoint}/stored/{token}"
         if not folders.exists(stored):
-            with records_by_table(files, contracts) as tables:
-                run_concurrently(
-                    spark,
-                    lambda table: warehouse.append(table.raw_table, tables[table], token),
-                    tables,
-                )
+            _store_records(files, contracts, warehouse, token)
             folders.mark(stored)
         archive = folders.qualified(f"{lake.archive}/stream/{token}")
         files.move_to(F.concat_ws("/", F.lit(archive), "name"))
@@ -80,3 +76,16 @@ def stream_ingest_files(spark: SparkSession, location: str) -> DataFrame:
     schema = TRANSACTIONS.text_schema.add(DROP_FILES_SCHEMA["file_id"])
     stored = written.read_or_empty(f"ingested_{TRANSACTIONS.name}", schema)
     return stored.select("file_id", *TRANSACTIONS.columns)
+
+
+def _store_records(
+    files: FileSet, contracts: Sequence[TableContract], warehouse: Warehouse, token: str
+) -> None:
+    arrival = Run(utc_now())
+    with records_by_table(files, contracts) as tables:
+
+        def store(table: TableContract) -> None:
+            path = F.concat_ws("/", F.lit(arrival.batch_id(table.prefix)), "source_path")
+            warehouse.append(table.raw_table, tables[table].withColumn("source_path", path), token)
+
+        run_concurrently(warehouse.spark, store, tables)
