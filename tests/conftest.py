@@ -16,6 +16,9 @@ def spark():
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            # Tests run many tiny queries, which the optimizing compiler would only slow down.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.default.parallelism": "2",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",

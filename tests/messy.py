@@ -87,6 +87,8 @@ _BODIES = [
     "{'hourly':{'rain':[1]}}",
     '{"hourly":{"rain":[1]}} and more',
     '{"hourly":{"rain":[1]}}}',
+    '{"hourly":{"rain":[1]}},"more":1',
+    '{"hourly":{"rain":[1]}},{}',
     '{"hourly":{"rain":[1]}',
     '[{"hourly":{"rain":[1]}}]',
 ]

@@ -74,6 +74,8 @@ def test_a_column_catalog_gives_headers_types_and_keys():
 def test_faulty_contracts_are_refused():
     with pytest.raises(ValueError, match="unknown columns"):
         TableContract("t", (Field("a", "A"),), primary_key=("b",))
+    with pytest.raises(ValueError, match="only letters"):
+        TableContract("../t", (Field("a", "A"),))
     with pytest.raises(ValueError, match="lineage"):
         TableContract("t", (Field("batch_id", "Batch"),))
     with pytest.raises(ValueError, match="Unknown column type"):

@@ -86,8 +86,9 @@ def test_upserts_read_the_same_before_and_after_folding(spark, warehouse, tmp_pa
     assert {copy.name for copy in (tmp_path / "t").iterdir()} == {"a", "b"}
 
 
-def test_an_append_under_the_same_token_replaces_the_earlier_try(spark, warehouse):
-    for token, value in [("x", "partial"), ("y", "other"), ("x", "whole")]:
+def test_an_append_counts_once_per_token(spark, warehouse, tmp_path):
+    put_file(tmp_path, "t/a/part=x/part-0.parquet", "made-up remains of a stopped try")
+    for token, value in [("x", "whole"), ("y", "other"), ("x", "replayed")]:
         warehouse.append("t", frame(spark, SCHEMA, [(1, value)]), token)
     assert_same_rows(warehouse.read("t"), [(1, "whole"), (1, "other")])
 

@@ -1,5 +1,6 @@
 """What a source promises about one of its tables."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql.types import DataType, StringType, StructField, StructType, TimestampNTZType
@@ -62,6 +63,11 @@ class TableContract:
         names = [*self.columns, *LINEAGE]
         if not self.fields:
             raise ValueError(f"Table {self.name} declares no columns.")
+        # These names end up in paths and in SQL.
+        if odd := [name for name in (self.name, *names) if not re.fullmatch(r"\w+", name)]:
+            raise ValueError(f"Names may hold only letters, digits and underscores: {odd}")
+        if "/" in self.prefix:
+            raise ValueError(f"The file name of table {self.name} must not contain a slash.")
         if repeated := sorted({name for name in names if names.count(name) > 1}):
             raise ValueError(f"Table {self.name} repeats a column or lineage name: {repeated}")
         if unknown := sorted(set(self.primary_key) - set(self.columns)):

@@ -28,6 +28,8 @@ def typed(text: Column, data_type: T.DataType) -> Column:
     """The text as ``data_type``, ignoring padding; null if it is malformed or too large."""
     if isinstance(data_type, T.StringType):
         return text
+    if type(data_type) not in _SHAPES:
+        raise ValueError(f"Text cannot be declared as {data_type.simpleString()}.")
     shape = rf"\A{_PADDING}{_SHAPES[type(data_type)]}{_PADDING}\z"
     return F.when(text.rlike(shape), text.try_cast(data_type.simpleString()))
 
@@ -40,8 +42,7 @@ def unreadable(text: Column, data_type: T.DataType) -> Column:
 def parse_date(text: Column, formats: Sequence[str]) -> Column:
     """The date under the first of ``formats`` that fits the stripped text, else null."""
     bare = stripped(text)
-    times = [F.call_function("try_to_date", bare, F.lit(pattern)) for pattern in formats]
-    day = F.coalesce(*times)
+    day = F.coalesce(*[F.try_to_date(bare, pattern) for pattern in formats])
     return F.when(F.year(day).between(1, 9999), day)
 
 

@@ -16,7 +16,7 @@ DEFAULT_TIME_ZONE = "Asia/Bangkok"
 WET_DAY_MILLIMETRES = 1
 
 _SERIES_FIELDS = ", ".join(f"{name}: array<double>" for name in HOURLY_SERIES)
-_ENVELOPE = f"answer struct<hourly: struct<{_SERIES_FIELDS}>>, closed boolean, broken string"
+_ENVELOPE = f"body array<struct<hourly: struct<{_SERIES_FIELDS}>>>, closed boolean, broken string"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -47,14 +47,14 @@ def parse_answer(body: Column) -> Column:
     The body is wrapped in an envelope, because ``from_json`` stops at the end of the first value
     and would not notice text after it.
     """
-    envelope = F.concat(F.lit('{"answer":'), body, F.lit(',"closed":true}'))
+    envelope = F.concat(F.lit('{"body":['), body, F.lit('],"closed":true}'))
     return F.from_json(envelope, _ENVELOPE, _STRICT_JSON)
 
 
 def usable_series(parsed: Column) -> Column:
     """The hourly series of a parsed answer; null if it is malformed or lacks a single hour."""
-    hourly = parsed["answer"]["hourly"]
-    usable = parsed["closed"] & parsed["broken"].isNull()
+    hourly = F.get(parsed["body"], 0)["hourly"]
+    usable = parsed["closed"] & parsed["broken"].isNull() & (F.size(parsed["body"]) == 1)
     for name in HOURLY_SERIES:
         usable &= hourly[name].isNull() | F.forall(hourly[name], lambda hour: hour.isNotNull())
     return F.when(usable, hourly)

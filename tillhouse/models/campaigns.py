@@ -77,7 +77,7 @@ def _shelf_days_by_weather(star: Star) -> DataFrame:
     """The units (``count``) of each shelf, day and kind of weather, zeros included.
 
     ``exposure`` is in proportion to what the stores with that weather usually sell of that shelf.
-    Stores and shelves count from their first sale to their last.
+    Stores and shelves count on the chain's trading days from their first sale to their last.
     """
 
     def with_bands(store_days: DataFrame) -> DataFrame:
@@ -89,9 +89,13 @@ def _shelf_days_by_weather(star: Star) -> DataFrame:
 
     def usual_days(*keys: str) -> DataFrame:
         span = F.sequence(F.min("sale_day"), F.max("sale_day"))
-        spans = sold.groupBy(*keys).agg(span.alias("days"), F.sum("count").alias("units"))
-        usual = F.col("units") / F.size("days")
-        return spans.select(*keys, usual.alias("usual"), F.explode("days").alias("sale_day"))
+        return (
+            sold.groupBy(*keys)
+            .agg(span.alias("days"), F.sum("count").alias("units"))
+            .select(*keys, "units", F.explode("days").alias("sale_day"))
+            .join(sold.select("sale_day").distinct(), "sale_day")
+            .withColumn("usual", F.col("units") / F.count("*").over(Window.partitionBy(*keys)))
+        )
 
     sold = checkpointed(
         with_bands(

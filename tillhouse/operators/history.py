@@ -1,11 +1,11 @@
 """Read a staging table as the history of its keys."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.contracts import LINEAGE, TableContract
-from tillhouse.operators.conform import unreadable_values
-from tillhouse.operators.joins import join_on_keys
+from tillhouse.contracts import LINEAGE, Field, TableContract
+from tillhouse.functions.parsing import unreadable
+from tillhouse.operators.joins import broadcast_if_few, join_on_keys
 from tillhouse.operators.ordered import OrderedGroups
 from tillhouse.operators.versions import (
     LOAD,
@@ -16,6 +16,7 @@ from tillhouse.operators.versions import (
     version_order,
     with_typed_key,
 )
+from tillhouse.session import checkpointed
 
 
 def drop_unchanged_versions(staged: DataFrame, contract: TableContract) -> DataFrame:
@@ -132,11 +133,15 @@ def unreadable_value_counts(staged: DataFrame, contract: TableContract) -> DataF
     """
     typed_fields = [field for field in contract.fields if not field.is_text]
     value_fields = [field for field in typed_fields if field.name not in contract.key]
-    found = staged.select(F.inline(unreadable_values(typed_fields)), "created_at")
+    key_hash = F.xxhash64(*[typed_column(contract, name) for name in contract.key])
+    hashed = staged.withColumn("key_hash", key_hash)
+    found = checkpointed(_unreadable_cells(hashed, typed_fields, "key_hash", "created_at"))
     if value_fields:
-        newest = newest_versions(staged, contract, [field.name for field in value_fields])
-        still_current = newest.select(F.inline(unreadable_values(value_fields)))
-        found = found.unionByName(still_current, allowMissingColumns=True)
+        # Only the few keys that ever had such a value need their newest version worked out.
+        suspects = broadcast_if_few(found.select("key_hash"))
+        versions = hashed.join(suspects, "key_hash", "left_semi")
+        newest = newest_versions(versions, contract, [field.name for field in value_fields])
+        found = found.unionByName(_unreadable_cells(newest, value_fields), allowMissingColumns=True)
     outside_key = ~F.col("column_name").isin(contract.key)
     return found.groupBy("column_name", "bad_value").agg(
         F.count("created_at").alias("staged_rows"),
@@ -145,6 +150,18 @@ def unreadable_value_counts(staged: DataFrame, contract: TableContract) -> DataF
     )
 
 
+def _unreadable_cells(rows: DataFrame, fields: list[Field], *keep: str) -> DataFrame:
+    """A ``column_name`` and ``bad_value`` for each value of the fields that cannot be typed."""
+
+    def cell(field: Field) -> Column:
+        text = F.col(field.name)
+        named = F.struct(F.lit(field.name).alias("column_name"), text.alias("bad_value"))
+        return F.when(unreadable(text, field.type), named)
+
+    cells = F.array(*map(cell, fields)).cast("array<struct<column_name string, bad_value string>>")
+    return rows.select(F.inline(cells), *keep).dropna(subset=["bad_value"])
+
+
 def _one_version_per_load_time(
     staged: DataFrame, contract: TableContract
 ) -> tuple[OrderedGroups, DataFrame]:

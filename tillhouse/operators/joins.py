@@ -1,10 +1,13 @@
-"""Joins in which null is a key value like any other."""
+"""Joins in which null is a key value like any other, and broadcasts of a checked size."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# About 16 MB of 8-byte values.
+MAX_BROADCAST_HASHES = 2_000_000
+
 
 def join_on_keys(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -31,3 +34,11 @@ def matching_any(rows: DataFrame, *key_sets: DataFrame) -> DataFrame:
     for flag, keys in zip(flags, key_sets):
         rows = join_on_keys(rows, keys.withColumn(flag, F.lit(True)), keys.columns, "left")
     return rows.where(F.coalesce(*flags)).drop(*flags)
+
+
+def broadcast_if_few(hashes: DataFrame) -> DataFrame:
+    """Count a checkpointed column of hashes, and mark it for broadcast only if it is small.
+
+    Spark does not know a checkpoint's size, and would start to shuffle the other side first.
+    """
+    return F.broadcast(hashes) if hashes.count() <= MAX_BROADCAST_HASHES else hashes

@@ -23,19 +23,18 @@ def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     def as_text(name: str) -> Column:
         # Adding zero turns -0.0 into 0.0, which is the same value but other text.
-        return (F.col(name) + 0.0 if name in doubles else F.col(name)).cast("string").alias(name)
+        return (F.col(name) + 0.0 if name in doubles else F.col(name)).cast("string")
 
-    cells = rows.select(*map(as_text, columns)).unpivot([], list(columns), "column_name", "value")
-    listed = rows.sparkSession.range(0, 1, 1, 1).select(
-        F.explode(F.lit(list(columns))).alias("column_name"),
-        F.lit(None).cast("string").alias("value"),
-        F.lit(0).alias("occurrences"),
-    )
+    def cells(source: DataFrame, values: Column, occurrences: int) -> DataFrame:
+        return source.select(F.posexplode(values), F.lit(occurrences).alias("occurrences"))
+
+    nulls = F.array_repeat(F.lit(None).cast("string"), len(columns))
     return (
-        cells.withColumn("occurrences", F.lit(1))
-        .unionByName(listed)
-        .groupBy("column_name", "value")
+        cells(rows, F.array(*map(as_text, columns)), 1)
+        .unionByName(cells(rows.sparkSession.range(0, 1, 1, 1), nulls, 0))
+        .groupBy("pos", F.col("col").alias("value"))
         .agg(F.sum("occurrences").alias("occurrences"))
+        .select(F.get(F.lit(list(columns)), "pos").alias("column_name"), "value", "occurrences")
     )
 
 

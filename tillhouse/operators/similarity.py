@@ -29,16 +29,6 @@ class Rule(NamedTuple):
     near: tuple[str, ...] = ()
 
 
-def variant_hashes(text: Column) -> Column:
-    """The hashes of a text and of each text that is one character shorter."""
-    return F.array_distinct(
-        F.transform(
-            F.sequence(F.lit(1), F.length(text) + 1),
-            lambda at: F.xxhash64(F.overlay(text, F.lit(""), at, F.lit(1))),
-        )
-    )
-
-
 def similar_groups(records: DataFrame, member: str, rules: Mapping[str, Rule]) -> DataFrame:
     """Rows of ``rule``, ``block`` and ``member`` for each group of two or more matching ids.
 
@@ -51,28 +41,46 @@ def similar_groups(records: DataFrame, member: str, rules: Mapping[str, Rule]) -
         )
         for name, rule in rules.items()
     ]
-    blocks = records.select("*", F.inline(F.array_compact(F.array(*starts))))
-    for step in range(max(1, *[len(rule.near) for rule in rules.values()])):
+    started = (
+        records.select("*", F.inline(F.array(*starts)))
+        .dropna(subset=["rule"])
+        .withColumns({"_record": F.xxhash64("rule", *records.columns), "_variant": F.lit(0)})
+    )
+    blocks = _shared_parts(started, member, records.columns)
+    for step in range(max(len(rule.near) for rule in rules.values())):
         texts = [
             F.when(F.col("rule") == name, F.col(rule.near[step]))
             for name, rule in rules.items()
             if step < len(rule.near)
         ]
-        blocks = _split(blocks, F.coalesce(*texts, F.lit("")), member, records.columns)
+        tried = _with_variants(blocks, F.coalesce(*texts, F.lit("")))
+        blocks = _shared_parts(tried, member, records.columns)
     return blocks.select("rule", "block", member).distinct()
 
 
-def _split(blocks: DataFrame, text: Column, member: str, fields: list[str]) -> DataFrame:
-    """Split blocks by shared variants. Parts with the same records get one name, and so merge."""
-    part = ["block", "_variant"]
-    tried = (
-        blocks.withColumns({"_record": F.xxhash64("rule", *fields), "_text": text})
-        .withColumn("_variant", F.explode(variant_hashes(F.col("_text"))))
+def _with_variants(rows: DataFrame, text: Column) -> DataFrame:
+    """A row for the text itself and for each distinct text that is one character shorter."""
+    at, one = F.col("_at"), F.lit(1)
+    # Dropping any character of a run gives the same text, so only the run's first is dropped.
+    starts_run = (at == 1) | (F.substr("_text", at, one) != F.substr("_text", at - 1, one))
+    return (
+        rows.withColumn("_text", text)
+        .withColumn("_at", F.explode(F.sequence(one, F.length("_text") + 1)))
+        .where(starts_run)
+        .withColumn("_variant", F.xxhash64(F.overlay("_text", F.lit(""), at, one)))
     )
+
+
+def _shared_parts(tried: DataFrame, member: str, fields: list[str]) -> DataFrame:
+    """Make a block of each variant that several ids of a block share.
+
+    A block is named by its records, so equal texts, which share all variants, stay one block.
+    """
+    part = ["block", "_variant"]
     shared = (
         tried.groupBy(*part)
         .agg((F.min(member) < F.max(member)).alias("_shared"), F.bit_xor("_record").alias("_name"))
         .where("_shared")
     )
-    parts = join_on_keys(tried, shared, part).select(*fields, "rule", F.col("_name").alias("block"))
-    return checkpointed(parts.distinct())
+    parts = join_on_keys(tried, shared, part).withColumn("block", F.col("_name"))
+    return checkpointed(parts.select(*fields, "rule", "_record", "block").distinct())

@@ -99,7 +99,10 @@ def current_rows(
     Values are typed after the choice, so an unreadable one never brings back an older version.
     """
     newest = newest_versions(staged, contract, columns)
-    return newest.select(*typed_columns(contract, columns or [*contract.columns, *LINEAGE]))
+    if columns is None:
+        return newest.select(*typed_columns(contract, [*contract.columns, *LINEAGE]))
+    # Filters and join keys stay above a generator. Below it, each would parse its text again.
+    return newest.select(F.inline(F.array(F.struct(*typed_columns(contract, columns)))))
 
 
 def strict_current_rows(staged: DataFrame, contract: TableContract) -> DataFrame:

@@ -11,7 +11,7 @@ from tillhouse.contracts.retail import CUSTOMERS, TRANSACTIONS, WATCHED_TABLES
 from tillhouse.operators.conform import normalize_table
 from tillhouse.operators.quality import any_of, count_violations, names_of_raised, rejection_flags
 from tillhouse.operators.stack import union_all
-from tillhouse.operators.versions import typed_columns
+from tillhouse.operators.versions import latest_per_key, typed_columns
 from tillhouse.run import TRIAL_RUN, Run
 from tillhouse.session import run_concurrently
 from tillhouse.sources.csv_folders import csv_writer, read_written_csv
@@ -51,19 +51,21 @@ def clean_raw_files(
     run has already archived are read again, so a rerun that replaces a batch loses no row.
     """
     archive = Folders(spark).qualified(f"{lake.archive}/raw/{run.stamp}")
-    table_name = F.substring_index("name", "/", 1)
-    files = FileSet(
-        list_files(spark, lake.raw, archive)
-        .withColumn("table_name", table_name)
-        .where(table_name.isin([contract.name for contract in contracts]))
-        .where(F.col("name").endswith(".csv"))
+    listed = list_files(spark, lake.raw, archive).withColumns(
+        {
+            "table_name": F.substring_index("name", "/", 1),
+            "in_raw": ~F.col("path").startswith(f"{archive}/"),
+        }
     )
+    owned = F.col("table_name").isin([contract.name for contract in contracts])
+    deliveries = listed.where(owned & F.col("name").endswith(".csv"))
+    # An object store moves by copying, so a stop can leave one file in both places.
+    files = FileSet(latest_per_key(deliveries, ["name"], ["in_raw"]))
     with records_by_table(files, contracts) as tables:
         batches = run_concurrently(
             spark, lambda table: clean_table(tables[table], table, lake.cleaned, run), tables
         )
-    archived = F.concat_ws("/", F.lit(archive), "name")
-    files.move_to(F.when(archived != F.col("path"), archived))
+    files.move_to(F.when(F.col("in_raw"), F.concat_ws("/", F.lit(archive), "name")))
     return batches
 
 

@@ -1,5 +1,6 @@
 """Load cleaned batches into staging, each of them once."""
 
+import logging
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -22,6 +23,8 @@ from tillhouse.sources.ledger import (
 )
 from tillhouse.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 
 class LoadFailed(RuntimeError):
     """Some batches could not be staged. The ledger says which, and a rerun retries them."""
@@ -54,8 +57,10 @@ def load_batches(
 
     folders = Folders(spark)
     archive = f"{lake.archive}/cleaned/{utc_now():%Y%m%dT%H%M%S%f}"
-    for batches in found.values():
+    for contract, batches in found.items():
         for path, batch_id in batches.items():
+            if path not in pending.get(contract, ()):
+                log.warning("Batch %s is in the ledger already and is only archived.", batch_id)
             folders.move(path, f"{archive}/{batch_id}")
     return attempts
 

@@ -34,13 +34,18 @@ def sales_totals(lines: DataFrame) -> DataFrame:
 
 
 def describe_totals(totals: DataFrame, star: Star) -> DataFrame:
-    """Turn totals into fact rows. Those of an unknown store or product are dropped."""
+    """Turn totals into fact rows. Those of an unknown store or product are dropped.
+
+    Each partition is in date order, so that readers of a stored fact can skip by date. A large
+    weather join leaves the rows in that order anyway.
+    """
     located = (
         totals.join(star.products(), "product_id")
         .join(star.stores(), "store_id")
         .withColumn("sale_day", F.col("weather_date").cast("date"))
     )
-    return star.with_weather(located).select(
+    described = star.with_weather(located).sortWithinPartitions("sale_day")
+    return described.select(
         "weather_date",
         "store_id",
         "store_city",

@@ -19,6 +19,7 @@ from tillhouse.operators.history import unreadable_value_counts, version_conflic
 from tillhouse.operators.stack import for_each_table, union_all
 from tillhouse.operators.versions import typed_column
 from tillhouse.plans.star import SALE_PLACE_DAY, Source, open_star, open_store
+from tillhouse.session import run_concurrently
 
 # The columns of each table that hold another table's key.
 FOREIGN_KEYS = {
@@ -37,9 +38,10 @@ def cast_failures(
 ) -> DataFrame:
     """Every staged value that cannot take its declared type, and whether it is still current."""
     store = open_store(spark, source)
-    return for_each_table(
-        contracts, lambda contract: unreadable_value_counts(store.staged(contract), contract)
+    counts = run_concurrently(
+        spark, lambda table: unreadable_value_counts(store.staged(table), table), contracts
     )
+    return for_each_table(contracts, dict(zip(contracts, counts)).get)
 
 
 def key_conflicts(

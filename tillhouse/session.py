@@ -90,6 +90,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def evaluate(rows: DataFrame) -> None:
+    """Compute every row for its side effects, and keep none."""
+    rows.write.format("noop").mode("append").save()
+
+
 def run_concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -15,7 +15,7 @@ from tillhouse.sources.store import Store
 SETTINGS_PREFIX = "spark.tillhouse.jdbc."
 DEFAULT_SCHEMA = "stg"
 
-# Every table created here gets this column: a hash of the row, by which it is read in parallel.
+# Every table created here gets this column: an evenly spread number to split reads by.
 SHARD = "row_shard"
 SHARDS = 1024
 
@@ -127,7 +127,7 @@ def embedded_database(spark: SparkSession) -> Database:
 
 
 def _sharded(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(SHARD, F.pmod(F.hash(*rows.columns), F.lit(SHARDS)))
+    return rows.withColumn(SHARD, F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(SHARDS)))
 
 
 def _sql_states(error: Exception) -> set[str]:

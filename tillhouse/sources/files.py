@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse.contracts import TableContract
-from tillhouse.session import checkpointed
+from tillhouse.session import checkpointed, evaluate
 from tillhouse.sources.folders import Folders, escape_glob
 
 # The functions that run on executors travel with the task, so the package need not be installed.
@@ -122,7 +122,7 @@ class FileSet:
     def _transfer(self, step: Callable[..., Iterator[dict]], target: Column) -> None:
         """Run ``step`` for every file whose target is not null."""
         pairs = self.files.select("path", target.alias("target")).dropna()
-        _on_executors(pairs, step, "target string").write.format("noop").mode("append").save()
+        evaluate(_on_executors(pairs, step, "target string"))
 
 
 def _on_executors(

@@ -23,7 +23,7 @@ from tillhouse.operators.changes import DELETED, apply_changes
 from tillhouse.operators.joins import matching_any
 from tillhouse.operators.stack import union_all
 from tillhouse.operators.versions import latest_per_key
-from tillhouse.session import new_shared_path
+from tillhouse.session import evaluate, new_shared_path
 from tillhouse.sources.folders import Folders, escape_glob, working_folder
 from tillhouse.sources.store import Store, empty_table
 
@@ -111,9 +111,16 @@ class Warehouse(Store):
         return self.read_stream(contract.staging_table, contract.staging_schema)
 
     def append(self, name: str, rows: DataFrame, token: str | None = None) -> None:
-        """Add rows. Rows that come again under the same ``token`` replace the earlier try."""
+        """Add rows, at most once for each ``token``.
+
+        A complete earlier try is kept, since another stream may already have read its files. The
+        repeated rows are still evaluated, which a stateful stream needs to save its state.
+        """
         part = f"{self._live_copy(name, self._markers(name))}/part={token or uuid.uuid4().hex}"
-        rows.write.parquet(part, mode="overwrite")
+        if token and self._folders.exists(f"{part}/_SUCCESS"):
+            evaluate(rows)
+        else:
+            rows.write.parquet(part, mode="overwrite")
 
     def append_batches(self, name: str, rows: DataFrame) -> None:
         (
