@@ -96,6 +96,8 @@ def test_the_streaming_commands_form_a_chain(tillhouse, warehouse):
     tillhouse("stream-ingest --lake LAKE --staging HOUSE")
     for table in ("stores", "products", "transactions"):
         tillhouse(f"stream-clean --staging HOUSE --table {table}")
+    tillhouse("check-quality --staging HOUSE")
+    tillhouse("quarantine --staging HOUSE")
     tillhouse("stream-weather --staging HOUSE --weather recorded")
     for name in ("versions", "snapshot", "quality", "hourly-sales", "daily-sales"):
         tillhouse(f"stream-{name} --staging HOUSE")
@@ -103,6 +105,7 @@ def test_the_streaming_commands_form_a_chain(tillhouse, warehouse):
     daily = totals.read_totals(warehouse, totals.DAILY_SALES).select(*SHOWN[1:])
     assert_same_rows(daily, [("Coats", 9.0, Decimal("15.50"), 3)])
     sizes = {"versions_transactions": 2, "snapshot_transactions": 2}
+    sizes |= {"quality_report": 10, "quarantined_transactions": 2, "accepted_transactions": 0}
     sizes |= {totals.HOURLY_SALES: 1, totals.QUALITY_COUNTERS: 3}
     assert {table: warehouse.read(table).count() for table in sizes} == sizes
 

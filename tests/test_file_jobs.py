@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, failing, file_contents, put_file
-from tillhouse.contracts.retail import CUSTOMERS, DELIVERED_TABLES, EMPLOYEES, STORES
-from tillhouse.plans.cleaning import QUALITY_REPORT, clean_raw_files, read_cleaned_batch
+from tillhouse.contracts.retail import CUSTOMERS, DELIVERED_TABLES, EMPLOYEES, STORES, TRANSACTIONS
+from tillhouse.plans.cleaning import QUALITY_REPORT, clean_raw_files, quarantine, read_cleaned_batch
 from tillhouse.plans.landing import land_files
 from tillhouse.plans.loading import load_batches
 from tillhouse.run import Run
@@ -101,6 +101,19 @@ def test_cleaning_reports_first_and_a_rerun_loses_no_row(spark, lake):
     assert clean() == [("1", "a@b.test", "1990-01-02"), ("2", None, None)]
 
 
+def test_accepted_and_quarantined_rows_add_up_to_the_delivery(spark, locations):
+    warehouse = Warehouse.trial(spark, locations["messy"])
+    delivered = warehouse.delivered(TRANSACTIONS)
+    quarantine(delivered, TRANSACTIONS, warehouse)
+
+    accepted = warehouse.read("accepted_transactions")
+    assert accepted.drop("source_path").schema == TRANSACTIONS.typed_schema
+    required = [field.name for field in TRANSACTIONS.fields if field.required]
+    sound = accepted.dropna(subset=required).where("trn_dscnt between 0 and 1").count()
+    assert 0 < sound == accepted.count()
+    assert sound + warehouse.read("quarantined_transactions").count() == delivered.count()
+
+
 @pytest.mark.parametrize("kind", ["warehouse", "database"])
 def test_loading_stages_each_batch_once(spark, lake, warehouse, kind):
     staging = warehouse if kind == "warehouse" else embedded_database(spark)

@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.support import assert_same_rows, failing, frame, put_file, write_table
+from tests.support import assert_same_rows, failing, frame, put_file, session_with, write_table
 from tillhouse import session
 from tillhouse.operators.changes import DELETED
 from tillhouse.sources import warehouse as warehouse_module
-from tillhouse.sources.database import Database, embedded_database
+from tillhouse.sources.database import Database, configured_database, embedded_database
 from tillhouse.sources.folders import Folders
 from tillhouse.sources.warehouse import Warehouse, working_tables
 
@@ -54,7 +54,20 @@ def test_a_database_table_is_read_over_several_connections(spark):
     database = embedded_database(spark)
     database.append("t", spark.range(200))
     shares = database.read("t").groupBy(F.spark_partition_id()).count().collect()
-    assert len(shares) == 2 and sum(share["count"] for share in shares) == 200
+    assert len(shares) == 4 and sum(share["count"] for share in shares) == 200
+
+
+def test_a_configured_database_can_use_a_table_made_elsewhere(spark):
+    embedded_database(spark)
+    url = "jdbc:derby:memory:elsewhere;create=true"
+    frame(spark, SCHEMA, [(1, "theirs")]).write.jdbc(url, "old.things")
+    assert configured_database(spark) is None
+
+    settings = {"spark.tillhouse.jdbc.url": url, "spark.tillhouse.jdbc.table.t": "old.things"}
+    database = configured_database(session_with(spark, settings))
+    database.append("t", frame(spark, SCHEMA, [(2, "ours")]))
+    assert_same_rows(database.read("t"), [(1, "theirs"), (2, "ours")])
+    assert_same_rows(database.read_ranges("t", "k", 0, 8), database.read("t"))
 
 
 def test_a_stopped_writer_changes_nothing(spark, warehouse):

@@ -176,6 +176,18 @@ def load(job: Job) -> None:
     loading.load_batches(job.contracts, job.lake, job.staging, job.run)
 
 
+@command("--staging", *_TABLE)
+def check_quality(job: Job) -> None:
+    """Count the violations of every rule in a raw table."""
+    cleaning.publish_quality_report([job.table], job.staging).show(1000, truncate=False)
+
+
+@command("--staging", *_TABLE)
+def quarantine(job: Job) -> None:
+    """Split a raw table into typed rows and a quarantine with reasons."""
+    cleaning.quarantine(job.staging.delivered(job.table), job.table, job.staging)
+
+
 @command("--staging", *_WEATHER, *_RUN)
 def fetch_weather(job: Job) -> None:
     """Ask once for each place and day with a sale that the cache lacks."""

@@ -81,6 +81,12 @@ def read_cleaned_batch(
     return rows.withColumn("batch_id", F.lit(batch_id))
 
 
+def publish_quality_report(contracts: Sequence[TableContract], store: Store) -> DataFrame:
+    """Replace ``quality_report`` by every rule's violations in the raw tables, and return it."""
+    counts = [count_violations(store.delivered(contract), contract) for contract in contracts]
+    return store.keep(QUALITY_REPORT, union_all(counts))
+
+
 def quarantine(rows: DataFrame, contract: TableContract, store: Store) -> None:
     """Split delivered rows into ``accepted_<table>``, typed, and ``quarantined_<table>``.
 
@@ -116,8 +122,7 @@ def quality_report(
 ) -> DataFrame:
     """Trial run: store and return the violation count of every rule of the delivered tables."""
     warehouse = Warehouse.trial(spark, location)
-    counts = [count_violations(warehouse.delivered(contract), contract) for contract in contracts]
-    return warehouse.keep(QUALITY_REPORT, union_all(counts))
+    return publish_quality_report(contracts, warehouse)
 
 
 def quarantine_transactions(spark: SparkSession, location: str) -> DataFrame:

@@ -43,30 +43,27 @@ def refresh_fact(staging: Store, serving: Warehouse, since: datetime) -> DataFra
     """
     star = Star(staging)
     with working_tables(staging.spark) as working:
-        arrivals = {
-            "stores": _reloaded_ids(staging, STORES, "store_id", since),
-            "products": _reloaded_ids(staging, PRODUCTS, "product_id", since),
-            "store_days": _store_days_with_new_weather(star, since),
-            "lines": _reloaded_lines(staging, since),
-        }
-        stores, products, store_days, lines = run_concurrently(
-            staging.spark, lambda table: working.keep(*table), arrivals.items()
+        stores, products, store_days, lines = _keep_all(
+            working,
+            stores=_reloaded_ids(staging, STORES, "store_id", since),
+            products=_reloaded_ids(staging, PRODUCTS, "product_id", since),
+            store_days=_store_days_with_new_weather(star, since),
+            lines=_reloaded_lines(staging, since),
         )
 
         # Totals change where a line has a new version, or its store or product is new.
         versions = _line_groups(staging)
         newcomers = [ids.where("is_new").drop("is_new") for ids in (stores, products)]
-        recounted = working.keep(
-            "recounted", matching_any(versions, lines, *newcomers).select(*FACT_KEY).distinct()
-        )
+        touched = matching_any(versions, lines, *newcomers)
+        recounted = working.keep("recounted", touched.select(*FACT_KEY).distinct())
+
         # Elsewhere the stored totals hold, and only their description can change.
         fact = serving.read(_FACT).withColumn("sale_day", F.col("weather_date").cast("date"))
-        reasons = [recounted, stores.drop("is_new"), products.drop("is_new"), store_days]
-        members = matching_any(versions, recounted).select(*_LINE_KEY).distinct()
-        old, members = run_concurrently(
-            staging.spark,
-            lambda table: working.keep(*table),
-            [("old", matching_any(fact, *reasons).drop("sale_day")), ("members", members)],
+        redescribed = [stores.drop("is_new"), products.drop("is_new"), store_days]
+        old, members = _keep_all(
+            working,
+            old=matching_any(fact, recounted, *redescribed).drop("sale_day"),
+            members=matching_any(versions, recounted).select(*_LINE_KEY).distinct(),
         )
 
         kept = join_on_keys(old, recounted, FACT_KEY, "left_anti").select(*FACT_KEY, *FACT_TOTALS)
@@ -87,6 +84,10 @@ def refresh_fact_increment(
     return refresh_fact(warehouse, warehouse, since)
 
 
+def _keep_all(working: Warehouse, **tables: DataFrame) -> list[DataFrame]:
+    return run_concurrently(working.spark, lambda name: working.keep(name, tables[name]), tables)
+
+
 def _reloaded_lines(staging: Store, since: datetime) -> DataFrame:
     late = with_typed_key(staging.staged_since(TRANSACTIONS, since), TRANSACTIONS)
     return late.select(*_LINE_KEY).distinct()

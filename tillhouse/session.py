@@ -27,8 +27,12 @@ START_SETTINGS = {
 
 # These change how work is spread, never what it returns.
 JOB_DEFAULTS = {
-    # Split a hot join key even when the next step must then shuffle again.
+    # Split a hot join key early, and even when the next step must then shuffle again.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "96m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keep a sketch for every country, category and month in memory instead of sorting the lines.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # Streams accept rows however late they come, so their state must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -14,6 +14,7 @@ from tillhouse.sources.store import Store
 
 SETTINGS_PREFIX = "spark.tillhouse.jdbc."
 DEFAULT_SCHEMA = "stg"
+DEFAULT_CONNECTIONS = 8
 
 # Every table created here gets this column: an evenly spread number to split reads by.
 SHARD = "row_shard"
@@ -27,7 +28,8 @@ class Database(Store):
     """The tables of one database schema, which every executor must be able to reach.
 
     ``properties`` are Spark JDBC options such as ``user`` and ``password``. At most
-    ``connections`` are open for one read or write.
+    ``connections`` are open for one read or write. ``table_names`` gives the full names of tables
+    that the database calls something else, such as ``{"stg_stores": "stg.stores"}``.
 
     Each task commits by itself, so an append is at-least-once: a retry can leave repeated rows.
     Snapshots ignore them, and compaction removes them.
@@ -41,10 +43,12 @@ class Database(Store):
         url: str,
         schema: str,
         properties: Mapping[str, str] | None = None,
-        connections: int = 8,
+        connections: int = DEFAULT_CONNECTIONS,
+        table_names: Mapping[str, str] | None = None,
     ):
         super().__init__(spark)
         self._schema = schema
+        self._table_names = dict(table_names or {})
         self._connections = connections
         self._options = {
             "url": url,
@@ -83,13 +87,16 @@ class Database(Store):
         """The rows are computed in full before the old table is dropped."""
         self._write(name, _sharded(checkpointed(rows)), "overwrite")
 
+    def _full_name(self, name: str) -> str:
+        return self._table_names.get(name, f"{self._schema}.{name}")
+
     def _write(self, name: str, rows: DataFrame, mode: str) -> None:
         writer = rows.repartition(self._connections).write.format("jdbc").mode(mode)
-        writer.options(**self._options).save(dbtable=f"{self._schema}.{name}")
+        writer.options(**self._options).save(dbtable=self._full_name(name))
 
     def _reader(self, name: str) -> DataFrameReader:
         reader = self.spark.read.format("jdbc").options(**self._options)
-        return reader.option("dbtable", f"{self._schema}.{name}")
+        return reader.option("dbtable", self._full_name(name))
 
     def _columns(self, name: str) -> list[str] | None:
         """The table's columns, or ``None`` if the database says that it does not exist."""
@@ -104,15 +111,16 @@ class Database(Store):
 def configured_database(spark: SparkSession, schema: str | None = None) -> Database | None:
     """The database that the ``spark.tillhouse.jdbc.*`` settings describe, if they name a ``url``.
 
-    ``schema`` may be set there too. Every other setting is passed on as a JDBC option.
+    ``schema``, ``connections`` and ``table.<name>`` stand for the arguments of ``Database``. Every
+    other setting is passed on as a JDBC option.
     """
-    options = {
-        name.removeprefix(SETTINGS_PREFIX): value
-        for name, value in spark.conf.getAll.items()
-        if name.startswith(SETTINGS_PREFIX)
-    }
+    options = _under(SETTINGS_PREFIX, spark.conf.getAll)
     url, default_schema = options.pop("url", None), options.pop("schema", DEFAULT_SCHEMA)
-    return Database(spark, url, schema or default_schema, options) if url else None
+    if url is None:
+        return None
+    connections = int(options.pop("connections", DEFAULT_CONNECTIONS))
+    table_names = {name: options.pop(f"table.{name}") for name in _under("table.", options)}
+    return Database(spark, url, schema or default_schema, options, connections, table_names)
 
 
 def embedded_database(spark: SparkSession) -> Database:
@@ -123,7 +131,11 @@ def embedded_database(spark: SparkSession) -> Database:
     spark._jvm.System.setProperty("derby.stream.error.field", "java.lang.System.err")
     url = f"jdbc:derby:memory:tillhouse_{uuid.uuid4().hex};create=true"
     # Spark stores text as CLOB here, which Derby cannot compare.
-    return Database(spark, url, DEFAULT_SCHEMA, {"pushDownPredicate": "false"}, connections=2)
+    return Database(spark, url, DEFAULT_SCHEMA, {"pushDownPredicate": "false"}, connections=4)
+
+
+def _under(prefix: str, settings: Mapping[str, str]) -> dict[str, str]:
+    return {key[len(prefix) :]: settings[key] for key in settings if key.startswith(prefix)}
 
 
 def _sharded(rows: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.contracts import TableContract
 from tillhouse.session import checkpointed, evaluate
-from tillhouse.sources.folders import Folders, escape_glob
+from tillhouse.sources.folders import ANY_FILE_AGE, Folders, escape_glob
 
 # The functions that run on executors travel with the task, so the package need not be installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -70,8 +70,7 @@ def watch_files(spark: SparkSession, folder: str, files_per_trigger: int = 10_00
         spark.readStream.format("binaryFile")
         .schema(_BINARY_FILE)
         .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_trigger)
-        # By default, a file dated a week before the newest one would be ignored.
-        .option("maxFileAge", "36500d")
+        .option("maxFileAge", ANY_FILE_AGE)
         .load(escape_glob(folder))
     )
     name = F.substr("path", F.lit(len(folders.qualified(folder)) + 2))

@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 
 from tillhouse.session import new_shared_path
 
+# For file streams, which would otherwise ignore a file dated a week before the newest one.
+ANY_FILE_AGE = "36500d"
+
 
 class Folders:
     """Metadata calls on the session's file systems. No file content passes through here."""

@@ -24,7 +24,7 @@ from tillhouse.operators.joins import matching_any
 from tillhouse.operators.stack import union_all
 from tillhouse.operators.versions import latest_per_key
 from tillhouse.session import evaluate, new_shared_path
-from tillhouse.sources.folders import Folders, escape_glob, working_folder
+from tillhouse.sources.folders import ANY_FILE_AGE, Folders, escape_glob, working_folder
 from tillhouse.sources.store import Store, empty_table
 
 # Pending upserts are folded into a new copy once there are this many and they hold this share
@@ -93,13 +93,15 @@ class Warehouse(Store):
         markers = self._markers(name)
         if self._inherits(name, markers):
             return self._base.read_stream(name, schema, bytes_per_trigger)
+        # As a pattern, the places need not exist yet, and an export may be a single file.
         live = self._live_copy(name, markers).removeprefix(f"{self.location}/")
-        places = [live] if markers else [live, f"{name}.parquet"]
+        places = "{" + (live if markers else f"{live},{name}.parquet") + "}"
         return (
             self.spark.readStream.schema(schema)
             .option("recursiveFileLookup", True)
             .option("maxBytesPerTrigger", bytes_per_trigger)
-            .parquet(f"{escape_glob(self.location)}/{{{','.join(places)}}}")
+            .option("maxFileAge", ANY_FILE_AGE)
+            .parquet(f"{escape_glob(self.location)}/{places}")
         )
 
     def delivered_stream(self, contract: TableContract) -> DataFrame:
