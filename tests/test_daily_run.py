@@ -3,18 +3,22 @@
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
-from tests.support import assert_same_rows, failing, put_file, write_table
+from tests.support import assert_same_rows, failing, put_file, table_rows, write_table
 from tillhouse import cli
-from tillhouse.contracts.retail import TRANSACTIONS, WEATHER
+from tillhouse.contracts.retail import STAGED_TABLES, TRANSACTIONS, WEATHER
 from tillhouse.plans.daily import run_daily
+from tillhouse.plans.serving import sales_fact
+from tillhouse.plans.star import Star
 from tillhouse.plans.weather import recorded_source
 from tillhouse.run import Run
 from tillhouse.sources.database import embedded_database
 from tillhouse.sources.folders import Folders
 from tillhouse.sources.ledger import read_ledger
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.sources.weather import RECORDED_RESPONSES, RECORDED_SCHEMA
 from tillhouse.streaming import totals
 
@@ -66,6 +70,21 @@ def test_staging_and_serving_can_be_a_database(spark, lake, warehouse):
     assert_same_rows(fact, [("Oslo", "Coats", 9.0, Decimal("15.50"), 3)])
 
 
+def test_an_incremental_run_ends_equal_to_a_rebuild(spark, locations, lake):
+    warehouse = Warehouse.trial(spark, locations["messy"])
+    source = recorded_source(warehouse)
+    run_daily(lake, warehouse, warehouse, source, RUN, incremental=True)
+    for file in table_rows(locations["messy"], "drop_files"):
+        put_file(lake.drop, f"{file['file_id']}/{file['file_name']}", file["content"])
+    with mock.patch("tillhouse.plans.daily.publish_fact", side_effect=AssertionError):
+        run_daily(lake, warehouse, warehouse, source, Run(datetime(2024, 5, 16)), incremental=True)
+
+    star = Star(warehouse)
+    assert_same_rows(warehouse.read("fact_sales_weather"), sales_fact(star))
+    for table in STAGED_TABLES:
+        assert_same_rows(warehouse.snapshot(table), star.current(table))
+
+
 def test_a_correction_through_the_batch_commands(tillhouse, lake, warehouse):
     tillhouse("daily-run --lake LAKE --staging HOUSE --weather recorded --run-time 2024-05-15")
     lines = "A,1,1,7,2024-05-14 10:00:00,1,10.00\nA,2,1,7,2024-05-14 10:00:00,4,11.00\n"

@@ -76,9 +76,14 @@ def test_a_retried_move_succeeds(spark, tmp_path):
     assert file_contents(tmp_path) == {"to/a.csv": "a"}
 
 
-def test_the_archive_must_lie_outside_the_drop_folder():
+def test_the_drop_folder_may_lie_elsewhere_but_not_around_the_lake(spark, tmp_path):
+    put_file(tmp_path, "inbox/stores.csv", "x")
+    land_files(spark, DELIVERED_TABLES, Lake.under(tmp_path / "lake", f"{tmp_path}/inbox"), RUN)
+    folders = sorted(name.partition("/")[0] for name in file_contents(tmp_path))
+    assert folders == ["inbox_archive", "lake"]
+
     with pytest.raises(ValueError, match="must lie outside"):
-        Lake("/x/drop", "/x/raw", "/x/cleaned", "/x/drop/archive", "/x/progress")
+        Lake.under(tmp_path / "lake", drop=str(tmp_path))
 
 
 def test_cleaning_reports_first_and_a_rerun_loses_no_row(spark, lake):

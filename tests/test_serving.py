@@ -14,7 +14,7 @@ from tests.support import (
     stage,
     tuples,
 )
-from tillhouse.contracts.retail import CUSTOMERS, PRODUCTS, STORES, TRANSACTIONS, WEATHER
+from tillhouse.contracts.retail import CUSTOMERS, DISCOUNTS, PRODUCTS, STORES, TRANSACTIONS, WEATHER
 from tillhouse.plans import maintenance
 from tillhouse.plans.refresh import refresh_fact, refresh_fact_increment
 from tillhouse.plans.serving import FACT_TABLES, FACT_TOTALS, publish_fact, sales_fact
@@ -103,15 +103,21 @@ def test_a_refresh_survives_a_stop_and_ends_equal_to_a_rebuild(spark, locations)
     assert_same_rows(warehouse.read(FACT_TABLES["time"]), sales_fact(Star(warehouse)))
 
 
-def test_compaction_keeps_current_values_and_is_final(spark, locations):
+@pytest.mark.parametrize("table", [TRANSACTIONS, DISCOUNTS], ids=lambda table: table.name)
+def test_compaction_keeps_current_values_and_is_final(spark, locations, table):
     warehouse = Warehouse.trial(spark, locations["messy"])
-    before = tuples(Star(warehouse).current(TRANSACTIONS, *TRANSACTIONS.columns))
-    sizes = [warehouse.staged(TRANSACTIONS).count()]
+    before = tuples(Star(warehouse).current(table, *table.columns))
+    states = [set(tuples(warehouse.staged(table)))]
     for _ in range(2):
-        maintenance.compact(TRANSACTIONS, warehouse)
-        sizes.append(warehouse.staged(TRANSACTIONS).count())
-    assert sizes[0] > sizes[1] == sizes[2]
-    assert_same_rows(Star(warehouse).current(TRANSACTIONS, *TRANSACTIONS.columns), before)
+        maintenance.compact(table, warehouse)
+        states.append(set(tuples(warehouse.staged(table))))
+    assert states[0] > states[1] == states[2]
+    assert_same_rows(Star(warehouse).current(table, *table.columns), before)
+
+
+def test_a_table_with_a_rounded_key_cannot_be_merged(warehouse):
+    with pytest.raises(ValueError, match="rounded key"):
+        merge_into_snapshot(warehouse.staged(WEATHER), WEATHER, warehouse)
 
 
 def test_a_purge_loses_and_doubles_nothing_through_a_stop(spark, locations):

@@ -43,6 +43,7 @@ _STORE = "a warehouse folder, or jdbc:<schema> in the configured database"
 
 _OPTIONS = {
     "--lake": dict(required=True, help="the folder that holds drop, raw, cleaned and archive"),
+    "--drop": dict(help="a drop folder outside the lake; it is archived to <folder>_archive"),
     "--staging": dict(required=True, help=_STORE),
     "--serving": dict(help=f"{_STORE}; by default the same as --staging"),
     "--contracts": dict(help="a JSON file of table contracts, in place of the retail ones"),
@@ -53,6 +54,7 @@ _OPTIONS = {
     "--weather": dict(default=ARCHIVE_URL, help="the archive's URL, or 'recorded' to replay"),
     "--time-zone": dict(default=DEFAULT_TIME_ZONE, help="the zone in which weather days are cut"),
     "--max-passes": dict(type=int, default=5),
+    "--incremental": dict(action="store_true", help="update snapshots and fact, not rebuild them"),
     "--strict": dict(action="store_true", help="fail on an unreadable value in a current row"),
     "--from-snapshots": dict(action="store_true", help="read the snapshots stored in --serving"),
     "--grain": dict(choices=list(serving.FACT_TABLES), default="time"),
@@ -65,6 +67,7 @@ _OPTIONS = {
     "name": dict(choices=sorted(REPORTS), metavar="name", help="one of: %(choices)s"),
 }
 _RUN = ("--run-time", "--run-id", "--task-id")
+_LAKE = ("--lake", "--drop")
 _STORES = ("--staging", "--serving")
 _TABLE = ("--contracts", "--table")
 _WEATHER = ("--weather", "--time-zone")
@@ -96,7 +99,7 @@ class Job:
 
     @cached_property
     def lake(self) -> Lake:
-        return Lake.under(self.options.lake)
+        return Lake.under(self.options.lake, self.options.drop)
 
     @cached_property
     def staging(self) -> Store:
@@ -144,7 +147,7 @@ def command(*options: str) -> Callable[[Command], Command]:
     return register
 
 
-@command("--lake", *_STORES, "--contracts", *_WEATHER, *_RUN)
+@command(*_LAKE, *_STORES, "--contracts", "--incremental", *_WEATHER, *_RUN)
 def daily_run(job: Job) -> None:
     """Land, clean and load dropped files, fetch weather and rebuild the fact."""
     daily.run_daily(
@@ -155,22 +158,23 @@ def daily_run(job: Job) -> None:
         job.run,
         job.contracts,
         job.options.time_zone,
+        job.options.incremental,
     )
 
 
-@command("--lake", "--contracts", *_RUN)
+@command(*_LAKE, "--contracts", *_RUN)
 def land(job: Job) -> None:
     """Take dropped files into the raw layer."""
     landing.land_files(job.spark, job.contracts, job.lake, job.run)
 
 
-@command("--lake", "--contracts", *_RUN)
+@command(*_LAKE, "--contracts", *_RUN)
 def clean(job: Job) -> None:
     """Check and normalize raw files into cleaned batches."""
     cleaning.clean_raw_files(job.spark, job.contracts, job.lake, job.run)
 
 
-@command("--lake", "--staging", "--contracts", *_RUN)
+@command(*_LAKE, "--staging", "--contracts", *_RUN)
 def load(job: Job) -> None:
     """Stage the cleaned batches that the ledger does not show as loaded."""
     loading.load_batches(job.contracts, job.lake, job.staging, job.run)
@@ -275,7 +279,7 @@ def report(job: Job) -> None:
     job.serving.keep(f"report_{name}", REPORTS[name](job.spark, job.star)).show(truncate=40)
 
 
-@command("--lake", "--staging", "--contracts", "--interval")
+@command(*_LAKE, "--staging", "--contracts", "--interval")
 def stream_ingest(job: Job) -> StreamingQuery:
     """Append dropped files to the raw tables as they arrive, and archive them."""
     return files.ingest_and_archive(job.contracts, job.lake, *job.stream_into(job.staging))

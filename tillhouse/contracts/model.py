@@ -82,6 +82,13 @@ class TableContract:
         """The primary key; without one, only wholly equal rows are versions of each other."""
         return list(self.primary_key) or self.columns
 
+    @property
+    def exact_key(self) -> list[str]:
+        """The key, for jobs that match rows by equal stored values."""
+        if any(field.key_decimals is not None for field in self.fields):
+            raise ValueError(f"Table {self.name} has a rounded key, so it can only be rebuilt.")
+        return self.key
+
     @property
     def prefix(self) -> str:
         return self.file_name or self.name

@@ -9,6 +9,12 @@ from pyspark.sql import functions as F
 FISCAL_FIRST_MONTH = 10
 FISCAL_YEAR_START_MONTH = 3
 
+# English names. They are looked up, because ``date_format`` goes through the session's zone.
+DAY_NAMES = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday".split()
+MONTH_NAMES = (
+    "January February March April May June July August September October November December"
+).split()
+
 
 def time_literal(time: datetime) -> Column:
     """A wall-clock time as a ``timestamp_ntz``; ``lit`` would pass it through two zones."""
@@ -30,6 +36,16 @@ def date_key(day: Column) -> Column:
     return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
+def day_name(day: Column) -> Column:
+    """The full name of the weekday."""
+    return F.get(F.lit(DAY_NAMES), F.weekday(day))
+
+
+def month_name(day: Column) -> Column:
+    """The full name of the month."""
+    return F.get(F.lit(MONTH_NAMES), F.month(day) - 1)
+
+
 def is_weekend(day: Column) -> Column:
     """Whether the day is a Saturday or a Sunday."""
     return F.weekday(day) >= 5

@@ -27,7 +27,7 @@ def date_dimension(
     return days.select(
         dates.date_key(day).alias("date_key"),
         day,
-        F.date_format(day, "EEEE").alias("day_of_week"),
+        dates.day_name(day).alias("day_of_week"),
         F.when(dates.is_weekend(day), "Weekend").otherwise("Weekday").alias("weekday_indicator"),
         F.lit("Non-Holiday").alias("holiday_indicator"),
         F.dayofmonth(day).alias("day_in_month"),
@@ -35,7 +35,7 @@ def date_dimension(
         F.weekofyear(day).alias("week_in_year"),
         (day == F.last_day(day)).alias("is_last_day_in_month"),
         F.month(day).alias("calendar_month"),
-        F.date_format(day, "MMMM").alias("calendar_month_name"),
+        dates.month_name(day).alias("calendar_month_name"),
         F.quarter(day).alias("calendar_quarter"),
         F.year(day).alias("calendar_year"),
         dates.fiscal_month(day, fiscal_first_month).alias("fiscal_month"),

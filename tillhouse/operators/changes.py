@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.contracts import TableContract
@@ -44,21 +44,21 @@ def newer_rows(stored: DataFrame, arrived: DataFrame, contract: TableContract) -
     A load is merged whole, so a row from the stored row's own load is a replay and is left out.
     """
 
-    def part(side: str, names: Sequence[str]):
+    def part(side: str, names: Sequence[str]) -> Column:
         return F.struct(*[F.col(side)[name] for name in names])
 
-    values = non_key_columns(contract)
+    key, values = contract.exact_key, non_key_columns(contract)
     is_new = F.col("_old").isNull()
     action = (
         F.when(is_new, "insert")
         .when(part("_old", values) == part("_new", values), "unchanged")
         .otherwise("update")
     )
-    touched = join_on_keys(stored, arrived.select(*contract.key), contract.key, "left_semi")
+    touched = join_on_keys(stored, arrived.select(*key), key, "left_semi")
     return (
-        _side_by_side(touched, arrived, contract.key, "left")
+        _side_by_side(touched, arrived, key, "left")
         .where(is_new | (part("_new", LOAD) > part("_old", LOAD)))
-        .select(*contract.key, "_new.*", action.alias("merge_action"))
+        .select(*key, "_new.*", action.alias("merge_action"))
         .select(*arrived.columns, "merge_action")
     )
 

@@ -11,7 +11,7 @@ Three exact reductions avoid that:
 * What remains of a large basket is cut into tiles, so no row or task holds more than two tiles.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import join_on_keys
@@ -99,7 +99,7 @@ def _add_set_aside(pairs: DataFrame, set_aside: DataFrame, in_large: DataFrame)
             f"aside_{side}", F.coalesce(f"aside_{side}", F.array())
         )
 
-    def lookups(own: str, other: str):
+    def lookups(own: str, other: str) -> Column:
         return F.transform(
             F.array_except(f"aside_{own}", f"aside_{other}"),
             lambda basket: F.struct(basket.alias("basket"), F.col(f"item_{other}").alias("item")),

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.contracts import LINEAGE, Field, TableContract
+from tillhouse.contracts import Field, TableContract
 from tillhouse.functions.parsing import unreadable
 from tillhouse.operators.joins import broadcast_if_few, join_on_keys
 from tillhouse.operators.ordered import OrderedGroups
@@ -21,15 +21,15 @@ from tillhouse.session import checkpointed
 
 def drop_unchanged_versions(staged: DataFrame, contract: TableContract) -> DataFrame:
     """Keep each version whose stored values differ from those of the version just before it."""
-    versions = with_typed_key(staged, contract)
-    groups = OrderedGroups(versions, contract.key)
+    typed_key = {f"_typed_{name}": typed_column(contract, name) for name in contract.key}
+    versions = staged.withColumns(typed_key)
+    groups = OrderedGroups(versions, list(typed_key))
     values = F.struct(*non_key_columns(contract))
+    order = [*version_order(contract), *contract.key]
     return (
-        groups.with_previous(
-            groups.thin_copies(versions), "_before", values, version_order(contract)
-        )
+        groups.with_previous(groups.thin_copies(versions), "_before", values, order)
         .where(~values.eqNullSafe(F.col("_before")))
-        .select(*contract.columns, *LINEAGE)
+        .select(*staged.columns)
     )
 
 

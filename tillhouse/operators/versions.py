@@ -39,6 +39,14 @@ def with_typed_key(staged: DataFrame, contract: TableContract) -> DataFrame:
     return staged.withColumns({name: typed_column(contract, name) for name in contract.key})
 
 
+def typed_values(contract: TableContract, names: Sequence[str]) -> list[Column]:
+    """``typed_columns`` for rows whose key has been typed already."""
+    return [
+        F.col(name) if name in contract.key else typed_column(contract, name).alias(name)
+        for name in names
+    ]
+
+
 def non_key_columns(contract: TableContract) -> list[str]:
     """The business columns in which two versions of a key can differ."""
     return [
@@ -100,9 +108,9 @@ def current_rows(
     """
     newest = newest_versions(staged, contract, columns)
     if columns is None:
-        return newest.select(*typed_columns(contract, [*contract.columns, *LINEAGE]))
+        return newest.select(*typed_values(contract, [*contract.columns, *LINEAGE]))
     # Filters and join keys stay above a generator. Below it, each would parse its text again.
-    return newest.select(F.inline(F.array(F.struct(*typed_columns(contract, columns)))))
+    return newest.select(F.inline(F.array(F.struct(*typed_values(contract, columns)))))
 
 
 def strict_current_rows(staged: DataFrame, contract: TableContract) -> DataFrame:
@@ -124,7 +132,7 @@ def strict_current_rows(staged: DataFrame, contract: TableContract) -> DataFrame
     fault = F.coalesce("_key_fault", first_fault(non_key_columns(contract)))
     checked = F.when(fault.isNull(), F.col("created_at")).otherwise(F.raise_error(fault))
     return newest.withColumn("created_at", checked).select(
-        *typed_columns(contract, [*contract.columns, *LINEAGE])
+        *typed_values(contract, [*contract.columns, *LINEAGE])
     )
 
 
@@ -137,17 +145,11 @@ def newest_by_aggregate(
     """
     return (
         with_typed_key(staged, contract)
-        .groupBy(*contract.key)
+        .groupBy(*contract.exact_key)
         .agg(
             F.max(F.struct(*version_order(contract, columns))).alias("_newest"),
             *[aggregate.alias(name) for name, aggregate in extra.items()],
         )
         .select(*contract.key, "_newest.*", *extra)
-        .select(
-            *[
-                name if name in contract.key else typed_column(contract, name).alias(name)
-                for name in columns
-            ],
-            *extra,
-        )
+        .select(*typed_values(contract, columns), *extra)
     )

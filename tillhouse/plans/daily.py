@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from tillhouse.contracts import TableContract
 from tillhouse.contracts.retail import DELIVERED_TABLES, WEATHER
@@ -9,14 +10,17 @@ from tillhouse.functions.weather import DEFAULT_TIME_ZONE
 from tillhouse.plans.cleaning import clean_raw_files
 from tillhouse.plans.landing import land_files
 from tillhouse.plans.loading import load_batches
+from tillhouse.plans.refresh import refresh_fact
 from tillhouse.plans.serving import publish_fact
-from tillhouse.plans.snapshots import rebuild_snapshots
+from tillhouse.plans.snapshots import merge_into_snapshot, rebuild_snapshots
 from tillhouse.plans.star import Star
 from tillhouse.plans.weather import fetch_missing_weather
-from tillhouse.run import Run
+from tillhouse.run import STAMP_FORMAT, Run
+from tillhouse.session import run_concurrently
 from tillhouse.sources.folders import Folders
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.store import Store, empty_table
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.sources.weather import WeatherSource
 
 log = logging.getLogger(__name__)
@@ -30,14 +34,21 @@ def run_daily(
     run: Run,
     contracts: Sequence[TableContract] = DELIVERED_TABLES,
     time_zone: str = DEFAULT_TIME_ZONE,
+    incremental: bool = False,
 ) -> list[str]:
     """Run every stage in order, and return the names of those that had to be run.
 
     A finished stage leaves a marker, so a restart with the same run time skips it. A stage that
     stopped half way is run again, and each is built to load nothing twice. The snapshots are
     published next to the fact, for reports to read.
+
+    An ``incremental`` run applies only what was loaded since the last finished run to the
+    snapshots and the fact, with the same result. Once history is large that is far cheaper. It
+    needs a serving warehouse, and must not be the first run after a purge.
     """
-    spark = staging.spark
+    spark, folders = staging.spark, Folders(staging.spark)
+    if incremental and not isinstance(serving, Warehouse):
+        raise ValueError("An incremental run needs a warehouse to serve from.")
 
     def load() -> None:
         load_batches(contracts, lake, staging, run)
@@ -53,7 +64,11 @@ def run_daily(
         "snapshots": lambda: rebuild_snapshots([*contracts, WEATHER], staging, serving),
         "fact": lambda: publish_fact(Star(staging, snapshots=serving), serving),
     }
-    folders = Folders(spark)
+    if incremental and (finished := _last_finished_run(folders, lake)):
+        since = min(finished, run.time)
+        stages["snapshots"] = lambda: _update_snapshots(contracts, staging, serving, since)
+        stages["fact"] = lambda: refresh_fact(staging, serving, since)
+
     executed = []
     for name, stage in stages.items():
         marker = f"{lake.progress}/{run.stamp}/{name}"
@@ -65,3 +80,18 @@ def run_daily(
         folders.mark(marker)
         executed.append(name)
     return executed
+
+
+def _last_finished_run(folders: Folders, lake: Lake) -> datetime | None:
+    stamps = [path.split("/")[-2] for path in folders.glob(lake.progress, "*/fact")]
+    return datetime.strptime(max(stamps), STAMP_FORMAT) if stamps else None
+
+
+def _update_snapshots(
+    contracts: Sequence[TableContract], staging: Store, serving: Warehouse, since: datetime
+) -> None:
+    def merge(contract: TableContract) -> None:
+        merge_into_snapshot(staging.staged_since(contract, since), contract, serving)
+
+    run_concurrently(staging.spark, merge, contracts)
+    rebuild_snapshots([WEATHER], staging, serving)

@@ -23,8 +23,7 @@ def land_files(
     file. So a name can be dropped again, and a file that a stopped run landed but did not
     archive is not landed a second time, whatever the next run's time.
     """
-    archive_folder = f"{lake.archive}/drop/{run.stamp}"
-    raw, archive = map(Folders(spark).qualified, (lake.raw, archive_folder))
+    raw, archive = map(Folders(spark).qualified, (lake.raw, f"{lake.drop_archive}/{run.stamp}"))
     in_raw = F.col("path").startswith(f"{raw}/")
     delivery = F.when(in_raw, F.regexp_replace("name", r"\A[^/]+/[^/]+/", "")).otherwise(
         F.concat_ws("_", "modified", "name")

@@ -21,8 +21,7 @@ def compact(contract: TableContract, staging: Store) -> None:
     Purge first: once a resend is gone, it cannot stand in for an unconfirmed first load.
     """
     kept = drop_unchanged_versions(staging.staged(contract), contract)
-    as_staged = [F.col(field.name).cast(field.dataType) for field in contract.staging_schema]
-    staging.replace(contract.staging_table, kept.select(*as_staged))
+    staging.replace(contract.staging_table, kept)
 
 
 def purge_unconfirmed(contract: TableContract, staging: Store) -> None:

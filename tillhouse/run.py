@@ -3,6 +3,8 @@
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
+STAMP_FORMAT = "%Y%m%dT%H%M%S"
+
 
 def utc_now() -> datetime:
     """The current UTC time without a zone, as all stored times are."""
@@ -20,7 +22,7 @@ class Run:
     @property
     def stamp(self) -> str:
         """The run time as it appears in raw and archive folders."""
-        return f"{self.time:%Y%m%dT%H%M%S}"
+        return self.time.strftime(STAMP_FORMAT)
 
     def batch_id(self, prefix: str) -> str:
         """The name of the batch that this run cleans for a table."""

@@ -6,6 +6,7 @@ credentials from the environment. Every step can be repeated when a task is retr
 
 import io
 import sys
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import batched
@@ -62,7 +63,8 @@ def list_files(spark: SparkSession, *folders: str) -> DataFrame:
 def watch_files(spark: SparkSession, folder: str, files_per_trigger: int = 10_000) -> DataFrame:
     """A stream of the ``path``, ``name`` and ``length`` of the non-empty files that appear.
 
-    Spark reports each path once, so senders that reuse a name must use a new subfolder.
+    Spark reports each path once, so senders that reuse a name must use a new subfolder. It
+    overlooks names that start with a dot or an underscore.
     """
     folders = Folders(spark)
     folders.create(folder)
@@ -175,7 +177,7 @@ def _files_below(**entry) -> Iterator[dict]:
 def _copy(path: str, target: str) -> Iterator[dict]:
     (origin, source), (filesystem, destination) = locate(path), locate(target)
     filesystem.create_dir(destination.rpartition("/")[0])
-    unfinished = f"{destination}.copying"
+    unfinished = f"{destination}.{uuid.uuid4().hex[:8]}.copying"
     fs.copy_files(source, unfinished, origin, filesystem)
     filesystem.move(unfinished, destination)
     yield {"target": target}

@@ -16,28 +16,40 @@ from tillhouse.sources.folders import Folders, escape_glob, last_part
 class Lake:
     """Where files are dropped, kept as delivered, kept as cleaned batches, and archived.
 
-    ``progress`` holds one marker for each finished stage of a daily run.
+    Files are renamed into their archive, so ``drop_archive`` must be on the file system of
+    ``drop``, and ``archive`` on that of ``raw`` and ``cleaned``. ``progress`` holds one marker for
+    each finished stage of a daily run.
     """
 
     drop: str
+    drop_archive: str
     raw: str
     cleaned: str
     archive: str
     progress: str
 
     def __post_init__(self) -> None:
-        for inner in (self.raw, self.cleaned, self.archive):
-            require_outside(inner, self.drop)
-        require_outside(self.archive, self.raw)
+        for folder in (self.drop_archive, self.cleaned, self.archive):
+            _require_outside(folder, self.drop)
+            _require_outside(folder, self.raw)
+        _require_outside(self.raw, self.drop)
+        _require_outside(self.drop, self.raw)
 
     @classmethod
-    def under(cls, root: str) -> "Lake":
-        """All five folders side by side."""
-        layers = ("drop", "raw", "cleaned", "archive", "progress")
-        return cls(*[f"{str(root).rstrip('/')}/{layer}" for layer in layers])
+    def under(cls, root: str, drop: str | None = None) -> "Lake":
+        """All folders below one root. A ``drop`` folder elsewhere gets its archive next to it."""
+        root = str(root).rstrip("/")
+        return cls(
+            drop=drop or f"{root}/drop",
+            drop_archive=f"{drop.rstrip('/')}_archive" if drop else f"{root}/archive/drop",
+            raw=f"{root}/raw",
+            cleaned=f"{root}/cleaned",
+            archive=f"{root}/archive",
+            progress=f"{root}/progress",
+        )
 
 
-def require_outside(folder: str, watched: str) -> None:
+def _require_outside(folder: str, watched: str) -> None:
     """Refuse a folder inside one that is searched for input, where its files would come back."""
     if f"{folder.rstrip('/')}/".startswith(f"{watched.rstrip('/')}/"):
         raise ValueError(f"{folder} must lie outside {watched}")

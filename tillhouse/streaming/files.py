@@ -61,7 +61,7 @@ def ingest_and_archive(
         if not folders.exists(stored):
             _store_records(files, contracts, warehouse, token)
             folders.mark(stored)
-        archive = folders.qualified(f"{lake.archive}/stream/{token}")
+        archive = folders.qualified(f"{lake.drop_archive}/{token}")
         files.move_to(F.concat_ws("/", F.lit(archive), "name"))
 
     return settings.for_each_batch(watch_files(spark, lake.drop), store_then_archive)
