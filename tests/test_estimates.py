@@ -4,18 +4,35 @@ import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import data_folder, expected_rows, stage, table_rows, tuples
-from tillhouse.contracts.retail import TRANSACTIONS, WATCHED_TABLES
+from tillhouse.contracts.retail import STAGED_TABLES, TRANSACTIONS, WATCHED_TABLES
 from tillhouse.crosscheck import sql_for
+from tillhouse.operators import profile
 from tillhouse.reports import estimates
 
 
 @pytest.fixture(params=["sales", "messy", "empty"])
-def location(request, locations) -> str:
-    """The largest generated data, since a sketch is exact on few values."""
-    return data_folder("sf0.1") if request.param == "sales" else locations[request.param]
+def location(request, locations, many_files) -> str:
+    return many_files if request.param == "sales" else locations[request.param]
+
+
+@pytest.fixture(scope="module")
+def many_files(tmp_path_factory) -> str:
+    """The largest generated data, since a sketch is exact on few values, cut into partitions."""
+    folder = tmp_path_factory.mktemp("many_files")
+    for table in STAGED_TABLES:
+        name = f"{table.staging_table}.parquet"
+        rows = pq.read_table(f"{data_folder('sf0.1')}/{name}")
+        pq.write_to_dataset(rows, folder / name, max_rows_per_file=50_000, row_group_size=50_000)
+    return str(folder)
+
+
+@pytest.fixture(autouse=True)
+def merge_in_two_steps(monkeypatch):
+    monkeypatch.setattr(profile, "PARTITIONS_PER_MERGE", 1)
 
 
 def close(estimate: int, exact: int) -> bool:

@@ -185,6 +185,7 @@ def test_uplift_is_told_apart_from_rain_and_season(spark, tmp_path):
 
 def test_recommendations_equal_scoring_every_product(spark, monkeypatch):
     monkeypatch.setattr(recommendations, "prior_purchases", lambda *_, **__: 2.0)
+    monkeypatch.setattr(recommendations, "_PAGE_PLACES", 7)
     dice = random.Random(2)
     goods = {product: dice.choice(["a", "b", "overall", None]) for product in range(30)}
     bought = {(dice.randrange(40), int(30 * dice.random() ** 2)) for _ in range(200)}

@@ -33,15 +33,14 @@ def campaign_uplift(spark: SparkSession, source: Source) -> DataFrame:
     star = open_star(spark, source)
     campaigns = numbered_campaigns(star)
     cells = _shelf_days_by_weather(star)
-
-    discount = F.greatest(F.col("dscnt_value").cast("double"), F.lit(_LEAST_DISCOUNT))
-    share = discount / F.sum(discount).over(Window.partitionBy(*SHELF_DAY))
-    in_force = campaigns_in_force(cells.select(*SHELF_DAY).distinct(), campaigns)
-    shares = checkpointed(in_force.select(*SHELF_DAY, "campaign", share.alias("share")))
+    shares = _campaign_shares(cells, campaigns)
     promoted = shares.select(*SHELF_DAY, F.lit(True).alias("promoted")).distinct()
-    cells = join_on_keys(cells, promoted, SHELF_DAY, "left").fillna(False, ["promoted"])
+    cells = (
+        join_on_keys(cells, promoted, SHELF_DAY, "left")
+        .fillna(False, ["promoted"])
+        .withColumn("factors", _conditions())
+    )
 
-    cells = cells.withColumn("factors", _conditions())
     model = RateModel(cells.where("not promoted"))
     shelf_days = checkpointed(
         model.with_expected(cells)
@@ -73,6 +72,14 @@ def campaign_uplift(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _campaign_shares(cells: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Each campaign's ``share`` of each shelf day that it covers."""
+    discount = F.greatest(F.col("dscnt_value").cast("double"), F.lit(_LEAST_DISCOUNT))
+    share = discount / F.sum(discount).over(Window.partitionBy(*SHELF_DAY))
+    in_force = campaigns_in_force(cells.select(*SHELF_DAY).distinct(), campaigns)
+    return checkpointed(in_force.select(*SHELF_DAY, "campaign", share.alias("share")))
+
+
 def _shelf_days_by_weather(star: Star) -> DataFrame:
     """The units (``count``) of each shelf, day and kind of weather, zeros included.
 

@@ -24,6 +24,7 @@ MAX_PRIOR_PURCHASES = 1000.0
 
 _GOODS = "product_sub_category"
 _OVERALL = "overall"
+_PAGE_PLACES = 1000
 
 
 def recommend_products(spark: SparkSession, source: Source, top: int = 5) -> DataFrame:
@@ -52,16 +53,10 @@ def recommend(purchases: DataFrame, top: int) -> DataFrame:
     everyone = max(everyone, 1)
     prior = prior_purchases(tastes, by_chance=squares / everyone**2)
 
-    # A chart is read deep enough to leave ``top`` products after removing all that were bought.
-    own_charts = tastes.withColumns({"chart": _own_chart(), "depth": F.col("picks") + top})
-    overall = tastes.select("cstmr_id", "all_picks").distinct().withColumns(
-        {"picks": F.lit(0), "chart": F.lit(_OVERALL), "depth": F.col("all_picks") + top}
-    )
     liking = F.col("picks") / F.col("goods_buyers") + prior / everyone
     score = liking * F.col("buyers") / (F.col("all_picks") + prior)
     candidates = (
-        overall.unionByName(own_charts.drop(_GOODS))
-        .withColumn("place", F.explode(F.sequence(F.lit(0), F.col("depth") - 1)))
+        _places_to_read(tastes, top)
         .join(_charts(join_on_keys(products, goods, [_GOODS])), ["chart", "place"])
         .select("cstmr_id", "product_id", _GOODS, score.alias("score"))
     )
@@ -95,6 +90,26 @@ def prior_purchases(tastes: DataFrame, by_chance: float) -> float:
     return min(max(weight, MIN_PRIOR_PURCHASES), MAX_PRIOR_PURCHASES)
 
 
+def _places_to_read(tastes: DataFrame, top: int) -> DataFrame:
+    """Each customer's charts, deep enough to leave ``top`` products after those that were bought.
+
+    A walk-in account has bought nearly everything, so its places are spread in pages.
+    """
+    picks, start = F.col("picks"), F.col("start")
+    own = tastes.withColumns({"chart": _own_chart(), "last": picks + top - 1}).drop(_GOODS)
+    customers = tastes.select("cstmr_id", "all_picks").distinct()
+    overall = customers.withColumns(
+        {"picks": F.lit(0), "chart": F.lit(_OVERALL), "last": F.col("all_picks") + top - 1}
+    )
+    page = F.sequence(start, F.least(start + _PAGE_PLACES - 1, "last"))
+    return (
+        own.unionByName(overall)
+        .withColumn("start", F.explode(F.sequence(F.lit(0), "last", F.lit(_PAGE_PLACES))))
+        .hint("rebalance")
+        .withColumn("place", F.explode(page))
+    )
+
+
 def _own_chart() -> Column:
     """The name of a sub-category's chart, which is never null and never that of the overall one."""
     return F.to_json(F.array(_GOODS))

@@ -161,11 +161,3 @@ def as_of_join(
 
 def _earlier_rows(keys: Sequence[str], order: Order) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _last_known(value: Column) -> Column:
-    return F.last(value, ignorenulls=True)
-
-
-def _add(later: Column, earlier: Column) -> Column:
-    return F.coalesce(later + earlier, later, earlier)

@@ -12,6 +12,8 @@ from tillhouse.functions.text import stripped
 # 2^14 registers give a standard error of 0.8% in at most 16 kB per sketch.
 SKETCH_BITS = 14
 
+PARTITIONS_PER_MERGE = 512
+
 
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How often each ``value``, as text, occurs in each column: one scan, one combined shuffle.
@@ -65,6 +67,11 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def merge_group() -> Column:
+    """A key under which sketches are merged first, so that no task merges every partition's."""
+    return F.floor(F.spark_partition_id() / PARTITIONS_PER_MERGE).alias("_merge_group")
+
+
 def distinct_sketch(name: str) -> Column:
     """A mergeable HyperLogLog sketch of a column's non-null values.
 
@@ -75,18 +82,28 @@ def distinct_sketch(name: str) -> Column:
 
 def estimate_distinct_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Estimate each column's distinct values in one scan that shuffles nothing but sketches."""
-    per_column = [
-        F.struct(
+
+    def sketched(name: str) -> Column:
+        return F.struct(
             F.lit(name).alias("column_name"),
-            F.count(name).alias("non_null_values"),
-            F.least(F.hll_sketch_estimate(distinct_sketch(name)), F.count(name)).alias(
-                "distinct_values"
-            ),
+            F.count(name).alias("values"),
+            distinct_sketch(name).alias("sketch"),
         )
-        for name in columns
-    ]
+
+    values = total("values")
+    distinct = F.least(F.hll_sketch_estimate(F.hll_union_agg("sketch")), values)
+    # A row of nulls counts for nothing, but makes an empty table list its columns.
+    with_blank = rows.select(*columns).unionByName(
+        rows.sparkSession.range(0, 1, 1, 1).drop("id"), allowMissingColumns=True
+    )
     return (
-        rows.agg(F.array(*per_column).alias("columns"))
+        with_blank.groupBy(merge_group())
+        .agg(F.array(*map(sketched, columns)).alias("columns"))
         .select(F.inline("columns"))
-        .withColumn("surplus_values", F.col("non_null_values") - F.col("distinct_values"))
+        .groupBy("column_name")
+        .agg(
+            values.alias("non_null_values"),
+            distinct.alias("distinct_values"),
+            (values - distinct).alias("surplus_values"),
+        )
     )

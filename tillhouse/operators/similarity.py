@@ -9,6 +9,7 @@ short, however large.
 
 from collections.abc import Mapping
 from functools import reduce
+from itertools import starmap
 from operator import and_
 from typing import NamedTuple
 
@@ -34,44 +35,41 @@ def similar_groups(records: DataFrame, member: str, rules: Mapping[str, Rule]) -
 
     An id may have several records, but no record may be repeated.
     """
-    starts = [
-        F.when(
-            reduce(and_, map(F.isnotnull, [*rule.same, *rule.near])),
-            F.struct(F.lit(name).alias("rule"), F.xxhash64(F.lit(name), *rule.same).alias("block")),
+
+    def first_block(number: int, rule: Rule) -> Column:
+        start = F.struct(
+            F.lit(number).alias("rule"),
+            F.xxhash64(F.lit(number), *records.columns).alias("_record"),
+            F.xxhash64(F.lit(number), *rule.same).alias("block"),
+            F.array(*rule.near).cast("array<string>").alias("_texts"),
         )
-        for name, rule in rules.items()
-    ]
-    started = (
-        records.select("*", F.inline(F.array(*starts)))
-        .dropna(subset=["rule"])
-        .withColumns({"_record": F.xxhash64("rule", *records.columns), "_variant": F.lit(0)})
-    )
-    blocks = _shared_parts(started, member, records.columns)
-    for step in range(max(len(rule.near) for rule in rules.values())):
-        texts = [
-            F.when(F.col("rule") == name, F.col(rule.near[step]))
-            for name, rule in rules.items()
-            if step < len(rule.near)
-        ]
-        tried = _with_variants(blocks, F.coalesce(*texts, F.lit("")))
-        blocks = _shared_parts(tried, member, records.columns)
-    return blocks.select("rule", "block", member).distinct()
-
-
-def _with_variants(rows: DataFrame, text: Column) -> DataFrame:
-    """A row for the text itself and for each distinct text that is one character shorter."""
+        return F.when(reduce(and_, map(F.isnotnull, [*rule.same, *rule.near])), start)
+
+    starts = F.array(*starmap(first_block, enumerate(rules.values())))
+    blocks = records.select(member, F.inline(starts)).dropna(subset=["rule"])
+    blocks = _shared_parts(blocks.withColumn("_variant", F.lit(0)), member)
+    for _ in range(max(len(rule.near) for rule in rules.values())):
+        blocks = _shared_parts(_variants_of_next_text(blocks), member)
+    name = F.get(F.lit(list(rules)), "rule")
+    return blocks.select("rule", "block", member).distinct().withColumn("rule", name)
+
+
+def _variants_of_next_text(blocks: DataFrame) -> DataFrame:
+    """Use up the first of ``_texts``: a row for it and for each text one character shorter."""
     at, one = F.col("_at"), F.lit(1)
     # Dropping any character of a run gives the same text, so only the run's first is dropped.
     starts_run = (at == 1) | (F.substr("_text", at, one) != F.substr("_text", at - 1, one))
     return (
-        rows.withColumn("_text", text)
+        blocks.withColumn("_text", F.coalesce(F.get("_texts", 0), F.lit("")))
+        .withColumn("_texts", F.slice("_texts", 2, F.size("_texts")))
         .withColumn("_at", F.explode(F.sequence(one, F.length("_text") + 1)))
         .where(starts_run)
         .withColumn("_variant", F.xxhash64(F.overlay("_text", F.lit(""), at, one)))
+        .drop("_text", "_at")
     )
 
 
-def _shared_parts(tried: DataFrame, member: str, fields: list[str]) -> DataFrame:
+def _shared_parts(tried: DataFrame, member: str) -> DataFrame:
     """Make a block of each variant that several ids of a block share.
 
     A block is named by its records, so equal texts, which share all variants, stay one block.
@@ -83,4 +81,4 @@ def _shared_parts(tried: DataFrame, member: str, fields: list[str]) -> DataFrame
         .where("_shared")
     )
     parts = join_on_keys(tried, shared, part).withColumn("block", F.col("_name"))
-    return checkpointed(parts.select(*fields, "rule", "_record", "block").distinct())
+    return checkpointed(parts.drop("_variant", "_shared", "_name").distinct())

@@ -13,7 +13,11 @@ from tillhouse.session import checkpointed
 
 
 def basket_pairs(spark: SparkSession, source: Source, min_baskets: int = 3) -> DataFrame:
-    """Product pairs that share at least ``min_baskets`` baskets, with their lift over chance."""
+    """Product pairs that share at least ``min_baskets`` baskets, with their lift over chance.
+
+    A ``lift`` of 1 is what independent products would have. Quantities and repeated lines do not
+    matter, and every basket counts, however large.
+    """
     sales = open_star(spark, source).sales("trn_invc_id", "product_id")
     contents = checkpointed(sales.toDF("basket", "item").distinct().dropna())
     all_baskets = contents.select("basket").distinct().count()

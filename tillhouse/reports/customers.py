@@ -17,7 +17,11 @@ SCORE_STEPS = 5
 
 
 def sales_by_customer_group(spark: SparkSession, source: Source) -> DataFrame:
-    """Each category's sales by the customer's country, gender and age on the day of the sale."""
+    """Each category's sales by the customer's country, gender and age on the day of the sale.
+
+    A sale to an unknown customer stays in the figures, under a null country and ``unknown`` gender
+    and age, but adds nothing to ``customer_count``.
+    """
     star = open_star(spark, source)
     customers = star.current(
         CUSTOMERS, "cstmr_id", "cstmr_cntry", "cstmr_gender", "cstmr_birthdate"
@@ -46,7 +50,9 @@ def sales_by_customer_group(spark: SparkSession, source: Source) -> DataFrame:
 def customer_value_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Scores from 1 to 5 for recency, frequency and net spending, within each currency.
 
-    A currency holds a large share of all customers, so they are never sorted in one window.
+    A score is the fifth of the currency's customers that a value falls in; equal values score
+    alike and 5 is best. A currency holds a large share of all customers, so they are never sorted
+    in one window.
     """
     is_sale = F.col("trn_type") == SALE
     identified = ["cstmr_id", "currency", "trn_invc_id", "sale_day"]
@@ -105,7 +111,12 @@ def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def customer_identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
-    """For each customer, the least id among all those reached through shared emails or phones."""
+    """For each customer, the least id among all those reached through shared emails or phones.
+
+    People register again, and this finds their ids. Only current, exactly equal contacts link,
+    after normalizing; a shop's own number links everyone who gave it. ``match_similar_customers``
+    is stricter about that and allows for typos.
+    """
     customers = checkpointed(
         open_star(spark, source)
         .current(CUSTOMERS, "cstmr_id", "cstmr_email", "cstmr_tel")

@@ -21,7 +21,12 @@ from tillhouse.sources.ledger import SUCCESS, read_ledger
 def drop_file_checks(
     spark: SparkSession, source: Source, contracts: Sequence[TableContract] = DELIVERED_TABLES
 ) -> DataFrame:
-    """For each dropped file of a table: how its header and its records depart from the contract."""
+    """For each dropped file of a table: how its header and its records depart from the contract.
+
+    Cleaning fills a missing column with nulls and says nothing, so a changed export shows up here
+    first. Header names compare exactly. A record is *ragged* if its number of fields differs from
+    its file's header.
+    """
     files = open_store(spark, source).read(DROP_FILES, DROP_FILES_SCHEMA)
     texts = files.select(
         "file_id", owning_table(F.col("file_name"), contracts).alias("table_name"), "content"
@@ -94,7 +99,11 @@ def batch_backlog(
 def quality_by_batch(
     spark: SparkSession, source: Source, contract: TableContract = TRANSACTIONS
 ) -> DataFrame:
-    """Incomplete rows, values out of range and repeated keys in each delivered batch."""
+    """Incomplete rows, values out of range and repeated keys in each delivered batch.
+
+    It traces bad data to its delivery. Values are judged as delivered. ``bad_share`` counts a row
+    with both faults once, and ``surplus_keys`` counts the rows beyond the first of each key.
+    """
     incomplete, out_of_range = F.col("incomplete"), F.col("out_of_range")
     flagged = open_store(spark, source).delivered(contract).select(
         batch_of(F.col("source_path"), contract.prefix).alias("batch_id"),
@@ -115,7 +124,11 @@ def quality_by_batch(
 def column_profile(
     spark: SparkSession, source: Source, contracts: Sequence[TableContract] = WATCHED_TABLES
 ) -> DataFrame:
-    """Exact statistics of every delivered column, as a basis for writing its rules."""
+    """Exact statistics of every delivered column, as a basis for writing its rules.
+
+    Values are compared as exact text. A *blank* is empty or only padding, and a *padded* value has
+    padding around something else. Of equally frequent values, the least is the ``top_value``.
+    """
     store = open_store(spark, source)
     return for_each_table(
         contracts, lambda contract: profile_columns(store.delivered(contract), contract.columns)

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.contracts import TableContract
 from tillhouse.contracts.retail import TRANSACTIONS, WATCHED_TABLES
-from tillhouse.operators.profile import distinct_sketch, estimate_distinct_values
+from tillhouse.operators.profile import distinct_sketch, estimate_distinct_values, merge_group
 from tillhouse.operators.stack import for_each_table
 from tillhouse.operators.versions import typed_columns
 from tillhouse.plans.star import Source, open_star, open_store
@@ -33,7 +33,7 @@ def approx_invoice_rollup(spark: SparkSession, source: Source) -> DataFrame:
         .dropna(subset=["sale_month"])
         .join(star.products(), "product_id")
         .join(star.stores(), "store_id")
-        .groupBy(*levels)
+        .groupBy(*levels, merge_group())
         .agg(
             F.count("*").alias("lines"),
             distinct_sketch("trn_invc_id").alias("invoice_sketch"),
@@ -52,7 +52,11 @@ def approx_invoice_rollup(spark: SparkSession, source: Source) -> DataFrame:
 def approx_uniqueness_check(
     spark: SparkSession, source: Source, contracts: Sequence[TableContract] = WATCHED_TABLES
 ) -> DataFrame:
-    """Estimated distinct and surplus values of every staged column."""
+    """Estimated distinct and surplus values of every staged column.
+
+    It stands in for the exact uniqueness rule, which shuffles every value. All versions count, as
+    exact text, and an estimate is typically within 1%.
+    """
     store = open_store(spark, source)
     return for_each_table(
         contracts, lambda table: estimate_distinct_values(store.staged(table), table.columns)
@@ -60,7 +64,11 @@ def approx_uniqueness_check(
 
 
 def approx_line_total_quantiles(spark: SparkSession, source: Source) -> DataFrame:
-    """The range and estimated 1%, 50% and 99% points of line totals per currency and category."""
+    """The range and estimated 1%, 50% and 99% points of line totals per currency and category.
+
+    They are the basis for minimum and maximum rules. Returns count too, and each estimate is a
+    total that really occurs.
+    """
     star = open_star(spark, source)
     quantiles = F.percentile_approx("trn_line_ttl", [0.01, 0.5, 0.99], QUANTILE_ACCURACY)
     return (
@@ -87,14 +95,20 @@ def approx_dominant_ids(
     """
     lines = open_store(spark, source).staged(TRANSACTIONS)
     ids = lines.select(*typed_columns(TRANSACTIONS, ID_COLUMNS))
-    most_that_fit = F.lit(min(TRACKED_IDS, round(2 / min_share)))
+    tracked = F.lit(TRACKED_IDS)
     sketches = [
-        F.call_function("approx_top_k", F.col(name), most_that_fit, F.lit(TRACKED_IDS)).alias(name)
-        for name in ID_COLUMNS
+        F.call_function("approx_top_k_accumulate", name, tracked).alias(name) for name in ID_COLUMNS
     ]
+    merged = F.call_function("approx_top_k_combine", "sketch", tracked)
+    # At most 1 / min_share ids can qualify, so asking for twice as many cuts none off.
+    enough = F.lit(min(TRACKED_IDS, round(2 / min_share)))
+    frequent = F.call_function("approx_top_k_estimate", merged, enough)
     return (
-        ids.agg(F.count("*").alias("total_rows"), *sketches)
-        .unpivot("total_rows", list(ID_COLUMNS), "column_name", "frequent")
+        ids.groupBy(merge_group())
+        .agg(F.count("*").alias("rows"), *sketches)
+        .unpivot("rows", list(ID_COLUMNS), "column_name", "sketch")
+        .groupBy("column_name")
+        .agg(F.sum("rows").alias("total_rows"), frequent.alias("frequent"))
         .select("column_name", F.inline("frequent"), "total_rows")
         .withColumnsRenamed({"item": "id_value", "count": "estimated_rows"})
         .dropna(subset=["id_value"])

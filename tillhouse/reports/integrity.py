@@ -36,7 +36,11 @@ FOREIGN_KEYS = {
 def cast_failures(
     spark: SparkSession, source: Source, contracts: Sequence[TableContract] = DELIVERED_TABLES
 ) -> DataFrame:
-    """Every staged value that cannot take its declared type, and whether it is still current."""
+    """Every staged value that cannot take its declared type, and whether it is still current.
+
+    A value with ``current_rows`` above 0 is a null in the snapshot and stops a strict rebuild.
+    Blank text is only missing, and is not listed.
+    """
     store = open_store(spark, source)
     counts = run_concurrently(
         spark, lambda table: unreadable_value_counts(store.staged(table), table), contracts
@@ -47,7 +51,11 @@ def cast_failures(
 def key_conflicts(
     spark: SparkSession, source: Source, contract: TableContract = TRANSACTIONS
 ) -> DataFrame:
-    """The keys that were staged more than once: resent, corrected or contradicting themselves."""
+    """The keys that were staged more than once: resent, corrected or contradicting themselves.
+
+    It explains what the snapshot discards. For an ``ambiguous`` key the snapshot's choice is only
+    a tie-break, so those are the ones to take up with the source.
+    """
     return version_conflicts(open_store(spark, source).staged(contract), contract)
 
 
@@ -79,7 +87,11 @@ def orphan_references(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def fact_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
-    """Every current line by day, currency and what becomes of it on the way to the fact."""
+    """Every current line by day, currency and what becomes of it on the way to the fact.
+
+    Lines with ``no_store`` or ``no_product`` are dropped by the fact's joins. Those with
+    ``no_weather`` and the ``complete`` ones add up to the fact.
+    """
     star = open_star(spark, source)
     found = F.lit(True)
     lines = (
@@ -102,7 +114,12 @@ def fact_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def invoice_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
-    """Invoices with gaps in their line numbers, mispriced lines or a total that doesn't add up."""
+    """Invoices with gaps in their line numbers, mispriced lines or a total that doesn't add up.
+
+    A line is mispriced if its total, sign aside, is more than a cent away from price times
+    quantity less discount. Every line states the invoice total, so ``stated_variants`` should be
+    1. Invoices without a finding are left out.
+    """
     amounts = ["trn_unit_prc", "trn_qty", "trn_dscnt", "trn_line_ttl", "trn_invc_ttl"]
     lines = open_star(spark, source).lines("trn_invc_id", "trn_line", *amounts)
 

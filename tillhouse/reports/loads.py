@@ -20,7 +20,11 @@ from tillhouse.sources.ledger import FAIL, SUCCESS, read_ledger, successes
 def ledger_reconciliation(
     spark: SparkSession, source: Source, contracts: Sequence[TableContract] = DELIVERED_TABLES
 ) -> DataFrame:
-    """The rows that staging holds for each batch against those that the ledger recorded."""
+    """The rows that staging holds for each batch against those that the ledger recorded.
+
+    Rows and ledger are separate writes, so a crash can leave either without the other. ``verdict``
+    names the first disagreement that applies, or is ``ok``. Only successes count as recorded.
+    """
     store = open_store(spark, source)
     staged = (
         for_each_table(contracts, lambda contract: store.staged(contract).select("batch_id"))

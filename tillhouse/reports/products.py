@@ -16,12 +16,20 @@ COST_TOTAL = "decimal(30,2)"
 
 
 def product_changes(spark: SparkSession, source: Source) -> DataFrame:
-    """Which attribute of which product changed in which batch, with its old and new text."""
+    """Which attribute of which product changed in which batch, with its old and new text.
+
+    Text is compared as stored, so a change of case counts. Of versions loaded at the same time
+    only the newest does, and a product's first version is no change.
+    """
     return attribute_changes(open_star(spark, source).staged(PRODUCTS), PRODUCTS)
 
 
 def top_products(spark: SparkSession, source: Source, top: int = 10) -> DataFrame:
-    """The best-selling products by units, then takings, for each country, category and month."""
+    """The best-selling products by units, then takings, for each country, category and month.
+
+    Only sales of known stores and products count, and returns are not netted off. Remaining ties
+    go to the lower product id, so ranks never repeat.
+    """
     star = open_star(spark, source)
     market = ["store_country", "product_category", "sale_month"]
     best_first = Window.partitionBy(*market).orderBy(
@@ -78,7 +86,11 @@ def cost_of_goods_as_of(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def size_sales_and_returns(spark: SparkSession, source: Source) -> DataFrame:
-    """Units sold and returned for every size that a product lists or was traded in."""
+    """Units sold and returned for every size that a product lists or was traded in.
+
+    It shows listed sizes that never sell, sold sizes that are not listed, and sizes that come back
+    often. A line without a size counts under a null size.
+    """
     star = open_star(spark, source)
     products = star.products("prd_sizes")
     listed = (

@@ -26,7 +26,11 @@ def daily_invoices(lines: DataFrame) -> DataFrame:
 
 
 def store_sale_spans(spark: SparkSession, source: Source) -> DataFrame:
-    """Each store's first and last sale day and its longest silence, the earliest on a tie."""
+    """Each store's first and last sale day and its longest silence, the earliest on a tie.
+
+    A long silence usually means missing deliveries. Lines of any type count, also those of a store
+    that the store table lacks.
+    """
     days = open_star(spark, source).lines("store_id", "sale_day").distinct().dropna()
     next_day = F.lead("sale_day").over(Window.partitionBy("store_id").orderBy("sale_day"))
     gap = F.col("gap")
@@ -46,7 +50,11 @@ def store_sale_spans(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def store_sales_trend(spark: SparkSession, source: Source) -> DataFrame:
-    """Each store's daily sales without gaps, with 7-day, week-before and month-to-date figures."""
+    """Each store's daily sales without gaps, with 7-day, week-before and month-to-date figures.
+
+    The series runs from the store's first sale day to its last, and a day without lines counts as
+    0. Returns are netted off.
+    """
     sold = (
         open_star(spark, source)
         .lines("store_id", "sale_day", "trn_line_ttl")
@@ -75,7 +83,11 @@ def store_sales_trend(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def store_tier_ranking(spark: SparkSession, source: Source) -> DataFrame:
-    """Each store's monthly sales, ranked among the stores of its country and size tier."""
+    """Each store's monthly sales, ranked among the stores of its country and size tier.
+
+    Stores of one country share a currency, so their totals can be compared. Returns are netted
+    off, equal totals share a rank, and ``peer_count`` includes the store itself.
+    """
     star = open_star(spark, source)
     peers = ["sale_month", "store_country", "store_tier"]
     staff = F.when(F.col("employees") > 0, F.col("employees"))
@@ -117,7 +129,11 @@ def unusual_store_days(spark: SparkSession, source: Source, deviations: float =
 
 
 def employee_sales(spark: SparkSession, source: Source) -> DataFrame:
-    """Every employee's sales, the lines booked away from home, and their rank in the home store."""
+    """Every employee's sales, the lines booked away from home, and their rank in the home store.
+
+    Employees are ranked by distinct sales invoices. Those without sales are listed with zeros, and
+    those without a home store get no rank.
+    """
     star = open_star(spark, source)
     staff = (
         star.current(EMPLOYEES, "emply_id", "str_id", "emply_pstn")

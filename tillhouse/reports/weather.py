@@ -22,18 +22,30 @@ from tillhouse.sources.weather import RECORDED_RESPONSES, RECORDED_SCHEMA, reduc
 def weather_requests(
     spark: SparkSession, source: Source, time_zone: str = DEFAULT_TIME_ZONE
 ) -> DataFrame:
-    """The calls that the weather job would make, without making them."""
+    """The calls that the weather job would make, without making them.
+
+    There is one for each uncached place and day with a staged line. Old versions count, so a store
+    that moved is asked about at both places.
+    """
     return with_request(WeatherCache(open_store(spark, source)).missing(), time_zone)
 
 
 def weather_daily_rollup(spark: SparkSession, source: Source) -> DataFrame:
-    """Each recorded response's daily measures, or the reason why it has none."""
+    """Each recorded response's daily measures, or the reason why it has none.
+
+    ``outcome`` is ``no_answer`` without status 200, and ``bad_body`` for malformed JSON or a null
+    hour. Temperature is the mean of the hours and the other measures are their sums.
+    """
     responses = open_store(spark, source).read(RECORDED_RESPONSES, RECORDED_SCHEMA)
     return reduce_answers(responses).select("response_id", *PLACE_DAY, "outcome", *MEASURES)
 
 
 def sales_by_weather(spark: SparkSession, source: Source) -> DataFrame:
-    """What each category sells in each country, by temperature band and by wet or dry day."""
+    """What each category sells in each country, by temperature band and by wet or dry day.
+
+    Bands differ in how often they occur, so divide by ``store_days`` to compare them. Returns are
+    netted off, and lines without weather fall in the ``unknown`` bands.
+    """
     star = open_star(spark, source)
     lines = (
         star.lines("sale_day", "store_id", "product_id", "trn_invc_id", "trn_line_ttl", "trn_qty")
@@ -91,7 +103,11 @@ def rain_effect_by_store(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def fill_weather_gaps(spark: SparkSession, source: Source, carry_days: int = 3) -> DataFrame:
-    """The weather for each store day with lines, carried forward for up to ``carry_days``."""
+    """The weather for each store day with lines, carried forward for up to ``carry_days``.
+
+    ``coverage`` is ``exact`` or ``carried``; without any cached day in reach it is ``missing``, or
+    ``no_location`` if the store has no coordinates. Later days are never used.
+    """
     star = open_star(spark, source)
     day = F.col("sale_day")
     candidates = (

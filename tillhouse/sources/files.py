@@ -29,6 +29,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 PIECE_BYTES = 4 << 20
 TASK_BYTES = 128 << 20
 
+# A longer record can only come from a stray quote, and fails the job before memory does.
+MAX_RECORD_BYTES = 256 << 20
+
 _LISTING = "path string, name string, length long, modified long, is_folder boolean"
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
@@ -228,10 +231,12 @@ def _read_piece(
 
 def _rest_of_record(file: io.BufferedReader, quotes: int) -> bytes:
     """Read through the next line break that is not inside quotes."""
-    lines = []
+    record = bytearray()
     for line in file:
-        lines.append(line)
+        record += line
         quotes += line.count(b'"')
         if quotes % 2 == 0:
             break
-    return b"".join(lines)
+        if len(record) > MAX_RECORD_BYTES:
+            raise ValueError(f"A quote is never closed after {bytes(record[:200])!r}")
+    return bytes(record)
