@@ -4,13 +4,21 @@ import io
 import json
 import time
 import urllib.error
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 from unittest import mock
 
 import pytest
 
-from tests.support import assert_same_rows, expected_rows, failing, stage
+from tests.support import (
+    AS_IF_LARGE,
+    assert_same_rows,
+    expected_rows,
+    failing,
+    session_with,
+    stage,
+    write_table,
+)
 from tillhouse.contracts.retail import STORES, TRANSACTIONS, WEATHER
 from tillhouse.crosscheck import sql_for
 from tillhouse.functions.weather import MEASURES, PLACE_DAY
@@ -20,10 +28,16 @@ from tillhouse.plans.weather import (
     backfill_weather,
     fetch_missing_weather,
     recorded_source,
+    weather_backfill,
 )
 from tillhouse.run import Run
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.sources.weather import HttpWeatherSource, http_get
+from tillhouse.sources.weather import (
+    RECORDED_RESPONSES,
+    RECORDED_SCHEMA,
+    HttpWeatherSource,
+    http_get,
+)
 
 RUN = Run(datetime(2024, 5, 15))
 
@@ -77,8 +91,8 @@ def test_an_answer_that_was_logged_before_a_stop_is_not_asked_again(warehouse, s
 def test_a_backfill_in_several_sittings_ends_like_a_single_one(spark, locations):
     warehouse = Warehouse.trial(spark, locations["messy"])
     source = recorded_source(warehouse)
-    backfill_weather(warehouse, source, RUN, max_passes=1, tries_per_pass=1)
-    backfill_weather(warehouse, source, RUN, tries_per_pass=2)
+    backfill_weather(warehouse, source, RUN, max_passes=1, tries=1)
+    backfill_weather(warehouse, source, RUN, tries=1)
 
     def expected(columns: str, condition: str):
         sql = f"SELECT {columns} FROM ({sql_for('weather_backfill')}) WHERE {condition}"
@@ -89,6 +103,20 @@ def test_a_backfill_in_several_sittings_ends_like_a_single_one(spark, locations)
     assert warehouse.read(ATTEMPTS).count() == sum(expected("requests", "true")[0].to_pylist())
 
 
+def test_a_backfill_outlasts_a_long_run_of_failures(spark, service, tmp_path):
+    place_day = dict(zip(PLACE_DAY, [date(2024, 3, 1), Decimal("1.0001"), Decimal("116.4075")]))
+    responses = [
+        place_day
+        | {"response_id": n, "http_status": 200 if n > 150 else 429}
+        | {"body": json.dumps({"hourly": {"rain": [n]}})}
+        for n in range(1, 200)
+    ]
+    write_table(tmp_path, RECORDED_RESPONSES, RECORDED_SCHEMA, responses)
+    ends = weather_backfill(session_with(spark, AS_IF_LARGE), str(tmp_path))
+    expected = [(151, True, 151.0)] + [(1, False, None)] * 3
+    assert_same_rows(ends.select("requests", "filled", "rain"), expected)
+
+
 def test_http_errors_and_slow_answers_become_results():
     class Answer(io.BytesIO):
         status = 200

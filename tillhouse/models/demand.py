@@ -42,7 +42,7 @@ def weather_sensitivity(spark: SparkSession, source: Source) -> DataFrame:
     days, mean_heat, mean_rain, var_heat, var_rain, covariance = (value or 0 for value in weather)
 
     determinant = var_heat * var_rain - covariance**2
-    unique = determinant > COLLINEAR_BELOW * var_heat * var_rain
+    unique = days > 2 and determinant > COLLINEAR_BELOW * var_heat * var_rain
     scale = F.lit(days * determinant if unique else None).cast("double")
     with_heat, with_rain = F.sum(units * (heat - mean_heat)), F.sum(units * (rain - mean_rain))
     heat_slope = (with_heat * var_rain - with_rain * covariance) / scale

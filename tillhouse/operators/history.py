@@ -85,7 +85,7 @@ def version_conflicts(staged: DataFrame, contract: TableContract) -> DataFrame:
     """For each key staged more than once, how its versions relate.
 
     ``conflict`` is resend if they all agree, ambiguous if the latest load disagrees with itself,
-    else corrected. Every step is a grouped aggregate, so a hot key is combined before it moves.
+    else corrected. Only repeated keys are compared, by aggregates that no hot key can hold up.
     """
     key = contract.key
     versions = with_typed_key(staged, contract)
@@ -142,6 +142,7 @@ def unreadable_value_counts(staged: DataFrame, contract: TableContract) -> DataF
         versions = hashed.join(suspects, "key_hash", "left_semi")
         newest = newest_versions(versions, contract, [field.name for field in value_fields])
         found = found.unionByName(_unreadable_cells(newest, value_fields), allowMissingColumns=True)
+    # A cell from a newest row is told from a staged one by having no load time.
     outside_key = ~F.col("column_name").isin(contract.key)
     return found.groupBy("column_name", "bad_value").agg(
         F.count("created_at").alias("staged_rows"),

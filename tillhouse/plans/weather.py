@@ -45,8 +45,10 @@ ATTEMPTS_SCHEMA = (
     .add("requested_at", T.TimestampNTZType())
 )
 
-# How often a backfill lets the source try one place-day before the results are stored.
-TRIES_PER_PASS = 16
+# How often a backfill lets the source try one place-day before the results are stored. The
+# number grows with each pass, so a long run of failures does not take as many Spark jobs.
+FIRST_PASS_TRIES = 8
+MAX_PASS_TRIES = 65_536
 
 
 def sold_place_days(lines: DataFrame, stores: DataFrame) -> DataFrame:
@@ -149,7 +151,7 @@ def backfill_weather(
     run: Run,
     time_zone: str = DEFAULT_TIME_ZONE,
     max_passes: int | None = None,
-    tries_per_pass: int = TRIES_PER_PASS,
+    tries: int = FIRST_PASS_TRIES,
 ) -> None:
     """Keep asking until each missing place-day is filled or the source has nothing more for it.
 
@@ -162,8 +164,8 @@ def backfill_weather(
         requests = checkpointed(cache.next_requests(open_days, OK, UNAVAILABLE))
         if requests.isEmpty():
             break
-        cache.log(source.ask(with_request(requests, time_zone), tries_per_pass), run)
-        open_days = requests.drop("attempt")
+        cache.log(source.ask(with_request(requests, time_zone), tries), run)
+        open_days, tries = requests.drop("attempt"), min(tries * 4, MAX_PASS_TRIES)
     cache.fill_from_log(run)
 
 

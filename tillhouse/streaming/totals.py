@@ -60,11 +60,11 @@ def total_hourly_sales(
     delivered: DataFrame, warehouse: Warehouse, settings: StreamSettings
 ) -> StreamingQuery:
     """Publish provisional sales per store, currency and hour. A resent line counts once."""
-    placed = normalize_table(delivered, TRANSACTIONS).where(
+    placed = delivered.where(
         typed_column(TRANSACTIONS, "str_id").isNotNull()
         & typed_column(TRANSACTIONS, "trn_date").isNotNull()
     )
-    new_lines = first_sightings(placed, TRANSACTIONS.columns).select(
+    new_lines = first_sightings(normalize_table(placed, TRANSACTIONS), TRANSACTIONS.columns).select(
         typed_column(TRANSACTIONS, "str_id").alias("store_id"),
         F.col("trn_crncy").alias("currency"),
         hour_start(typed_column(TRANSACTIONS, "trn_date")).alias("hour_start"),
@@ -91,6 +91,9 @@ def total_daily_category_sales(
     For each line that a micro-batch touches, the share that was counted is taken back and that
     of its newest version is added. The totals are committed before the shares, so a replay either
     finds the same changes again or finds the totals done.
+
+    Stores, products and weather are read as they stand when a line arrives. A later change to
+    them reaches only the groups that change again.
     """
     line_key = TRANSACTIONS.key
     needed = [*line_key, "trn_date", "str_id", "trn_prd_id", "trn_line_ttl", "trn_qty"]
