@@ -13,7 +13,8 @@ from tillhouse.sources.warehouse import Warehouse
 def spark():
     session = build_session(
         "tests",
-        "local[*]",
+        # A failed task is tried once more, as on a cluster.
+        "local[*,2]",
         {
             "spark.driver.memory": "6g",
             # Tests run many tiny queries, which the optimizing compiler would only slow down.

@@ -1,20 +1,31 @@
 """The whole chain from dropped files to the fact, as a function and from the command line."""
 
+from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 from unittest import mock
 
 import pytest
-
-from tests.support import assert_same_rows, failing, put_file, table_rows, write_table
+from pyspark import TaskContext
+
+from tests.support import (
+    assert_same_rows,
+    failing,
+    file_contents,
+    put_file,
+    table_rows,
+    write_table,
+)
 from tillhouse import cli
-from tillhouse.contracts.retail import STAGED_TABLES, TRANSACTIONS, WEATHER
+from tillhouse.contracts import Field
+from tillhouse.contracts.retail import DELIVERED_TABLES, STAGED_TABLES, TRANSACTIONS, WEATHER
 from tillhouse.plans.daily import run_daily
 from tillhouse.plans.serving import sales_fact
 from tillhouse.plans.star import Star
 from tillhouse.plans.weather import recorded_source
 from tillhouse.run import Run
+from tillhouse.sources import files
 from tillhouse.sources.database import embedded_database
 from tillhouse.sources.folders import Folders
 from tillhouse.sources.ledger import read_ledger
@@ -63,6 +74,35 @@ def test_a_restart_after_every_stage_loads_nothing_twice(lake, warehouse):
     assert [table.count() for table in stored] == [2, 1, 3]
 
 
+def test_file_tasks_lost_after_their_work_do_no_harm(lake, warehouse, monkeypatch, tmp_path):
+    on_executors = files._on_executors
+
+    def lost_on_first_try(rows, step, *arguments, **named):
+        def flaky(**row):
+            yield from step(**row)
+            if TaskContext.get().attemptNumber() == 0:
+                (tmp_path / "lost").touch()
+                raise ConnectionError("made-up executor loss")
+
+        return on_executors(rows, flaky, *arguments, **named)
+
+    monkeypatch.setattr(files, "_on_executors", lost_on_first_try)
+    run_daily(lake, warehouse, warehouse, recorded_source(warehouse), RUN)
+    assert (tmp_path / "lost").exists()
+    assert file_contents(lake.drop) == file_contents(lake.raw) == {}
+    assert warehouse.staged(TRANSACTIONS).count() == 2
+
+
+def test_the_retail_tables_may_be_declared_with_other_types(lake, warehouse):
+    as_text = [
+        replace(table, fields=tuple(Field(field.name, field.header) for field in table.fields))
+        for table in DELIVERED_TABLES
+    ]
+    run_daily(lake, warehouse, warehouse, recorded_source(warehouse), RUN, as_text)
+    fact = warehouse.read("fact_sales_weather").select(*SHOWN)
+    assert_same_rows(fact, [("Oslo", "Coats", 9.0, Decimal("15.50"), 3)])
+
+
 def test_staging_and_serving_can_be_a_database(spark, lake, warehouse):
     database = embedded_database(spark)
     assert run_daily(lake, database, database, recorded_source(warehouse), RUN) == STAGES

@@ -25,6 +25,8 @@ from tillhouse.sources.weather import WeatherSource
 
 log = logging.getLogger(__name__)
 
+Stage = Callable[[], object]
+
 
 def run_daily(
     lake: Lake,
@@ -56,30 +58,31 @@ def run_daily(
             if not staging.exists(contract.staging_table):
                 staging.append(contract.staging_table, empty_table(spark, contract.staging_schema))
 
-    stages: dict[str, Callable[[], object]] = {
+    # The fact expects the retail types, which snapshots under other contracts need not have.
+    star = Star(staging, snapshots=serving if set(DELIVERED_TABLES) <= set(contracts) else None)
+    stages: dict[str, Stage] = {
         "land": lambda: land_files(spark, contracts, lake, run),
         "clean": lambda: clean_raw_files(spark, contracts, lake, run),
         "load": load,
         "weather": lambda: fetch_missing_weather(staging, weather, run, time_zone),
         "snapshots": lambda: rebuild_snapshots([*contracts, WEATHER], staging, serving),
-        "fact": lambda: publish_fact(Star(staging, snapshots=serving), serving),
+        "fact": lambda: publish_fact(star, serving),
     }
     if incremental and (finished := _last_finished_run(folders, lake)):
         since = min(finished, run.time)
         stages["snapshots"] = lambda: _update_snapshots(contracts, staging, serving, since)
         stages["fact"] = lambda: refresh_fact(staging, serving, since)
 
-    executed = []
-    for name, stage in stages.items():
-        marker = f"{lake.progress}/{run.stamp}/{name}"
-        if folders.exists(marker):
-            log.info("Stage %s of run %s is already finished.", name, run.stamp)
-            continue
-        log.info("Starting stage %s of run %s.", name, run.stamp)
-        stage()
-        folders.mark(marker)
-        executed.append(name)
-    return executed
+    return _run_unfinished(stages, folders, f"{lake.progress}/{run.stamp}")
+
+
+def _run_unfinished(stages: dict[str, Stage], folders: Folders, progress: str) -> list[str]:
+    unfinished = [name for name in stages if not folders.exists(f"{progress}/{name}")]
+    for name in unfinished:
+        log.info("Starting stage %s; progress is kept in %s.", name, progress)
+        stages[name]()
+        folders.mark(f"{progress}/{name}")
+    return unfinished
 
 
 def _last_finished_run(folders: Folders, lake: Lake) -> datetime | None:

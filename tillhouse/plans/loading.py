@@ -55,13 +55,11 @@ def load_batches(
     if errors := {attempt.dest_name: attempt.error for attempt in attempts if attempt.error}:
         raise LoadFailed("\n".join(f"{table}: {error}" for table, error in errors.items()))
 
-    folders = Folders(spark)
+    listed = {path: batch for batches in found.values() for path, batch in batches.items()}
+    if known := set(listed.values()) - {attempt.source_name for attempt in attempts}:
+        log.warning("Only archiving what the ledger shows as loaded: %s", ", ".join(sorted(known)))
     archive = f"{lake.archive}/cleaned/{utc_now():%Y%m%dT%H%M%S%f}"
-    for contract, batches in found.items():
-        for path, batch_id in batches.items():
-            if path not in pending.get(contract, ()):
-                log.warning("Batch %s is in the ledger already and is only archived.", batch_id)
-            folders.move(path, f"{archive}/{batch_id}")
+    Folders(spark).move_all({path: f"{archive}/{batch}" for path, batch in listed.items()})
     return attempts
 
 

@@ -1,7 +1,8 @@
 """Look at and rename paths through Hadoop, so that any URI that Spark can read works."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -54,6 +55,11 @@ class Folders:
         if filesystem.exists(target) or not filesystem.rename(self._path(source), target):
             raise OSError(f"Cannot move {source} to {destination}")
 
+    def move_all(self, destinations: Mapping[str, str]) -> None:
+        """Rename several paths side by side, since an object store takes a while over each."""
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(self.move, destinations, destinations.values()))
+
     def _open(self, path: str):
         target = self._path(path)
         return target.getFileSystem(self._settings), target
