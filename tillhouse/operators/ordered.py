@@ -55,6 +55,13 @@ class OrderedGroups:
         self.any_crowded = bool(listed)
         self._is_crowded = key_hash.isin(listed) if len(listed) <= MAX_LISTED_KEYS else F.lit(True)
 
+    @classmethod
+    def all_crowded(cls, keys: Sequence[str]) -> "OrderedGroups":
+        """Cut every key into ranges without measuring, for rows that are known to be skewed."""
+        groups = cls.__new__(cls)
+        groups._keys, groups.any_crowded, groups._is_crowded = list(keys), True, F.lit(True)
+        return groups
+
     def with_previous(self, rows: DataFrame, name: str, value: Column, order: Order) -> DataFrame:
         """Add the last non-null ``value`` among the key's earlier rows."""
         return self._with_running(rows, name, value, order, _LAST_KNOWN)
