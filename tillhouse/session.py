@@ -2,9 +2,11 @@
 
 import re
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -33,7 +35,10 @@ JOB_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keep a sketch for every country, category and month in memory instead of sorting the lines.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
-    # Streams accept rows however late they come, so their state must not live on the heap.
+}
+
+# Streams accept rows however late they come, so their state must not live on the heap.
+STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -41,6 +46,8 @@ JOB_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_STARTING_STREAM = threading.Lock()
+
 
 def build_session(
     app_name: str = "tillhouse",
@@ -51,15 +58,28 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     builder = builder.config(map=START_SETTINGS | dict(settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
-    apply_job_defaults(spark)
+    _set_unchosen(spark, JOB_DEFAULTS)
     return spark
 
 
-def apply_job_defaults(spark: SparkSession) -> None:
-    """Set each of ``JOB_DEFAULTS`` that the session's owner has not chosen."""
-    for name, value in JOB_DEFAULTS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+@contextmanager
+def stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Hold ``STREAM_DEFAULTS`` while a stream starts and copies the session, and no longer."""
+    with _STARTING_STREAM:
+        added = _set_unchosen(spark, STREAM_DEFAULTS)
+        try:
+            yield
+        finally:
+            for name in added:
+                spark.conf.unset(name)
+
+
+def _set_unchosen(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Make and return the settings that the session's owner has not chosen."""
+    unchosen = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unchosen:
+        spark.conf.set(name, defaults[name])
+    return unchosen
 
 
 def is_single_process(spark: SparkSession) -> bool:

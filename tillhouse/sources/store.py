@@ -9,7 +9,6 @@ from pyspark.sql.types import StructType
 
 from tillhouse.contracts import TableContract
 from tillhouse.functions.dates import time_literal
-from tillhouse.session import apply_job_defaults
 
 
 class Store(ABC):
@@ -18,7 +17,6 @@ class Store(ABC):
     system: str
 
     def __init__(self, spark: SparkSession):
-        apply_job_defaults(spark)
         self.spark = spark
 
     @abstractmethod

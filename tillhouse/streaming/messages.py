@@ -29,7 +29,7 @@ def store_messages(messages: DataFrame, folder: str, settings: StreamSettings) -
     line = F.from_json(text, schema, {"columnNameOfCorruptRecord": UNPARSED})
     lines = messages.select(line.alias("line")).select("line.*")
     writer = lines.withColumn("sale_day", delivered_sale_day()).writeStream.format("parquet")
-    return settings.start(writer.partitionBy("sale_day").option("path", folder))
+    return settings.start(lines.sparkSession, writer.partitionBy("sale_day").option("path", folder))
 
 
 def read_stored_messages(spark: SparkSession, folder: str) -> DataFrame:
