@@ -42,7 +42,7 @@ def edited(text: str, edits: int, seed: object) -> str:
 
 
 def odd_rows() -> list[tuple]:
-    """Null, empty, blank, tiny, foreign, periodic and very long texts, with null and repeated ids."""
+    """Null, empty, blank, tiny, foreign, periodic and very long texts; null and repeated ids."""
     shared = prose("shared", 80)
     return [
         (-5, None),

@@ -120,5 +120,6 @@ def test_generated_pages_give_their_article_element(spark):
         return " ".join(html.unescape(re.sub("<[^>]*>", " ", inside)).split())
 
     folder = data_folder("sf0.1")
-    texts = [(row["page_id"], row["url"], article(row["html"])) for row in table_rows(folder, "pages")]
+    pages = table_rows(folder, "pages")
+    texts = [(page["page_id"], page["url"], article(page["html"])) for page in pages]
     assert_same_rows(page_main_texts(spark, folder), [(*row, len(row[2])) for row in texts])

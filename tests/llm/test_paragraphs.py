@@ -13,8 +13,12 @@ from tillhouse.llm.paragraphs import remove_repeated_paragraphs
 from tillhouse.llm.queries import repeated_paragraph_removal
 
 
+# No paragraph is this long, so that only whole paragraphs are compared.
+NO_PASSAGES = 2000
+
+
 def expected(rows: list[tuple]) -> list[tuple]:
-    split = {doc_id: text.split("\n") if text else [] for doc_id, text in texts_by_id(rows).items()}
+    split = {doc_id: text.split("\n") for doc_id, text in texts_by_id(rows).items()}
     sets = {
         (doc_id, number): shingles_of(paragraph)
         for doc_id, paragraphs in split.items()
@@ -22,19 +26,19 @@ def expected(rows: list[tuple]) -> list[tuple]:
         if len(words_of(paragraph)) >= 20
     }
     gone = {place: first for place, first in classes_of(sets, 80).items() if place != first}
-    result = []
+    names, result = ["paragraph", "n_words", "kept_doc_id", "kept_paragraph"], []
     for doc_id, paragraphs in split.items():
         staying = [text for number, text in enumerate(paragraphs) if (doc_id, number) not in gone]
         removed = [
-            {"paragraph": number, "kept_doc_id": first[0], "kept_paragraph": first[1]}
+            dict(zip(names, (number, len(words_of(paragraphs[number])), *first)))
             for (owner, number), first in sorted(gone.items())
             if owner == doc_id
         ]
-        result.append((doc_id, "\n".join(staying), len(paragraphs), len(removed), removed))
+        result.append((doc_id, "\n".join(staying), removed, sum(one["n_words"] for one in removed)))
     return result
 
 
-def test_odd_rows_and_a_passage_in_many_versions(spark):
+def test_odd_rows_and_a_paragraph_in_many_versions(spark):
     passage = prose("passage", 90)
     rows = odd_rows() + [
         (seed, f"Contents\n{prose(-seed, 30)}\n\n{edited(passage, seed % 5, seed)}\nThe end")
@@ -42,9 +46,25 @@ def test_odd_rows_and_a_passage_in_many_versions(spark):
     ]
     rows.append((500, "\n".join([prose("twice", 20)] * 2 + [prose("short", 19)] * 2)))
     docs = corpus(session_with(spark, AS_IF_LARGE), rows, clashing=True)
-    result = remove_repeated_paragraphs(docs).toArrow()
+    result = remove_repeated_paragraphs(docs, passage_words=NO_PASSAGES).toArrow()
     assert_same_rows(result, expected(rows))
-    assert [row["n_removed"] for row in result.to_pylist() if row["doc_id"] == 500] == [1]
+    assert [row["n_removed"] for row in result.to_pylist() if row["doc_id"] == 500] == [20]
+
+
+def test_passages_inside_paragraphs_stay_only_in_their_first_place(spark):
+    passages = {size: prose(f"passage {size}", size, letters=9) for size in range(50, 200, 3)}
+    texts = {
+        10 * size + copy: f"{prose((size, copy), 70)} {passage} {prose((copy, size), 40)}\nEnd"
+        for size, passage in passages.items()
+        for copy in range(3)
+    }
+    for row in remove_repeated_paragraphs(corpus(spark, texts.items())).collect():
+        (size, copy), before = divmod(row.doc_id, 10), texts[row.doc_id].split(" ")
+        after = row.text.split(" ")
+        assert (after[:70], after[-40:]) == (before[:70], before[-40:])
+        assert row.n_removed == len(before) - len(after)
+        assert row.n_removed >= max(25, size - 50) if copy else after == before
+        assert [one.kept_doc_id for one in row.removed] == [10 * size] * bool(copy)
 
 
 def test_no_documents(spark):
@@ -53,5 +73,11 @@ def test_no_documents(spark):
 
 def test_generated_corpus_against_all_pairs(spark):
     folder = data_folder("sf0.001")
-    rows = [(row["doc_id"], row["text"]) for row in table_rows(folder, "documents")]
-    assert_same_rows(repeated_paragraph_removal(spark, folder), expected(rows))
+    texts = {row["doc_id"]: row["text"] for row in table_rows(folder, "documents")}
+    found = {row["doc_id"]: row for row in repeated_paragraph_removal(spark, folder).collect()}
+    for doc_id, text, removed, _ in expected(list(texts.items())):
+        lost = [one.asDict() for one in found[doc_id].removed]
+        assert all(one in lost for one in removed)
+        assert (found[doc_id].text == text) == (lost == removed)
+        for one in [one for one in lost if one not in removed]:
+            assert shingles_of(texts[doc_id], 25) & shingles_of(texts[one["kept_doc_id"]], 25)

@@ -19,9 +19,9 @@ GONE = {
 
 
 @pytest.fixture
-def folder(tmp_path) -> str:
+def folder(spark, tmp_path) -> str:
     items = [{"item_id": 1, "text": ITEM}, {"item_id": 2, "text": prose("greater", 20)}]
-    write_table(tmp_path, "benchmark", StructType().add("item_id", "long").add("text", "string"), items)
+    write_table(tmp_path, "benchmark", StructType.fromDDL("item_id long, text string"), items)
     return str(tmp_path)
 
 
@@ -59,5 +59,5 @@ def test_no_documents(spark, folder, stage):
 
 def test_bytes_that_are_not_utf8_are_replaced(spark):
     # Deliberately corrupted text.
-    docs = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(b"a\xffb").cast("string").alias("text"))
+    docs = spark.range(1).toDF("doc_id").withColumn("text", F.lit(b"a\xffb").cast("string"))
     assert documents(docs).first().text == "a�b"

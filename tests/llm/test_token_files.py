@@ -18,6 +18,7 @@ from tillhouse.llm.tokens import ID_TYPE, TextEncoder, read_definition
 
 # Bits of text around which the tokenizer's word pattern changes its mind.
 TRICKY = [*"a Z7.,'!\n\té漢🙂\x00\x1c\x85  　<", " ", "the", "'s", "<|endoftext|>"]
+TRICKY_TEXTS = st.lists(st.sampled_from(TRICKY), max_size=25).map("".join)
 
 
 @cache
@@ -28,11 +29,11 @@ def encoder(path: str | None = None) -> TextEncoder:
 def expected(rows: list[tuple]) -> list[tuple]:
     ids = {doc_id: np.array(ids_of(text), ID_TYPE) for doc_id, text in texts_by_id(rows).items()}
     starts = accumulate(map(len, ids.values()), initial=0)
-    return [(doc_id, at, len(ids[doc_id]), ids[doc_id].tobytes()) for doc_id, at in zip(ids, starts)]
+    return [(key, start, len(ids[key]), ids[key].tobytes()) for key, start in zip(ids, starts)]
 
 
 @settings(deadline=None, database=None, max_examples=600)
-@given(st.lists(st.lists(st.sampled_from(TRICKY), max_size=25).map("".join), min_size=1, max_size=6))
+@given(st.lists(TRICKY_TEXTS, min_size=1, max_size=6))
 def test_remembered_pieces_give_the_librarys_ids(texts):
     ids = encoder().encode(pa.array(texts))
     assert [ids.row(number).tolist() for number in range(len(texts))] == [*map(ids_of, texts)]

@@ -121,9 +121,9 @@ def test_linking_names_every_fault_and_drops_nothing(link):
 def test_calls_follow_what_they_need_and_cycles_are_flagged(link):
     random = Random(3)
     needs = {f"c{n}": [f"c{m}" for m in random.sample(range(n), min(n, 2))] for n in range(14)}
-    shuffled = random.sample(sorted(needs), len(needs))
-    rows = [(1, at // 3, "assistant", None, [call(n, *needs[n])], None) for at, n in enumerate(shuffled)]
     in_order = [call(name, *needs[name]) for name in needs]
+    shuffled = random.sample(in_order, len(in_order))
+    rows = [(1, at // 3, "assistant", None, [one], None) for at, one in enumerate(shuffled)]
     looped = [call("held", "a"), call("a", "b"), call("b", "a"), call("own", "own"), call("fine")]
     rows += [(2, 0, "assistant", None, in_order, None), (3, 0, "assistant", None, looped, None)]
     entries = link(rows)

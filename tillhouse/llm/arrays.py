@@ -98,6 +98,15 @@ def count_up(sizes: np.ndarray, starts: np.ndarray | int = 0) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(starts - before, sizes)
 
 
+def least_in_windows(hashes: np.ndarray, width: int) -> np.ndarray:
+    """For each whole window of 64-bit hashes, where the first with the least upper half is."""
+    least, reach = (hashes >> 32 << 32) | np.arange(len(hashes), dtype=np.uint64), 1
+    while reach < width:
+        step = min(reach, width - reach)
+        least, reach = np.minimum(least[:-step], least[step:]), reach + step
+    return (least & 0xFFFFFFFF).view(np.int64)
+
+
 def eight_bytes(data: bytes) -> np.ndarray:
     """The little-endian 64-bit number at each byte position, with zeros beyond the end."""
     return np.ndarray(len(data), "<u8", data + bytes(8), strides=1)

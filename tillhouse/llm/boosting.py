@@ -10,6 +10,7 @@ import numpy as np
 
 _BINS = 32
 _PENALTY = 1.0
+_LEARNING_RATE = 0.3
 # Each tree sees this many rows and this share of the features, so that no one cue decides alone.
 _TREE_ROWS = 12_000
 _TREE_FEATURES = 0.6
@@ -24,7 +25,7 @@ class BoostedTrees(NamedTuple):
 
     @classmethod
     def fit(
-        cls, rows: np.ndarray, labels: np.ndarray, trees: int = 80, depth: int = 5, rate: float = 0.3
+        cls, rows: np.ndarray, labels: np.ndarray, trees: int = 80, depth: int = 5
     ) -> "BoostedTrees":
         random = np.random.default_rng(0)
         edges = np.stack([_bin_edges(column) for column in rows.T])
@@ -36,7 +37,7 @@ class BoostedTrees(NamedTuple):
             chance = 1 / (1 + np.exp(-scores[seen]))
             slope, curve = labels[seen] - chance, chance * (1 - chance)
             features, bins, leaves = _grow(binned[usable][:, seen], slope, curve, depth)
-            grown.append((usable[features], edges[usable[features], bins], rate * leaves))
+            grown.append((usable[features], edges[usable[features], bins], _LEARNING_RATE * leaves))
             scores += _tree_scores(rows, *grown[-1])
         return cls(*map(np.stack, zip(*grown)))
 
@@ -63,9 +64,8 @@ def _grow(
             .cumsum(axis=2)
             for of in (slope, curve)
         )
-        gain = left_slope**2 / (left_curve + _PENALTY) + (left_slope[..., -1:] - left_slope) ** 2 / (
-            left_curve[..., -1:] - left_curve + _PENALTY
-        )
+        right_slope, right_curve = (left[..., -1:] - left for left in (left_slope, left_curve))
+        gain = left_slope**2 / (left_curve + _PENALTY) + right_slope**2 / (right_curve + _PENALTY)
         splits[width : 2 * width] = gain.reshape(width, -1).argmax(axis=1)
         features, bins = np.divmod(splits[width + places], _BINS)
         places = 2 * places + (binned[features, np.arange(len(places))] > bins)

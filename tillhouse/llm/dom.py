@@ -71,7 +71,8 @@ class _Builder:
         while (inner := self._nodes[self._open[-1]]).tag == "p" or inner.tag in _ENDS.get(tag, ()):
             self._pop()
         tokens, label = _read_attributes(attributes) if attributes else ((), None)
-        self._nodes.append(Node(self._open[-1], tag, tokens, inner.is_main if label is None else label))
+        is_main = inner.is_main if label is None else label
+        self._nodes.append(Node(self._open[-1], tag, tokens, is_main))
         self._open.append(len(self._nodes) - 1)
         self._open_tags[tag] += 1
 
@@ -90,7 +91,8 @@ class _Builder:
         position = self._open.pop()
         node, last = self._nodes[position], self._nodes[-1]
         if last is node or (len(self._nodes) == position + 2 and last.tag == "#text"):
-            node.text, node.link_chars, node.inline_tags = last.text, last.link_chars, last.inline_tags
+            node.text = last.text
+            node.link_chars, node.inline_tags = last.link_chars, last.inline_tags
             self._nodes.pop()
         if self._link_depth > len(self._open):
             self._link_depth = 0
@@ -109,7 +111,10 @@ def parse_pages(pages: list[str]) -> list[Node]:
             closing, name, attributes = markup.groups("")
             name, position = name.lower(), markup.end()
             if name in _BLOCKS or "-" in name:
-                builder.end(name) if closing else builder.start(name, attributes)
+                if closing:
+                    builder.end(name)
+                else:
+                    builder.start(name, attributes)
             elif name in _UNREAD_ENDS and not closing and not attributes.endswith("/"):
                 end = _UNREAD_ENDS[name].search(page, position)
                 position = end.end() if end else len(page)

@@ -92,7 +92,8 @@ def _own_errors(node: Column) -> Column:
         broken[most] = measure > rules[most].try_cast("double")
 
     errors = [F.when(is_so, F.concat(node.path, F.lit(f": {n}"))) for n, is_so in broken.items()]
-    absent = F.array_except(rules["required"].try_cast("array<string>"), F.map_keys(_members(value)))
+    required = rules["required"].try_cast("array<string>")
+    absent = F.array_except(required, F.map_keys(_members(value)))
     missing = F.transform(absent, lambda name: F.format_string("%s.%s: required", node.path, name))
     return F.concat(F.array_compact(F.array(*errors)), F.coalesce(missing, F.array()))
 

@@ -20,7 +20,7 @@ from tillhouse.sources.warehouse import working_tables
 
 
 def min_max_signatures(sets: Ragged, length: int) -> np.ndarray:
-    """``length`` values for each set from half as many permutations: the minima, then the maxima."""
+    """``length`` values for each set from half as many permutations: minima, then maxima."""
     starts = sets.offsets[:-1]
     extremes = np.empty((2, (length + 1) // 2, len(starts)), np.uint32)
     for number, permuted in enumerate(permutations(sets.values, extremes.shape[1])):

@@ -88,7 +88,8 @@ def node_features(forest: Forest, scores: Mapping[str, float]) -> np.ndarray:
     last_title = np.maximum.accumulate(np.where(is_title > 0, np.arange(len(nodes)), root))
     place = [forest.depth, _ratio(plain_before - plain_before[root], plain[root])]
     place += [titled, titled[parent], titled[root], titles_before - titles_before[root]]
-    place += [np.log1p(plain_before - plain_before[last_title]), forest.depth - forest.depth[last_title]]
+    place += [np.log1p(plain_before - plain_before[last_title])]
+    place += [forest.depth - forest.depth[last_title]]
     place += [forest.upward(np.maximum, coreness), forest.downward(np.maximum, coreness)]
 
     kinds = [(node.parent, node.tag, node.tokens) for node in nodes]

@@ -128,7 +128,7 @@ def cut_documents(
 
 
 def pack_pieces(pieces: DataFrame, pools: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces that have a ``doc_id``, ``start`` and ``length``.
+    """Add ``sequence_id`` and ``offset`` to pieces with a ``doc_id``, ``start`` and ``length``.
 
     Other columns stream through with their piece and are never held.
     """

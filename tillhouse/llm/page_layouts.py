@@ -82,7 +82,7 @@ class _Site:
         return "" if self._chance(0.03) else article, after
 
     def _block(self) -> str:
-        kind = self._random.choice(["p"] * 24 + ["h2", "h3", "ul", "ol", "blockquote", "pre", "table"])
+        kind = self._random.choice(["p"] * 24 + "h2 h3 ul ol blockquote pre table".split())
         if kind in ("ul", "ol"):
             return f"<{kind}>{self._several(3, lambda: f'<li>{self._prose(9)}</li>')}</{kind}>"
         if kind == "table":

@@ -1,18 +1,37 @@
-"""Remove paragraphs that repeat, exactly or nearly, anywhere in the corpus."""
+"""Remove paragraphs that repeat, exactly or nearly, anywhere in the corpus.
+
+A passage that is pasted into the middle of other text leaves the paragraphs around it dissimilar.
+So a long paragraph also takes part through *excerpts*: of each stretch of a passage's length, the
+half that has the least hash. This is the stretch's MinHash, and equal stretches agree in it
+wherever they stand. One edit takes so short a text below any useful similarity, so an excerpt has
+a single band, which is all of it.
+"""
+
+import re
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tillhouse.llm.arrays import Ragged
+from tillhouse.llm.arrays import Ragged, count_up, least_in_windows, run_starts, slabs
 from tillhouse.llm.banding import Banding, sketch_texts
 from tillhouse.llm.corpus import documents, only
 from tillhouse.llm.linking import similarity_classes
-from tillhouse.llm.shingles import SHINGLE_WORDS, permutations
+from tillhouse.llm.shingles import SHINGLE_WORDS, permutations, shingle_hashes, word_hashes
 from tillhouse.operators.joins import join_on_keys
 from tillhouse.session import checkpointed
+from tillhouse.sources.store import Store
 from tillhouse.sources.warehouse import working_tables
 
+_WORD_AND_SPACE = re.compile(r"\S+\s*", re.ASCII)
+_REMOVED = "paragraph int, n_words int, kept_doc_id long, kept_paragraph int"
+
 
 def min_signatures(sets: Ragged, length: int) -> np.ndarray:
     """Each set's least hash under each of ``length`` permutations."""
@@ -25,87 +44,137 @@ def remove_repeated_paragraphs(
     percent: int = 80,
     width: int = SHINGLE_WORDS,
     min_words: int = 20,
+    passage_words: int = 50,
     miss: float = 1e-4,
     max_permutations: int = 64,
 ) -> DataFrame:
-    """Each document's remaining ``text``, ``n_paragraphs``, ``n_removed`` and what was ``removed``.
+    """Each document's remaining ``text``, what was ``removed``, and its ``n_removed`` words.
 
     A paragraph is what lies between line feeds, numbered from 0. Two paragraphs are linked if the
     exact Jaccard similarity of their ``width``-word shingles is at least ``percent``. The MinHash
-    bands are tuned to overlook such a pair with a probability of at most ``miss``. Of each
-    component, the paragraph with the least ``doc_id`` and then the least number stays. ``removed``
-    lists each other ``paragraph`` with the ``kept_doc_id`` and ``kept_paragraph`` that stand for it.
+    bands are tuned to overlook such a pair with a probability of at most ``miss``. Paragraphs that
+    merely share ``passage_words`` words in a row always have equal excerpts, which are linked
+    instead. Of each component, the first in order of ``doc_id`` and position stays. ``removed``
+    lists each ``paragraph`` that lost words, how many, and where the first such text is.
 
     Paragraphs under ``min_words`` words, such as headings, repeat by chance and always stay. A null
-    or empty text comes back empty, with no paragraphs. Texts and paragraphs of any length are
-    compared whole. Null and repeated ids and extra columns are read as ``corpus.documents`` says,
-    and no rows give no rows.
+    or empty text comes back empty. Texts and paragraphs of any length are compared whole. Null and
+    repeated ids and extra columns are read as ``corpus.documents`` says, and no rows give no rows.
     """
     docs = documents(docs)
     banding = Banding.tuned(percent / 100, miss, max_permutations)
-
+    paragraphs = docs.select("doc_id", F.posexplode(_paragraphs()).alias("paragraph", "text"))
     with working_tables(docs.sparkSession) as scratch:
-        paragraphs = docs.select("doc_id", F.posexplode(_paragraphs()).alias("paragraph", "text"))
         sketches = sketch_texts(paragraphs, min_signatures, banding, width, min_words)
-        sketches = sketches.withColumn("id", F.monotonically_increasing_id())
-        sketches = scratch.keep("sketches", sketches)
-        places = sketches.select("id", "doc_id", "paragraph")
-
-        def texts_of(ids: DataFrame) -> DataFrame:
-            listed = F.collect_list(F.struct("id", "paragraph")).alias("wanted")
-            wanted = places.join(ids, "id").groupBy("doc_id").agg(listed)
-            return _paragraph_texts(docs, scratch.keep("wanted_paragraphs", wanted))
-
-        classes = similarity_classes(sketches, texts_of, percent, width, scratch)
-        members = classes.union(classes.select(F.col("root").alias("id"), "root").distinct())
-        removals = checkpointed(_removals(scratch.keep("classes", members.join(places, "id"))))
-
-    pieces, removed = F.col("pieces"), F.coalesce("removed", F.array())
-    staying = F.array_except(F.sequence(F.lit(0), F.size(pieces) - 1), removed.paragraph)
-    return (
-        docs.join(removals, "doc_id", "left")
-        .withColumn("pieces", _paragraphs())
-        .select(
-            "doc_id",
-            F.array_join(F.transform(staying, lambda number: pieces[number]), "\n").alias("text"),
-            F.when(F.col("text") == "", 0).otherwise(F.size(pieces)).alias("n_paragraphs"),
-            F.size(removed).alias("n_removed"),
-            removed.alias("removed"),
+        classes = _paragraph_classes(docs, sketches, percent, width, scratch)
+        excerpts = scratch.keep("excerpts", _excerpts(paragraphs, passage_words))
+        removals = checkpointed(
+            _all_but_first(classes, ["root"])
+            .union(_all_but_first(excerpts, ["hash", "check"]))
+            .groupBy("doc_id")
+            .agg(F.sort_array(F.collect_list("removal")).alias("removals"))
         )
-    )
+    shortened = _cut_out(docs.join(removals, "doc_id", "left"), passage_words // 2)
+    lost = F.aggregate("removed.n_words", F.lit(0).cast("long"), lambda total, n: total + n)
+    return shortened.withColumn("n_removed", lost)
 
 
 def _paragraphs() -> Column:
     return F.split("text", "\n")
 
 
-def _paragraph_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The ``id`` and ``text`` of the paragraphs that are listed for each document."""
-    chosen = F.transform(
-        "wanted",
-        lambda one: F.struct(one.id.alias("id"), F.col("pieces")[one.paragraph].alias("text")),
-    )
-    # Exploding a single element splits each text once instead of once for every paragraph.
-    return (
-        only(docs, wanted)
-        .join(wanted, "doc_id")
-        .select("wanted", F.explode(F.array(_paragraphs())).alias("pieces"))
-        .select(F.inline(chosen))
+def _paragraph_classes(
+    docs: DataFrame, sketches: DataFrame, percent: int, width: int, scratch: Store
+) -> DataFrame:
+    """The place of every linked paragraph, and the ``root`` that names its component."""
+    sketches = scratch.keep("sketches", sketches.withColumn("id", F.monotonically_increasing_id()))
+    places = sketches.select("id", "doc_id", "paragraph")
+
+    def texts_of(ids: DataFrame) -> DataFrame:
+        listed = F.collect_list(F.struct("id", "paragraph")).alias("wanted")
+        wanted = scratch.keep("listed", places.join(ids, "id").groupBy("doc_id").agg(listed))
+        pieces = F.col("pieces")
+        chosen = F.transform("wanted", lambda one: one.withField("text", pieces[one.paragraph]))
+        # Exploding a single element splits each text once instead of once for every paragraph.
+        return (
+            only(docs, wanted)
+            .join(wanted, "doc_id")
+            .select("wanted", F.explode(F.array(_paragraphs())).alias("pieces"))
+            .select(F.inline(chosen))
+        )
+
+    classes = similarity_classes(sketches, texts_of, percent, width, scratch)
+    members = classes.union(classes.select(F.col("root").alias("id"), "root").distinct())
+    whole = F.lit(None).cast("long")
+    return scratch.keep("classes", members.join(places, "id")).withColumn("start", whole)
+
+
+def _excerpts(paragraphs: DataFrame, passage_words: int) -> DataFrame:
+    """Each excerpt's first word, ``start``, and two 64-bit hashes of it."""
+    length = passage_words // 2
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for slab in slabs(batches):
+            words = word_hashes(slab["text"])
+            stretches = np.maximum(words.sizes - passage_words + 1, 0)
+            halves = shingle_hashes(words, length)
+            least = least_in_windows(halves.values, passage_words - length + 1)
+            least = least[count_up(stretches, halves.offsets[:-1])]
+            chosen = least[run_starts(least)]
+            rows = np.searchsorted(halves.offsets, chosen, "right") - 1
+            starts = chosen - halves.offsets[rows]
+            spelled = words.values[(words.offsets[rows] + starts)[:, None] + np.arange(length)]
+            yield (
+                slab.drop_columns("text")
+                .take(rows)
+                .append_column("start", pa.array(starts))
+                .append_column("hash", pa.array(halves.values[chosen].view(np.int64)))
+                .append_column("check", pa.array(spelled.sum(axis=1).view(np.int64)))
+            )
+
+    return paragraphs.mapInArrow(
+        choose, "doc_id long, paragraph int, start long, hash long, check long"
     )
 
 
-def _removals(members: DataFrame) -> DataFrame:
-    """List for each document the paragraphs that are not the first of their class."""
-    place = F.struct("doc_id", "paragraph")
-    firsts = members.groupBy("root").agg(F.min(place).alias("first"))
+def _all_but_first(members: DataFrame, component: list[str]) -> DataFrame:
+    """The ``doc_id`` and ``removal`` of each member that is not the first of its component."""
+    place = F.struct("doc_id", "paragraph", "start")
+    firsts = members.groupBy(*component).agg(F.min(place).alias("first"), F.count("*").alias("n"))
     removal = F.struct(
         "paragraph",
+        "start",
         F.col("first.doc_id").alias("kept_doc_id"),
         F.col("first.paragraph").alias("kept_paragraph"),
     )
     return (
-        join_on_keys(members, firsts, ["root"])
+        join_on_keys(members, firsts.where(F.col("n") > 1), component)
         .where(place != F.col("first"))
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(removal)).alias("removed"))
+        .select("doc_id", removal.alias("removal"))
     )
+
+
+def _cut_out(docs: DataFrame, excerpt_words: int) -> DataFrame:
+    def shorten(text: str, removals: list[dict]) -> tuple[str, list[dict]]:
+        paragraphs, removed = dict(enumerate(text.split("\n"))), []
+        for number, (first, *others) in groupby(removals, itemgetter("paragraph")):
+            words = np.array(_WORD_AND_SPACE.findall(paragraphs[number]), object)
+            goes = np.full(len(words), is_whole := first["start"] is None)
+            if not is_whole:
+                for excerpt in (first, *others):
+                    goes[excerpt["start"] :][:excerpt_words] = True
+                first = min([first, *others], key=itemgetter("kept_doc_id", "kept_paragraph"))
+            paragraphs[number] = "".join(words[~goes])
+            if goes.all():
+                del paragraphs[number]
+            removed.append(first | {"n_words": goes.sum()})
+        return "\n".join(paragraphs.values()), removed
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for slab in slabs(batches):
+            listed = zip(slab["text"].to_pylist(), slab["removals"].to_pylist())
+            texts, removed = zip(*[shorten(*doc) if doc[1] else (doc[0], []) for doc in listed])
+            yield pa.record_batch([slab["doc_id"], texts, removed], schema=to_arrow_schema(schema))
+
+    schema = StructType.fromDDL(f"doc_id long, text string, removed array<struct<{_REMOVED}>>")
+    return docs.mapInArrow(cut, schema)

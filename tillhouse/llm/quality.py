@@ -86,7 +86,8 @@ def judge_quality(
     rows.
     """
     counts = checkpointed(text_counts(documents(docs, *GROUP)))
-    thresholds = fit_thresholds(checkpointed(rule_sketches(counts, rules)), rules, spreads, min_docs)
+    sketches = checkpointed(rule_sketches(counts, rules))
+    thresholds = fit_thresholds(sketches, rules, spreads, min_docs)
     by_rule = F.map_from_entries(F.collect_list(F.struct("rule", F.struct("low", "high"))))
     limits = thresholds.groupBy(*GROUP).agg(by_rule.alias("limits"))
 
@@ -103,7 +104,7 @@ def judge_quality(
 
 
 def rule_sketches(counts: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """A quantile sketch for each group and ``rule``, over all documents that pass the base rules."""
+    """A quantile sketch for each group and ``rule``, of all documents that pass the base rules."""
     values = F.create_map(*[part for rule in rules for part in (F.lit(rule.name), rule.value)])
     sound = counts.where(~F.col("base_failed"))
     rows = sound.select(*GROUP, F.explode(values).alias("rule", "value"))
@@ -161,7 +162,8 @@ def text_counts(docs: DataFrame) -> DataFrame:
     ).select(*others, "words", *[value.cast("long").alias(name) for name, value in counts.items()])
     words, repeats = F.col("n_words"), F.col("n_repeat_words")
     failed = (words < MIN_WORDS) | (100 * repeats > MAX_REPEAT_PERCENT * words)
-    return _with_repeat_words(counted).select(*others, *counts, repeats, failed.alias("base_failed"))
+    counted = _with_repeat_words(counted)
+    return counted.select(*others, *counts, repeats, failed.alias("base_failed"))
 
 
 def _with_repeat_words(rows: DataFrame) -> DataFrame:

@@ -55,7 +55,7 @@ def repeated_span_removal(spark: SparkSession, location: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, location: str) -> DataFrame:
-    """Where each piece of each document lies in the sequences, with a digest in place of its ids."""
+    """Where each piece of each document lies in the sequences, with a digest of its ids."""
     docs = read_table(spark, location, "documents")
     pieces = cut_documents(docs).withColumn("ids", F.crc32("ids"))
     return pack_pieces(pieces.withColumnRenamed("ids", "ids_crc32"), pools_for(docs))

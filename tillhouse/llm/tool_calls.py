@@ -25,10 +25,11 @@ _CALL_ID = ["conv_id", "call_id"]
 def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     """One row for each entry of a transcript: its ``position``, ``kind``, ``errors`` and ``json``.
 
-    ``messages`` has the columns of ``MESSAGES``; a row whose role is ``tool`` is a result. ``tools``
-    has each tool's ``name`` and the JSON Schema of its ``parameters``. An entry is a ``message``, a
-    ``call`` with the result that has its id in its conversation, or a ``result`` that no call takes.
-    Entries keep their logged order, but a call moves behind the calls that it refers to.
+    ``messages`` has the columns of ``MESSAGES``; a row whose role is ``tool`` is a result.
+    ``tools`` has each tool's ``name`` and the JSON Schema of its ``parameters``. An entry is a
+    ``message``, a ``call`` with the result that has its id in its conversation, or a ``result``
+    that no call takes. Entries keep their logged order, but a call moves behind the calls whose
+    results its arguments use, as ``${<id>}``.
 
     Nothing is dropped for being wrong; ``errors`` names the fault instead:
 
@@ -104,20 +105,22 @@ def _linked_entries(
 ) -> list[DataFrame]:
     """The calls with their results, and the results that are left over."""
     place, first_call, first_result = F.col("place"), F.col("first_call"), F.col("first_result")
-    calls, results = (
-        join_on_keys(rows, links.hint("shuffle_hash"), _CALL_ID, "left") for rows in (calls, results)
-    )
+    hashed = links.hint("shuffle_hash")
+    calls, results = (join_on_keys(rows, hashed, _CALL_ID, "left") for rows in (calls, results))
     is_taken = first_call.isNotNull() & (place == first_result)
     answer = F.coalesce(F.try_parse_json("text"), F.col("text").try_cast("variant"))
+    faults = {"no call": first_call.isNull(), "repeated id": place != first_result}
     left_over = results.where(~is_taken).select(
         place,
         F.lit("result").alias("kind"),
         "call_id",
-        _errors({"no call": first_call.isNull(), "repeated id": place != first_result}).alias("errors"),
+        _errors(faults).alias("errors"),
         canonical_object(id=F.col("call_id"), result=answer).alias("json"),
     )
 
-    schemas = tools.groupBy("name").agg(F.coalesce(F.max("parameters"), F.lit("{}")).alias("schema"))
+    taken = results.where(is_taken).select(first_call.alias("place"), "text")
+    declared = F.coalesce(F.max("parameters"), F.lit("{}"))
+    schemas = tools.groupBy("name").agg(declared.alias("schema"))
     parsed, schema = F.col("parsed"), F.col("schema")
     faults = {
         "repeated id": place != first_call,
@@ -129,7 +132,7 @@ def _linked_entries(
     members = {"id": F.col("call_id"), "name": F.col("name"), "result": answer}
     arguments = F.coalesce(parsed, F.col("arguments").try_cast("variant"))
     answered = (
-        calls.join(results.where(is_taken).select(first_call.alias("place"), "text"), "place", "left")
+        calls.join(taken, "place", "left")
         .withColumn("parsed", F.try_parse_json("arguments"))
         .transform(join_on_keys, schemas.dropna(), ["name"], "left")
         .select(
@@ -144,7 +147,7 @@ def _linked_entries(
 
 
 def _positions(places: DataFrame, calls: DataFrame, links: DataFrame) -> DataFrame:
-    """Each entry's ``position`` in a topological order of its conversation, and ``order_errors``."""
+    """Each entry's ``position`` in a topological order, and its ``order_errors``."""
     referred = F.array_distinct(F.regexp_extract_all("arguments", F.lit(_REFERENCE), 1))
     references = calls.select("conv_id", "place", F.explode(referred).alias("call_id"))
     references = checkpointed(
@@ -175,7 +178,7 @@ def _moves(edges: DataFrame) -> DataFrame:
 
     A call goes behind the last call that it needs through any chain. Calls that go behind the same
     one are peeled into layers as in Kahn's algorithm, and what cannot be peeled is ``stuck``. Both
-    loops take a round for each link of a chain that is out of order; chains in order cost none.
+    loops take a pass for each link of a chain that is out of order; chains in order cost none.
     """
 
     def latest(candidates: DataFrame) -> DataFrame:
@@ -190,13 +193,13 @@ def _moves(edges: DataFrame) -> DataFrame:
             break
 
     waiting = checkpointed(needed.join(moved, ["place", "behind"], "left_semi"))
-    rounds = [moved.select("place", F.lit(False).alias("stuck"))]
+    passes = [moved.select("place", F.lit(False).alias("stuck"))]
     while count := waiting.count():
         held = waiting.select("place").distinct()
         waiting = checkpointed(waiting.join(held.toDF("needs"), "needs", "left_semi"))
         stuck = waiting.count() == count
-        rounds.append(held.withColumn("stuck", F.lit(stuck)))
+        passes.append(held.withColumn("stuck", F.lit(stuck)))
         if stuck:
             break
-    layers = union_all(rounds).groupBy("place")
-    return moved.join(layers.agg(F.count("*").alias("layer"), F.some("stuck").alias("stuck")), "place")
+    layer = [F.count("*").alias("layer"), F.some("stuck").alias("stuck")]
+    return moved.join(union_all(passes).groupBy("place").agg(*layer), "place")

@@ -21,7 +21,10 @@ _ACTIONS = ["remove", "allow", "block"]
 _RULE = ["list_name", "pattern"]
 _CAPTURE = ["url", "fetched_at"]
 # The host and the path, after an optional scheme and user and around an optional port.
-_URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
+_URL = (
+    r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?"
+    r"(\[[^\]/]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
+)
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
@@ -32,15 +35,16 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     date, a block beats an allow, that a removal, and then the later expiry wins. An entry without
     a host, a date or one of these actions says nothing. Null is a list like any other.
     """
-    rank = F.array_position(F.lit(_ACTIONS), F.lower("action"))
-    expiry = F.col("expires_at")
+    action, expiry = F.lower("action").alias("action"), F.col("expires_at")
+    rank = F.array_position(F.lit(_ACTIONS), action)
     dated = (
-        entries.where((F.size(_labels("pattern")) > 0) & F.col("listed_at").isNotNull() & (rank > 0))
+        entries.dropna(subset="listed_at")
+        .where((F.size(_labels("pattern")) > 0) & (rank > 0))
         .select(
             "list_name",
             _pattern(_labels("pattern"), _segments("pattern")).alias("pattern"),
             F.col("listed_at").alias("valid_from"),
-            F.struct(rank, expiry.isNull(), expiry, F.lower("action").alias("action")).alias("entry"),
+            F.struct(rank, expiry.isNull(), expiry, action).alias("entry"),
         )
         .groupBy(*_RULE, "valid_from")
         .agg(F.max("entry").alias("entry"))
@@ -49,7 +53,8 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     return (
         OrderedGroups.all_crowded(_RULE)
         .with_previous(dated, "next", start, [start.desc()])
-        .select(*_RULE, "entry.action", start, F.least("next", "entry.expires_at").alias("valid_to"))
+        .withColumn("valid_to", F.least("next", "entry.expires_at"))
+        .select(*_RULE, "entry.action", start, end)
         .where((F.col("action") != "remove") & (end.isNull() | (start < end)))
     )
 
@@ -102,6 +107,8 @@ def _lookups(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     depths = intervals.agg(*[F.max(F.size(parts("pattern"))) for parts in (_labels, _segments)])
     most_labels, most_segments = (F.lit(depth or 1) for depth in depths.first())
     labels, segments = F.col("labels"), F.col("segments")
+    suffixes = F.sequence(F.lit(1), F.least(F.size(labels), most_labels))
+    prefixes = F.sequence(F.lit(0), F.least(F.size(segments), most_segments))
     covering = _pattern(
         F.slice(labels, -F.col("n_labels"), F.col("n_labels")),
         F.slice(segments, 1, F.col("n_segments")),
@@ -112,10 +119,8 @@ def _lookups(captures: DataFrame, intervals: DataFrame) -> DataFrame:
         .distinct()
         .select("*", _labels("url").alias("labels"), _segments("url").alias("segments"))
         .where(F.size(labels) > 0)
-        .withColumn("n_labels", F.explode(F.sequence(F.lit(1), F.least(F.size(labels), most_labels))))
-        .withColumn(
-            "n_segments", F.explode(F.sequence(F.lit(0), F.least(F.size(segments), most_segments)))
-        )
+        .withColumn("n_labels", F.explode(suffixes))
+        .withColumn("n_segments", F.explode(prefixes))
         .select(*_CAPTURE, covering.alias("pattern"))
     )
     return join_on_keys(candidates, intervals.select(*_RULE).distinct(), ["pattern"])
