@@ -31,7 +31,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated passages out and recount ``n_chars``. A document that loses all its text goes."""
+    """Cut repeated passages out and recount ``n_chars``. A document that is left empty goes."""
     docs = one_row_per_id(docs)
     remaining = (
         remove_repeated_spans(docs)
@@ -62,7 +62,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, keeping each one's result as Parquet in the shared folder."""
+    """Apply the stages to ``documents``, keeping each result as Parquet in the shared folder."""
     docs, folder = read_table(spark, sf_dir, "documents"), new_shared_path(spark, "corpus")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
