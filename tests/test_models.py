@@ -3,9 +3,11 @@
 import random
 import re
 import shutil
+import string
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from decimal import Decimal
+from itertools import combinations
 from pathlib import Path
 
 import numpy as np
@@ -28,6 +30,7 @@ from tillhouse.models.campaigns import campaign_uplift
 from tillhouse.models.customers import customer_segments, predict_repeat_purchase
 from tillhouse.models.demand import forecast_store_demand, weather_sensitivity
 from tillhouse.models.matching import match_customers, match_similar_customers
+from tillhouse.models.rates import RateModel, factors
 from tillhouse.plans.star import open_star
 from tillhouse.reports.customers import customer_identity_clusters
 
@@ -183,9 +186,41 @@ def test_uplift_is_told_apart_from_rain_and_season(spark, tmp_path):
     assert (effects["Gloves"].extra_units, effects["Gloves"].uplift) == (0, None)
 
 
+def test_thousands_of_levels_and_a_peak_all_get_their_rates(spark):
+    rate = F.when(F.col("id") == 0, 1000).otherwise(5 + F.col("id") % 10)
+    rows = spark.range(5000).select("id", F.explode(F.lit([1, 2])).alias("day"))
+    rows = rows.select(
+        factors(shelf=F.col("id"), day=F.col("day")).alias("factors"),
+        F.lit(10.0).alias("exposure"),
+        (10 * rate * F.col("day")).alias("count"),
+    )
+    errors = RateModel(rows).with_expected(rows).select(F.abs(F.expr("expected / count - 1")))
+    assert max(errors.toArrow()[0].to_pylist()) < 0.002
+
+
+def test_a_chain_wide_campaign_on_a_trend_is_within_its_error_of_nothing(spark, tmp_path):
+    stage_shop(tmp_path, [(15.0, 0.0)] * 182, lambda day, product: 60 + 2 * day)
+    april = {"dscnt_start_date": "2024-04-01", "dscnt_end_date": "2024-04-30"}
+    stage(tmp_path, DISCOUNTS, [april, {"dscnt_start_date": "2024-06-10"}])
+    effects = campaign_uplift(spark, str(tmp_path)).collect()
+    assert len(effects) == 2
+    for effect in effects:
+        assert abs(effect.extra_units) < 2 * effect.standard_error < 0.2 * effect.actual_units
+        assert effect.dscnt_end_date is None or abs(effect.extra_units) < effect.standard_error
+
+
+def test_a_campaign_without_any_control_has_no_estimate(spark, tmp_path):
+    stage_shop(tmp_path, [(15.0, 0.0)] * 30, lambda day, product: 200)
+    stage(tmp_path, DISCOUNTS, [{"dscnt_start_date": "2023-12-01"}])
+    (effect,) = campaign_uplift(spark, str(tmp_path)).collect()
+    assert (effect.extra_units, effect.standard_error, effect.uplift) == (None, None, None)
+    assert effect.unmeasured_units == 12_000 and "never sold without" in effect.no_estimate
+
+
 def test_recommendations_equal_scoring_every_product(spark, monkeypatch):
     monkeypatch.setattr(recommendations, "prior_purchases", lambda *_, **__: 2.0)
     monkeypatch.setattr(recommendations, "_PAGE_PLACES", 7)
+    monkeypatch.setattr(recommendations, "HEAD_PLACES", 3)
     dice = random.Random(2)
     goods = {product: dice.choice(["a", "b", "overall", None]) for product in range(30)}
     bought = {(dice.randrange(40), int(30 * dice.random() ** 2)) for _ in range(200)}
@@ -257,6 +292,47 @@ def test_similar_customers_are_matched_but_namesakes_and_households_are_not(spar
     assert matches.where("cstmr_id = 5").first().matched_by == ["similar phone, name and email"]
 
 
+def test_planted_duplicates_are_found_without_chaining_unlike_people(spark):
+    # All of these people are made up.
+    dice = random.Random(4)
+
+    def text(size: int, alphabet: str = string.ascii_lowercase) -> str:
+        return "".join(dice.choices(alphabet, k=size))
+
+    def typo(value: str) -> str:
+        return value[:3] + value[4:]
+
+    records, planted = [], set()
+    for person in range(300):
+        name, email, phone = f"a{text(6)} z{text(7)}", f"{text(9)}@a.test", text(11, "123456789")
+        born = str(date(1960, 1, 1) + timedelta(dice.randrange(12_000)))
+        if person % 10 == 9:
+            email, phone = "till@shop.test", "5550100100"
+        records.append((person, name, email, phone, born))
+        again = [
+            (typo(name), email.upper(), None, None),
+            (name.upper(), f"{text(9)}@b.test", typo(phone), born),
+            (f"{name[:7]} {text(8)}", email, phone, born),
+        ]
+        if person % 10 < len(again):
+            records.append((1000 + person, *again[person % 10]))
+            planted.add((person, 1000 + person))
+    first, second = ([row[1:] for row in records if row[0] == person][0] for person in (5, 6))
+    records += [(2000, *first), (2000, typo(first[0]), *first[1:]), (2000, *second)]
+    drifting = [("Ida Holm", "1970-01-01"), ("Ida Holm", "1999-09-09"), ("Ray Quist", "1999-09-09")]
+    records += [(3000 + n, a, "home@c.test", "5550200200", b) for n, (a, b) in enumerate(drifting)]
+    planted |= {(5, 2000), (3000, 3001)}
+
+    columns = ["cstmr_id", "cstmr_name", "cstmr_email", "cstmr_tel", "cstmr_birthdate"]
+    rows = [dict(zip(columns, (str(row[0]), *row[1:]))) for row in records]
+    people = defaultdict(list)
+    for match in match_customers(frame(spark, CUSTOMERS.text_schema, rows)).collect():
+        people[match.person_id].append(match.cstmr_id)
+    found = {pair for ids in people.values() for pair in combinations(sorted(ids), 2)}
+    precision, recall = (len(found & planted) / len(pairs) for pairs in (found, planted))
+    assert precision == recall == 1
+
+
 @pytest.mark.parametrize("tables", ["sales", "messy", "empty"])
 def test_identity_clusters_follow_every_chain(spark, locations, tables):
     groups = defaultdict(set)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.contracts.retail import DISCOUNTS
+from tillhouse.functions.retail import total
 from tillhouse.functions.weather import rain_band, temperature_band
 from tillhouse.models.rates import RateModel, factors
 from tillhouse.operators.joins import join_on_keys
@@ -13,69 +14,98 @@ from tillhouse.session import checkpointed
 
 _BANDS = ["temperature_band", "rain_band"]
 
-# The weight of a campaign whose discount is missing or not positive, when campaigns overlap.
-_LEAST_DISCOUNT = 0.01
+NO_CONTROL = "its shelves never sold without a campaign"
 
 
 def campaign_uplift(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate each campaign's extra units, net of weather, weekday and season.
 
     A *shelf* is a category and sub-category. A Poisson model learns the units of the shelf days
-    that no campaign covered from the stores that were open, the weekday, week and month, and the
-    shelf's own response to temperature and rain. For the covered days it gives
-    ``expected_units``, and ``extra_units`` is what sold beyond them.
-
-    Overlapping campaigns share a shelf day in proportion to their discounts, so the campaigns'
-    figures add up. ``standard_error`` is the chance variation of ``extra_units``, judged by how
-    much shelf days without a campaign stray from the model; an effect within two of it is noise.
-    The estimate is causal only if campaigns were not timed to something that the model lacks.
+    that no campaign covered from the stores that were open, the weekday, the week, and the shelf's
+    own response to temperature and rain. A week in which every shelf was promoted follows the trend
+    of the weeks around it. For the covered days the model gives ``expected_units``, and
+    ``extra_units`` is what sold beyond them.
+
+    A shelf that never sold without a campaign has nothing to be compared with. Its units are
+    ``unmeasured_units`` and count in no other figure. A campaign with only such shelves has null
+    estimates, and ``no_estimate`` says why.
+
+    Overlapping campaigns share a shelf day in proportion to their discounts, or equally if none is
+    positive, so the figures add up. ``standard_error`` joins the chance variation of the covered
+    days with the uncertainty of the model, which grows with the distance from a week that has a
+    control; an effect within two of it is noise. The estimate is causal only if campaigns were not
+    timed to something that the model lacks, such as a peak that lasts just as long as they do.
     """
     star = open_star(spark, source)
     campaigns = numbered_campaigns(star)
     cells = _shelf_days_by_weather(star)
     shares = _campaign_shares(cells, campaigns)
     promoted = shares.select(*SHELF_DAY, F.lit(True).alias("promoted")).distinct()
-    cells = (
+    is_control = ~F.col("promoted") & (F.col("count") > 0)
+    cells = checkpointed(
         join_on_keys(cells, promoted, SHELF_DAY, "left")
         .fillna(False, ["promoted"])
         .withColumn("factors", _conditions())
+        .withColumn("measured", F.some(is_control).over(Window.partitionBy(*SHELF)))
     )
 
-    model = RateModel(cells.where("not promoted"))
-    shelf_days = checkpointed(
-        model.with_expected(cells)
-        .groupBy(*SHELF_DAY, "promoted")
-        .agg(F.sum("count").alias("units"), F.sum("expected").alias("expected"))
+    model = RateModel(cells.where("measured and not promoted"), trend=_weeks(cells))
+    cells = checkpointed(model.with_expected(cells))
+    dispersion = _dispersion(cells.where("measured and not promoted"))
+    share, measured = F.col("share"), F.col("measured")
+    covered = join_on_keys(cells, shares, SHELF_DAY).withColumns(
+        {"units": share * F.col("count"), "expected": F.when(measured, share * F.col("expected"))}
     )
-    share, expected = F.col("share"), F.col("expected")
-    surprise = F.col("units") - expected
-    stray = F.try_divide(F.sum(surprise * surprise), F.sum(expected))
-    dispersion = shelf_days.where("not promoted").agg(F.greatest(stray, F.lit(1.0))).first()[0]
+    variances = model.variances(covered.where(measured), "campaign", dispersion)
 
+    units, expected = F.col("units"), F.col("expected")
     figures = {
-        "shelf_days": F.count("*"),
-        "actual_units": F.sum(share * F.col("units")),
-        "expected_units": F.sum(share * expected),
-        "extra_units": F.sum(share * surprise),
-        "standard_error": F.sqrt(F.sum(share * share * expected) * dispersion),
+        "shelf_days": F.count_distinct(F.struct(*SHELF_DAY)),
+        "actual_units": total(F.when(measured, units)),
+        "unmeasured_units": total(F.when(~measured, units)),
+        "expected_units": F.sum(expected),
+        "extra_units": F.sum(units - expected),
+        "standard_error": F.sqrt(F.sum(share * expected) * dispersion + F.max("model_variance")),
     }
     effects = (
-        join_on_keys(shares, shelf_days, SHELF_DAY)
+        covered.join(variances, "campaign", "left")
         .groupBy("campaign")
         .agg(*[F.round(figure, 2).alias(name) for name, figure in figures.items()])
     )
+    covers_nothing = F.col("shelf_days").isNull()
     return (
         campaigns.join(effects, "campaign", "left")
-        .fillna(0, list(figures))
+        .withColumns({name: F.when(covers_nothing, 0).otherwise(F.col(name)) for name in figures})
         .select(*DISCOUNTS.columns, *figures)
         .withColumn("uplift", F.try_divide("extra_units", "expected_units"))
+        .withColumn("no_estimate", F.when(F.col("extra_units").isNull(), NO_CONTROL))
     )
 
 
+def _weeks(cells: DataFrame) -> list[str]:
+    """The level of every week from the first sale to the last."""
+    week = F.trunc("sale_day", "week")
+    mondays = F.sequence(F.min(week), F.max(week), F.make_interval(weeks=F.lit(1)))
+    levels = F.transform(mondays, lambda monday: factors(week=monday)[0])
+    return cells.agg(levels).first()[0] or []
+
+
+def _dispersion(controls: DataFrame) -> float:
+    """How many times more than Poisson counts the shelf days stray from the model; at least 1."""
+    days = controls.groupBy(*SHELF_DAY).agg(
+        F.sum(F.col("count") - F.col("expected")).alias("surprise"),
+        F.sum("expected").alias("expected"),
+    )
+    stray = F.try_divide(F.sum(F.pow("surprise", 2)), F.sum("expected"))
+    return days.agg(F.greatest(stray, F.lit(1.0))).first()[0]
+
+
 def _campaign_shares(cells: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Each campaign's ``share`` of each shelf day that it covers."""
-    discount = F.greatest(F.col("dscnt_value").cast("double"), F.lit(_LEAST_DISCOUNT))
-    share = discount / F.sum(discount).over(Window.partitionBy(*SHELF_DAY))
+    discount = F.greatest(F.col("dscnt_value").cast("double"), F.lit(0.0))
+    rivals = Window.partitionBy(*SHELF_DAY)
+    by_discount = F.try_divide(discount, F.sum(discount).over(rivals))
+    share = F.coalesce(by_discount, 1 / F.count("*").over(rivals))
     in_force = campaigns_in_force(cells.select(*SHELF_DAY).distinct(), campaigns)
     return checkpointed(in_force.select(*SHELF_DAY, "campaign", share.alias("share")))
 
@@ -133,7 +163,6 @@ def _conditions() -> Column:
     return factors(
         weekday=F.weekday(day),
         week=F.trunc(day, "week"),
-        month=F.trunc(day, "month"),
         shelf=F.concat_ws("/", *SHELF),
         temperature=F.concat_ws("/", goods, "temperature_band"),
         rain=F.concat_ws("/", goods, "rain_band"),

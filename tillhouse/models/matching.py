@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 from tillhouse.contracts.retail import CUSTOMERS
 from tillhouse.functions.parsing import parse_date
 from tillhouse.functions.text import usable_email, usable_phone
-from tillhouse.operators.components import connected_components, link_to_least, with_cluster
+from tillhouse.operators.components import connected_components, link_to_least
+from tillhouse.operators.joins import join_on_keys
 from tillhouse.operators.similarity import Rule, similar_groups
 from tillhouse.operators.versions import typed_columns
 from tillhouse.plans.star import Source, open_store
 from tillhouse.session import checkpointed
 
-# No single field is enough: names repeat, and a household or a shop shares a telephone. Similar
-# emails must have the same digits, because a different number is how namesakes tell theirs apart.
+# No single field is enough: names repeat, and a household or a shop shares both a telephone and an
+# email. Similar emails must have the same digits, by which namesakes tell theirs apart.
 MATCH_RULES = {
     "same email, similar name": Rule(same=("email",), near=("name",)),
-    "same email, similar phone": Rule(same=("email",), near=("phone",)),
+    "same email and birth date, similar phone": Rule(same=("email", "born"), near=("phone",)),
     "same phone, similar name": Rule(same=("phone",), near=("name",)),
     "same birth date, similar phone and name": Rule(same=("born",), near=("phone", "name")),
     "same birth date, similar name and email": Rule(
@@ -27,6 +28,16 @@ MATCH_RULES = {
     "similar phone, name and email": Rule(same=("email_digits",), near=("phone", "name", "email")),
 }
 
+# Within one id, less is enough.
+_SAME_ID_RULES = {
+    "same id, similar name": Rule(same=("cstmr_id",), near=("name",)),
+    "same id and birth date": Rule(same=("cstmr_id", "born")),
+}
+_RULES = MATCH_RULES | _SAME_ID_RULES
+
+# Two names that are each one typo from a third are at most this many edits apart.
+NAME_EDITS = 4
+
 # The Latin letters that are a plain letter with marks, and that letter.
 _PLAIN_LETTERS = {
     letter: plain
@@ -47,6 +58,10 @@ def match_customers(customers: DataFrame) -> DataFrame:
 
     ``person_id`` is the least id of the group and ``person_ids`` their number. ``matched_by``
     lists the rules that this id met, so that a reader can judge the match.
+
+    Chains join *identities*, an id with one name and birth date, so an id that holds two people's
+    records does not join those people; it goes with the one that most of its records describe. A
+    chain that still ends in unlike names with unlike birth dates keeps only its links by name.
     """
     records = customers.select(
         *typed_columns(CUSTOMERS, ["cstmr_id"]),
@@ -56,17 +71,63 @@ def match_customers(customers: DataFrame) -> DataFrame:
         parse_date(F.col("cstmr_birthdate"), CUSTOMERS.date_formats).alias("born"),
     )
     records = checkpointed(records.dropna(subset=["cstmr_id"]).distinct())
-    records = records.withColumn("email_digits", F.regexp_replace("email", "[^0-9]+", ""))
-    groups = checkpointed(similar_groups(records, "cstmr_id", MATCH_RULES))
-    roots = connected_components(link_to_least(groups, ["rule", "block"], "cstmr_id"))
-    rules_met = F.sort_array(F.collect_set("rule"))
-    matched = groups.groupBy("cstmr_id").agg(rules_met.alias("matched_by"))
-    return with_cluster(matched, "cstmr_id", roots).select(
-        "cstmr_id",
-        F.col("cluster_id").alias("person_id"),
-        F.col("cluster_size").alias("person_ids"),
-        "matched_by",
+    identity = F.struct("cstmr_id", F.xxhash64("name", "born").alias("variant"))
+    digits = F.regexp_replace("email", "[^0-9]+", "")
+    records = records.withColumns({"identity": identity, "email_digits": digits})
+    groups = checkpointed(similar_groups(records, "identity", _RULES))
+    people = _with_person(records, groups)
+    if not (torn := checkpointed(_torn_identities(people))).isEmpty():
+        by_name = F.col("rule").isin([name for name, rule in _RULES.items() if "name" in rule.near])
+        others = groups.where(~by_name).join(torn, "identity", "left_anti")
+        groups = checkpointed(groups.where(by_name).unionByName(others))
+        people = _with_person(records, groups)
+    return _matched_ids(people, groups.where(F.col("rule").isin(*MATCH_RULES)))
+
+
+def _with_person(records: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add the least identity that each record's reaches through the groups, as its ``person``."""
+    roots = connected_components(link_to_least(groups, ["rule", "block"], "identity"))
+    rooted = records.join(roots.withColumnRenamed("node", "identity"), "identity", "left")
+    person = F.coalesce("root", "identity").alias("person")
+    return checkpointed(rooted.select("cstmr_id", "identity", "name", "born", person))
+
+
+def _torn_identities(people: DataFrame) -> DataFrame:
+    """The identities of each person who has both several birth dates and unlike names."""
+    doubtful = (
+        people.groupBy("person")
+        .agg(F.min("name").alias("first_name"), (F.min("born") < F.max("born")).alias("reborn"))
+        .where("reborn")
+    )
+    unlike = F.levenshtein("name", "first_name", NAME_EDITS) < 0
+    torn = join_on_keys(people, doubtful, ["person"]).where(unlike).select("person").distinct()
+    return join_on_keys(people, torn, ["person"]).select("identity")
+
+
+def _matched_ids(people: DataFrame, groups: DataFrame) -> DataFrame:
+    """Give each id to one person, and list the persons that are left with several ids."""
+    members = groups.withColumn("cstmr_id", F.col("identity.cstmr_id"))
+    across = members.groupBy("block").agg((F.min("cstmr_id") < F.max("cstmr_id")).alias("across"))
+    rules_met = (
+        join_on_keys(members, across.where("across"), ["block"])
+        .groupBy("identity")
+        .agg(F.collect_set("rule").alias("rules"))
+    )
+    rules = F.sort_array(F.array_distinct(F.flatten(F.collect_set("rules"))))
+    chosen = (
+        join_on_keys(people, rules_met, ["identity"], "left")
+        .groupBy("cstmr_id", "person")
+        .agg(F.count("*").alias("records"), rules.alias("matched_by"))
+        .groupBy("cstmr_id")
+        .agg(F.max(F.struct("records", "matched_by", "person")).alias("best"))
+        .select("cstmr_id", "best.person", "best.matched_by")
+    )
+    chosen = checkpointed(chosen.where(F.size("matched_by") > 0))
+    sizes = chosen.groupBy("person").agg(
+        F.min("cstmr_id").alias("person_id"), F.count("*").alias("person_ids")
     )
+    matched = join_on_keys(chosen, sizes.where(F.col("person_ids") > 1), ["person"])
+    return matched.select("cstmr_id", "person_id", "person_ids", "matched_by")
 
 
 def comparable_name(name: Column) -> Column:

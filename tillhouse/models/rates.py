@@ -1,24 +1,31 @@
-"""Poisson regression on categorical factors, shared by the demand and campaign models."""
+"""Poisson regression on categorical factors, shared by the demand and campaign models.
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import GeneralizedLinearRegression
+Each Newton step is one grouped sum over the pairs of levels that occur together. Only those sums
+reach this process, so there is no limit on the number of levels, and no count is altered.
+"""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import join_on_keys
 from tillhouse.session import checkpointed
 
-# The most features that Spark's solver takes. Beyond it, the rarest levels get the average effect.
-MAX_LEVELS = 4096
-
-# A light ridge penalty. It settles collinear factors and pulls rare levels towards the average.
-RIDGE = 1e-5
-
-# The share of all counts that is spread evenly, so that no level's rate runs off towards zero.
-SMOOTHING = 0.01
+# What is believed before any data, as standard deviations of logarithms: how far a multiplier lies
+# from 1, and how far a trend strays in one step. Both are so wide that they only settle what the
+# data leaves open, such as collinear factors and levels without any count.
+LEVEL_SPREAD = 3.0
+STEP_SPREAD = 0.5
 
-# In training, a count beyond this multiple of the average is winsorized; it would derail the fit.
-FREAK_MULTIPLE = 30
+# The fit ends when a step promises less log-likelihood than this.
+_TOLERANCE = 0.01
+# Up to this many parameters, equations are solved directly; beyond, by conjugate gradients.
+_DENSE_PARAMETERS = 2048
+_OVERALL, _DRIFT = 0, 1
 
 
 def factors(**levels: Column) -> Column:
@@ -28,14 +35,51 @@ def factors(**levels: Column) -> Column:
     )
 
 
+class _Matrix(NamedTuple):
+    """A sparse, symmetric, positive definite matrix. Entries of one cell add up."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+    def plus(self, other: "_Matrix") -> "_Matrix":
+        return _Matrix(*map(np.concatenate, zip(self, other)))
+
+    def times(self, vector: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, self.values * vector[self.columns], len(vector))
+
+    def solve(self, sides: np.ndarray) -> np.ndarray:
+        """One solution for each row of ``sides``."""
+        size = sides.shape[1]
+        if size > _DENSE_PARAMETERS:
+            return np.array([*map(self._conjugate_gradients, sides)]).reshape(sides.shape)
+        dense = np.bincount(self.rows * size + self.columns, self.values, size * size)
+        return np.linalg.solve(dense.reshape(size, size), sides.T).T
+
+    def _conjugate_gradients(self, left: np.ndarray) -> np.ndarray:
+        diagonal = np.bincount(self.rows, self.values * (self.rows == self.columns))
+        solution, direction = np.zeros(len(left)), left / diagonal
+        first = error = left @ direction
+        while error > 1e-18 * first:
+            image = self.times(direction)
+            length = error / (direction @ image)
+            solution, left = solution + length * direction, left - length * image
+            error, before = left @ (left / diagonal), error
+            direction = left / diagonal + error / before * direction
+        return solution
+
+
 class RateModel:
     """Explains ``count`` as ``exposure`` times one learned multiplier for each of ``factors``.
 
+    ``trend`` lists the levels of consecutive periods. Their logarithms are taken for a random walk
+    with drift, so a period without data lies on the line between its neighbors, or continues it.
+
     Rows with equal factors are pooled before the fit. For a Poisson model that changes no
     estimate, and the iterations then run over the combinations of levels and not over the data.
     """
 
-    def __init__(self, observations: DataFrame):
+    def __init__(self, observations: DataFrame, trend: Sequence[str] = ()):
         pooled = checkpointed(
             observations.where(F.col("exposure") > 0)
             .groupBy("factors")
@@ -44,25 +88,112 @@ class RateModel:
         self._mean_rate = pooled.agg(F.sum("count") / F.sum("exposure")).first()[0]
         if not self._mean_rate:
             return
-        at_mean_rate = F.col("exposure") * self._mean_rate
-        tamed = F.least("count", (at_mean_rate + 1) * FREAK_MULTIPLE)
-        label = tamed * (1 - SMOOTHING) + at_mean_rate * SMOOTHING
-        levels = CountVectorizer(inputCol="factors", outputCol="_features", vocabSize=MAX_LEVELS)
-        regression = GeneralizedLinearRegression(
-            family="poisson",
-            featuresCol="_features",
-            offsetCol="_offset",
-            predictionCol="_multiplier",
-            regParam=RIDGE,
-            tol=1e-2,
-        )
-        training = pooled.withColumns({"label": label, "_offset": F.log(at_mean_rate)})
-        self._model = Pipeline(stages=[levels, regression]).fit(training)
+        seen = pooled.select(F.explode("factors")).distinct().toArrow()[0].to_pylist()
+        self._names = ["overall", "drift", *trend, *sorted(set(seen) - set(trend))]
+        self._trend = _DRIFT + 1 + np.arange(len(trend))
+        self._fit(checkpointed(self._with_levels(pooled)))
 
     def with_expected(self, rows: DataFrame) -> DataFrame:
         """Add the ``expected`` count. A level that was never seen has the average effect."""
         if not self._mean_rate:
             return rows.withColumn("expected", F.lit(0.0))
-        rated = self._model.transform(rows.withColumn("_offset", F.lit(0.0)))
-        expected = F.col("exposure") * self._mean_rate * F.col("_multiplier")
-        return rated.select(*rows.columns, expected.alias("expected"))
+        expected = self._usual() * F.exp(_sum_of_levels(self._effects))
+        return self._with_levels(rows).select(*rows.columns, expected.alias("expected"))
+
+    def variances(self, rows: DataFrame, key: str, dispersion: float) -> DataFrame:
+        """For each ``key``, the ``model_variance`` that the fit leaves in the sum of ``expected``.
+
+        ``dispersion`` says how many times more the counts vary than Poisson counts would.
+        """
+        if not self._mean_rate:
+            return rows.select(key, F.lit(0.0).alias("model_variance")).distinct()
+        by_level = self._with_levels(rows).withColumn("level", F.explode("levels"))
+        keys, levels, sums = _columns(by_level.groupBy(key, "level").sum("expected"))
+        keys, places = np.unique(keys, return_inverse=True)
+        slopes = np.zeros((len(keys), len(self._names)))
+        slopes[places, levels] = sums
+        evidence = self._curvature._replace(values=self._curvature.values / dispersion)
+        solved = evidence.plus(self._prior(self._fitted_step_spread())).solve(slopes)
+        variances = pa.table({key: keys, "model_variance": (slopes * solved).sum(axis=1)})
+        return rows.sparkSession.createDataFrame(variances)
+
+    def _fit(self, pooled: DataFrame) -> None:
+        """Newton's method. A long step is shortened, and one that does not help is halved."""
+        prior = self._prior(STEP_SPREAD)
+        self._effects = step = np.zeros(len(self._names))
+        best = promise = np.inf
+        while promise > _TOLERANCE:
+            tried = self._effects + step
+            loss, slope, curvature = self._derivatives(pooled, tried)
+            loss += tried @ prior.times(tried) / 2
+            if not loss < best:
+                step, promise = step / 2, promise / 2
+                continue
+            self._effects, self._curvature, best = tried, curvature, loss
+            slope -= prior.times(tried)
+            (step,) = curvature.plus(prior).solve(slope[None])
+            if (longest := np.abs(step).max()) > 2:
+                step *= (2 + np.log(longest - 1)) / longest
+            promise = slope @ step
+        self._effects = self._effects + step
+
+    def _derivatives(
+        self, pooled: DataFrame, effects: np.ndarray
+    ) -> tuple[float, np.ndarray, _Matrix]:
+        """The negative log-likelihood, its downhill slope and its curvature."""
+        count, expected, log_rate = F.col("count"), F.col("expected"), F.col("log_rate")
+        rows, columns, curvature, slope, loss = _columns(
+            pooled.withColumn("log_rate", _sum_of_levels(effects))
+            .withColumn("expected", self._usual() * F.exp(log_rate))
+            .withColumn("row", F.explode("levels"))
+            .withColumn("column", F.explode("levels"))
+            .groupBy("row", "column")
+            .agg(F.sum(expected), F.sum(count - expected), F.sum(expected - count * log_rate))
+        )
+        own = rows == columns
+        slope = np.bincount(rows[own], slope[own], len(effects))
+        return loss[own & (rows == _OVERALL)].sum(), slope, _Matrix(rows, columns, curvature)
+
+    def _prior(self, step_spread: float) -> _Matrix:
+        """The curvature of the penalties on each multiplier, and on each step less the drift."""
+        free = np.setdiff1d(np.arange(len(self._names)), self._trend)
+        later, earlier = self._trend[1:], self._trend[:-1]
+        steps = np.stack([later, earlier, np.full_like(later, _DRIFT)], axis=1)
+        signs = np.tile(np.outer([1, -1, -1], [1, -1, -1]).ravel(), len(steps))
+        walk = _Matrix(steps.repeat(3), np.tile(steps, 3).ravel(), signs / step_spread**2)
+        return walk.plus(_Matrix(free, free, np.full(len(free), LEVEL_SPREAD**-2)))
+
+    def _fitted_step_spread(self) -> float:
+        """How far the periods that have data stray from the drift, in one step."""
+        known = np.intersect1d(self._trend, self._curvature.rows)
+        if len(known) < 3:
+            return STEP_SPREAD
+        strays = np.diff(self._effects[known]) - np.diff(known) * self._effects[_DRIFT]
+        return np.sqrt(np.sum(strays**2 / np.diff(known)) / (len(known) - 2) + 1e-9)
+
+    def _usual(self) -> Column:
+        return F.col("exposure") * self._mean_rate
+
+    def _with_levels(self, rows: DataFrame) -> DataFrame:
+        """Add the numbers of each row's known ``levels``, and that of the overall multiplier."""
+        numbers = pa.table({"name": self._names, "level": np.arange(len(self._names))})
+        known = F.sort_array(F.array_append(F.collect_list("level"), F.lit(_OVERALL).cast("long")))
+        levels = (
+            rows.select("factors")
+            .distinct()
+            .withColumn("name", F.explode("factors"))
+            .join(rows.sparkSession.createDataFrame(numbers), "name", "left")
+            .groupBy("factors")
+            .agg(known.alias("levels"))
+        )
+        return join_on_keys(rows, levels, ["factors"])
+
+
+def _sum_of_levels(effects: np.ndarray) -> Column:
+    # As one text, the numbers reach Spark in one call and are folded into one constant.
+    listed = F.split(F.lit(" ".join(map(repr, effects.tolist()))), " ").cast("array<double>")
+    return F.aggregate("levels", F.lit(0.0), lambda total, level: total + listed[level])
+
+
+def _columns(rows: DataFrame) -> list[np.ndarray]:
+    return [column.to_numpy() for column in rows.toArrow().columns]

@@ -18,26 +18,39 @@ from tillhouse.operators.ordered import OrderedGroups
 from tillhouse.plans.star import Source, open_star
 from tillhouse.session import checkpointed
 
-# Bounds on the weight of the average customer in a taste, in purchases.
-MIN_PRIOR_PURCHASES = 0.1
-MAX_PRIOR_PURCHASES = 1000.0
+# Bounds on the learned weight of the average customer in a taste, in purchases. Customers who are
+# wholly alike would give no finite weight, and wholly consistent ones would give none at all.
+PRIOR_BOUNDS = (0.1, 1000.0)
+
+# Nearly every customer reads the first places of a few charts, so those are broadcast if they fit.
+HEAD_PLACES = 200
+MAX_HEAD_ROWS = 200_000
 
 _GOODS = "product_sub_category"
 _OVERALL = "overall"
 _PAGE_PLACES = 1000
 
 
-def recommend_products(spark: SparkSession, source: Source, top: int = 5) -> DataFrame:
+def recommend_products(
+    spark: SparkSession,
+    source: Source,
+    top: int = 5,
+    prior_bounds: tuple[float, float] = PRIOR_BOUNDS,
+) -> DataFrame:
     """For every customer with a sale, the ``top`` known products that they have not bought yet."""
     star = open_star(spark, source)
     bought = star.sales("cstmr_id", "product_id").distinct().dropna()
-    return recommend(bought.join(star.products().select("product_id", _GOODS), "product_id"), top)
+    purchases = bought.join(star.products().select("product_id", _GOODS), "product_id")
+    return recommend(purchases, top, prior_bounds)
 
 
-def recommend(purchases: DataFrame, top: int) -> DataFrame:
+def recommend(
+    purchases: DataFrame, top: int, prior_bounds: tuple[float, float] = PRIOR_BOUNDS
+) -> DataFrame:
     """Rank new products from distinct rows of customer, product and the product's sub-category.
 
-    ``score`` is the model's chance that the customer's next pick is that product.
+    ``score`` is the model's chance that the customer's next pick is that product. The weight of
+    the average customer is learned, and then held within ``prior_bounds``.
     """
     purchases = checkpointed(purchases)
     tastes = checkpointed(
@@ -51,14 +64,13 @@ def recommend(purchases: DataFrame, top: int) -> DataFrame:
     goods = products.groupBy(_GOODS).agg(F.sum("buyers").alias("goods_buyers"))
     everyone, squares = goods.agg(total("goods_buyers"), total(F.pow("goods_buyers", 2))).first()
     everyone = max(everyone, 1)
-    prior = prior_purchases(tastes, by_chance=squares / everyone**2)
+    prior = prior_purchases(tastes, squares / everyone**2, *prior_bounds)
 
     liking = F.col("picks") / F.col("goods_buyers") + prior / everyone
     score = liking * F.col("buyers") / (F.col("all_picks") + prior)
-    candidates = (
-        _places_to_read(tastes, top)
-        .join(_charts(join_on_keys(products, goods, [_GOODS])), ["chart", "place"])
-        .select("cstmr_id", "product_id", _GOODS, score.alias("score"))
+    charts = checkpointed(_charts(join_on_keys(products, goods, [_GOODS])))
+    candidates = _read_charts(_places_to_read(tastes, top), charts).select(
+        "cstmr_id", "product_id", _GOODS, score.alias("score")
     )
     best_first = Window.partitionBy("cstmr_id").orderBy(F.desc("score"), "product_id")
     return (
@@ -72,7 +84,7 @@ def recommend(purchases: DataFrame, top: int) -> DataFrame:
     )
 
 
-def prior_purchases(tastes: DataFrame, by_chance: float) -> float:
+def prior_purchases(tastes: DataFrame, by_chance: float, least: float, most: float) -> float:
     """The moment estimate of the weight of a Dirichlet prior on tastes.
 
     It compares how often two purchases of one customer share a sub-category with how often two
@@ -85,9 +97,9 @@ def prior_purchases(tastes: DataFrame, by_chance: float) -> float:
     alike = F.sum(F.try_divide(pairs("picks"), pairs("all_picks"))).alias("alike")
     observed = tastes.groupBy("cstmr_id").agg(alike).agg(F.avg("alike")).first()[0]
     if observed is None or observed <= by_chance:
-        return MAX_PRIOR_PURCHASES
+        return most
     weight = round((1 - observed) / (observed - by_chance), 3)
-    return min(max(weight, MIN_PRIOR_PURCHASES), MAX_PRIOR_PURCHASES)
+    return min(max(weight, least), most)
 
 
 def _places_to_read(tastes: DataFrame, top: int) -> DataFrame:
@@ -110,6 +122,15 @@ def _places_to_read(tastes: DataFrame, top: int) -> DataFrame:
     )
 
 
+def _read_charts(places: DataFrame, charts: DataFrame) -> DataFrame:
+    """Look up each ``chart`` and ``place``; only the rarely read deep places are shuffled."""
+    key, in_head = ["chart", "place"], F.col("place") < HEAD_PLACES
+    if charts.where(in_head).count() > MAX_HEAD_ROWS:
+        return places.join(charts, key)
+    heads = places.where(in_head).join(F.broadcast(charts.where(in_head)), key)
+    return heads.unionByName(places.where(~in_head).join(charts.where(~in_head), key))
+
+
 def _own_chart() -> Column:
     """The name of a sub-category's chart, which is never null and never that of the overall one."""
     return F.to_json(F.array(_GOODS))

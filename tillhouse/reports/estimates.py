@@ -19,6 +19,7 @@ QUANTILE_ACCURACY = 2000
 
 # With this many counters, a frequent item's count is off by under 0.05% of all rows.
 TRACKED_IDS = 10_000
+LEAST_SHARE = 0.001
 
 
 def approx_invoice_rollup(spark: SparkSession, source: Source) -> DataFrame:
@@ -93,6 +94,8 @@ def approx_dominant_ids(
     One scan feeds a frequent-items sketch per column. Given the sketch's error, the default
     finds every id with 0.5% of the rows and none with under 0.4%.
     """
+    if min_share < LEAST_SHARE:
+        raise ValueError(f"Shares under {LEAST_SHARE} are lost in the sketch's error.")
     lines = open_store(spark, source).staged(TRANSACTIONS)
     ids = lines.select(*typed_columns(TRANSACTIONS, ID_COLUMNS))
     tracked = F.lit(TRACKED_IDS)
@@ -101,7 +104,7 @@ def approx_dominant_ids(
     ]
     merged = F.call_function("approx_top_k_combine", "sketch", tracked)
     # At most 1 / min_share ids can qualify, so asking for twice as many cuts none off.
-    enough = F.lit(min(TRACKED_IDS, round(2 / min_share)))
+    enough = F.lit(round(2 / min_share))
     frequent = F.call_function("approx_top_k_estimate", merged, enough)
     return (
         ids.groupBy(merge_group())
