@@ -64,6 +64,31 @@ def test_a_stray_quote_does_not_swallow_later_records(spark):
     assert parsed(spark, 'A,B\n12" heel,1\n3" heel,2\n') == [['12" heel', "1"], ['3" heel', "2"]]
 
 
+@pytest.mark.parametrize("piece_bytes", [1, 7, 40])
+def test_broken_quoting_gives_one_result_at_every_size(spark, tmp_path, piece_bytes):
+    dice = random.Random(piece_bytes)
+    headers = ["A,B\n", '\N{BYTE ORDER MARK}"A",B\r\n', '\n\n"x\ny",B,A\n', 'A,B,"open\n']
+    bits = ['12" heel', '"', '""', '"a\nb"', ",", ",", "\n", "\n", "\r\n", "x", "é"]
+    texts = [dice.choice(headers) + "".join(dice.choices(bits, k=n % 60)) for n in range(150)]
+    for number, content in enumerate(texts):
+        put_file(tmp_path, f"pairs_{number}.csv", content)
+
+    files = FileSet(owned_files(list_files(spark, str(tmp_path)), [PAIRS]))
+    whole = [("pairs", f"pairs_{number}.csv", content) for number, content in enumerate(texts)]
+    cut = files.csv_pieces(piece_bytes)
+    assert cut.count() > len(whole)
+    assert_same_rows(
+        conformed_records(record_blocks(cut), [PAIRS]),
+        conformed_records(record_blocks(frame(spark, cut.schema, whole)), [PAIRS]),
+    )
+
+
+def test_a_quote_that_is_never_closed_leaves_the_pieces_small(spark, tmp_path):
+    put_file(tmp_path, "pairs.csv", 'A,B\n"open,1\n' + "plain,2\n" * 500)
+    files = FileSet(owned_files(list_files(spark, str(tmp_path)), [PAIRS]))
+    assert max(len(piece.content) for piece in files.csv_pieces(100).collect()) < 120
+
+
 def test_a_very_long_quoted_field_is_read_whole(spark):
     value = 'a "b",\n' * 100_000
     assert parsed(spark, 'B,A\n"' + value.replace('"', '""') + '",1') == [["1", value]]

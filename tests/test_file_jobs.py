@@ -6,17 +6,36 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, failing, file_contents, put_file
+from tests.support import (
+    assert_same_rows,
+    csv_records,
+    failing,
+    file_contents,
+    frame,
+    owner,
+    put_file,
+    session_with,
+    table_rows,
+)
 from tillhouse.contracts.retail import CUSTOMERS, DELIVERED_TABLES, EMPLOYEES, STORES, TRANSACTIONS
 from tillhouse.plans.cleaning import QUALITY_REPORT, clean_raw_files, quarantine, read_cleaned_batch
+from tillhouse.plans.file_loads import load_batch_outcomes, load_files
 from tillhouse.plans.landing import land_files
-from tillhouse.plans.loading import load_batches
+from tillhouse.plans.loading import LoadFailed, load_batches
 from tillhouse.run import Run
+from tillhouse.session import run_concurrently
+from tillhouse.sources import files
 from tillhouse.sources.database import embedded_database
 from tillhouse.sources.files import FileSet, list_files
 from tillhouse.sources.folders import Folders
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.ledger import LEDGER, read_ledger
+from tillhouse.sources.ledger import (
+    LEDGER,
+    LoadAttempt,
+    attempts_table,
+    ledger_entries,
+    read_ledger,
+)
 from tillhouse.sources.warehouse import Warehouse
 
 RUN = Run(datetime(2024, 5, 15), "nightly", "step")
@@ -70,11 +89,32 @@ def test_a_stopped_landing_repeats_no_file_and_a_name_can_be_reused(spark, lake)
 
 def test_a_retried_move_succeeds(spark, tmp_path):
     put_file(tmp_path, "from/a.csv", "a")
-    files = FileSet(list_files(spark, f"{tmp_path}/from"))
+    listed, target = FileSet(list_files(spark, f"{tmp_path}/from")), f"file:{tmp_path}/to/a.csv"
     for _ in range(2):
-        files.move_to(F.lit(f"file:{tmp_path}/to/a.csv"))
+        listed.move_to(F.lit(target))
     assert file_contents(tmp_path) == {"to/a.csv": "a"}
 
+    put_file(tmp_path, "from/a.csv", "newer")
+    listed.move_to(F.lit(target))
+    assert file_contents(tmp_path) == {"to/a.csv": "a", "from/a.csv": "newer"}
+
+
+def test_executors_use_the_sessions_object_store(spark):
+    # The address and the keys are made up, and no connection is opened.
+    hadoop = {"endpoint": "http://store.test:9000", "endpoint.region": "here"}
+    hadoop |= {"path.style.access": "true", "access.key": "anyone", "secret.key": "made-up"}
+    hadoop |= {"bucket.sales.access.key": "clerk"}
+    session = session_with(spark, {f"fs.s3a.{name}": value for name, value in hadoop.items()})
+    columns = "endpoint_override string, scheme string, access_key string, secret_key string"
+    columns += ", force_virtual_addressing boolean"
+
+    def options(systems, id):
+        filesystem, _ = systems.locate("s3a://sales/drop")
+        yield filesystem.__reduce__()[1][0]
+
+    seen = files._on_executors(session.range(1), options, columns)
+    assert_same_rows(seen, [("store.test:9000", "http", "clerk", "made-up", False)])
+
 
 def test_the_drop_folder_may_lie_elsewhere_but_not_around_the_lake(spark, tmp_path):
     put_file(tmp_path, "inbox/stores.csv", "x")
@@ -86,9 +126,10 @@ def test_the_drop_folder_may_lie_elsewhere_but_not_around_the_lake(spark, tmp_pa
         Lake.under(tmp_path / "lake", drop=str(tmp_path))
 
 
-def test_cleaning_reports_first_and_a_rerun_loses_no_row(spark, lake):
+def test_cleaning_reports_first_and_a_rerun_loses_no_row(spark, lake, caplog):
     def clean() -> list[tuple]:
-        assert clean_raw_files(spark, DELIVERED_TABLES, lake, RUN) == [RUN.batch_id("customers")]
+        verdicts = clean_raw_files(spark, DELIVERED_TABLES, lake, RUN)
+        assert [table.verdict for table in verdicts] == ["issues"] + ["skipped"] * 5
         batch = read_cleaned_batch(spark, CUSTOMERS, lake.cleaned, RUN)
         return sorted(batch.select("cstmr_id", "cstmr_email", "cstmr_birthdate").collect())
 
@@ -100,6 +141,7 @@ def test_cleaning_reports_first_and_a_rerun_loses_no_row(spark, lake):
     report = spark.read.parquet(f"{lake.cleaned}/{QUALITY_REPORT}").where("not passed")
     broken = {row.metric for row in report.collect()}
     assert broken == {"cstmr_name_null_count", "cstmr_email_invalid_format_count"}
+    assert "customers: 1 files, 1 records, issues. cstmr_name_null_count: 1 error(s)" in caplog.text
 
     put_file(lake.raw, "customers/x/1.csv", first)
     put_file(lake.raw, "customers/x/2.csv", "Customer ID,email\n2,c@d.test\n")
@@ -132,7 +174,8 @@ def test_loading_stages_each_batch_once(spark, lake, warehouse, kind):
     bo = ("02", "1", "Bo\nBo", "Clerk", RUN.time, STAFF_BATCHES[1], "nightly", "step")
     assert_same_rows(staging.staged(EMPLOYEES), [ann, ann, bo])
     entries = {entry.source_name: entry for entry in read_ledger(staging).collect()}
-    assert sorted(entry.id for entry in entries.values()) == [1, 2, 3]
+    ids = {entry.id for entry in entries.values()}
+    assert len(ids) == 3 and (kind == "warehouse" or ids == {1, 2, 3})
     assert [entries[batch].record_count for batch in STAFF_BATCHES] == [2, 1]
     entry = entries[STAFF_BATCHES[1]]
     assert entry.source_created_at == datetime(2024, 5, 2, 3, 4, 5)
@@ -167,3 +210,81 @@ def test_unfinished_and_unnamed_batches_are_left_alone(lake, warehouse):
     Path(lake.cleaned, STORE_BATCH, "_temporary").mkdir(parents=True)
     assert load_batches(DELIVERED_TABLES, lake, warehouse, RUN) == []
     assert len(list(Path(lake.cleaned).iterdir())) == 2
+
+
+def test_a_bad_batch_blocks_no_other(lake, warehouse):
+    put_batches(lake)
+    bad = "employees_2024-05-03_00-00-00"
+    put_file(lake.cleaned, f"{bad}/1.csv", "a,made,up,header\n1,2,3,4\n")
+    for _ in range(2):
+        with pytest.raises(LoadFailed, match=bad):
+            load_batches(DELIVERED_TABLES, lake, warehouse, RUN)
+
+    outcomes = [(batch, "success") for batch in (*STAFF_BATCHES, STORE_BATCH)] + [(bad, "fail")] * 2
+    assert_same_rows(read_ledger(warehouse).select("source_name", "status"), outcomes)
+    assert warehouse.staged(EMPLOYEES).count() == 3
+    assert list(file_contents(lake.cleaned)) == [f"{bad}/1.csv"]
+
+
+def test_a_rerun_at_the_same_time_leaves_new_files_for_the_next_run(spark, lake, warehouse):
+    def land_clean_load(run: Run, store_id: int) -> list[str]:
+        put_file(lake.drop, "stores.csv", f"Store ID\n{store_id}\n")
+        land_files(spark, [STORES], lake, run)
+        clean_raw_files(spark, [STORES], lake, run)
+        load_batches([STORES], lake, warehouse, run)
+        return sorted(row.str_id for row in warehouse.staged(STORES).collect())
+
+    assert land_clean_load(RUN, 1) == land_clean_load(RUN, 2) == ["1"]
+    assert land_clean_load(NEXT_RUN, 3) == ["1", "2", "3"]
+
+
+def test_writers_at_the_same_time_get_different_ledger_ids(spark, warehouse):
+    def record(table) -> None:
+        attempts = [LoadAttempt(table.name, str(n), 1, RUN.time, RUN.time) for n in range(50)]
+        entries = ledger_entries(warehouse, attempts_table(warehouse, attempts), RUN)
+        warehouse.append(LEDGER, entries)
+
+    run_concurrently(spark, record, DELIVERED_TABLES)
+    assert read_ledger(warehouse).select("id").distinct().count() == 300
+
+
+@pytest.mark.parametrize("kind", ["warehouse", "database"])
+def test_each_file_has_its_own_outcome_and_only_failures_are_retried(spark, warehouse, kind):
+    staging = warehouse if kind == "warehouse" else embedded_database(spark)
+    contents = [
+        '\N{BYTE ORDER MARK}"Name",Employee ID\r\n"Bo ""B""\nBo",1\r\n,"1"',
+        'Employee ID,Name\n2,12" heel\n',
+        'Employee ID,Name\n3,"Al"x\n',
+        '"Employee ID',
+        "employee id,Name\n5,Al\n",
+        "Name\n",
+        "",
+    ]
+    rows = [(number, "employees.csv", content) for number, content in enumerate(contents, start=1)]
+    delivered = frame(spark, "file_id long, file_name string, content string", rows)
+    for _ in range(2):
+        with pytest.raises(LoadFailed, match="4 files"):
+            load_files(delivered, [EMPLOYEES], staging, RUN)
+
+    faults = ["A quote is out of place or never closed."] * 3 + ["The header lacks Employee ID."]
+    failures = [(name, None, fault) for name, fault in zip("2345", faults)]
+    entries = read_ledger(staging).where("duration between 0 and 600")
+    assert_same_rows(
+        entries.select("source_name", "record_count", "message"),
+        [("1", 2, "Loaded 1 to employees successfully."), *failures, *failures],
+    )
+    staged = staging.staged(EMPLOYEES).select("emply_name", "batch_id")
+    assert_same_rows(staged, [('Bo "B"\nBo', "1"), (None, "1")])
+
+
+@pytest.mark.parametrize("tables", ["sales", "messy", "empty"])
+def test_load_batch_outcomes(spark, locations, tables):
+    expected = []
+    for file in table_rows(locations[tables], "drop_files"):
+        header, *records = csv_records(file["content"]) or [[]]
+        if records and (table := owner(file["file_name"])):
+            sound = all(field.header in header for field in table.fields if field.required)
+            outcome = ("success", len(records), len(records)) if sound else ("fail", None, 0)
+            expected.append((table.name, str(file["file_id"]), *outcome))
+    outcomes = load_batch_outcomes(spark, locations[tables])
+    assert_same_rows(outcomes.select(outcomes.columns[1:6]), expected)

@@ -3,16 +3,33 @@
 import io
 import re
 from contextlib import redirect_stdout
+from datetime import datetime
+from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tests.support import session_with, stage
+from tests.support import frame, loaded, session_with, stage
 from tillhouse.contracts.retail import CUSTOMERS, PRODUCTS, STORES, TRANSACTIONS
+from tillhouse.models.recommendations import recommend
+from tillhouse.operators.components import link_to_least, with_cluster
 from tillhouse.operators.quality import count_violations
-from tillhouse.plans.serving import sales_fact
-from tillhouse.plans.star import open_star, open_store
+from tillhouse.plans.refresh import refresh_fact
+from tillhouse.plans.serving import publish_fact, sales_fact
+from tillhouse.plans.star import Star, open_star, open_store
 from tillhouse.reports import baskets, deliveries, estimates, products, sales, weather
+from tillhouse.session import JOB_DEFAULTS
+from tillhouse.sources.warehouse import Warehouse
+
+# Makes a few thousand rows under one key count as skew, and broadcasts nothing unasked.
+SPLIT_EARLY = JOB_DEFAULTS | {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.shuffle.partitions": 32,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2kb",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2kb",
+}
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -55,21 +72,54 @@ def test_range_lookups_and_parsing_need_no_nested_loop_and_no_python(spark, loca
     assert not re.search("CartesianProduct|NestedLoop|Python|InArrow|InPandas", plan)
 
 
-def test_the_join_to_a_hot_store_is_split(spark, tmp_path):
-    stage(tmp_path, STORES, [{"str_id": str(store)} for store in range(50)])
-    stage(tmp_path, PRODUCTS, [{"prd_id": str(product)} for product in range(9000)])
-    lines = [
-        {"trn_invc_id": str(n), "trn_prd_id": str(n), "str_id": str(n % 50 if n % 3 else 1)}
-        for n in range(9000)
-    ]
-    stage(tmp_path, TRANSACTIONS, lines)
-    no_broadcasts = {
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.shuffle.partitions": 32,
-        "spark.sql.adaptive.coalescePartitions.enabled": False,
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2kb",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2kb",
-    }
-    fact = sales_fact(open_star(session_with(spark, no_broadcasts), str(tmp_path)))
-    assert len(fact.collect()) == 9000
-    assert re.search(r"skew=true\).*\nLeft keys \[1\]: \[store_id", plan_of(fact))
+def test_the_fact_side_is_never_shuffled_by_store_alone(spark, locations):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
+    plan = plan_of(sales_fact(open_star(session, locations["sales"])))
+    keys = re.findall(r"Exchange\nInput .*sales_total.*\nArguments: hashpartitioning\((.*)", plan)
+    assert len(keys) == 2
+    assert all("product_id" in key or "sale_day" in key for key in keys)
+
+
+def test_the_joins_to_a_huge_identity_cluster_are_split(spark):
+    ids = session_with(spark, SPLIT_EARLY).range(0, 9000, 1, 8)
+    members = ids.withColumn("phone", F.expr("if(id % 3 = 0, 0, id div 3)"))
+    roots = members.where("id > 0 and phone = 0").toDF("node", "root")
+    for rows in (link_to_least(members, ["phone"], "id"), with_cluster(members, "id", roots)):
+        assert len(rows.collect()) > 3000
+        assert "skew=true" in plan_of(rows)
+
+
+def test_the_heads_of_the_charts_are_read_without_a_shuffle(spark):
+    purchases = session_with(spark, SPLIT_EARLY).range(3000).selectExpr(
+        "id as cstmr_id", "id % 7 as product_id", "'hats' as product_sub_category"
+    )
+    offers = recommend(purchases, top=5)
+    assert len(offers.collect()) == 15_000
+    final_plan = offers._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert re.search(r"BroadcastHashJoin \[chart", final_plan)
+    assert not re.search(r"SortMergeJoin.* \[chart", final_plan)
+
+
+def test_a_refresh_reads_only_the_touched_loads_and_months(spark, warehouse, tmp_path):
+    def load(day: int, sold: str) -> None:
+        line = {"trn_invc_id": sold, "str_id": "1", "trn_prd_id": "7", "trn_date": sold}
+        rows = frame(spark, TRANSACTIONS.staging_schema, [line | loaded(day)])
+        warehouse.append_batches(TRANSACTIONS.staging_table, rows)
+
+    stage(tmp_path, STORES, [{"str_id": "1"}, {"str_id": "1", "str_name": "renamed"} | loaded(9)])
+    stage(tmp_path, PRODUCTS, [{"prd_id": "7"}])
+    load(1, "2023-12-31 10:00:00")
+    publish_fact(Star(warehouse), warehouse)
+    load(9, "2024-01-08 10:00:00")
+
+    plans, keep = {}, Warehouse.keep
+
+    def noting(store, name, rows):
+        plans[name] = plan_of(rows)
+        return keep(store, name, rows)
+
+    with mock.patch.object(Warehouse, "keep", noting):
+        assert refresh_fact(warehouse, warehouse, datetime(2024, 1, 9)).count() == 1
+    assert re.search(r"PartitionFilters: \[.*month#\d+ = 2024-01-01", plans["old"])
+    for name in ("lines", "members"):
+        assert re.search(r"PartitionFilters: \[.*part#\d+ = 09a", plans[name])

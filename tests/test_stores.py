@@ -1,6 +1,6 @@
 """The Parquet warehouse, the JDBC store and the shared folder."""
 
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 from unittest import mock
 
@@ -106,12 +106,32 @@ def test_an_append_counts_once_per_token(spark, warehouse, tmp_path):
     assert_same_rows(warehouse.read("t"), [(1, "whole"), (1, "other")])
 
 
-def test_a_batch_replaces_its_earlier_try_and_nothing_else(spark, warehouse):
+def test_a_batch_replaces_its_earlier_try_and_nothing_else(spark, store):
     schema = "batch_id string, v string"
-    warehouse.replace("t", frame(spark, schema, [("old", "compacted")]))
-    warehouse.append_batches("t", frame(spark, schema, [("x", "partial"), ("y", "other")]))
-    warehouse.append_batches("t", frame(spark, schema, [("x", "whole")]))
-    assert_same_rows(warehouse.read("t"), [("old", "compacted"), ("x", "whole"), ("y", "other")])
+    store.replace("t", frame(spark, schema, [("old", "compacted")]))
+    store.append_batches("t", frame(spark, schema, [("x_", "partial"), ("xy", "other")]))
+    store.append_batches("t", frame(spark, schema, [("x_", "whole")]))
+    assert_same_rows(store.read("t"), [("old", "compacted"), ("x_", "whole"), ("xy", "other")])
+
+
+def test_a_table_by_month_keeps_its_schema_and_its_rows_without_a_time(spark, warehouse):
+    schema, march, april = "k int, day date", date(2024, 3, 1), date(2024, 4, 1)
+    assert warehouse.keep("t", frame(spark, schema, []), by_month="day").count() == 0
+    assert warehouse.read("t", months=[march]).columns == ["k", "day"]
+
+    warehouse.keep("t", frame(spark, schema, [(1, march), (2, april), (3, None)]), by_month="day")
+    warehouse.upsert("t", frame(spark, schema, [(4, march), (5, april)]), ["k"], by_month="day")
+    assert warehouse.read("t").count() == 5
+    assert_same_rows(warehouse.read("t", months=[march, None]), [(1, march), (3, None), (4, march)])
+
+
+def test_opening_a_store_leaves_the_session_as_it_is(spark, tmp_path):
+    other = spark.newSession()
+    before = other.conf.getAll
+    Warehouse(other, str(tmp_path))
+    with session.stream_defaults(other):
+        assert session.STREAM_DEFAULTS.items() <= other.conf.getAll.items()
+    assert other.conf.getAll == before
 
 
 def test_a_partitioned_export_keeps_all_its_columns(spark, warehouse, tmp_path):

@@ -83,16 +83,23 @@ def test_only_missing_days_are_asked_for_and_failures_stay_missing(warehouse, se
 def test_an_answer_that_was_logged_before_a_stop_is_not_asked_again(warehouse, service, tmp_path):
     with failing(WeatherCache, "fill_from_log"):
         fetch_missing_weather(warehouse, service, RUN)
-    backfill_weather(warehouse, service, RUN, max_passes=2)
+    assert backfill_weather(warehouse, service, RUN, max_passes=2) == 2
     assert calls(tmp_path) == "12223334"
     assert warehouse.staged(WEATHER).count() == 1
 
 
 def test_a_backfill_in_several_sittings_ends_like_a_single_one(spark, locations):
     warehouse = Warehouse.trial(spark, locations["messy"])
-    source = recorded_source(warehouse)
-    backfill_weather(warehouse, source, RUN, max_passes=1, tries=1)
-    backfill_weather(warehouse, source, RUN, tries=1)
+    source, asked = recorded_source(warehouse), []
+    fetch = source.fetch
+
+    def noting(requests):
+        asked.extend(requests.select(*PLACE_DAY, "attempt").collect())
+        return fetch(requests)
+
+    source.fetch = noting
+    assert backfill_weather(warehouse, source, RUN, max_passes=1) > 0
+    assert backfill_weather(warehouse, source, RUN) == 0
 
     def expected(columns: str, condition: str):
         sql = f"SELECT {columns} FROM ({sql_for('weather_backfill')}) WHERE {condition}"
@@ -101,6 +108,8 @@ def test_a_backfill_in_several_sittings_ends_like_a_single_one(spark, locations)
     added = warehouse.without_base().staged(WEATHER).select(*PLACE_DAY, *MEASURES)
     assert_same_rows(added, expected("* EXCLUDE (requests, filled)", "filled"))
     assert warehouse.read(ATTEMPTS).count() == sum(expected("requests", "true")[0].to_pylist())
+    up_to_closing = f"{', '.join(PLACE_DAY)}, unnest(generate_series(1, requests))"
+    assert_same_rows(expected(up_to_closing, "true"), asked)
 
 
 def test_a_backfill_outlasts_a_long_run_of_failures(spark, service, tmp_path):

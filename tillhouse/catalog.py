@@ -22,9 +22,11 @@ REPORTS = {
         deliveries.batch_backlog,
         deliveries.quality_by_batch,
         deliveries.column_profile,
+        deliveries.delivery_drift,
         loads.ledger_reconciliation,
         loads.load_health,
         loads.late_arrivals,
+        loads.sales_restatements,
         integrity.cast_failures,
         integrity.key_conflicts,
         integrity.orphan_references,

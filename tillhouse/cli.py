@@ -18,9 +18,11 @@ from tillhouse.plans import (
     cleaning,
     daily,
     exports,
+    file_loads,
     landing,
     loading,
     maintenance,
+    marts,
     refresh,
     serving,
     snapshots,
@@ -31,7 +33,9 @@ from tillhouse.run import Run, utc_now
 from tillhouse.session import build_session
 from tillhouse.sources.csv_folders import scan_csv
 from tillhouse.sources.database import SETTINGS_PREFIX, configured_database
+from tillhouse.sources.deliveries import DROP_FILES, DROP_FILES_SCHEMA
 from tillhouse.sources.lake import Lake
+from tillhouse.sources.plain import PlainTables
 from tillhouse.sources.store import Store
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.sources.weather import ARCHIVE_URL, HttpWeatherSource, WeatherSource
@@ -53,7 +57,7 @@ _OPTIONS = {
     "--task-id": dict(default=Run.task_id),
     "--weather": dict(default=ARCHIVE_URL, help="the archive's URL, or 'recorded' to replay"),
     "--time-zone": dict(default=DEFAULT_TIME_ZONE, help="the zone in which weather days are cut"),
-    "--max-passes": dict(type=int, default=5),
+    "--max-passes": dict(type=int, help="stop early and report what is open; by default no limit"),
     "--incremental": dict(action="store_true", help="update snapshots and fact, not rebuild them"),
     "--strict": dict(action="store_true", help="fail on an unreadable value in a current row"),
     "--from-snapshots": dict(action="store_true", help="read the snapshots stored in --serving"),
@@ -180,6 +184,13 @@ def load(job: Job) -> None:
     loading.load_batches(job.contracts, job.lake, job.staging, job.run)
 
 
+@command("--staging", "--contracts", *_RUN)
+def load_files(job: Job) -> None:
+    """Stage each file of the table drop_files as a batch of its own."""
+    delivered = job.staging.read(DROP_FILES, DROP_FILES_SCHEMA)
+    file_loads.load_files(delivered, job.contracts, job.staging, job.run)
+
+
 @command("--staging", *_TABLE)
 def check_quality(job: Job) -> None:
     """Count the violations of every rule in a raw table."""
@@ -239,6 +250,12 @@ def publish_details(job: Job) -> None:
     serving.publish_details(job.star, job.serving)
 
 
+@command(*_STORES, "--from-snapshots", "--output")
+def publish_star(job: Job) -> None:
+    """Replace the dimensions, the line fact and the sales fact as plain Parquet folders."""
+    marts.publish_star(job.star, PlainTables(job.spark, job.options.output))
+
+
 @command(*_STORES, "--since")
 def refresh_fact(job: Job) -> None:
     """Apply later loads to the stored fact."""

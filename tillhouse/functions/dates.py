@@ -21,6 +21,12 @@ def time_literal(time: datetime) -> Column:
     return F.lit(time.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def task_clock() -> Column:
+    """The UTC time at which a task reaches the row; ``current_timestamp`` is one for the query."""
+    now = F.reflect(F.lit("java.time.Instant"), F.lit("now"))
+    return F.rtrim(now, F.lit("Z")).cast("timestamp_ntz")
+
+
 def hour_start(time: Column) -> Column:
     """The start of a zoneless time's clock hour, also where daylight saving skips that hour."""
     return F.timestamp_add("HOUR", F.hour(time), time.cast("date").cast("timestamp_ntz"))

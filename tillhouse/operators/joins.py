@@ -30,10 +30,15 @@ def matching_any(rows: DataFrame, *key_sets: DataFrame) -> DataFrame:
     """The rows that are in at least one of the key sets, each of which has no repeated row."""
     if len(key_sets) == 1:
         return join_on_keys(rows, key_sets[0], key_sets[0].columns, "left_semi")
+    return with_match_flag(rows, "_matches", *key_sets).where("_matches").drop("_matches")
+
+
+def with_match_flag(rows: DataFrame, name: str, *key_sets: DataFrame) -> DataFrame:
+    """Add a column that is true for the rows of ``matching_any`` and null for the others."""
     flags = [f"_in_{number}" for number in range(len(key_sets))]
     for flag, keys in zip(flags, key_sets):
         rows = join_on_keys(rows, keys.withColumn(flag, F.lit(True)), keys.columns, "left")
-    return rows.where(F.coalesce(*flags)).drop(*flags)
+    return rows.withColumn(name, F.coalesce(*flags)).drop(*flags)
 
 
 def broadcast_if_few(hashes: DataFrame) -> DataFrame:

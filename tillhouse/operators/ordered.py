@@ -109,6 +109,13 @@ class OrderedGroups:
         return rows.where(~self._is_crowded).withColumn(name, whole_key).unionByName(crowded)
 
 
+def with_row_number(rows: DataFrame, name: str, order: Order) -> DataFrame:
+    """Number all rows from 1, as one group. ``rows`` is read more than once."""
+    whole = rows.withColumn("_all", F.lit(0))
+    numbered = OrderedGroups(whole, ["_all"]).with_sum_before(whole, name, F.lit(1), order)
+    return numbered.withColumn(name, F.col(name) + 1).drop("_all")
+
+
 def standings(
     rows: DataFrame, keys: Sequence[str], value: str, name: str, descending: bool = False
 ) -> DataFrame:

@@ -17,6 +17,7 @@ from tillhouse.contracts.documents import WIDE_DECIMAL
 from tillhouse.functions.parsing import typed, unreadable
 from tillhouse.functions.text import stripped
 
+_RULES = ("null", "dup", "invalid_value", "invalid_format", "min_viol", "max_viol")
 _TIME_TYPES = (DateType(), TimestampNTZType())
 
 
@@ -88,6 +89,11 @@ def count_violations(rows: DataFrame, contract: TableContract) -> DataFrame:
     )
 
 
+def metrics_in_order(contract: TableContract) -> list[str]:
+    """Every metric that the table's columns could have, in declared order and then by rule."""
+    return [f"{name}_{rule}_count" for name in contract.columns for rule in _RULES]
+
+
 def rejection_flags(contract: TableContract) -> dict[str, Column]:
     """Every reason why a row could not be stored in its declared types, by name."""
     flags = {}

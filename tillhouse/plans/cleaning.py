@@ -1,6 +1,8 @@
 """Check and normalize deliveries, and write them as cleaned batches."""
 
+import logging
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +11,13 @@ from pyspark.sql.types import DateType
 from tillhouse.contracts import TableContract
 from tillhouse.contracts.retail import CUSTOMERS, TRANSACTIONS, WATCHED_TABLES
 from tillhouse.operators.conform import normalize_table
-from tillhouse.operators.quality import any_of, count_violations, names_of_raised, rejection_flags
+from tillhouse.operators.quality import (
+    any_of,
+    count_violations,
+    metrics_in_order,
+    names_of_raised,
+    rejection_flags,
+)
 from tillhouse.operators.stack import union_all
 from tillhouse.operators.versions import latest_per_key, typed_columns
 from tillhouse.run import TRIAL_RUN, Run
@@ -17,12 +25,27 @@ from tillhouse.session import run_concurrently
 from tillhouse.sources.csv_folders import csv_writer, read_written_csv
 from tillhouse.sources.deliveries import records_by_table
 from tillhouse.sources.files import FileSet, list_files
-from tillhouse.sources.folders import Folders
+from tillhouse.sources.folders import Folders, escape_glob
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.store import Store, empty_table
 from tillhouse.sources.warehouse import Warehouse
 
 QUALITY_REPORT = "quality_report"
+VERDICTS = (
+    "table_name string, file_count long, record_count long, verdict string, findings array<string>"
+)
+
+log = logging.getLogger(__name__)
+
+
+class Verdict(NamedTuple):
+    """How a table's files fared: ``skipped`` without records, else ``passed`` or ``issues``."""
+
+    table_name: str
+    file_count: int
+    record_count: int = 0
+    verdict: str = "skipped"
+    findings: Sequence[str] = ()
 
 
 def clean_table(rows: DataFrame, contract: TableContract, cleaned: str, run: Run) -> str | None:
@@ -35,8 +58,7 @@ def clean_table(rows: DataFrame, contract: TableContract, cleaned: str, run: Run
     if rows.isEmpty():
         return None
     batch_id = run.batch_id(contract.prefix)
-    report = f"{cleaned}/{QUALITY_REPORT}/batch_id={batch_id}"
-    count_violations(rows, contract).write.parquet(report, mode="overwrite")
+    count_violations(rows, contract).write.parquet(_report(cleaned, batch_id), mode="overwrite")
     normalized = normalize_table(rows.select(*contract.columns), contract)
     csv_writer(normalized).save(f"{cleaned}/{batch_id}", mode="overwrite")
     return batch_id
@@ -44,13 +66,22 @@ def clean_table(rows: DataFrame, contract: TableContract, cleaned: str, run: Run
 
 def clean_raw_files(
     spark: SparkSession, contracts: Sequence[TableContract], lake: Lake, run: Run
-) -> list[str]:
-    """Clean every table's raw files into one batch, then archive them. Returns the batches.
+) -> list[Verdict]:
+    """Clean every table's raw files into one batch, archive them, and log each table's verdict.
 
     Each file is read by its own header, and a table without records is skipped. Files that this
-    run has already archived are read again, so a rerun that replaces a batch loses no row.
+    run has already archived are read again, so a rerun that replaces a batch loses no row. Once a
+    load has begun to read the run's batch, the table's files are left for a later run instead.
     """
-    archive = Folders(spark).qualified(f"{lake.archive}/raw/{run.stamp}")
+    folders = Folders(spark)
+    sealed = [table for table in contracts if folders.exists(lake.seal(run.batch_id(table.prefix)))]
+    for table in sealed:
+        log.warning("This run's %s are loaded; new files wait for a later run time.", table.name)
+    contracts = [table for table in contracts if table not in sealed]
+    if not contracts:
+        return []
+
+    archive = folders.qualified(f"{lake.archive}/raw/{run.stamp}")
     listed = list_files(spark, lake.raw, archive).withColumns(
         {
             "table_name": F.substring_index("name", "/", 1),
@@ -61,12 +92,23 @@ def clean_raw_files(
     deliveries = listed.where(owned & F.col("name").endswith(".csv"))
     # An object store moves by copying, so a stop can leave one file in both places.
     files = FileSet(latest_per_key(deliveries, ["name"], ["in_raw"]))
+    file_counts = dict(files.files.groupBy("table_name").count().collect())
     with records_by_table(files, contracts) as tables:
-        batches = run_concurrently(
-            spark, lambda table: clean_table(tables[table], table, lake.cleaned, run), tables
-        )
+
+        def clean(table: TableContract) -> Verdict:
+            if table not in tables:
+                return Verdict(table.name, file_counts.get(table.name, 0))
+            batch_id = clean_table(rows := tables[table], table, lake.cleaned, run)
+            findings = _findings(spark, _report(lake.cleaned, batch_id), table)
+            verdict = "issues" if findings else "passed"
+            return Verdict(table.name, file_counts[table.name], rows.count(), verdict, findings)
+
+        verdicts = run_concurrently(spark, clean, contracts)
+    for *figures, findings in verdicts:
+        level = logging.WARNING if findings else logging.INFO
+        log.log(level, "%s: %d files, %d records, %s. %s", *figures, "; ".join(findings))
     files.move_to(F.when(F.col("in_raw"), F.concat_ws("/", F.lit(archive), "name")))
-    return batches
+    return verdicts
 
 
 def read_cleaned_batch(
@@ -132,6 +174,17 @@ def quarantine_transactions(spark: SparkSession, location: str) -> DataFrame:
     return warehouse.read(f"quarantined_{TRANSACTIONS.name}")
 
 
+def _report(cleaned: str, batch_id: str) -> str:
+    return f"{cleaned}/{QUALITY_REPORT}/batch_id={batch_id}"
+
+
+def _findings(spark: SparkSession, report: str, contract: TableContract) -> list[str]:
+    stored = spark.read.schema("metric string, violations long").parquet(escape_glob(report))
+    broken = dict(stored.where(F.col("violations") > 0).collect())
+    in_order = filter(broken.__contains__, metrics_in_order(contract))
+    return [f"{metric}: {broken[metric]} error(s)" for metric in in_order]
+
+
 def _try_cleaning(warehouse: Warehouse, contract: TableContract, run: Run) -> DataFrame:
     cleaned = Lake.under(warehouse.location).cleaned
     clean_table(warehouse.delivered(contract), contract, cleaned, run)

@@ -45,8 +45,8 @@ def run_daily(
     published next to the fact, for reports to read.
 
     An ``incremental`` run applies only what was loaded since the last finished run to the
-    snapshots and the fact, with the same result. Once history is large that is far cheaper. It
-    needs a serving warehouse, and must not be the first run after a purge.
+    weather, the snapshots and the fact, with the same result. Once history is large that is far
+    cheaper. It needs a serving warehouse, and must not be the first run after a purge.
     """
     spark, folders = staging.spark, Folders(staging.spark)
     if incremental and not isinstance(serving, Warehouse):
@@ -70,6 +70,7 @@ def run_daily(
     }
     if incremental and (finished := _last_finished_run(folders, lake)):
         since = min(finished, run.time)
+        stages["weather"] = lambda: fetch_missing_weather(staging, weather, run, time_zone, since)
         stages["snapshots"] = lambda: _update_snapshots(contracts, staging, serving, since)
         stages["fact"] = lambda: refresh_fact(staging, serving, since)
 

@@ -26,7 +26,7 @@ def land_files(
     raw, archive = map(Folders(spark).qualified, (lake.raw, f"{lake.drop_archive}/{run.stamp}"))
     in_raw = F.col("path").startswith(f"{raw}/")
     delivery = F.when(in_raw, F.regexp_replace("name", r"\A[^/]+/[^/]+/", "")).otherwise(
-        F.concat_ws("_", "modified", "name")
+        F.concat_ws("/", "modified", "name")
     )
     dropped = (
         list_files(spark, lake.drop, raw)

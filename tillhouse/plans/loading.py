@@ -21,7 +21,7 @@ from tillhouse.sources.ledger import (
     read_ledger,
     successes,
 )
-from tillhouse.sources.store import Store
+from tillhouse.sources.store import Store, empty_table
 
 log = logging.getLogger(__name__)
 
@@ -37,29 +37,35 @@ def load_batches(
     run: Run,
     file_format: str = "csv",
 ) -> list[LoadAttempt]:
-    """Stage every batch folder that the ledger does not show as loaded, then archive them all.
+    """Stage every batch folder that the ledger does not show as loaded, and archive the loaded.
 
     Each table's pending batches go in one write, as text with lineage, and tables load side by
-    side. The ledger is written after the rows, so a run that stops in between is simply repeated:
-    in a warehouse, the batch's rows then replace those of the earlier try.
+    side. A bad batch blocks no other: it stays where it is, and ``LoadFailed`` names it once all
+    have been tried. The ledger is written after the rows, so a run that stops in between is simply
+    repeated, and the batch's rows then replace those of the earlier try.
     """
-    spark = staging.spark
+    spark, folders = staging.spark, Folders(staging.spark)
     found = {contract: batch_folders(spark, lake.cleaned, contract) for contract in contracts}
     pending = _pending(found, staging)
+    folders.mark_all(lake.seal(batch) for table in pending.values() for batch in table.values())
     per_table = run_concurrently(
         spark, lambda table: _load_table(*table, staging, run, file_format), pending.items()
     )
     attempts = [attempt for attempts in per_table for attempt in attempts]
     if attempts:
-        staging.append(LEDGER, ledger_entries(staging, attempts_table(staging, attempts), run))
-    if errors := {attempt.dest_name: attempt.error for attempt in attempts if attempt.error}:
-        raise LoadFailed("\n".join(f"{table}: {error}" for table, error in errors.items()))
+        entries = ledger_entries(staging, attempts_table(staging, attempts), run)
+        staging.append_numbered(LEDGER, entries)
 
+    errors = {attempt.source_name: attempt.error for attempt in attempts if attempt.error}
     listed = {path: batch for batches in found.values() for path, batch in batches.items()}
     if known := set(listed.values()) - {attempt.source_name for attempt in attempts}:
         log.warning("Only archiving what the ledger shows as loaded: %s", ", ".join(sorted(known)))
     archive = f"{lake.archive}/cleaned/{utc_now():%Y%m%dT%H%M%S%f}"
-    Folders(spark).move_all({path: f"{archive}/{batch}" for path, batch in listed.items()})
+    folders.move_all(
+        {path: f"{archive}/{batch}" for path, batch in listed.items() if batch not in errors}
+    )
+    if errors:
+        raise LoadFailed("\n".join(f"{batch}: {error}" for batch, error in errors.items()))
     return attempts
 
 
@@ -90,7 +96,10 @@ def _pending(
 def _load_table(
     contract: TableContract, batches: dict[str, str], staging: Store, run: Run, file_format: str
 ) -> list[LoadAttempt]:
-    """Stage a table's batches. Any error is returned, so that it reaches the ledger first."""
+    """Stage a table's batches. Any error is returned, so that it reaches the ledger first.
+
+    After an error they are tried in halves, until each bad one is alone, unless the store is down.
+    """
     started, counts, error = utc_now(), {}, None
     try:
         rows = read_batches(staging.spark, list(batches), contract, file_format)
@@ -100,8 +109,23 @@ def _load_table(
         staging.append_batches(contract.staging_table, staged)
     except Exception as failure:
         error = f"{type(failure).__name__}: {failure}"
+    if error and len(batches) > 1 and _takes_rows(staging, contract):
+        listed = sorted(batches.items())
+        halves = dict(listed[: len(listed) // 2]), dict(listed[len(listed) // 2 :])
+        tries = [_load_table(contract, half, staging, run, file_format) for half in halves]
+        return [*tries[0], *tries[1]]
     ended = max(started, utc_now())
     return [
         LoadAttempt(contract.name, batch_id, counts.get(batch_id), started, ended, error)
         for batch_id in sorted(batches.values())
     ]
+
+
+def _takes_rows(staging: Store, contract: TableContract) -> bool:
+    nothing = empty_table(staging.spark, contract.staging_schema)
+    try:
+        staging.append_batches(contract.staging_table, nothing)
+    except Exception as failure:
+        log.warning("Table %s takes no rows at all: %s", contract.staging_table, failure)
+        return False
+    return True

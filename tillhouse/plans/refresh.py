@@ -1,13 +1,16 @@
 """Bring the stored fact up to date without rebuilding it.
 
-Staging and the fact are scanned, but only rows that a change can reach are shuffled and written.
+One narrow pass over the staged lines finds the fact rows that the new loads touch. After it, only
+those rows' months are read of the fact, and only the loads since their days began of staging.
+The whole fact is read only if a store or a product is described anew.
+
 Each set of affected keys is stored as a working table first. Spark then knows its true size, and
 broadcasts it if it is small enough.
 """
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.contracts import TableContract
@@ -15,8 +18,8 @@ from tillhouse.contracts.retail import PRODUCTS, STORES, TRANSACTIONS, WEATHER
 from tillhouse.functions.dates import time_literal
 from tillhouse.functions.weather import round_coordinate
 from tillhouse.operators.changes import DELETED, diff
-from tillhouse.operators.joins import join_on_keys, matching_any
-from tillhouse.operators.versions import current_rows, typed_column, with_typed_key
+from tillhouse.operators.joins import join_on_keys, matching_any, with_match_flag
+from tillhouse.operators.versions import current_rows, typed_column, version_order, with_typed_key
 from tillhouse.plans.serving import (
     FACT_KEY,
     FACT_TABLES,
@@ -28,10 +31,11 @@ from tillhouse.plans.serving import (
 from tillhouse.plans.star import PLACE, Star
 from tillhouse.session import checkpointed, run_concurrently
 from tillhouse.sources.store import Store
-from tillhouse.sources.warehouse import Warehouse, working_tables
+from tillhouse.sources.warehouse import Warehouse, months_of, working_tables
 
 _FACT = FACT_TABLES["time"]
 _LINE_KEY = TRANSACTIONS.key
+_SHOWN_OF_STORES = ["str_cntry", "str_city", "str_emply_num", "str_lat", "str_lon"]
 _GROUP_COLUMNS = {"trn_date": "weather_date", "str_id": "store_id", "trn_prd_id": "product_id"}
 
 
@@ -45,33 +49,40 @@ def refresh_fact(staging: Store, serving: Warehouse, since: datetime) -> DataFra
     with working_tables(staging.spark) as working:
         stores, products, store_days, lines = _keep_all(
             working,
-            stores=_reloaded_ids(staging, STORES, "store_id", since),
-            products=_reloaded_ids(staging, PRODUCTS, "product_id", since),
+            stores=_reloaded_ids(staging, STORES, "store_id", since, *_SHOWN_OF_STORES),
+            products=_reloaded_ids(staging, PRODUCTS, "product_id", since, "prd_ctgry"),
             store_days=_store_days_with_new_weather(star, since),
             lines=_reloaded_lines(staging, since),
         )
 
         # Totals change where a line has a new version, or its store or product is new.
-        versions = _line_groups(staging)
         newcomers = [ids.where("is_new").drop("is_new") for ids in (stores, products)]
-        touched = matching_any(versions, lines, *newcomers)
-        recounted = working.keep("recounted", touched.select(*FACT_KEY).distinct())
+        overview = _overview(staging.staged(TRANSACTIONS), lines, *newcomers)
+        overview = working.keep("overview", overview)
+        recounted = overview.where("touched is not null").select("touched.*")
+        first_load = _first_load_of_touched_days(overview) or since
+        recent = staging.staged_since(TRANSACTIONS, first_load)
 
         # Elsewhere the stored totals hold, and only their description can change.
-        fact = serving.read(_FACT).withColumn("sale_day", F.col("weather_date").cast("date"))
-        redescribed = [stores.drop("is_new"), products.drop("is_new"), store_days]
+        redescribed = [ids.where("not is_new").drop("is_new") for ids in (stores, products)]
+        redescribed = [ids for ids in redescribed if not ids.isEmpty()]
+        days = store_days.select("sale_day").union(recounted.select(_sale_day()))
+        fact = serving.read(_FACT, months=None if redescribed else months_of(days, "sale_day"))
         old, members = _keep_all(
             working,
-            old=matching_any(fact, recounted, *redescribed).drop("sale_day"),
-            members=matching_any(versions, recounted).select(*_LINE_KEY).distinct(),
+            old=matching_any(fact.select("*", _sale_day()), recounted, store_days, *redescribed),
+            members=matching_any(_line_groups(recent), recounted).select(*_LINE_KEY).distinct(),
         )
 
         kept = join_on_keys(old, recounted, FACT_KEY, "left_anti").select(*FACT_KEY, *FACT_TOTALS)
-        totals = _recount(staging, members, recounted).unionByName(kept)
-        changes = checkpointed(diff(old, describe_totals(totals, star), FACT_KEY))
+        totals = _recount(recent, members, recounted).unionByName(kept)
+        covered = old.select(*FACT_KEY).unionByName(recounted).select("store_id", _sale_day())
+        new = describe_totals(totals, covered.distinct(), star)
+        changes = checkpointed(diff(old.drop("sale_day"), new, FACT_KEY))
 
     deleted = F.col("change_type") == "delete"
-    serving.upsert(_FACT, changes.withColumn(DELETED, deleted).drop("change_type"), FACT_KEY)
+    upsert = changes.withColumn(DELETED, deleted).drop("change_type")
+    serving.upsert(_FACT, upsert, FACT_KEY, by_month="weather_date")
     return changes
 
 
@@ -93,19 +104,44 @@ def _reloaded_lines(staging: Store, since: datetime) -> DataFrame:
     return late.select(*_LINE_KEY).distinct()
 
 
-def _reloaded_ids(staging: Store, contract: TableContract, name: str, since: datetime) -> DataFrame:
-    """A dimension's ids with a version from ``since`` on; ``is_new`` if they have no other."""
+def _reloaded_ids(
+    staging: Store, contract: TableContract, name: str, since: datetime, *shown: str
+) -> DataFrame:
+    """A dimension's ids that may read otherwise from ``since`` on; ``is_new`` if they begin there.
+
+    A load that repeats what the last earlier version has in the ``shown`` columns changes nothing.
+    """
     (key,) = contract.key
-    is_late = F.col("created_at") >= time_literal(since)
+    is_late, values = F.col("created_at") >= time_literal(since), F.struct(*shown)
+    before = F.max_by(values, F.when(~is_late, F.struct(*version_order(contract, shown))))
+    alike = [pick(F.when(is_late, values)).eqNullSafe(before) for pick in (F.min, F.max)]
+    changed = F.bool_or(is_late) & ~(alike[0] & alike[1])
     return (
         staging.staged(contract)
         .groupBy(typed_column(contract, key).alias(name))
-        .agg(F.bool_or(is_late).alias("reloaded"), F.bool_and(is_late).alias("is_new"))
-        .where("reloaded")
-        .drop("reloaded")
+        .agg(changed.alias("changed"), F.bool_and(is_late).alias("is_new"))
+        .where("changed")
+        .drop("changed")
     )
 
 
+def _sale_day() -> Column:
+    return F.col("weather_date").cast("date").alias("sale_day")
+
+
+def _overview(staged: DataFrame, *changed: DataFrame) -> DataFrame:
+    """Each sale day's ``first_load``, split by the fact rows that the changed keys ``touched``."""
+    versions = with_match_flag(_line_groups(staged), "is_changed", *changed)
+    touched = F.when(F.col("is_changed"), F.struct(*FACT_KEY)).alias("touched")
+    return versions.groupBy(_sale_day(), touched).agg(F.min("created_at").alias("first_load"))
+
+
+def _first_load_of_touched_days(overview: DataFrame) -> datetime | None:
+    """No earlier load holds a line of a touched fact row, or a version that replaces one."""
+    days = overview.groupBy("sale_day").agg(F.min("first_load"), F.count("touched"))
+    return days.toDF("day", "load", "touched").where("touched > 0").agg(F.min("load")).first()[0]
+
+
 def _store_days_with_new_weather(star: Star, since: datetime) -> DataFrame:
     fetched = star.store.staged_since(WEATHER, since).select(
         F.col("weather_date").alias("sale_day"),
@@ -114,17 +150,18 @@ def _store_days_with_new_weather(star: Star, since: datetime) -> DataFrame:
     return fetched.distinct().join(star.stores(), PLACE).select("store_id", "sale_day")
 
 
-def _line_groups(staging: Store) -> DataFrame:
+def _line_groups(staged: DataFrame) -> DataFrame:
     """The key of every staged line version, and the fact row that it would count in."""
-    return with_typed_key(staging.staged(TRANSACTIONS), TRANSACTIONS).select(
+    return with_typed_key(staged, TRANSACTIONS).select(
         *_LINE_KEY,
+        "created_at",
         *[typed_column(TRANSACTIONS, own).alias(name) for own, name in _GROUP_COLUMNS.items()],
     )
 
 
-def _recount(staging: Store, members: DataFrame, groups: DataFrame) -> DataFrame:
+def _recount(staged: DataFrame, members: DataFrame, groups: DataFrame) -> DataFrame:
     """The totals of ``groups``, from the current versions of the lines that were ever in one."""
-    staged = staging.staged(TRANSACTIONS).withColumn("line", typed_column(TRANSACTIONS, "trn_line"))
+    staged = staged.withColumn("line", typed_column(TRANSACTIONS, "trn_line"))
     versions = matching_any(staged, members.withColumnRenamed("trn_line", "line"))
     needed = [*_GROUP_COLUMNS, "trn_invc_id", "trn_line_ttl", "trn_qty"]
     lines = current_rows(versions, TRANSACTIONS, needed).withColumnsRenamed(_GROUP_COLUMNS)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.contracts.retail import CUSTOMERS, EMPLOYEES
 from tillhouse.functions.dates import date_key
+from tillhouse.operators.joins import join_on_keys
 from tillhouse.plans.star import DAY_WEATHER, Star
 from tillhouse.sources.store import Store
 from tillhouse.sources.warehouse import Warehouse
@@ -33,18 +34,15 @@ def sales_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def describe_totals(totals: DataFrame, star: Star) -> DataFrame:
+def describe_totals(totals: DataFrame, store_days: DataFrame, star: Star) -> DataFrame:
     """Turn totals into fact rows. Those of an unknown store or product are dropped.
 
-    Each partition is in date order, so that readers of a stored fact can skip by date. A large
-    weather join leaves the rows in that order anyway.
+    Store and weather are attached to the distinct ``store_days``, which must cover the totals. So
+    the totals meet both in one join, on a key that spreads even the busiest store over its days.
     """
-    located = (
-        totals.join(star.products(), "product_id")
-        .join(star.stores(), "store_id")
-        .withColumn("sale_day", F.col("weather_date").cast("date"))
-    )
-    described = star.with_weather(located).sortWithinPartitions("sale_day")
+    days = star.with_weather(store_days.join(star.stores(), "store_id"))
+    dated = totals.withColumn("sale_day", F.col("weather_date").cast("date"))
+    described = join_on_keys(dated.join(star.products(), "product_id"), days, store_days.columns)
     return described.select(
         "weather_date",
         "store_id",
@@ -65,7 +63,8 @@ def sales_fact(star: Star, grain: Grain = "time") -> DataFrame:
     """
     when = {"time": "trn_date", "day": "sale_day"}[grain]
     lines = star.lines(when, "store_id", "product_id", "trn_invc_id", "trn_line_ttl", "trn_qty")
-    return describe_totals(sales_totals(lines.withColumnRenamed(when, "weather_date")), star)
+    totals = sales_totals(lines.withColumnRenamed(when, "weather_date"))
+    return describe_totals(totals, star.store_days(), star)
 
 
 def sale_details(star: Star) -> DataFrame:
@@ -102,7 +101,7 @@ def sale_details(star: Star) -> DataFrame:
 
 def publish_fact(star: Star, serving: Store, grain: Grain = "time") -> DataFrame:
     """Replace the fact table of that grain in full, and return it as stored."""
-    return serving.keep(FACT_TABLES[grain], sales_fact(star, grain))
+    return serving.keep(FACT_TABLES[grain], sales_fact(star, grain), by_month="weather_date")
 
 
 def publish_details(star: Star, serving: Store) -> DataFrame:

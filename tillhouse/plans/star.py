@@ -11,7 +11,7 @@ from tillhouse.contracts.retail import DISCOUNTS, PRODUCTS, STORES, TRANSACTIONS
 from tillhouse.functions.dates import month_start, time_literal
 from tillhouse.functions.retail import SALE, store_tier
 from tillhouse.functions.weather import round_coordinate
-from tillhouse.operators.versions import current_rows
+from tillhouse.operators.versions import current_rows, typed_column
 from tillhouse.sources.store import Store
 from tillhouse.sources.warehouse import Warehouse
 
@@ -70,6 +70,22 @@ class Star:
         """The ``lines`` that are sales."""
         return self.lines("trn_type", *columns).where(F.col("trn_type") == SALE).select(*columns)
 
+    def store_days(self) -> DataFrame:
+        """Every ``store_id`` and ``sale_day`` with a line, and maybe some that no longer have one.
+
+        No versions are compared, so this costs a scan of two columns.
+        """
+        if self._snapshots:
+            return self.lines("store_id", "sale_day").distinct()
+        return (
+            self.staged(TRANSACTIONS)
+            .select(
+                typed_column(TRANSACTIONS, "str_id").alias("store_id"),
+                typed_column(TRANSACTIONS, "trn_date").cast("date").alias("sale_day"),
+            )
+            .distinct()
+        )
+
     def stores(self) -> DataFrame:
         """Stores with their tier and rounded coordinates."""
         needed = ("str_id", "str_cntry", "str_city", "str_emply_num", "str_lat", "str_lon")

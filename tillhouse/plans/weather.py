@@ -5,9 +5,9 @@ filled from that log. So the source is asked once however often Spark reads the
 place-days keep their reason, and a run that stops between the two writes asks nothing again.
 """
 
+import logging
 from collections.abc import Sequence
-from datetime import date
-from itertools import count, islice
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,11 +23,12 @@ from tillhouse.functions.weather import (
     request_query,
     round_coordinate,
 )
+from tillhouse.operators.stack import union_all
 from tillhouse.operators.versions import latest_per_key, typed_column, typed_columns
 from tillhouse.run import TRIAL_RUN, Run
 from tillhouse.session import checkpointed
 from tillhouse.sources.store import Store
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Warehouse, working_tables
 from tillhouse.sources.weather import (
     OK,
     RECORDED_RESPONSES,
@@ -45,10 +46,10 @@ ATTEMPTS_SCHEMA = (
     .add("requested_at", T.TimestampNTZType())
 )
 
-# How often a backfill lets the source try one place-day before the results are stored. The
-# number grows with each pass, so a long run of failures does not take as many Spark jobs.
-FIRST_PASS_TRIES = 8
-MAX_PASS_TRIES = 65_536
+_NAMED_PLACE_DAY = [*PLACE_DAY, "city", "country"]
+_STORE_PLACE = ["str_id", "str_lat", "str_lon", "str_city", "str_cntry"]
+
+log = logging.getLogger(__name__)
 
 
 def sold_place_days(lines: DataFrame, stores: DataFrame) -> DataFrame:
@@ -102,10 +103,24 @@ class WeatherCache:
         cached = self._store.staged(WEATHER).where(self._in_scope)
         return place_days.join(cached.select("weather_date", *coordinates), PLACE_DAY, "left_anti")
 
-    def missing(self) -> DataFrame:
-        """The uncached place-days of all staged lines."""
-        staged = self._store.staged
-        return self.uncached(sold_place_days(staged(TRANSACTIONS), staged(STORES)))
+    def missing(self, since: datetime | None = None) -> DataFrame:
+        """The uncached place-days of all staged lines.
+
+        If all that was loaded before ``since`` has been asked for, they are found from the later
+        lines and the failed requests. Earlier lines are read only if a store has a new place.
+        """
+        store, stores = self._store, self._store.staged(STORES)
+        if since is None:
+            return self.uncached(sold_place_days(store.staged(TRANSACTIONS), stores))
+        wanted = [
+            sold_place_days(store.staged_since(TRANSACTIONS, since), stores),
+            self.latest_attempts().where(F.col("outcome") != OK).select(_NAMED_PLACE_DAY),
+        ]
+        earlier = stores.where(F.col("created_at") < time_literal(since))
+        moved = checkpointed(stores.select(_STORE_PLACE).subtract(earlier.select(_STORE_PLACE)))
+        if not moved.isEmpty():
+            wanted.append(sold_place_days(store.staged(TRANSACTIONS), moved))
+        return self.uncached(named_place_days(union_all(wanted)))
 
     def latest_attempts(self) -> DataFrame:
         """The last logged request for each place-day. Its ``attempt`` counts the requests made."""
@@ -136,11 +151,18 @@ class WeatherCache:
 
 
 def fetch_missing_weather(
-    store: Store, source: WeatherSource, run: Run, time_zone: str = DEFAULT_TIME_ZONE
+    store: Store,
+    source: WeatherSource,
+    run: Run,
+    time_zone: str = DEFAULT_TIME_ZONE,
+    since: datetime | None = None,
 ) -> None:
-    """Ask once for each missing place-day. A rejected one stays missing for the next run."""
+    """Ask once for each missing place-day. A rejected one stays missing for the next run.
+
+    ``since`` is the time of an earlier run of this job, and spares it the lines loaded before.
+    """
     cache = WeatherCache(store)
-    requests = cache.next_requests(cache.missing(), OK)
+    requests = cache.next_requests(cache.missing(since), OK)
     cache.log(source.ask(with_request(requests, time_zone)), run)
     cache.fill_from_log(run)
 
@@ -151,22 +173,29 @@ def backfill_weather(
     run: Run,
     time_zone: str = DEFAULT_TIME_ZONE,
     max_passes: int | None = None,
-    tries: int = FIRST_PASS_TRIES,
-) -> None:
+) -> int:
     """Keep asking until each missing place-day is filled or the source has nothing more for it.
 
-    Give a live service ``max_passes``, since it may fail for ever. What is still open is found
-    from the log, so a stopped or limited backfill goes on where it left off.
+    A pass asks once for every place-day that is still open. There is no limit but ``max_passes``;
+    the number of place-days that it leaves open is logged and returned. Those are found from the
+    log, so a stopped or limited backfill goes on where it left off.
     """
     cache = WeatherCache(store)
-    open_days = cache.missing()
-    for _ in islice(count(), max_passes):
-        requests = checkpointed(cache.next_requests(open_days, OK, UNAVAILABLE))
-        if requests.isEmpty():
-            break
-        cache.log(source.ask(with_request(requests, time_zone), tries), run)
-        open_days, tries = requests.drop("attempt"), min(tries * 4, MAX_PASS_TRIES)
+    requests = checkpointed(cache.next_requests(cache.missing(), OK, UNAVAILABLE))
+    requests, passes = with_request(requests, time_zone), 0
+    with working_tables(store.spark) as working:
+        while (still_open := requests.count()) and passes != max_passes:
+            if passes:
+                source.rest(passes)
+            log.info("Asking for the weather of %d place-days.", still_open)
+            answers = working.keep("answers", source.ask(requests))
+            cache.log(answers, run)
+            failed = answers.where(~F.col("outcome").isin(OK, UNAVAILABLE)).select(requests.columns)
+            requests, passes = failed.withColumn("attempt", F.col("attempt") + 1), passes + 1
     cache.fill_from_log(run)
+    if still_open:
+        log.warning("%d place-days are still open after %d passes.", still_open, passes)
+    return still_open
 
 
 def recorded_source(store: Store) -> RecordedWeatherSource:

@@ -8,15 +8,25 @@ from pyspark.sql import functions as F
 from tillhouse.contracts import TableContract
 from tillhouse.contracts.retail import DELIVERED_TABLES, TRANSACTIONS, WATCHED_TABLES
 from tillhouse.functions.lineage import batch_of, batch_time
+from tillhouse.functions.retail import total
+from tillhouse.functions.text import stripped
+from tillhouse.operators.joins import join_on_keys
 from tillhouse.operators.profile import profile_columns
 from tillhouse.operators.quality import any_of, missing_flags, range_flags
 from tillhouse.operators.stack import for_each_table
-from tillhouse.plans.star import Source, open_store
+from tillhouse.operators.versions import typed_columns
+from tillhouse.plans.star import Source, open_star, open_store
+from tillhouse.session import checkpointed
 from tillhouse.sources.csv_text import declared_headers, record_blocks, split_fields
 from tillhouse.sources.deliveries import DROP_FILES, DROP_FILES_SCHEMA
 from tillhouse.sources.files import owning_table
 from tillhouse.sources.ledger import SUCCESS, read_ledger
 
+# The columns of a line whose mix of values says most about a delivery.
+DRIFT_COLUMNS = tuple(
+    "str_id trn_prd_id trn_size trn_clr trn_qty trn_dscnt trn_crncy trn_type trn_pymnt_mthd".split()
+)
+
 
 def drop_file_checks(
     spark: SparkSession, source: Source, contracts: Sequence[TableContract] = DELIVERED_TABLES
@@ -133,3 +143,41 @@ def column_profile(
     return for_each_table(
         contracts, lambda contract: profile_columns(store.delivered(contract), contract.columns)
     )
+
+
+def delivery_drift(
+    spark: SparkSession, source: Source, columns: Sequence[str] = DRIFT_COLUMNS
+) -> DataFrame:
+    """How far each delivered batch's mix of values lies from that of all current lines.
+
+    This catches what breaks no rule: a new payment code, or a delivery from one store only. Values
+    are stripped and typed, and null is one of them. ``new_values`` and ``new_rows`` count what the
+    history lacks. ``distance`` is the share of the batch that would have to change to match the
+    history, or null without one. It adds up only the batch's surpluses, so no batch is paired with
+    the values that only the history has.
+    """
+    star, cell = open_star(spark, source), ["column_name", "value"]
+
+    def counted(lines: DataFrame, *keys: str) -> DataFrame:
+        values = [stripped(F.col(name).cast("string")).alias(name) for name in columns]
+        cells = lines.select(*keys, *values).unpivot([*keys], [*columns], *cell)
+        return checkpointed(cells.groupBy(*keys, *cell).count())
+
+    history = counted(star.lines(*columns)).withColumnRenamed("count", "usual")
+    lines = history.agg(total("usual")).first()[0] // len(columns)
+    batch_id = batch_of(F.col("source_path"), TRANSACTIONS.prefix).alias("batch_id")
+    delivered = star.store.delivered(TRANSACTIONS)
+    batches = counted(delivered.select(batch_id, *typed_columns(TRANSACTIONS, columns)), "batch_id")
+    sizes = batches.groupBy("batch_id", "column_name").agg(F.sum("count").alias("row_count"))
+
+    count, usual, size = F.col("count"), F.zeroifnull("usual"), F.col("row_count").cast("double")
+    surplus = F.greatest(count * float(lines) - usual * size, F.lit(0.0))
+    return (
+        join_on_keys(join_on_keys(batches, history, cell, "left"), sizes, sizes.columns[:2])
+        .groupBy(*sizes.columns)
+        .agg(
+            F.count_if(usual == 0).alias("new_values"),
+            total(F.when(usual == 0, count)).alias("new_rows"),
+            F.try_divide(F.sum(surplus), size * lines).alias("distance"),
+        )
+    )

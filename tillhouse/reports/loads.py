@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tillhouse.contracts import TableContract
 from tillhouse.contracts.retail import DELIVERED_TABLES, TRANSACTIONS
 from tillhouse.functions.parsing import finite
-from tillhouse.functions.retail import total
+from tillhouse.functions.retail import MONEY_TOTAL, total
 from tillhouse.operators.joins import join_on_keys
 from tillhouse.operators.ordered import exact_median
 from tillhouse.operators.stack import for_each_table
-from tillhouse.operators.versions import newest_by_aggregate
+from tillhouse.operators.versions import newest_by_aggregate, newest_versions, typed_column
 from tillhouse.plans.star import Source, open_store
 from tillhouse.sources.ledger import FAIL, SUCCESS, read_ledger, successes
 
@@ -113,3 +113,42 @@ def late_arrivals(spark: SparkSession, source: Source) -> DataFrame:
         percentile(99).alias("p99_lag_days"),
         F.max("lag").alias("max_lag_days"),
     )
+
+
+def sales_restatements(spark: SparkSession, source: Source) -> DataFrame:
+    """Each store's sales of a day and currency, as they stood after each load that changed them.
+
+    A line's newest version of a load day adds itself and takes back the version before it, so no
+    past state is rebuilt. Lines of any type count, and null is a store, day or currency like any
+    other. Resends and changes that cancel within a day give no row. Both windows hold one row per
+    load day at most, however often a line is sent.
+    """
+    staged = open_store(spark, source).staged(TRANSACTIONS)
+    staged = staged.withColumn("load_day", F.col("created_at").cast("date"))
+    shown = ["str_id", "trn_date", "trn_crncy", "trn_line_ttl", "trn_qty"]
+    needed = [*TRANSACTIONS.key, "load_day", *shown]
+    store, time, currency, amount, quantity = (typed_column(TRANSACTIONS, name) for name in shown)
+    group = {"store_id": store, "sale_day": time.cast("date"), "currency": currency}
+    figures = {"line_count": F.lit(1), "sales_total": amount, "quantity_total": quantity}
+
+    line = F.struct(*[value.alias(name) for name, value in (group | figures).items()])
+    before = F.lag("line").over(Window.partitionBy(*TRANSACTIONS.key).orderBy("load_day"))
+    changes = (
+        newest_versions(staged, TRANSACTIONS, needed, per=["load_day"])
+        .withColumn("line", line)
+        .withColumn("moves", F.create_map(F.lit(1), "line", F.lit(-1), before))
+        .select("load_day", F.explode("moves").alias("sign", "line"))
+        .select("load_day", F.col("sign").cast("long"), "line.*")
+        .dropna(subset=["line_count"])
+        .groupBy(*group, "load_day")
+        .agg(*[total(F.col("sign") * F.col(name)).alias(name) for name in figures])
+        .where("line_count != 0 or sales_total != 0 or quantity_total != 0")
+    )
+    so_far = Window.partitionBy(*group).orderBy("load_day")
+    return changes.select(
+        *group,
+        "load_day",
+        F.row_number().over(so_far).alias("revision"),
+        *[F.sum(name).over(so_far).alias(name) for name in figures],
+        F.col("sales_total").cast(MONEY_TOTAL).alias("sales_change"),
+    ).withColumn("sales_total", F.col("sales_total").cast(MONEY_TOTAL))

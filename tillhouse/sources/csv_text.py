@@ -23,6 +23,12 @@ _RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
 _FIELD = rf"({_QUOTED}(?=,)|[^,]*+),"
 
 
+def well_quoted(content: Column) -> Column:
+    """Whether every quote of a text belongs to a quoted field that ends where its field does."""
+    field = rf"(?:(?<![^,\n])|(?<=\A{_BYTE_ORDER_MARK})){_QUOTED}(?=,|\r?\n|\z)"
+    return content.rlike(rf'\A(?:[^"]++|{field})*+\z')
+
+
 def split_fields(record: Column) -> Column:
     """A record's fields without their quotes."""
 
@@ -56,15 +62,14 @@ def record_blocks(texts: DataFrame, block_records: int = BLOCK_RECORDS) -> DataF
     )
 
 
-def declared_headers(contracts: Sequence[TableContract]) -> Column:
+def declared_headers(contracts: Sequence[TableContract], only_required: bool = False) -> Column:
     """The headers that the contract of a row's ``table_name`` declares."""
-    headers = [
-        F.when(
-            F.col("table_name") == contract.name, F.lit([field.header for field in contract.fields])
-        )
-        for contract in contracts
-    ]
-    return F.coalesce(*headers)
+
+    def headers(contract: TableContract) -> Column:
+        names = [field.header for field in contract.fields if field.required or not only_required]
+        return F.when(F.col("table_name") == contract.name, F.lit(names).cast("array<string>"))
+
+    return F.coalesce(*map(headers, contracts))
 
 
 def conformed_records(blocks: DataFrame, contracts: Sequence[TableContract]) -> DataFrame:

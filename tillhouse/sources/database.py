@@ -1,7 +1,11 @@
 """Tables in a relational database, reached through JDBC."""
 
+import re
+import threading
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
+from itertools import batched
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -23,6 +27,9 @@ SHARDS = 1024
 # SQLSTATE codes for a missing table or schema: PostgreSQL, then Derby, then MySQL and H2.
 _MISSING_TABLE_STATES = {"42P01", "3F000", "42X05", "42Y07", "42S02"}
 
+_BATCHES_PER_DELETE = 100
+_CREATING = threading.Lock()
+
 
 class Database(Store):
     """The tables of one database schema, which every executor must be able to reach.
@@ -31,8 +38,9 @@ class Database(Store):
     ``connections`` are open for one read or write. ``table_names`` gives the full names of tables
     that the database calls something else, such as ``{"stg_stores": "stg.stores"}``.
 
-    Each task commits by itself, so an append is at-least-once: a retry can leave repeated rows.
-    Snapshots ignore them, and compaction removes them.
+    A batch that is loaded again has its earlier rows deleted first. But each task commits by
+    itself, so a task that is lost just after its commit can leave repeated rows. Snapshots ignore
+    them, and compaction removes them.
     """
 
     system = "database"
@@ -83,13 +91,60 @@ class Database(Store):
         columns = self._columns(name)
         self._write(name, _sharded(rows) if columns is None or SHARD in columns else rows, "append")
 
-    def replace(self, name: str, rows: DataFrame) -> None:
+    def append_batches(self, name: str, rows: DataFrame) -> None:
+        if self.exists(name):
+            batches = rows.select("batch_id").distinct().toLocalIterator()
+            for some in batched(batches, _BATCHES_PER_DELETE):
+                # Some databases can match their long text type, but not compare it.
+                matches = [f"{self._quoted('batch_id')} LIKE ? ESCAPE '!'"] * len(some)
+                self._execute(
+                    f"DELETE FROM {self._full_name(name)} WHERE {' OR '.join(matches)}",
+                    *[re.sub("[!%_]", r"!\g<0>", row.batch_id) for row in some],
+                )
+        self.append(name, rows)
+
+    def append_numbered(self, name: str, rows: DataFrame) -> None:
+        """A new table gets an identity column. One made without it takes the rows' own ids."""
+        table, column = self._full_name(name), self._quoted("id")
+        with _CREATING:
+            if not self.exists(name):
+                self.append(name, rows.drop("id").limit(0))
+            if "id" not in map(str.lower, self._columns(name)):
+                identity = "BIGINT GENERATED BY DEFAULT AS IDENTITY"
+                self._execute(f"ALTER TABLE {table} ADD COLUMN {column} {identity}")
+        with self._statement(f"SELECT {column} FROM {table} WHERE 1 = 0") as query:
+            assigns_ids = query.executeQuery().getMetaData().isAutoIncrement(1)
+        self.append(name, rows.drop("id") if assigns_ids else rows)
+
+    def replace(self, name: str, rows: DataFrame, *, by_month: str | None = None) -> None:
         """The rows are computed in full before the old table is dropped."""
         self._write(name, _sharded(checkpointed(rows)), "overwrite")
 
     def _full_name(self, name: str) -> str:
         return self._table_names.get(name, f"{self._schema}.{name}")
 
+    def _dialect(self):
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self._options["url"])
+
+    def _quoted(self, column: str) -> str:
+        return self._dialect().quoteIdentifier(column)
+
+    @contextmanager
+    def _statement(self, sql: str) -> Iterator:
+        """A prepared statement, on a connection that is made as Spark's own are."""
+        jvm = self.spark._jvm
+        settings = jvm.PythonUtils.toScalaMap(self._options | {"dbtable": "unused"})
+        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(settings)
+        with closing(self._dialect().createConnectionFactory(options).apply(-1)) as connection:
+            with closing(connection.prepareStatement(sql)) as statement:
+                yield statement
+
+    def _execute(self, sql: str, *values: str) -> None:
+        with self._statement(sql) as statement:
+            for position, value in enumerate(values, start=1):
+                statement.setString(position, value)
+            statement.execute()
+
     def _write(self, name: str, rows: DataFrame, mode: str) -> None:
         writer = rows.repartition(self._connections).write.format("jdbc").mode(mode)
         writer.options(**self._options).save(dbtable=self._full_name(name))

@@ -1,7 +1,6 @@
 """Treat the files of a folder as rows, and let the executors list, read, copy and move them.
 
-Executors open files with ``pyarrow.fs``, which knows local paths, HDFS, S3 and GCS and takes
-credentials from the environment. Every step can be repeated when a task is retried.
+Every step can be repeated when a task is retried.
 """
 
 import io
@@ -14,14 +13,16 @@ from itertools import batched
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse.contracts import TableContract
 from tillhouse.session import checkpointed, evaluate
-from tillhouse.sources.folders import ANY_FILE_AGE, Folders, escape_glob
+from tillhouse.sources.csv_cuts import SCAN, between_records, read_header, scan_range
+from tillhouse.sources.filesystems import FileSystems
+from tillhouse.sources.folders import Folders
 
 # The functions that run on executors travel with the task, so the package need not be installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -29,14 +30,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 PIECE_BYTES = 4 << 20
 TASK_BYTES = 128 << 20
 
-# A longer record can only come from a stray quote, and fails the job before memory does.
-MAX_RECORD_BYTES = 256 << 20
-
 _LISTING = "path string, name string, length long, modified long, is_folder boolean"
-_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
-_BYTE_ORDER_MARK = b"\xef\xbb\xbf"
-
-_FILESYSTEMS: dict[str, fs.FileSystem] = {}
 
 
 def owning_table(name: Column, contracts: Sequence[TableContract]) -> Column:
@@ -54,7 +48,8 @@ def owned_files(files: DataFrame, contracts: Sequence[TableContract]) -> DataFra
 def list_files(spark: SparkSession, *folders: str) -> DataFrame:
     """Every file's ``path``, ``name`` below its folder, ``length`` and ``modified`` time.
 
-    A missing folder is empty. Spark's own file sources would leave out empty files.
+    A missing folder is empty. Spark's own file sources would leave out empty files, and those
+    whose name starts with a dot or an underscore.
     """
     paths = [*map(Folders(spark).qualified, folders)]
     roots = spark.range(0, 1, 1, 1).select(F.explode(F.lit(paths)).alias("path"))
@@ -63,25 +58,6 @@ def list_files(spark: SparkSession, *folders: str) -> DataFrame:
     return _on_executors(spread, _files_below, _LISTING).where("not is_folder").drop("is_folder")
 
 
-def watch_files(spark: SparkSession, folder: str, files_per_trigger: int = 10_000) -> DataFrame:
-    """A stream of the ``path``, ``name`` and ``length`` of the non-empty files that appear.
-
-    Spark reports each path once, so senders that reuse a name must use a new subfolder. It
-    overlooks names that start with a dot or an underscore.
-    """
-    folders = Folders(spark)
-    folders.create(folder)
-    listing = (
-        spark.readStream.format("binaryFile")
-        .schema(_BINARY_FILE)
-        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_trigger)
-        .option("maxFileAge", ANY_FILE_AGE)
-        .load(escape_glob(folder))
-    )
-    name = F.substr("path", F.lit(len(folders.qualified(folder)) + 2))
-    return listing.select("path", name.alias("name"), "length")
-
-
 class FileSet:
     """A listing fixed at one moment, so that the files a job archives are the ones it read."""
 
@@ -94,16 +70,14 @@ class FileSet:
         self._transfer(_copy, target)
 
     def move_to(self, target: Column) -> None:
-        """Move each file to its ``target`` URI."""
-        self._transfer(_move, target)
+        """Move each file to its ``target`` URI. A newer file that has taken its name stays."""
+        self._transfer(_move, target, "modified")
 
     def csv_pieces(self, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-        """Read the files as ``table_name``, ``name`` and CSV ``content`` of bounded size.
+        """Read the files as ``table_name``, ``name`` and CSV ``content`` of about ``piece_bytes``.
 
         A large file is cut between records and each piece gets the file's header, so it is read
-        by many tasks. A line break ends a record only after an even number of quotes; a first
-        pass counts them in each byte range, as in Ge et al., "Speculative Distributed CSV Data
-        Parsing for Big Data Analytics" (2019).
+        by many tasks and gives the same records as it would whole.
         """
         last_byte = F.greatest(F.col("length") - 1, F.lit(0))
         ranges = (
@@ -113,51 +87,38 @@ class FileSet:
         )
         total_bytes, longest = self.files.agg(F.sum("length"), F.max("length")).first()
         tasks = max(self._cores, (total_bytes or 0) // TASK_BYTES)
-        quotes_before = F.lit(0)
         if (longest or 0) > piece_bytes:
-            counted = f"{ranges.schema.toDDL()}, quotes long"
-            ranges = _on_executors(ranges.repartition(tasks), _count_quotes, counted)
-            in_file_order = Window.partitionBy("path").orderBy("start")
-            quotes_before = F.sum("quotes").over(in_file_order) - F.col("quotes")
-        ranges = ranges.withColumn("quotes_before", quotes_before).drop("quotes")
+            is_cut, columns = F.col("length") > piece_bytes, f"{ranges.schema.toDDL()}, {SCAN}"
+            scanned = _on_executors(ranges.where(is_cut).repartition(tasks), _scan, columns)
+            ranges = ranges.where(~is_cut).union(between_records(scanned).select(ranges.columns))
         pieces = "table_name string, name string, content string"
-        return _on_executors(ranges.repartition(tasks), _read_piece, pieces, batch_rows=8)
+        ranges = ranges.drop("length").repartition(tasks)
+        return _on_executors(ranges, _read_piece, pieces, batch_rows=8)
 
-    def _transfer(self, step: Callable[..., Iterator[dict]], target: Column) -> None:
+    def _transfer(self, step: Callable[..., Iterator[dict]], target: Column, *more: str) -> None:
         """Run ``step`` for every file whose target is not null."""
-        pairs = self.files.select("path", target.alias("target")).dropna()
+        pairs = self.files.select("path", target.alias("target"), *more).dropna(subset=["target"])
         evaluate(_on_executors(pairs, step, "target string"))
 
 
 def _on_executors(
     rows: DataFrame, step: Callable[..., Iterator[dict]], columns: str, batch_rows: int = 1000
 ) -> DataFrame:
-    """Call ``step`` with each row's columns and gather the rows that it yields."""
+    """Call ``step`` with the file ``systems`` and each row's columns; gather what it yields."""
     schema = StructType.fromDDL(columns)
     arrow_schema = to_arrow_schema(schema)
+    call = partial(step, systems=FileSystems(rows.sparkSession))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = (out for batch in batches for row in batch.to_pylist() for out in step(**row))
+        results = (out for batch in batches for row in batch.to_pylist() for out in call(**row))
         for chunk in batched(results, batch_rows):
             yield pa.RecordBatch.from_pylist(list(chunk), arrow_schema)
 
     return rows.mapInArrow(run, schema)
 
 
-def locate(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path for a qualified Hadoop path, which is not URL-encoded."""
-    scheme, _, rest = uri.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    authority, _, path = rest.lstrip("/").partition("/")
-    root = f"{'s3' if scheme == 's3a' else scheme}://{authority}"
-    if root not in _FILESYSTEMS:
-        _FILESYSTEMS[root] = fs.FileSystem.from_uri(root)[0]
-    return _FILESYSTEMS[root], f"/{path}" if scheme == "hdfs" else f"{authority}/{path}"
-
-
-def _entries(path: str, name: str, recursive: bool) -> Iterator[dict]:
-    filesystem, folder = locate(path)
+def _entries(systems: FileSystems, path: str, name: str, recursive: bool) -> Iterator[dict]:
+    filesystem, folder = systems.locate(path)
     selector = fs.FileSelector(folder, allow_not_found=True, recursive=recursive)
     for entry in filesystem.get_file_info(selector):
         below = entry.path.removeprefix(folder).lstrip("/")
@@ -170,73 +131,43 @@ def _entries(path: str, name: str, recursive: bool) -> Iterator[dict]:
         }
 
 
-def _files_below(**entry) -> Iterator[dict]:
+def _files_below(systems: FileSystems, **entry) -> Iterator[dict]:
     if entry["is_folder"]:
-        yield from _entries(entry["path"], entry["name"], recursive=True)
+        yield from _entries(systems, entry["path"], entry["name"], recursive=True)
     else:
         yield entry
 
 
-def _copy(path: str, target: str) -> Iterator[dict]:
-    (origin, source), (filesystem, destination) = locate(path), locate(target)
-    filesystem.create_dir(destination.rpartition("/")[0])
-    unfinished = f"{destination}.{uuid.uuid4().hex[:8]}.copying"
+def _copy(systems: FileSystems, path: str, target: str) -> Iterator[dict]:
+    (origin, source), (filesystem, destination) = systems.locate(path), systems.locate(target)
+    folder = destination.rpartition("/")[0]
+    filesystem.create_dir(folder)
+    unfinished = f"{folder}/{uuid.uuid4().hex}.copying"
     fs.copy_files(source, unfinished, origin, filesystem)
     filesystem.move(unfinished, destination)
     yield {"target": target}
 
 
-def _move(path: str, target: str) -> Iterator[dict]:
-    (origin, source), (filesystem, destination) = locate(path), locate(target)
+def _move(systems: FileSystems, path: str, target: str, modified: int) -> Iterator[dict]:
+    (origin, source), (filesystem, destination) = systems.locate(path), systems.locate(target)
     if origin.type_name != filesystem.type_name:
         raise ValueError(f"Cannot move {path} to {target}, which is another kind of file system.")
-    moved_before = (
-        not origin.get_file_info(source).is_file and filesystem.get_file_info(destination).is_file
-    )
-    if not moved_before:
+    if origin.get_file_info(source).mtime_ns == modified:
         filesystem.create_dir(destination.rpartition("/")[0])
         filesystem.move(source, destination)
     yield {"target": target}
 
 
-def _count_quotes(**byte_range) -> Iterator[dict]:
-    start, end = byte_range["start"], byte_range["end"]
-    quotes = 0
-    if end < byte_range["length"]:
-        filesystem, path = locate(byte_range["path"])
-        with filesystem.open_input_file(path) as file:
-            quotes = file.read_at(end - start, start).count(b'"')
-    yield {**byte_range, "quotes": quotes}
+def _scan(systems: FileSystems, **byte_range) -> Iterator[dict]:
+    with io.BufferedReader(systems.open(byte_range["path"]), 1 << 16) as file:
+        yield byte_range | scan_range(file, byte_range["start"], byte_range["end"])
 
 
 def _read_piece(
-    table_name: str, name: str, path: str, length: int, start: int, end: int, quotes_before: int
+    systems: FileSystems, table_name: str, name: str, path: str, start: int, end: int
 ) -> Iterator[dict]:
-    """The file's header, and the records that begin after ``start`` and no later than ``end``."""
-    filesystem, path = locate(path)
-    with io.BufferedReader(filesystem.open_input_file(path), 1 << 16) as file:
-        header = _rest_of_record(file, 0)
-        while file.tell() < length and header.removeprefix(_BYTE_ORDER_MARK) in (b"\n", b"\r\n"):
-            header = _rest_of_record(file, 0)
-        if start >= file.tell():
-            file.seek(start)
-            _rest_of_record(file, quotes_before)
-        records = b""
-        if end >= file.tell():
-            records = file.read(end - file.tell())
-            records += _rest_of_record(file, records.count(b'"'))
-    content = (header + records).decode("utf-8", errors="replace")
+    with io.BufferedReader(systems.open(path), 1 << 16) as file:
+        header = read_header(file)[:start] if start else b""
+        file.seek(start)
+        content = (header + file.read(end - start)).decode("utf-8", errors="replace")
     yield {"table_name": table_name, "name": name, "content": content}
-
-
-def _rest_of_record(file: io.BufferedReader, quotes: int) -> bytes:
-    """Read through the next line break that is not inside quotes."""
-    record = bytearray()
-    for line in file:
-        record += line
-        quotes += line.count(b'"')
-        if quotes % 2 == 0:
-            break
-        if len(record) > MAX_RECORD_BYTES:
-            raise ValueError(f"A quote is never closed after {bytes(record[:200])!r}")
-    return bytes(record)

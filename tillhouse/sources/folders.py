@@ -1,7 +1,7 @@
 """Look at and rename paths through Hadoop, so that any URI that Spark can read works."""
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -34,6 +34,10 @@ class Folders:
         filesystem, target = self._open(f"{escape_glob(folder)}/{pattern}")
         return sorted(found.getPath().toString() for found in filesystem.globStatus(target) or ())
 
+    def any_match(self, folder: str, pattern: str) -> bool:
+        filesystem, target = self._open(f"{escape_glob(folder)}/{pattern}")
+        return bool(filesystem.globStatus(target))
+
     def size(self, folder: str) -> int:
         """The bytes in all files below a folder."""
         filesystem, target = self._open(folder)
@@ -48,6 +52,11 @@ class Folders:
         filesystem, target = self._open(path)
         filesystem.create(target, False).close()
 
+    def mark_all(self, paths: Iterable[str]) -> None:
+        """Create those of the marker files that are missing, side by side."""
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(lambda path: self.exists(path) or self.mark(path), paths))
+
     def move(self, source: str, destination: str) -> None:
         """Rename a file or folder to a path that does not exist yet."""
         filesystem, target = self._open(destination)

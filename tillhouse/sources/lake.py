@@ -18,7 +18,7 @@ class Lake:
 
     Files are renamed into their archive, so ``drop_archive`` must be on the file system of
     ``drop``, and ``archive`` on that of ``raw`` and ``cleaned``. ``progress`` holds one marker for
-    each finished stage of a daily run.
+    each finished stage of a daily run, and for each batch that a load has begun to read.
     """
 
     drop: str
@@ -48,6 +48,10 @@ class Lake:
             progress=f"{root}/progress",
         )
 
+    def seal(self, batch_id: str) -> str:
+        """The marker that says that a batch may be in staging, and so must get no more rows."""
+        return f"{self.progress}/sealed/{batch_id}"
+
 
 def _require_outside(folder: str, watched: str) -> None:
     """Refuse a folder inside one that is searched for input, where its files would come back."""

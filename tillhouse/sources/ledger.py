@@ -1,5 +1,8 @@
 """The load ledger: one row for each attempt to load a batch into a table."""
 
+import secrets
+import threading
+import time
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
@@ -11,7 +14,9 @@ from pyspark.sql import types as T
 
 from tillhouse.functions.dates import time_literal
 from tillhouse.functions.lineage import batch_time
+from tillhouse.operators.ordered import with_row_number
 from tillhouse.run import Run, utc_now
+from tillhouse.session import checkpointed
 from tillhouse.sources.store import Store
 
 LEDGER = "audit_load_history"
@@ -42,6 +47,25 @@ _ATTEMPT_SCHEMA = (
     " started timestamp_ntz, ended timestamp_ntz, error string"
 )
 
+# This leaves 52 bits for the microseconds, which last until the year 2112.
+_DRAWN_BITS = 11
+
+
+class _Clock:
+    """Hands out stretches of microseconds that never overlap within this process."""
+
+    def __init__(self):
+        self._lock, self._free_from = threading.Lock(), 0
+
+    def reserve(self, count: int) -> int:
+        with self._lock:
+            first = max(self._free_from, time.time_ns() // 1000)
+            self._free_from = first + count
+        return first
+
+
+_CLOCK = _Clock()
+
 
 @dataclass(frozen=True)
 class LoadAttempt:
@@ -72,11 +96,17 @@ def attempts_table(store: Store, attempts: Sequence[LoadAttempt]) -> DataFrame:
 
 
 def ledger_entries(store: Store, attempts: DataFrame, run: Run) -> DataFrame:
-    """New ledger rows for rows shaped like ``LoadAttempt``, numbered on from the last entry."""
-    last_id = read_ledger(store).agg(F.max("id")).first()[0] or 0
+    """New ledger rows for rows shaped like ``LoadAttempt``, one for each table and batch.
+
+    An id is the clock in microseconds, counted on for each row, followed by bits that are drawn
+    for this append. So ids grow with time, and writers need neither the ledger nor each other.
+    """
+    attempts = checkpointed(attempts)
+    numbered = with_row_number(attempts, "tick", ["dest_name", "source_name"])
+    tick = F.col("tick") + _CLOCK.reserve(attempts.count())
     succeeded = F.format_string("Loaded %s to %s successfully.", "source_name", "dest_name")
-    return attempts.repartition(1).select(
-        (F.monotonically_increasing_id() + last_id + 1).alias("id"),
+    return numbered.select(
+        (F.shiftleft(tick, _DRAWN_BITS) + secrets.randbits(_DRAWN_BITS)).alias("id"),
         F.lit(run.run_id).alias("run_id"),
         F.lit(SOURCE_SYSTEM).alias("source_system"),
         F.lit(store.system).alias("dest_system"),

@@ -32,16 +32,23 @@ class Store(ABC):
         """Add rows, creating the table if it is missing."""
 
     @abstractmethod
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. They may be computed from the table itself."""
+    def replace(self, name: str, rows: DataFrame, *, by_month: str | None = None) -> None:
+        """Make ``rows`` the whole table. They may be computed from the table itself.
 
+        A store that can, partitions the table by the month of the time column ``by_month``.
+        """
+
+    @abstractmethod
     def append_batches(self, name: str, rows: DataFrame) -> None:
-        """Add rows that carry a ``batch_id``; a store that can, replaces a batch's earlier try."""
+        """Add rows that carry a ``batch_id``, in place of any earlier try of those batches."""
+
+    def append_numbered(self, name: str, rows: DataFrame) -> None:
+        """Add rows that carry an ``id``; a store that can, assigns its own instead."""
         self.append(name, rows)
 
-    def keep(self, name: str, rows: DataFrame) -> DataFrame:
+    def keep(self, name: str, rows: DataFrame, by_month: str | None = None) -> DataFrame:
         """Replace a table and read it back, which cuts the lineage and tells Spark its size."""
-        self.replace(name, rows)
+        self.replace(name, rows, by_month=by_month)
         return self.read(name, rows.schema)
 
     def read_or_empty(self, name: str, schema: StructType) -> DataFrame:

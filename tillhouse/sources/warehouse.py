@@ -5,20 +5,25 @@ by creating a numbered marker file in it; readers follow the highest marker. A w
 half way has therefore changed nothing. An upsert stores only the changed rows and a marker, and
 is merged in on reading, so its cost follows the change and not the table.
 
+Inside a copy, each append has a ``part=`` folder, and a rewrite may have ``month=`` folders. Both
+are ordinary Spark partitions, so reading recent loads or a few months skips the rest.
+
 Plain Parquet at ``<name>.parquet``, such as an export from elsewhere, is read in place as the
 table's first content and is never written to.
 """
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
+from datetime import date, datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.contracts import TableContract
+from tillhouse.functions.dates import month_start, time_literal
 from tillhouse.operators.changes import DELETED, apply_changes
 from tillhouse.operators.joins import matching_any
 from tillhouse.operators.stack import union_all
@@ -34,6 +39,9 @@ FOLD_AT_SHARE = 0.2
 
 DEFAULT_BYTES_PER_TRIGGER = 8 << 30
 
+# First days of months, and ``None`` for the rows without a time.
+Months = Collection[date | None]
+
 
 class _Marker(NamedTuple):
     number: int
@@ -74,17 +82,31 @@ class Warehouse(Store):
         markers = self._markers(name)
         return bool(self._data_paths(name, markers)) or self._inherits(name, markers)
 
-    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        return self._read(name, schema, narrow=lambda rows: rows)
-
-    def lookup(self, name: str, schema: StructType, keys: DataFrame) -> DataFrame:
+    def read(
+        self, name: str, schema: StructType | None = None, months: Months | None = None
+    ) -> DataFrame:
+        """Given ``months``, a table that is stored by month leaves out the others."""
+        return self._read(name, schema, months=months)
+
+    def staged_since(self, contract: TableContract, since: datetime) -> DataFrame:
+        """Of appends that hold only earlier loads, nothing but the load time is read."""
+        if not self.exists(contract.staging_table):
+            return super().staged_since(contract, since)
+        is_recent = F.col("created_at") >= time_literal(since)
+        rows = self._read(contract.staging_table, contract.staging_schema, parts_with=is_recent)
+        return rows.where(is_recent)
+
+    def lookup(
+        self, name: str, schema: StructType, keys: DataFrame, months: Months | None = None
+    ) -> DataFrame:
         """The rows of an upserted table that have one of ``keys``; none if it is missing.
 
         The keys are applied before pending upserts are merged, so only the matches are shuffled.
+        ``months`` must hold every month in which one of the keys has ever been stored.
         """
         if not self.exists(name):
             return empty_table(self.spark, schema)
-        return self._read(name, schema, narrow=lambda rows: matching_any(rows, keys))
+        return self._read(name, schema, lambda rows: matching_any(rows, keys), months)
 
     def read_stream(
         self, name: str, schema: StructType, bytes_per_trigger: int = DEFAULT_BYTES_PER_TRIGGER
@@ -132,14 +154,30 @@ class Warehouse(Store):
             .parquet(self._live_copy(name, self._markers(name)), mode="overwrite")
         )
 
-    def replace(self, name: str, rows: DataFrame, token: str = "") -> None:
+    def replace(
+        self, name: str, rows: DataFrame, token: str = "", *, by_month: str | None = None
+    ) -> None:
         markers = self._markers(name)
         live = self._live_copy(name, markers)
         idle = f"{self.location}/{name}/{'b' if live.endswith('a') else 'a'}"
-        rows.write.parquet(idle, mode="overwrite")
+        if by_month:
+            monthly = rows.withColumn("month", month_start(F.col(by_month)))
+            writer = monthly.write.partitionBy("month").option("partitionOverwriteMode", "static")
+            writer.parquet(idle, mode="overwrite")
+        # Without rows there are no partitions, and a plain file must keep the schema.
+        if not (by_month and self._folders.glob(idle, "month=*")):
+            (rows.limit(0) if by_month else rows).write.parquet(idle, mode="overwrite")
         self._commit(idle, markers, token)
 
-    def upsert(self, name: str, changes: DataFrame, key: Sequence[str], token: str = "") -> None:
+    def upsert(
+        self,
+        name: str,
+        changes: DataFrame,
+        key: Sequence[str],
+        token: str = "",
+        *,
+        by_month: str | None = None,
+    ) -> None:
         """Store one row per key in place of the key's earlier row, in one atomic step.
 
         A row whose ``DELETED`` column is true removes its key. ``token`` is what ``last_token``
@@ -150,11 +188,13 @@ class Warehouse(Store):
         markers = self._markers(name)
         if markers and not self._due_for_folding(markers):
             live, number = markers[-1].copy, markers[-1].number + 1
+            if by_month:
+                changes = changes.withColumn("month", month_start(F.col(by_month)))
             changes.write.parquet(f"{live}/_upserts/upsert={number}", mode="overwrite")
             self._commit(live, markers, token)
         else:
             stored = self.read_or_empty(name, changes.drop(DELETED).schema)
-            self.replace(name, apply_changes(stored, changes, key), token)
+            self.replace(name, apply_changes(stored, changes, key), token, by_month=by_month)
 
     def last_token(self, name: str) -> str | None:
         """The token of the table's latest rewrite or upsert."""
@@ -192,16 +232,47 @@ class Warehouse(Store):
         enough_upserts = len(markers) > FOLD_AFTER_UPSERTS
         return enough_upserts and size(f"{live}/_upserts") >= size(live) * FOLD_AT_SHARE
 
+    def _read_copy(
+        self, copy: str, schema: StructType | None, months: Months | None, parts_with: Column | None
+    ) -> DataFrame:
+        """A copy's subfolders only matter for pruning, so they are looked at only for that."""
+
+        def load(pattern: str, schema: StructType | None, **options) -> DataFrame:
+            return self.spark.read.load(escape_glob(copy) + pattern, "parquet", schema, **options)
+
+        def folders(column: str, kind: str) -> DataFrame:
+            return load(f"/{column}=*", StructType([*schema]).add(column, kind), basePath=copy)
+
+        prunable = "month=*" if months is not None else "part=*" if parts_with is not None else ""
+        if not (prunable and self._folders.any_match(copy, prunable)):
+            return load("", schema, recursiveFileLookup=True)
+        schema = schema or load("", None, recursiveFileLookup=True).schema
+        parts = [load("/*.parquet", schema)] if self._folders.any_match(copy, "*.parquet") else []
+        if self._folders.any_match(copy, "month=*"):
+            parts.append(_in_months(folders("month", "date"), months).drop("month"))
+        if self._folders.any_match(copy, "part=*"):
+            appended = folders("part", "string")
+            if parts_with is not None:
+                wanted = appended.where(parts_with).agg(F.collect_set("part")).first()[0]
+                appended = appended.where(F.col("part").isin(wanted))
+            parts.append(appended.drop("part"))
+        return union_all(parts)
+
     def _read(
-        self, name: str, schema: StructType | None, narrow: Callable[[DataFrame], DataFrame]
+        self,
+        name: str,
+        schema: StructType | None,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        months: Months | None = None,
+        parts_with: Column | None = None,
     ) -> DataFrame:
         markers = self._markers(name)
-        parts = [self._base.read(name, schema)] if self._inherits(name, markers) else []
+        parts = [self._base.read(name, schema, months)] if self._inherits(name, markers) else []
         for path in self._data_paths(name, markers):
-            # An export may be partitioned by its columns; a copy's subfolders mean nothing.
-            is_copy = not path.endswith(".parquet")
-            reader = self.spark.read.option("recursiveFileLookup", is_copy)
-            part = reader.load(escape_glob(path), "parquet", schema)
+            if path.endswith(".parquet"):
+                part = self.spark.read.load(escape_glob(path), "parquet", schema)
+            else:
+                part = self._read_copy(path, schema, months, parts_with)
             parts.append(part.select(schema.names) if schema else part)
         if not parts:
             raise FileNotFoundError(f"There is no table {name} in {self.location}")
@@ -214,12 +285,25 @@ class Warehouse(Store):
             *[f"{escape_glob(folder)}/upsert={marker.number}" for marker in upserts]
         )
         key = changes.schema[DELETED].metadata["key"]
-        changes = narrow(changes)
+        changes = narrow(_in_months(changes, months))
         if len(upserts) > 1:
             changes = latest_per_key(changes, key, ["upsert"])
         return apply_changes(rows, changes.select(*rows.columns, DELETED), key)
 
 
+def months_of(rows: DataFrame, time: Column | str) -> Months:
+    """The months in which rows lie. The calendar bounds their number."""
+    (column,) = (times := rows.select(time)).columns
+    return {month for (month,) in times.select(month_start(times[column])).distinct().collect()}
+
+
+def _in_months(rows: DataFrame, months: Months | None) -> DataFrame:
+    if months is None or "month" not in rows.columns:
+        return rows
+    listed = F.col("month").isin([month for month in months if month])
+    return rows.where(listed | F.col("month").isNull() if None in months else listed)
+
+
 @contextmanager
 def working_tables(spark: SparkSession) -> Iterator[Warehouse]:
     """An empty warehouse for a job's intermediate results, which lasts as long as the block."""

@@ -11,7 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,6 +35,7 @@ RECORDED_SCHEMA = (
 # The public Open-Meteo archive.
 ARCHIVE_URL = "https://archive-api.open-meteo.com/v1/archive"
 TIMEOUT_SECONDS = 10.0
+LONGEST_REST_SECONDS = 300
 
 # How a request ended. After ``UNAVAILABLE``, the source has nothing more for that place-day.
 OK = "ok"
@@ -65,11 +66,13 @@ class WeatherSource(ABC):
     def fetch(self, requests: DataFrame) -> DataFrame:
         """Add ``http_status``, ``body`` and ``unavailable`` to every request, failed or not."""
 
-    def ask(self, requests: DataFrame, tries: int = 1) -> DataFrame:
-        """One row per request made, with its ``outcome`` and the daily measures.
+    def rest(self, passes: int) -> None:
+        """Wait as long as the source needs before it is asked for what failed ``passes`` times."""
 
-        A source may follow a failed request with further attempts, ``tries`` in all. Evaluating
-        the result makes the requests, so store it before using it twice.
+    def ask(self, requests: DataFrame) -> DataFrame:
+        """One row per request, with its ``outcome`` and the daily measures.
+
+        Evaluating the result makes the requests, so store it before using it twice.
         """
         outcome = F.when(F.col("unavailable"), UNAVAILABLE).otherwise(F.col("outcome"))
         answers = reduce_answers(self.fetch(requests))
@@ -105,6 +108,9 @@ class HttpWeatherSource(WeatherSource):
         self._url, self._tasks, self._threads = url, tasks, threads
         self._timeout, self._get = timeout, get
 
+    def rest(self, passes: int) -> None:
+        time.sleep(min(2 ** (passes - 1), LONGEST_REST_SECONDS))
+
     def fetch(self, requests: DataFrame) -> DataFrame:
         url, threads, timeout, get = self._url, self._threads, self._timeout, self._get
 
@@ -145,14 +151,3 @@ class RecordedWeatherSource(WeatherSource):
     def fetch(self, requests: DataFrame) -> DataFrame:
         answers = requests.join(self._responses, [*PLACE_DAY, "attempt"], "left")
         return answers.fillna(True, ["unavailable"])
-
-    def ask(self, requests: DataFrame, tries: int = 1) -> DataFrame:
-        """Looking ahead costs nothing here, so all ``tries`` are settled in one pass."""
-        if tries == 1:
-            return super().ask(requests)
-        attempt = F.col("attempt")
-        ahead = requests.withColumn("attempt", F.explode(F.sequence(attempt, attempt + tries - 1)))
-        closing = F.min(F.when(F.col("outcome").isin(OK, UNAVAILABLE), attempt))
-        last = closing.over(Window.partitionBy(*PLACE_DAY))
-        answers = super().ask(ahead).withColumn("_last", last)
-        return answers.where(attempt <= F.coalesce("_last", attempt)).drop("_last")

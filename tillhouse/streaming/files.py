@@ -1,5 +1,6 @@
 """Append the records of CSV files to raw tables as the files arrive."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.contracts import TableContract
 from tillhouse.contracts.retail import DELIVERED_TABLES, TRANSACTIONS
 from tillhouse.run import Run, utc_now
-from tillhouse.session import run_concurrently
+from tillhouse.session import checkpointed, run_concurrently
 from tillhouse.sources.csv_text import conformed_records, named_fields, record_blocks
 from tillhouse.sources.deliveries import DROP_FILES, DROP_FILES_SCHEMA, records_by_table
-from tillhouse.sources.files import FileSet, list_files, owned_files, owning_table, watch_files
-from tillhouse.sources.folders import Folders
+from tillhouse.sources.files import FileSet, list_files, owned_files, owning_table
+from tillhouse.sources.folders import Folders, escape_glob, last_part
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import StreamSettings
@@ -47,24 +48,36 @@ def ingest_and_archive(
     """Append each dropped file's records to ``raw_<table>``, then move it to the archive.
 
     A record's ``source_path`` is a batch name for its arrival time, followed by its file's name
-    below the drop folder. Stray files stay. A marker is left between storing and archiving: a
-    replay may find some files already gone, and must not replace the stored records by the rest.
+    below the drop folder. Stray files stay.
+
+    Spark's file source takes each path once and skips empty and hidden files. So the stream only
+    supplies the ticks, and each takes whatever lies in the drop folder. Its listing is kept with
+    the checkpoint: a replayed tick first finishes the listings that it had begun.
     """
     spark = warehouse.spark
     folders = Folders(spark)
 
-    def store_then_archive(arrived: DataFrame, token: str) -> None:
-        # The file source starts a batch for an empty file, but gives no row for it.
-        empty = list_files(spark, lake.drop).where(F.col("length") == 0).select(*arrived.columns)
-        files = FileSet(owned_files(arrived.unionByName(empty), contracts))
-        stored = f"{settings.checkpoint}/stored/{token}"
-        if not folders.exists(stored):
+    def store_then_archive(listing: str) -> None:
+        token, files = last_part(listing), FileSet(spark.read.parquet(escape_glob(listing)))
+        # A replay may find some files already gone, and must not store the rest in their place.
+        if not folders.exists(f"{listing}/_stored"):
             _store_records(files, contracts, warehouse, token)
-            folders.mark(stored)
+            folders.mark(f"{listing}/_stored")
         archive = folders.qualified(f"{lake.drop_archive}/{token}")
         files.move_to(F.concat_ws("/", F.lit(archive), "name"))
 
-    return settings.for_each_batch(watch_files(spark, lake.drop), store_then_archive)
+    def take_arrivals(_: DataFrame, tick: str) -> None:
+        listings = f"{settings.checkpoint}/listings/{tick}"
+        for begun in folders.glob(listings, "*/_SUCCESS"):
+            store_then_archive(begun.removesuffix("/_SUCCESS"))
+        arrived = checkpointed(owned_files(list_files(spark, lake.drop), contracts))
+        if not arrived.isEmpty():
+            listing = f"{listings}/{uuid.uuid4().hex}"
+            arrived.write.parquet(listing)
+            store_then_archive(listing)
+
+    ticks = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+    return settings.for_each_batch(ticks, take_arrivals)
 
 
 def stream_ingest_files(spark: SparkSession, location: str) -> DataFrame:

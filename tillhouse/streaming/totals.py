@@ -1,18 +1,21 @@
 """Running totals: rule violations, hourly sales and daily category sales."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillhouse.contracts.retail import TRANSACTIONS
-from tillhouse.functions.dates import hour_start
+from tillhouse.functions.dates import hour_start, month_start
 from tillhouse.functions.retail import money_total, total
 from tillhouse.operators.conform import normalize_table
 from tillhouse.operators.quality import counts_by_metric, violation_flags
 from tillhouse.operators.versions import newest_by_aggregate, typed_column, typed_columns
-from tillhouse.plans.star import PLACE, Star
-from tillhouse.sources.warehouse import Warehouse, working_tables
+from tillhouse.plans.star import PLACE, SALE_PLACE_DAY, Star
+from tillhouse.session import checkpointed
+from tillhouse.sources.warehouse import Warehouse, months_of, working_tables
 from tillhouse.streaming.runner import StreamSettings, first_sightings, updated_totals
 
 QUALITY_COUNTERS = "quality_counters"
@@ -77,8 +80,8 @@ def total_hourly_sales(
             # Spark saves a batch's state only as its rows are read, so a replay reads them too.
             deltas = working.keep("deltas", _net(lines, _HOUR_KEY))
             if warehouse.last_token(HOURLY_SALES) != token:
-                hours = updated_totals(warehouse, HOURLY_SALES, deltas, _HOUR_KEY, "line_count")
-                warehouse.upsert(HOURLY_SALES, hours, _HOUR_KEY, token)
+                hours = updated_totals(warehouse, HOURLY_SALES, deltas, _HOUR_KEY, "hour_start")
+                warehouse.upsert(HOURLY_SALES, hours, _HOUR_KEY, token, by_month="hour_start")
 
     return settings.for_each_batch(new_lines, publish)
 
@@ -90,34 +93,48 @@ def total_daily_category_sales(
 
     For each line that a micro-batch touches, the share that was counted is taken back and that
     of its newest version is added. The totals are committed before the shares, so a replay either
-    finds the same changes again or finds the totals done.
+    finds the same changes again or finds the totals done. The stream's state knows in which months
+    each line has been, so only those months of the shares and the totals are read.
 
-    Stores, products and weather are read as they stand when a line arrives. A later change to
-    them reaches only the groups that change again.
+    A stream that stops when it has caught up works out stores, products and weather once. One that
+    keeps running reads them as they stand when a line arrives, and a later change to them reaches
+    only the groups that change again.
     """
     line_key = TRANSACTIONS.key
     needed = [*line_key, "trn_date", "str_id", "trn_prd_id", "trn_line_ttl", "trn_qty"]
-    newest = newest_by_aggregate(staged, TRANSACTIONS, needed).select(
+    month = F.struct(month_start(typed_column(TRANSACTIONS, "trn_date")).alias("month"))
+    newest = newest_by_aggregate(staged, TRANSACTIONS, needed, months=F.collect_set(month)).select(
         *line_key,
         F.col("trn_date").cast("date").alias("sale_day"),
         F.col("str_id").alias("store_id"),
         F.col("trn_prd_id").alias("product_id"),
-        "trn_line_ttl",
-        "trn_qty",
+        *["trn_line_ttl", "trn_qty", "months"],
     )
 
+    def current() -> list[DataFrame]:
+        products = star.products().select("product_id", "product_category")
+        return [products, star.stores().select("store_id", *PLACE), star.weather()]
+
+    dimensions = current if settings.interval else cache(lambda: [*map(checkpointed, current())])
+
     def publish(lines: DataFrame, token: str) -> None:
+        products, stores, weather = dimensions()
         with working_tables(warehouse.spark) as working:
-            shares = working.keep("shares", _shares(working.keep("lines", lines), star))
+            lines = working.keep("lines", lines)
+            shares = working.keep("shares", _shares(lines.drop("months"), products, stores))
             if warehouse.last_token(DAILY_SALES) != token:
-                replaced = warehouse.lookup(COUNTED_LINES, shares.schema, shares.select(*line_key))
+                keys, months = shares.select(*line_key), months_of(lines, F.inline("months"))
+                replaced = warehouse.lookup(COUNTED_LINES, shares.schema, keys, months)
                 moves = shares.unionByName(replaced.withColumn("sign", -F.col("sign")))
                 deltas = working.keep("deltas", _net(moves.where("sign != 0"), _DAY_KEY))
-                days = updated_totals(warehouse, DAILY_SALES, deltas, _DAY_KEY, "line_count")
-                located = days.join(star.stores().select("store_id", *PLACE), "store_id", "left")
-                described = star.with_weather(located).drop(*PLACE)
-                warehouse.upsert(DAILY_SALES, described, _DAY_KEY, token)
-            warehouse.upsert(COUNTED_LINES, shares, line_key, token)
+                days = (
+                    updated_totals(warehouse, DAILY_SALES, deltas, _DAY_KEY, "sale_day")
+                    .join(stores, "store_id", "left")
+                    .join(weather, SALE_PLACE_DAY, "left")
+                    .drop(*PLACE)
+                )
+                warehouse.upsert(DAILY_SALES, days, _DAY_KEY, token, by_month="sale_day")
+            warehouse.upsert(COUNTED_LINES, shares, line_key, token, by_month="sale_day")
 
     return settings.for_each_batch(newest, publish)
 
@@ -146,10 +163,10 @@ def stream_daily_category_sales(spark: SparkSession, location: str) -> DataFrame
     return read_totals(written, DAILY_SALES)
 
 
-def _shares(lines: DataFrame, star: Star) -> DataFrame:
+def _shares(lines: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
     """The lines with their category; ``sign`` is 1 if a line counts and 0 if it does not."""
-    products = star.products().select("product_id", "product_category", F.lit(True).alias("listed"))
-    stores = star.stores().select("store_id", F.lit(True).alias("known"))
+    products = products.withColumn("listed", F.lit(True))
+    stores = stores.withColumn("known", F.lit(True))
     counts = F.col("sale_day").isNotNull() & F.col("listed") & F.col("known")
     return (
         lines.join(products, "product_id", "left")
