@@ -1,7 +1,9 @@
 import hashlib
+import io
 import os
 import re
 from collections import Counter
+from itertools import pairwise
 from random import Random
 
 import numpy as np
@@ -13,10 +15,9 @@ from hypothesis import strategies as st
 from tests.llm.corpora import corpus, edited, odd_rows, prose, texts_by_id
 from tests.support import AS_IF_LARGE, assert_same_rows, data_folder, session_with, table_rows
 from tillhouse.llm.arrays import Ragged
-from tillhouse.llm.collection_bwt import END, FileSpool, build_indexes
+from tillhouse.llm.collection_bwt import GAP, aligned_columns, read_index, write_index
 from tillhouse.llm.queries import repeated_span_removal
 from tillhouse.llm.repeats import remove_repeated_spans
-from tillhouse.sources.filesystems import FileSystems
 
 
 def expected(rows: list[tuple], span: int) -> list[tuple]:
@@ -40,31 +41,24 @@ def expected(rows: list[tuple], span: int) -> list[tuple]:
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.text("ab\x00é", max_size=14), min_size=1, max_size=7), st.sampled_from([3, 300]))
-def test_the_transform_equals_sorted_suffixes(texts, max_prefix):
-    strings = [text.encode() for text in texts]
-    suffixes = sorted(
-        (data[start:], number, start)
-        for number, data in enumerate(strings)
-        for start in range(len(data) + 1)
-    )
-    (index,) = build_indexes([Ragged.of_bytes(pa.array(strings))], max_prefix, list)
-
-    assert index.bwt.tolist() == [strings[n][start - 1] if start else END for _, n, start in suffixes]
-    shared = [len(os.path.commonprefix([a[0], b[0]])) for a, b in zip(suffixes, suffixes[1:])]
-    assert index.lcp.tolist() == [0, *[min(length, max_prefix) for length in shared], 0]
-    for row, (suffix, number, start) in enumerate(suffixes):
-        assert not suffix or index.rows[number, start] == row
-
-
-def test_files_give_the_same_index_and_are_removed(spark, tmp_path):
-    collections = [
-        Ragged.of_bytes(pa.array([prose(seed % 3, size) for seed in range(5)])) for size in (2, 9)
-    ]
-    through_files = build_indexes(collections, 20, FileSpool(FileSystems(spark), f"file:{tmp_path}"))
-    for stored, held in zip(through_files, build_indexes(collections, 20, list), strict=True):
-        assert all(map(np.array_equal, stored, held))
-    assert not list(tmp_path.iterdir())
+@given(
+    st.lists(st.tuples(st.text("ab\x00é", max_size=9), st.integers(0, 2)), min_size=1, max_size=9),
+    st.sampled_from([3, 300]),
+)
+def test_the_index_equals_sorted_suffixes(indented, max_prefix):
+    texts, indents = zip(*indented)
+    columns = aligned_columns(Ragged.of_bytes(pa.array(texts)), np.array(indents))
+    file, gap = io.BytesIO(), bytes([GAP])
+    write_index(file, columns, len(texts), max_prefix)
+    file.seek(0)
+
+    lines = [(gap * indent + text.encode()).ljust(len(columns), gap) for text, indent in indented]
+    segments = read_index(file, len(texts), max_prefix)
+    for column, segment in zip(reversed(range(len(columns))), segments, strict=True):
+        suffixes, owners = zip(*sorted((line[column:], n) for n, line in enumerate(lines)))
+        shared = [os.path.commonprefix(pair).partition(gap)[0] for pair in pairwise(suffixes)]
+        assert tuple(segment.strings) == owners
+        assert segment.lcp.tolist() == [0, *[min(len(one), max_prefix) for one in shared], 0]
 
 
 def test_odd_rows_and_the_edges_of_a_span(spark):
@@ -89,7 +83,7 @@ def test_crowded_anchors_are_split_without_loss(spark, span, alphabet):
 
     rows = [(seed, noise() + edited(passage, seed % 2, seed) + noise()) for seed in range(90)]
     docs = corpus(session_with(spark, AS_IF_LARGE), rows)
-    result = remove_repeated_spans(docs, span, max_group=3, external=False)
+    result = remove_repeated_spans(docs, span, max_group=3)
     assert_same_rows(result, expected(rows, span))
 
 

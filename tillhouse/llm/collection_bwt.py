@@ -1,145 +1,71 @@
-"""Build the Burrows-Wheeler transform and common prefixes of string collections, column by column.
+"""Build the Burrows-Wheeler transform and common prefixes of a string collection, column by column.
 
 The method is that of Bauer, Cox and Rosone, "Lightweight Algorithms for Constructing and Inverting
 the BWT of String Collections" (2013), with the common prefixes of Cox et al., "Lightweight LCP
 Construction for Very Large Collections of Strings" (2016). No suffix is ever sorted or compared.
 Each round inserts one more symbol of every string, last column first, and the rank of that symbol
-in the transform so far says where the longer suffix belongs. A round is one sequential pass over
-the previous round's file, so only one collection's arrays are in memory at a time.
+in the transform so far says where the longer suffix belongs.
+
+The strings are aligned, and a symbol is a byte together with its column, as in Durbin's positional
+transform (2014). The suffixes that a round inserts therefore sort next to each other, into one
+*segment*, and the round appends that to the index file instead of rewriting the file. The file is
+written and read front to back, with one segment in memory.
 """
 
-import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator
+from typing import BinaryIO, NamedTuple
 
 import numpy as np
 
-from tillhouse.llm.arrays import Ragged, count_up
-from tillhouse.sources.filesystems import FileSystems
+from tillhouse.llm.arrays import Ragged
 
-# Stands before a whole string. UTF-8 never has this byte.
-END = 0xFF
+# Fills the columns before and after a string, and matches nothing. UTF-8 never has this byte.
+GAP = 0xFF
 
 
-class Partial(NamedTuple):
-    """For each sorted suffix, the symbol before it and the prefix that it shares with the last.
+class Segment(NamedTuple):
+    """The suffixes that start in one column, sorted; equal ones are in string order.
 
-    The empty suffixes come first, in string order. ``lcp`` has one more entry, which is 0.
+    ``strings`` says whose each is, and ``lcp`` how long a prefix it shares with the one before it.
+    ``lcp`` has one more entry, which is 0.
     """
 
-    bwt: np.ndarray
-    lcp: np.ndarray
-
-
-class SuffixIndex(NamedTuple):
-    """A finished ``Partial``. The suffix of string ``s`` from byte ``b`` is in ``rows[s, b]``."""
-
-    bwt: np.ndarray
+    strings: np.ndarray
     lcp: np.ndarray
-    rows: np.ndarray
 
     def longest_repeats(self) -> np.ndarray:
-        """For each string and byte, how many bytes from there also start somewhere else."""
-        return np.maximum(self.lcp[self.rows], self.lcp[self.rows + 1])
-
-
-# Stores all of a round's partial indexes and gives them back in order. ``list`` does so in memory.
-Spool = Callable[[Iterable[Partial]], Iterable[Partial]]
-
-
-class FileSpool:
-    """Writes each round to a new file in ``folder``, and removes that file once it is read."""
-
-    def __init__(self, filesystems: FileSystems, folder: str):
-        self._filesystems, self._folder = filesystems, folder
-
-    def __call__(self, partials: Iterable[Partial]) -> Iterator[Partial]:
-        filesystem, path = self._filesystems.locate(f"{self._folder}/round-{uuid.uuid4().hex}")
-        layouts = []
-        with filesystem.open_output_stream(path, compression=None) as file:
-            for partial in partials:
-                layouts.append([(len(array), array.dtype) for array in partial])
-                file.writelines(partial)
-
-        def read() -> Iterator[Partial]:
-            with filesystem.open_input_stream(path, compression=None) as stored:
-                for layout in layouts:
-                    arrays = [np.empty(*shape) for shape in layout]
-                    if any(stored.readinto(array) != array.nbytes for array in arrays):
-                        raise OSError(f"{path} is cut short.")
-                    yield Partial(*arrays)
-            filesystem.delete_file(path)
-
-        return read()
-
-
-def build_indexes(
-    collections: Sequence[Ragged], max_prefix: int, spool: Spool
-) -> Iterator[SuffixIndex]:
-    """Index each collection of UTF-8 byte strings. Common prefixes count up to ``max_prefix``."""
-    width = max(int(strings.sizes.max()) for strings in collections)
-    builders = [_Builder(strings, width, max_prefix) for strings in collections]
-    partials = spool(builder.start() for builder in builders)
-    for column in reversed(range(width)):
-        pairs = zip(builders, partials, strict=True)
-        partials = spool(builder.insert(column, partial) for builder, partial in pairs)
-    return (builder.finish(partial) for builder, partial in zip(builders, partials, strict=True))
-
-
-class _Builder:
-    """One collection's columns, and the *head* of each string: the row of its longest suffix."""
-
-    def __init__(self, strings: Ragged, width: int, max_prefix: int):
-        self._count, self._max_prefix = len(strings.sizes), max_prefix
-        self._columns = np.full((width, self._count), END, np.uint8)
-        self._columns[count_up(strings.sizes), strings.owners()] = strings.values
-        self._heads = self._head_strings = np.arange(self._count)
-
-    def start(self) -> Partial:
-        lcp = np.zeros(self._count + 1, np.min_scalar_type(self._max_prefix))
-        return Partial(np.full(self._count, END, np.uint8), lcp)
-
-    def insert(self, column: int, partial: Partial) -> Partial:
-        """Add the suffixes that start in ``column``. A shorter string waits for its last column."""
-        (bwt, lcp), heads = partial, self._heads
-        bwt[heads] = symbols = self._columns[column, self._head_strings]
-        moving, waiting = np.split(symbols.argsort(kind="stable"), [np.sum(symbols != END)])
-
-        # The k-th of all symbols, in stable order, starts the k-th suffix that is not empty.
-        by_symbol = bwt.argsort(kind="stable")
-        is_head = np.zeros(len(bwt), bool)
-        is_head[heads] = True
-        ranks = np.empty_like(heads)
-        ranks[np.append(moving, waiting)] = np.flatnonzero(is_head.take(by_symbol, mode="clip"))
-
-        # The new suffix's neighbors come from the nearest rows that have the same symbol.
-        above, below = (by_symbol.take(ranks + step, mode="clip") for step in (-1, 1))
-        with_above = self._extended(lcp, np.where(bwt[above] == symbols, above, heads), heads)
-        with_below = self._extended(lcp, heads, np.where(bwt[below] == symbols, below, heads))
-
-        rows = self._count + ranks[moving]
-        is_old = np.ones(len(lcp) + len(rows), bool)
-        is_old[rows] = False
-        grown = Partial(np.full(len(is_old) - 1, END, np.uint8), np.empty(len(is_old), lcp.dtype))
-        grown.bwt[is_old[:-1]], grown.lcp[is_old] = bwt, lcp
-        grown.lcp[rows], grown.lcp[rows + 1] = with_above[moving], with_below[moving]
-        self._heads = np.append(heads[waiting], rows)
-        self._head_strings = self._head_strings[np.append(waiting, moving)]
-        return grown
-
-    def finish(self, partial: Partial) -> SuffixIndex:
-        """Walk back through the transform from the empty suffixes, to find every suffix's row."""
-        longer = np.empty(len(partial.bwt), np.int64)
-        longer[partial.bwt.argsort(kind="stable")] = self._count + np.arange(len(longer))
-        rows, current = np.empty(self._columns.shape, np.int64), np.arange(self._count)
-        for column in reversed(range(len(rows))):
-            current = np.where(self._columns[column] == END, current, longer[current])
-            rows[column] = current
-        return SuffixIndex(*partial, rows.T)
-
-    def _extended(self, lcp: np.ndarray, upper: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        """The prefix that two rows share once both get one more symbol; 0 if they are one row."""
-        # In descending order, reduceat skips what lies between one range and the next.
-        bounds = np.stack([upper, lower], axis=1)[::-1].ravel() + 1
-        shared = np.minimum.reduceat(lcp[: bounds.max() + 1], bounds)[-2::-2]
-        return (np.minimum(shared, self._max_prefix - 1) + 1) * (upper < lower)
+        """For each string, how many bytes from this column on some other string has too."""
+        longest = np.empty(len(self.strings), self.lcp.dtype)
+        longest[self.strings] = np.maximum(self.lcp[:-1], self.lcp[1:])
+        return longest
+
+
+def aligned_columns(strings: Ragged, indents: np.ndarray) -> np.ndarray:
+    """The columns, last first, of the strings when each is moved right by its indent."""
+    ends = indents + strings.sizes
+    columns = np.arange(ends.max())
+    grid = np.full((len(indents), len(columns)), GAP, np.uint8)
+    grid[(indents[:, None] <= columns) & (columns < ends[:, None])] = strings.values
+    return np.ascontiguousarray(grid.T[::-1])
+
+
+def write_index(file: BinaryIO, columns: Iterable[np.ndarray], count: int, max_prefix: int) -> None:
+    """Insert the columns of ``count`` strings. Common prefixes are counted up to ``max_prefix``."""
+    strings, lcp = np.arange(count), np.zeros(count + 1, np.min_scalar_type(max_prefix))
+    for column in columns:
+        bwt = column.take(strings)
+        # The k-th of the symbols, in stable order, starts the k-th of the longer suffixes.
+        rows = bwt.argsort(kind="stable")
+        symbols, strings = bwt.take(rows), strings.take(rows)
+        # New neighbors with one symbol share it, and all that the rows between them shared.
+        shared = np.minimum(np.minimum.reduceat(lcp, rows + 1)[:-1], max_prefix - 1) + 1
+        lcp[1:-1] = shared * ((symbols[1:] == symbols[:-1]) & (symbols[1:] != GAP))
+        file.write(bwt.tobytes() + lcp.tobytes())
+
+
+def read_index(file: BinaryIO, count: int, max_prefix: int) -> Iterator[Segment]:
+    """Each segment, last column first. The transform leads each string from one to the next."""
+    strings, kind = np.arange(count), np.min_scalar_type(max_prefix)
+    while stored := file.read(count + (count + 1) * kind.itemsize):
+        strings = strings.take(np.frombuffer(stored, np.uint8, count).argsort(kind="stable"))
+        yield Segment(strings, np.frombuffer(stored, kind, count + 1, count))

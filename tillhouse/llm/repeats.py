@@ -1,21 +1,22 @@
 """Remove every byte of a long string that the corpus has more than once.
 
 A *window* is the ``span`` bytes from one position. Whether it repeats is read from the common
-prefixes of a collection Burrows-Wheeler transform. One transform of the whole corpus would take a
-pass over the corpus for every column, so the windows are first dealt into small collections:
+prefixes of a collection Burrows-Wheeler transform. One transform of the whole corpus would take as
+many rounds as its longest text has bytes, so the windows are first dealt into small collections:
 
 1. A window's *anchor* is a stretch of it that is chosen by content alone (its minimizer), so equal
    windows have equal anchors. Consecutive windows with one anchor form a *fragment*.
 2. Equal fragments are counted before they are shuffled, and one stands for all. A fragment whose
    anchor occurs nowhere else can have no repeat and is not fetched.
 3. The fragments of a crowded anchor are cut again with longer anchors, until no group is large.
-4. Groups are indexed by ``collection_bwt``. A window is unique if its fragment has one copy and
-   neither neighbor in suffix order shares ``span`` bytes with it.
+4. Whole groups are lined up on their anchors and indexed by ``collection_bwt``. A window is unique
+   if its fragment has one copy and neither neighbor in suffix order shares ``span`` bytes with it.
 
 Only unique windows are sent back to their documents, so no step joins on a repeated string.
 Fragments count as equal if the 64-bit hashes of both their anchors and their bytes are.
 """
 
+import uuid
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -34,32 +35,28 @@ from tillhouse.llm.arrays import (
     slabs,
     whole_groups,
 )
-from tillhouse.llm.collection_bwt import FileSpool, Spool, build_indexes
+from tillhouse.llm.collection_bwt import aligned_columns, read_index, write_index
 from tillhouse.llm.corpus import documents, only
 from tillhouse.operators.joins import join_on_keys
 from tillhouse.operators.stack import union_all
 from tillhouse.session import checkpointed
 from tillhouse.sources.filesystems import FileSystems
 from tillhouse.sources.folders import Folders
-from tillhouse.sources.store import Store
-from tillhouse.sources.warehouse import working_tables
+from tillhouse.sources.warehouse import Warehouse, working_tables
 
 SPAN_BYTES = 200
 MAX_GROUP_FRAGMENTS = 2048
-COLLECTION_BYTES = 1 << 18
 
 # A long text is cut into fragments in stretches of this many windows, counted from its own start.
 _STRETCH = 1 << 17
 _POSITION = np.uint64((1 << 24) - 1)
+_FILE_BUFFER = 1 << 20
 _RUN = ["doc_id", "start", "windows"]
 _RUN_TYPES = "doc_id long, start long, windows long"
 
 
 def remove_repeated_spans(
-    docs: DataFrame,
-    span: int = SPAN_BYTES,
-    max_group: int = MAX_GROUP_FRAGMENTS,
-    external: bool = True,
+    docs: DataFrame, span: int = SPAN_BYTES, max_group: int = MAX_GROUP_FRAGMENTS
 ) -> DataFrame:
     """Each document's ``n_bytes``, removed ``spans``, ``kept_bytes`` and remaining ``text``.
 
@@ -68,19 +65,15 @@ def remove_repeated_spans(
     ``spans`` are the maximal removed runs, each with a ``start`` and a ``stop``. ``text`` is
     ``kept_bytes`` without the halves of characters that a cut leaves behind.
 
-    An anchor with more than ``max_group`` different fragments is split. The rounds of the index
-    pass through files in the shared folder, or stay in memory if ``external`` is false, which is
-    better where that folder is slow. Neither changes the result.
+    An anchor with more than ``max_group`` different fragments is split, with the same result.
 
     A null text is empty, and a text under ``span`` bytes loses nothing. Texts of any length are
     searched whole. Null and repeated ids and extra columns are read as ``corpus.documents`` says,
     and no rows give no rows.
     """
-    spark, docs = docs.sparkSession, documents(docs)
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("data"))
-    with working_tables(spark) as scratch:
-        files = FileSpool(FileSystems(spark), Folders(spark).qualified(scratch.location))
-        runs = _unique_runs(texts, span, max_group, files if external else list, scratch)
+    texts = documents(docs).select("doc_id", F.col("text").cast("binary").alias("data"))
+    with working_tables(docs.sparkSession) as scratch:
+        runs = _unique_runs(texts, span, max_group, scratch)
         begins, ends = F.collect_list("start"), F.collect_list(F.col("start") + F.col("windows"))
         unique = checkpointed(
             runs.repartition("doc_id")
@@ -93,9 +86,7 @@ def remove_repeated_spans(
     return _cut_out(_with_spans(texts.join(unique, "doc_id", "left"), span))
 
 
-def _unique_runs(
-    texts: DataFrame, span: int, max_group: int, spool: Spool, scratch: Store
-) -> DataFrame:
+def _unique_runs(texts: DataFrame, span: int, max_group: int, scratch: Warehouse) -> DataFrame:
     """Runs of ``windows`` from ``start`` that cover exactly the windows that occur once."""
     lone, groups = [], []
     sources = texts.withColumns({"start": F.lit(0), "copies": F.lit(1)})
@@ -112,7 +103,7 @@ def _unique_runs(
         if crowded.isEmpty():
             break
         sources = crowded.repartition("doc_id", "start")
-    return union_all([*lone, _unique_by_index(union_all(groups), span, spool)])
+    return union_all([*lone, _unique_by_index(union_all(groups), span, scratch.location)])
 
 
 def _anchor_lengths(span: int) -> list[int]:
@@ -124,6 +115,8 @@ def _anchor_lengths(span: int) -> list[int]:
 
 
 def _fragments(sources: DataFrame, span: int, anchor: int, with_data: bool) -> DataFrame:
+    """Cut each row's ``data`` into fragments. ``lead`` counts the bytes before the anchor."""
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in slabs(batches, "data", _STRETCH):
             data, bounds = Ragged.of_bytes(slab["data"])
@@ -142,6 +135,7 @@ def _fragments(sources: DataFrame, span: int, anchor: int, with_data: bool) -> D
                         "doc_id": source["doc_id"],
                         "start": source["start"].to_numpy() + (starts - origins[owners] + skipped),
                         "windows": counts,
+                        "lead": anchors - starts,
                         "copies": source["copies"].cast(pa.int64()),
                         "anchor": _hashes(_slices(joined, anchors, anchor)),
                         "digest": _hashes(pieces),
@@ -149,7 +143,8 @@ def _fragments(sources: DataFrame, span: int, anchor: int, with_data: bool) -> D
                     | ({"data": pieces} if with_data else {})
                 )
 
-    columns = f"{_RUN_TYPES}, copies long, anchor long, digest long" + ", data binary" * with_data
+    columns = f"{_RUN_TYPES}, lead long, copies long, anchor long, digest long"
+    columns += ", data binary" if with_data else ""
     return sources.select("doc_id", "start", "copies", "data").mapInArrow(cut, columns)
 
 
@@ -182,7 +177,7 @@ def _hashes(pieces: list[bytes]) -> np.ndarray:
 
 def _distinct(fragments: DataFrame) -> DataFrame:
     """Any one of equal fragments. Which one never shows, since none of its windows is unique."""
-    kept = [name for name in (*_RUN, "data") if name in fragments.columns]
+    kept = [name for name in (*_RUN, "lead", "data") if name in fragments.columns]
     return (
         fragments.groupBy("anchor", "digest")
         .agg(F.sum("copies").alias("copies"), *[F.first(name).alias(name) for name in kept])
@@ -201,7 +196,7 @@ def _with_group_size(fragments: DataFrame) -> DataFrame:
     return sized.withColumn("anchor", F.when(F.col("group_size").isNotNull(), F.col("anchor")))
 
 
-def _with_data(fragments: DataFrame, texts: DataFrame, span: int, scratch: Store) -> DataFrame:
+def _with_data(fragments: DataFrame, texts: DataFrame, span: int, scratch: Warehouse) -> DataFrame:
     """Fetch the bytes of fragments from their documents."""
     wanted = fragments.groupBy("doc_id").agg(F.collect_list(F.struct("*")).alias("wanted"))
     wanted = scratch.keep("wanted", wanted)
@@ -209,46 +204,57 @@ def _with_data(fragments: DataFrame, texts: DataFrame, span: int, scratch: Store
     def fetched(one: Column) -> Column:
         return one.withField("data", F.substring("data", one.start + 1, one.windows + span - 1))
 
-    return only(texts, wanted).join(wanted, "doc_id").select(F.inline(F.transform("wanted", fetched)))
+    holders = only(texts, wanted).join(wanted, "doc_id")
+    return holders.select(F.inline(F.transform("wanted", fetched)))
+
 
+def _unique_by_index(fragments: DataFrame, span: int, folder: str) -> DataFrame:
+    """Index each batch of whole groups in a file of its own, and read off the unique windows."""
+    spark = fragments.sparkSession
+    filesystems, folder = FileSystems(spark), Folders(spark).qualified(folder)
 
-def _unique_by_index(fragments: DataFrame, span: int, spool: Spool) -> DataFrame:
-    """Index whole groups in collections of about equal size, and read off the unique windows."""
+    def longest_repeats(columns: np.ndarray, count: int) -> np.ndarray:
+        filesystem, path = filesystems.locate(f"{folder}/index-{uuid.uuid4().hex}")
+        with filesystem.open_output_stream(path, None, _FILE_BUFFER) as file:
+            write_index(file, columns, count, span)
+        with filesystem.open_input_stream(path, None, _FILE_BUFFER) as file:
+            longest = [segment.longest_repeats() for segment in read_index(file, count, span)]
+        filesystem.delete_file(path)
+        return np.stack(longest[::-1]).T
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "anchor"):
-            data, bounds = Ragged.of_bytes(table["data"].combine_chunks())
-            groups = run_starts(table["anchor"].to_numpy())
-            cuts = [*pairwise([*groups[run_starts(bounds[groups] // COLLECTION_BYTES)], len(table)])]
-            collections = [
-                Ragged(data[bounds[a] : bounds[b]], bounds[a : b + 1] - bounds[a]) for a, b in cuts
-            ]
-            for index, (a, b) in zip(build_indexes(collections, span, spool), cuts):
-                doc_ids, starts, windows, copies = (
-                    table[name][a:b].to_numpy() for name in (*_RUN, "copies")
-                )
-                is_unique = index.longest_repeats() < span
-                is_unique &= np.arange(is_unique.shape[1]) < (windows * (copies == 1))[:, None]
-                rows, edges = np.nonzero(np.diff(is_unique, prepend=False, append=False))
-                rows, first, after = rows[::2], edges[::2], edges[1::2]
-                yield pa.record_batch([doc_ids[rows], starts[rows] + first, after - first], _RUN)
+            doc_ids, starts, windows, leads, copies = (
+                table[name].to_numpy() for name in (*_RUN, "lead", "copies")
+            )
+            indents = leads.max() - leads
+            columns = aligned_columns(Ragged.of_bytes(table["data"].combine_chunks()), indents)
+            is_unique = longest_repeats(columns, len(table))[:, : leads.max() + 1] < span
+            window = np.arange(is_unique.shape[1]) - indents[:, None]
+            is_unique &= (window >= 0) & (window < (windows * (copies == 1))[:, None])
+            rows, edges = np.nonzero(np.diff(is_unique, prepend=False, append=False))
+            rows, first, after = rows[::2], edges[::2], edges[1::2]
+            runs = [doc_ids[rows], starts[rows] + first - indents[rows], after - first]
+            yield pa.record_batch(runs, _RUN)
 
     grouped = fragments.drop("group_size").repartition("anchor").sortWithinPartitions("anchor")
     return grouped.mapInArrow(search, _RUN_TYPES)
 
 
 def _with_spans(docs: DataFrame, span: int) -> DataFrame:
-    """The gaps between runs of unique windows, widened to their bytes and merged where they meet."""
+    """The gaps between runs of unique windows, widened to bytes and merged where they meet."""
     n_bytes = F.length("data").cast("long")
-    begins = F.array_append(F.coalesce("begins", F.array()), F.greatest(n_bytes - span + 1, F.lit(0)))
+    n_windows = F.greatest(n_bytes - span + 1, F.lit(0))
+    begins = F.array_append(F.coalesce("begins", F.array()), n_windows)
     ends = F.array_append(F.coalesce("ends", F.array()), F.lit(0).cast("long"))
+    widened = F.transform(F.array_except(begins, ends), lambda window: window + span - 1)
     starts, stops = F.col("starts"), F.col("stops")
     opening = F.filter(starts, lambda start, at: (at == 0) | (start > F.get(stops, at - 1)))
     closing = F.filter(stops, lambda stop, at: stop < F.coalesce(F.get(starts, at + 1), stop + 1))
     return docs.select(
         "*",
         F.sort_array(F.array_except(ends, begins)).alias("starts"),
-        F.transform(F.sort_array(F.array_except(begins, ends)), lambda w: w + span - 1).alias("stops"),
+        F.sort_array(widened).alias("stops"),
     ).select(
         "doc_id",
         "data",
