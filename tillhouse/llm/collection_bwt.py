@@ -3,12 +3,12 @@
 The method is that of Bauer, Cox and Rosone, "Lightweight Algorithms for Constructing and Inverting
 the BWT of String Collections" (2013), with the common prefixes of Cox et al., "Lightweight LCP
 Construction for Very Large Collections of Strings" (2016). No suffix is ever sorted or compared.
-Each round inserts one more symbol of every string, last column first, and the rank of that symbol
+Each step inserts one more symbol of every string, last column first, and the rank of that symbol
 in the transform so far says where the longer suffix belongs.
 
 The strings are aligned, and a symbol is a byte together with its column, as in Durbin's positional
-transform (2014). The suffixes that a round inserts therefore sort next to each other, into one
-*segment*, and the round appends that to the index file instead of rewriting the file. The file is
+transform (2014). The suffixes that a step inserts therefore sort next to each other, into one
+*segment*, and the step appends that to the index file instead of rewriting the file. The file is
 written and read front to back, with one segment in memory.
 """
 

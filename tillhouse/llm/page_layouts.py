@@ -1,8 +1,8 @@
 """Labelled pages in common web layouts, to train an extractor where nobody has labelled any.
 
 The pages are made up, with filler for text, since no feature reads the words. What varies is what
-varies on the web: semantic tags, telling names or neither; furniture inside the article; comments
-that outweigh it; articles of one word or none.
+varies on the web: semantic tags, telling or vague names, tables; furniture inside the article;
+comments that outweigh it; articles of one word or none.
 """
 
 from random import Random
@@ -28,6 +28,8 @@ _PARTS = {
     "comment": ("article", "comment comment-body reply response review feedback message item"),
     "footer": ("footer", "footer site-footer foot colophon copyright legal bottom"),
 }
+# Names that some sites give to any part at all.
+_VAGUE_NAMES = "box block content text item wrap section panel module card body inner".split()
 
 
 def practice_pages(count: int, seed: int = 0) -> list[str]:
@@ -41,8 +43,10 @@ class _Site:
     def __init__(self, random: Random):
         self._random = random
         self._semantic, self._named = random.choice(
-            [(1, 0), (1, 0.3), (0.8, 1), (0.5, 0.7), (0, 1), (0, 1), (0, 0.6), (0, 0)]
+            [(1, 0), (1, 0.3), (0.8, 1), (0.5, 0.7), (0, 1), (0, 1), (0, 0.6), *[(0, 0)] * 3]
         )
+        is_unmarked = not (self._semantic or self._named)
+        self._habit = random.choice(["bare", "vague", "tables"]) if is_unmarked else "bare"
         self._paragraph_tag = random.choice(["p"] * 8 + ["div", ""])
         self._paragraph_words = random.choice([4, 15, 30, 40, 50, 80])
 
@@ -133,10 +137,10 @@ class _Site:
             text = self._several(1, lambda: self._paragraph(length))
             return opening + author.format(name(2)) + text + closing
 
+        if self._named == 1 and self._chance(0.15):
+            return self._several(4, comment)
         listed = f"<ol>{self._several(4, lambda: f'<li>{comment()}</li>')}</ol>"
         entries = listed if self._chance(0.25) else self._several(4, comment)
-        if self._named == 1 and self._chance(0.15):
-            return f'<div {LABEL}="no">{entries}</div>' if entries is listed else entries
         return self._part("comments", self._caption() + entries + self._some(self._form, share=0.3))
 
     def _footer(self) -> str:
@@ -150,6 +154,10 @@ class _Site:
         if self._chance(max(self._named, self._semantic * has_no_tag)):
             name = self._random.choice(names.split())
             name += self._random.choice([""] * 6 + [" box", " block", " col", " inner", " section"])
+        elif self._habit == "vague":
+            name = self._random.choice(_VAGUE_NAMES)
+        elif self._habit == "tables":
+            return f'<table {LABEL}="{label}"><tr><td>{content}</td></tr></table>'
         else:
             name = "".join(self._random.choices("bcdfghjkqvwxz", k=self._random.choice([0, 0, 4])))
         return f'<{tag} class="{name}" {LABEL}="{label}">{content}</{tag}>'

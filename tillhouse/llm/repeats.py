@@ -2,7 +2,7 @@
 
 A *window* is the ``span`` bytes from one position. Whether it repeats is read from the common
 prefixes of a collection Burrows-Wheeler transform. One transform of the whole corpus would take as
-many rounds as its longest text has bytes, so the windows are first dealt into small collections:
+many steps as its longest text has bytes, so the windows are first dealt into small collections:
 
 1. A window's *anchor* is a stretch of it that is chosen by content alone (its minimizer), so equal
    windows have equal anchors. Consecutive windows with one anchor form a *fragment*.
@@ -31,6 +31,7 @@ from tillhouse.llm.arrays import (
     Ragged,
     count_up,
     eight_bytes,
+    least_in_windows,
     run_starts,
     slabs,
     whole_groups,
@@ -49,7 +50,6 @@ MAX_GROUP_FRAGMENTS = 2048
 
 # A long text is cut into fragments in stretches of this many windows, counted from its own start.
 _STRETCH = 1 << 17
-_POSITION = np.uint64((1 << 24) - 1)
 _FILE_BUFFER = 1 << 20
 _RUN = ["doc_id", "start", "windows"]
 _RUN_TYPES = "doc_id long, start long, windows long"
@@ -150,17 +150,8 @@ def _fragments(sources: DataFrame, span: int, anchor: int, with_data: bool) -> D
 
 def _anchored_runs(data: bytes, ends: np.ndarray, span: int, anchor: int) -> tuple[np.ndarray, ...]:
     """The first window, number of windows and anchor position of each fragment of some texts."""
-    least = eight_bytes(data) << 8 * max(0, 8 - anchor)
-    least ^= least >> 32
-    least *= GOLDEN
-    least &= ~_POSITION
-    least |= np.arange(len(data), dtype=np.uint64)
-    reach, choices = 1, span - anchor + 1
-    while reach < choices:
-        step = min(reach, choices - reach)
-        least, reach = np.minimum(least[:-step], least[step:]), reach + step
-
-    chosen = np.pad((least & _POSITION).view(np.int64), (0, choices - 1))
+    heads, choices = eight_bytes(data) << 8 * max(0, 8 - anchor), span - anchor + 1
+    chosen = np.pad(least_in_windows((heads ^ (heads >> 32)) * GOLDEN, choices), (0, choices - 1))
     chosen[count_up(np.full(len(ends), span - 1), ends - span + 1)] = -1
     starts = run_starts(chosen)
     whole = chosen[starts] >= 0
