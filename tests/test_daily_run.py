@@ -125,8 +125,13 @@ def test_an_incremental_run_ends_equal_to_a_rebuild(spark, locations, lake):
         assert_same_rows(warehouse.snapshot(table), star.current(table))
 
 
-def test_a_correction_through_the_batch_commands(tillhouse, lake, warehouse):
-    tillhouse("daily-run --lake LAKE --staging HOUSE --weather recorded --run-time 2024-05-15")
+def test_a_correction_through_the_batch_commands(spark, tillhouse, lake, warehouse):
+    def exported():
+        return spark.read.parquet(f"{Path(lake.drop).parent}/fact_sales_weather").select(*SHOWN)
+
+    options = "--weather recorded --run-time 2024-05-15 --export-to LAKE"
+    tillhouse(f"daily-run --lake LAKE --staging HOUSE {options}")
+    assert_same_rows(exported(), [("Oslo", "Coats", 9.0, Decimal("15.50"), 3)])
     lines = "A,1,1,7,2024-05-14 10:00:00,1,10.00\nA,2,1,7,2024-05-14 10:00:00,4,11.00\n"
     put_file(lake.drop, "transactions_1.csv", LINES_HEADER + lines)
     tillhouse("land --lake LAKE --run-time 2024-05-16")
@@ -139,6 +144,8 @@ def test_a_correction_through_the_batch_commands(tillhouse, lake, warehouse):
     tillhouse("publish-fact --staging HOUSE --grain day --from-snapshots")
     for table in ("fact_sales_weather", "fact_sales_weather_daily"):
         assert_same_rows(warehouse.read(table).select(*SHOWN), [("Oslo", "Coats", 9.0, 21, 5)])
+    tillhouse("export-fact --staging HOUSE --output LAKE")
+    assert_same_rows(exported(), [("Oslo", "Coats", 9.0, 21, 5)])
 
     tillhouse("purge --staging HOUSE")
     tillhouse("compact --staging HOUSE")

@@ -118,3 +118,8 @@ def test_a_sample_depends_only_on_the_id_and_the_seed(spark, tmp_path):
     first = chosen(range(100), seed=1)
     assert chosen(range(199, -1, -1), seed=1) & set(range(100)) == first
     assert chosen(range(100), seed=2) != first
+
+
+def test_a_share_below_the_sketchs_error_is_refused(spark, locations):
+    with pytest.raises(ValueError, match="lost in the sketch's error"):
+        estimates.approx_dominant_ids(spark, locations["empty"], min_share=0.00001)

@@ -67,6 +67,7 @@ _OPTIONS = {
     "--last": dict(type=date.fromisoformat, default=LAST_DAY),
     "--input": dict(required=True, help="a folder of transactions_*.csv files"),
     "--output": dict(required=True, help="the folder to write to"),
+    "--export-to": dict(help="a folder that also gets the fact, as plain Parquet"),
     "--interval": dict(help="keep running and look this often, such as '1 minute'"),
     "name": dict(choices=sorted(REPORTS), metavar="name", help="one of: %(choices)s"),
 }
@@ -151,7 +152,7 @@ def command(*options: str) -> Callable[[Command], Command]:
     return register
 
 
-@command(*_LAKE, *_STORES, "--contracts", "--incremental", *_WEATHER, *_RUN)
+@command(*_LAKE, *_STORES, "--contracts", "--incremental", "--export-to", *_WEATHER, *_RUN)
 def daily_run(job: Job) -> None:
     """Land, clean and load dropped files, fetch weather and rebuild the fact."""
     daily.run_daily(
@@ -163,6 +164,7 @@ def daily_run(job: Job) -> None:
         job.contracts,
         job.options.time_zone,
         job.options.incremental,
+        PlainTables(job.spark, job.options.export_to) if job.options.export_to else None,
     )
 
 
@@ -244,6 +246,12 @@ def publish_fact(job: Job) -> None:
     serving.publish_fact(job.star, job.serving, job.options.grain)
 
 
+@command(*_STORES, "--grain", "--output")
+def export_fact(job: Job) -> None:
+    """Copy the stored fact to a plain Parquet folder, for other tools."""
+    serving.export_fact(job.serving, PlainTables(job.spark, job.options.output), job.options.grain)
+
+
 @command(*_STORES, "--from-snapshots")
 def publish_details(job: Job) -> None:
     """Replace the wide table of invoice lines in full."""

@@ -14,10 +14,10 @@ from tillhouse.session import checkpointed
 
 _BANDS = ["temperature_band", "rain_band"]
 
-NO_CONTROL = "its shelves never sold without a campaign"
+NO_CONTROL = "its shelves never sold without a campaign around that time"
 
 
-def campaign_uplift(spark: SparkSession, source: Source) -> DataFrame:
+def campaign_uplift(spark: SparkSession, source: Source, reach_days: int = 365) -> DataFrame:
     """Estimate each campaign's extra units, net of weather, weekday and season.
 
     A *shelf* is a category and sub-category. A Poisson model learns the units of the shelf days
@@ -26,9 +26,9 @@ def campaign_uplift(spark: SparkSession, source: Source) -> DataFrame:
     of the weeks around it. For the covered days the model gives ``expected_units``, and
     ``extra_units`` is what sold beyond them.
 
-    A shelf that never sold without a campaign has nothing to be compared with. Its units are
-    ``unmeasured_units`` and count in no other figure. A campaign with only such shelves has null
-    estimates, and ``no_estimate`` says why.
+    A shelf day has nothing to be compared with unless the shelf also sold without a campaign within
+    ``reach_days``. Its units are then ``unmeasured_units`` and count in no other figure. A campaign
+    with only such days has null estimates, and ``no_estimate`` says why.
 
     Overlapping campaigns share a shelf day in proportion to their discounts, or equally if none is
     positive, so the figures add up. ``standard_error`` joins the chance variation of the covered
@@ -41,12 +41,14 @@ def campaign_uplift(spark: SparkSession, source: Source) -> DataFrame:
     cells = _shelf_days_by_weather(star)
     shares = _campaign_shares(cells, campaigns)
     promoted = shares.select(*SHELF_DAY, F.lit(True).alias("promoted")).distinct()
+    same_shelf = Window.partitionBy(*SHELF).orderBy(F.unix_date("sale_day"))
+    within_reach = same_shelf.rangeBetween(-reach_days, reach_days)
     is_control = ~F.col("promoted") & (F.col("count") > 0)
     cells = checkpointed(
         join_on_keys(cells, promoted, SHELF_DAY, "left")
         .fillna(False, ["promoted"])
         .withColumn("factors", _conditions())
-        .withColumn("measured", F.some(is_control).over(Window.partitionBy(*SHELF)))
+        .withColumn("measured", F.some(is_control).over(within_reach))
     )
 
     model = RateModel(cells.where("measured and not promoted"), trend=_weeks(cells))
@@ -82,12 +84,10 @@ def campaign_uplift(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _weeks(cells: DataFrame) -> list[str]:
-    """The level of every week from the first sale to the last."""
-    week = F.trunc("sale_day", "week")
-    mondays = F.sequence(F.min(week), F.max(week), F.make_interval(weeks=F.lit(1)))
-    levels = F.transform(mondays, lambda monday: factors(week=monday)[0])
-    return cells.agg(levels).first()[0] or []
+def _weeks(cells: DataFrame) -> dict[str, float]:
+    """The level of each week with trade, and its time in weeks."""
+    monday = F.trunc("sale_day", "week")
+    return dict(cells.select(factors(week=monday)[0], F.unix_date(monday) / 7).distinct().collect())
 
 
 def _dispersion(controls: DataFrame) -> float:

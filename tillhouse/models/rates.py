@@ -4,7 +4,7 @@ Each Newton step is one grouped sum over the pairs of levels that occur together
 reach this process, so there is no limit on the number of levels, and no count is altered.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -72,14 +72,14 @@ class _Matrix(NamedTuple):
 class RateModel:
     """Explains ``count`` as ``exposure`` times one learned multiplier for each of ``factors``.
 
-    ``trend`` lists the levels of consecutive periods. Their logarithms are taken for a random walk
-    with drift, so a period without data lies on the line between its neighbors, or continues it.
+    ``trend`` gives the time of each level that is a period. Their logarithms are taken for a random
+    walk with drift, so a period without data lies on the line through its neighbors.
 
     Rows with equal factors are pooled before the fit. For a Poisson model that changes no
     estimate, and the iterations then run over the combinations of levels and not over the data.
     """
 
-    def __init__(self, observations: DataFrame, trend: Sequence[str] = ()):
+    def __init__(self, observations: DataFrame, trend: Mapping[str, float] | None = None):
         pooled = checkpointed(
             observations.where(F.col("exposure") > 0)
             .groupBy("factors")
@@ -89,8 +89,10 @@ class RateModel:
         if not self._mean_rate:
             return
         seen = pooled.select(F.explode("factors")).distinct().toArrow()[0].to_pylist()
-        self._names = ["overall", "drift", *trend, *sorted(set(seen) - set(trend))]
-        self._trend = _DRIFT + 1 + np.arange(len(trend))
+        periods = sorted(trend, key=trend.get) if trend else []
+        self._names = ["overall", "drift", *periods, *sorted(set(seen) - set(periods))]
+        self._trend = _DRIFT + 1 + np.arange(len(periods))
+        self._times = np.array([trend[period] for period in periods], float)
         self._fit(checkpointed(self._with_levels(pooled)))
 
     def with_expected(self, rows: DataFrame) -> DataFrame:
@@ -154,22 +156,22 @@ class RateModel:
         slope = np.bincount(rows[own], slope[own], len(effects))
         return loss[own & (rows == _OVERALL)].sum(), slope, _Matrix(rows, columns, curvature)
 
-    def _prior(self, step_spread: float) -> _Matrix:
+    def _prior(self, spread: float) -> _Matrix:
         """The curvature of the penalties on each multiplier, and on each step less the drift."""
         free = np.setdiff1d(np.arange(len(self._names)), self._trend)
         later, earlier = self._trend[1:], self._trend[:-1]
         steps = np.stack([later, earlier, np.full_like(later, _DRIFT)], axis=1)
-        signs = np.tile(np.outer([1, -1, -1], [1, -1, -1]).ravel(), len(steps))
-        walk = _Matrix(steps.repeat(3), np.tile(steps, 3).ravel(), signs / step_spread**2)
+        weights = [np.outer([1, -1, -gap], [1, -1, -gap]) / gap for gap in np.diff(self._times)]
+        walk = _Matrix(steps.repeat(3), np.tile(steps, 3).ravel(), np.ravel(weights) / spread**2)
         return walk.plus(_Matrix(free, free, np.full(len(free), LEVEL_SPREAD**-2)))
 
     def _fitted_step_spread(self) -> float:
         """How far the periods that have data stray from the drift, in one step."""
-        known = np.intersect1d(self._trend, self._curvature.rows)
-        if len(known) < 3:
+        known = np.isin(self._trend, self._curvature.rows)
+        if len(gaps := np.diff(self._times[known])) < 2:
             return STEP_SPREAD
-        strays = np.diff(self._effects[known]) - np.diff(known) * self._effects[_DRIFT]
-        return np.sqrt(np.sum(strays**2 / np.diff(known)) / (len(known) - 2) + 1e-9)
+        strays = np.diff(self._effects[self._trend[known]]) - gaps * self._effects[_DRIFT]
+        return np.sqrt(np.sum(strays**2 / gaps) / (len(gaps) - 1) + 1e-9)
 
     def _usual(self) -> Column:
         return F.col("exposure") * self._mean_rate

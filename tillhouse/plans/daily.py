@@ -11,7 +11,7 @@ from tillhouse.plans.cleaning import clean_raw_files
 from tillhouse.plans.landing import land_files
 from tillhouse.plans.loading import load_batches
 from tillhouse.plans.refresh import refresh_fact
-from tillhouse.plans.serving import publish_fact
+from tillhouse.plans.serving import export_fact, publish_fact
 from tillhouse.plans.snapshots import merge_into_snapshot, rebuild_snapshots
 from tillhouse.plans.star import Star
 from tillhouse.plans.weather import fetch_missing_weather
@@ -19,6 +19,7 @@ from tillhouse.run import STAMP_FORMAT, Run
 from tillhouse.session import run_concurrently
 from tillhouse.sources.folders import Folders
 from tillhouse.sources.lake import Lake
+from tillhouse.sources.plain import PlainTables
 from tillhouse.sources.store import Store, empty_table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.sources.weather import WeatherSource
@@ -37,12 +38,13 @@ def run_daily(
     contracts: Sequence[TableContract] = DELIVERED_TABLES,
     time_zone: str = DEFAULT_TIME_ZONE,
     incremental: bool = False,
+    outside: PlainTables | None = None,
 ) -> list[str]:
     """Run every stage in order, and return the names of those that had to be run.
 
     A finished stage leaves a marker, so a restart with the same run time skips it. A stage that
     stopped half way is run again, and each is built to load nothing twice. The snapshots are
-    published next to the fact, for reports to read.
+    published next to the fact, for reports to read. The fact is also copied ``outside``, if given.
 
     An ``incremental`` run applies only what was loaded since the last finished run to the
     weather, the snapshots and the fact, with the same result. Once history is large that is far
@@ -73,6 +75,8 @@ def run_daily(
         stages["weather"] = lambda: fetch_missing_weather(staging, weather, run, time_zone, since)
         stages["snapshots"] = lambda: _update_snapshots(contracts, staging, serving, since)
         stages["fact"] = lambda: refresh_fact(staging, serving, since)
+    if outside:
+        stages["export"] = lambda: export_fact(serving, outside)
 
     return _run_unfinished(stages, folders, f"{lake.progress}/{run.stamp}")
 

@@ -9,6 +9,7 @@ from tillhouse.contracts.retail import CUSTOMERS, EMPLOYEES
 from tillhouse.functions.dates import date_key
 from tillhouse.operators.joins import join_on_keys
 from tillhouse.plans.star import DAY_WEATHER, Star
+from tillhouse.sources.plain import PlainTables
 from tillhouse.sources.store import Store
 from tillhouse.sources.warehouse import Warehouse
 
@@ -104,6 +105,11 @@ def publish_fact(star: Star, serving: Store, grain: Grain = "time") -> DataFrame
     return serving.keep(FACT_TABLES[grain], sales_fact(star, grain), by_month="weather_date")
 
 
+def export_fact(serving: Store, outside: PlainTables, grain: Grain = "time") -> None:
+    """Copy the stored fact to the one path where tools without this library read it."""
+    outside.keep(FACT_TABLES[grain], serving.read(FACT_TABLES[grain]))
+
+
 def publish_details(star: Star, serving: Store) -> DataFrame:
     """Replace the table of sale details in full, and return it as stored."""
     return serving.keep(DETAIL_TABLE, sale_details(star))

@@ -267,7 +267,9 @@ class Warehouse(Store):
         parts_with: Column | None = None,
     ) -> DataFrame:
         markers = self._markers(name)
-        parts = [self._base.read(name, schema, months)] if self._inherits(name, markers) else []
+        parts = []
+        if self._inherits(name, markers):
+            parts.append(self._base._read(name, schema, months=months, parts_with=parts_with))
         for path in self._data_paths(name, markers):
             if path.endswith(".parquet"):
                 part = self.spark.read.load(escape_glob(path), "parquet", schema)
