@@ -28,7 +28,7 @@ from tillhouse.operators.versions import latest_per_key, typed_column, typed_col
 from tillhouse.run import TRIAL_RUN, Run
 from tillhouse.session import checkpointed
 from tillhouse.sources.store import Store
-from tillhouse.sources.warehouse import Warehouse, working_tables
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.sources.weather import (
     OK,
     RECORDED_RESPONSES,
@@ -183,15 +183,14 @@ def backfill_weather(
     cache = WeatherCache(store)
     requests = checkpointed(cache.next_requests(cache.missing(), OK, UNAVAILABLE))
     requests, passes = with_request(requests, time_zone), 0
-    with working_tables(store.spark) as working:
-        while (still_open := requests.count()) and passes != max_passes:
-            if passes:
-                source.rest(passes)
-            log.info("Asking for the weather of %d place-days.", still_open)
-            answers = working.keep("answers", source.ask(requests))
-            cache.log(answers, run)
-            failed = answers.where(~F.col("outcome").isin(OK, UNAVAILABLE)).select(requests.columns)
-            requests, passes = failed.withColumn("attempt", F.col("attempt") + 1), passes + 1
+    while (still_open := requests.count()) and passes != max_passes:
+        if passes:
+            source.rest(passes)
+        log.info("Asking for the weather of %d place-days.", still_open)
+        answers = checkpointed(source.ask(requests))
+        cache.log(answers, run)
+        failed = answers.where(~F.col("outcome").isin(OK, UNAVAILABLE)).select(requests.columns)
+        requests, passes = failed.withColumn("attempt", F.col("attempt") + 1), passes + 1
     cache.fill_from_log(run)
     if still_open:
         log.warning("%d place-days are still open after %d passes.", still_open, passes)

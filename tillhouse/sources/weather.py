@@ -8,10 +8,11 @@ import urllib.request
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,14 +50,18 @@ Response = tuple[int | None, str | None]
 def reduce_answers(answers: DataFrame) -> DataFrame:
     """Replace each ``body`` by its ``outcome`` and, if it is usable, the day's measures."""
     kept = [name for name in answers.columns if name != "body"]
-    answered = F.col("http_status").eqNullSafe(200)
-    hourly = F.col("_hourly")
+    parsed, hourly, results = _reduction()
+    answers = answers.withColumn("_parsed", parsed).withColumn("_hourly", hourly)
+    return answers.select(*kept, *results)
+
+
+@cache
+def _reduction() -> tuple[Column, Column, list[Column]]:
+    """These take a while to build, and a backfill needs them in every pass."""
+    answered, hourly = F.col("http_status").eqNullSafe(200), F.col("_hourly")
     outcome = F.when(~answered, NO_ANSWER).when(hourly.isNull(), BAD_BODY).otherwise(OK)
-    return (
-        answers.withColumn("_parsed", parse_answer(F.when(answered, F.col("body"))))
-        .withColumn("_hourly", usable_series(F.col("_parsed")))
-        .select(*kept, outcome.alias("outcome"), *daily_measures(hourly))
-    )
+    results = [outcome.alias("outcome"), *daily_measures(hourly)]
+    return parse_answer(F.when(answered, F.col("body"))), usable_series(F.col("_parsed")), results
 
 
 class WeatherSource(ABC):
