@@ -2,6 +2,7 @@
 
 import io
 import re
+import threading
 from contextlib import redirect_stdout
 from datetime import datetime
 from unittest import mock
@@ -112,10 +113,11 @@ def test_a_refresh_reads_only_the_touched_loads_and_months(spark, warehouse, tmp
     publish_fact(Star(warehouse), warehouse)
     load(9, "2024-01-08 10:00:00")
 
-    plans, keep = {}, Warehouse.keep
+    plans, keep, printing = {}, Warehouse.keep, threading.Lock()
 
     def noting(store, name, rows):
-        plans[name] = plan_of(rows)
+        with printing:
+            plans[name] = plan_of(rows)
         return keep(store, name, rows)
 
     with mock.patch.object(Warehouse, "keep", noting):

@@ -1,13 +1,14 @@
 """Bring the stored fact up to date without rebuilding it.
 
 One narrow pass over the staged lines finds the fact rows that the new loads touch. After it, only
-those rows' months are read of the fact, and only the loads since their days began of staging.
+those rows' months are read of the fact, and of staging only the loads with their days or invoices.
 The whole fact is read only if a store or a product is described anew.
 
 Each set of affected keys is stored as a working table first. Spark then knows its true size, and
 broadcasts it if it is small enough.
 """
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +20,7 @@ from tillhouse.functions.dates import time_literal
 from tillhouse.functions.weather import round_coordinate
 from tillhouse.operators.changes import DELETED, diff
 from tillhouse.operators.joins import join_on_keys, matching_any, with_match_flag
-from tillhouse.operators.versions import current_rows, typed_column, version_order, with_typed_key
+from tillhouse.operators.versions import current_rows, typed_column, version_order
 from tillhouse.plans.serving import (
     FACT_KEY,
     FACT_TABLES,
@@ -34,9 +35,14 @@ from tillhouse.sources.store import Store
 from tillhouse.sources.warehouse import Warehouse, months_of, working_tables
 
 _FACT = FACT_TABLES["time"]
-_LINE_KEY = TRANSACTIONS.key
+_LINE_KEY = ["trn_invc_id", "line"]
 _SHOWN_OF_STORES = ["str_cntry", "str_city", "str_emply_num", "str_lat", "str_lon"]
-_GROUP_COLUMNS = {"trn_date": "weather_date", "str_id": "store_id", "trn_prd_id": "product_id"}
+_TYPED = {
+    "line": "trn_line",
+    "weather_date": "trn_date",
+    "store_id": "str_id",
+    "product_id": "trn_prd_id",
+}
 
 
 def refresh_fact(staging: Store, serving: Warehouse, since: datetime) -> DataFrame:
@@ -56,26 +62,30 @@ def refresh_fact(staging: Store, serving: Warehouse, since: datetime) -> DataFra
         )
 
         # Totals change where a line has a new version, or its store or product is new.
-        newcomers = [ids.where("is_new").drop("is_new") for ids in (stores, products)]
+        newcomers = _nonempty(ids.where("is_new").drop("is_new") for ids in (stores, products))
         overview = _overview(staging.staged(TRANSACTIONS), lines, *newcomers)
         overview = working.keep("overview", overview)
-        recounted = overview.where("touched is not null").select("touched.*")
-        first_load = _first_load_of_touched_days(overview) or since
-        recent = staging.staged_since(TRANSACTIONS, first_load)
+        touched = overview.where("touched is not null")
+        touched_days = touched.select("sale_day").distinct()
+        recounted, loads = _keep_all(
+            working,
+            recounted=touched.select("touched.*").distinct(),
+            loads=matching_any(overview, touched_days).select("created_at").distinct(),
+        )
+        nearby = _with_typed(_versions_with(staging, loads), _TYPED)
 
         # Elsewhere the stored totals hold, and only their description can change.
-        redescribed = [ids.where("not is_new").drop("is_new") for ids in (stores, products)]
-        redescribed = [ids for ids in redescribed if not ids.isEmpty()]
-        days = store_days.select("sale_day").union(recounted.select(_sale_day()))
-        fact = serving.read(_FACT, months=None if redescribed else months_of(days, "sale_day"))
+        altered = _nonempty(ids.where("not is_new").drop("is_new") for ids in (stores, products))
+        days = store_days.select("sale_day").union(touched_days)
+        fact = serving.read(_FACT, months=None if altered else months_of(days, "sale_day"))
         old, members = _keep_all(
             working,
-            old=matching_any(fact.select("*", _sale_day()), recounted, store_days, *redescribed),
-            members=matching_any(_line_groups(recent), recounted).select(*_LINE_KEY).distinct(),
+            old=matching_any(fact.select("*", _sale_day()), recounted, store_days, *altered),
+            members=matching_any(nearby, recounted).select(_LINE_KEY).distinct(),
         )
 
         kept = join_on_keys(old, recounted, FACT_KEY, "left_anti").select(*FACT_KEY, *FACT_TOTALS)
-        totals = _recount(recent, members, recounted).unionByName(kept)
+        totals = _recount(staging, members, recounted).unionByName(kept)
         covered = old.select(*FACT_KEY).unionByName(recounted).select("store_id", _sale_day())
         new = describe_totals(totals, covered.distinct(), star)
         changes = checkpointed(diff(old.drop("sale_day"), new, FACT_KEY))
@@ -99,9 +109,24 @@ def _keep_all(working: Warehouse, **tables: DataFrame) -> list[DataFrame]:
     return run_concurrently(working.spark, lambda name: working.keep(name, tables[name]), tables)
 
 
+def _nonempty(key_sets: Iterable[DataFrame]) -> list[DataFrame]:
+    return [keys for keys in key_sets if not keys.isEmpty()]
+
+
+def _with_typed(staged: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Add those of the ``_TYPED`` columns that are named. Typing costs more than reading."""
+    wanted = [name for name in names if name in _TYPED]
+    return staged.withColumns({name: typed_column(TRANSACTIONS, _TYPED[name]) for name in wanted})
+
+
+def _versions_with(staging: Store, values: DataFrame) -> DataFrame:
+    """The staged lines that have one of the distinct ``values`` in the column of that name."""
+    return staging.staged_subset(TRANSACTIONS, lambda rows: matching_any(rows, values))
+
+
 def _reloaded_lines(staging: Store, since: datetime) -> DataFrame:
-    late = with_typed_key(staging.staged_since(TRANSACTIONS, since), TRANSACTIONS)
-    return late.select(*_LINE_KEY).distinct()
+    late = staging.staged_since(TRANSACTIONS, since)
+    return _with_typed(late, _LINE_KEY).select(_LINE_KEY).distinct()
 
 
 def _reloaded_ids(
@@ -130,16 +155,11 @@ def _sale_day() -> Column:
 
 
 def _overview(staged: DataFrame, *changed: DataFrame) -> DataFrame:
-    """Each sale day's ``first_load``, split by the fact rows that the changed keys ``touched``."""
-    versions = with_match_flag(_line_groups(staged), "is_changed", *changed)
+    """The sale days that each load holds, and the fact rows that the changed keys ``touched``."""
+    keyed = _with_typed(staged, [name for keys in changed for name in keys.columns])
+    versions = _with_typed(with_match_flag(keyed, "is_changed", *changed), FACT_KEY)
     touched = F.when(F.col("is_changed"), F.struct(*FACT_KEY)).alias("touched")
-    return versions.groupBy(_sale_day(), touched).agg(F.min("created_at").alias("first_load"))
-
-
-def _first_load_of_touched_days(overview: DataFrame) -> datetime | None:
-    """No earlier load holds a line of a touched fact row, or a version that replaces one."""
-    days = overview.groupBy("sale_day").agg(F.min("first_load"), F.count("touched"))
-    return days.toDF("day", "load", "touched").where("touched > 0").agg(F.min("load")).first()[0]
+    return versions.select("created_at", _sale_day(), touched).distinct()
 
 
 def _store_days_with_new_weather(star: Star, since: datetime) -> DataFrame:
@@ -150,19 +170,10 @@ def _store_days_with_new_weather(star: Star, since: datetime) -> DataFrame:
     return fetched.distinct().join(star.stores(), PLACE).select("store_id", "sale_day")
 
 
-def _line_groups(staged: DataFrame) -> DataFrame:
-    """The key of every staged line version, and the fact row that it would count in."""
-    return with_typed_key(staged, TRANSACTIONS).select(
-        *_LINE_KEY,
-        "created_at",
-        *[typed_column(TRANSACTIONS, own).alias(name) for own, name in _GROUP_COLUMNS.items()],
-    )
-
-
-def _recount(staged: DataFrame, members: DataFrame, groups: DataFrame) -> DataFrame:
+def _recount(staging: Store, members: DataFrame, groups: DataFrame) -> DataFrame:
     """The totals of ``groups``, from the current versions of the lines that were ever in one."""
-    staged = staged.withColumn("line", typed_column(TRANSACTIONS, "trn_line"))
-    versions = matching_any(staged, members.withColumnRenamed("trn_line", "line"))
-    needed = [*_GROUP_COLUMNS, "trn_invc_id", "trn_line_ttl", "trn_qty"]
-    lines = current_rows(versions, TRANSACTIONS, needed).withColumnsRenamed(_GROUP_COLUMNS)
-    return sales_totals(matching_any(lines, groups))
+    of_invoices = _versions_with(staging, members.select("trn_invc_id").distinct())
+    versions = matching_any(_with_typed(of_invoices, _LINE_KEY), members)
+    names = {_TYPED[name]: name for name in FACT_KEY}
+    lines = current_rows(versions, TRANSACTIONS, [*names, "trn_invc_id", "trn_line_ttl", "trn_qty"])
+    return sales_totals(matching_any(lines.withColumnsRenamed(names), groups))

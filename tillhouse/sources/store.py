@@ -1,6 +1,7 @@
 """What the jobs need from the place that holds their tables."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,9 @@ from pyspark.sql.types import StructType
 from tillhouse.contracts import TableContract
 from tillhouse.functions.dates import time_literal
 
+# Keeps some of the rows, with all their columns.
+Narrowing = Callable[[DataFrame], DataFrame]
+
 
 class Store(ABC):
     """Named tables with one writer each. ``system`` names the store in the load ledger."""
@@ -64,9 +68,14 @@ class Store(ABC):
         read = self.read if contract.staged_as_text else self.read_or_empty
         return read(contract.staging_table, contract.staging_schema)
 
+    def staged_subset(self, contract: TableContract, narrow: Narrowing) -> DataFrame:
+        """The versions that ``narrow`` keeps. A store may skip the loads in which it keeps none."""
+        return narrow(self.staged(contract))
+
     def staged_since(self, contract: TableContract, since: datetime) -> DataFrame:
         """The versions that were loaded at or after a time."""
-        return self.staged(contract).where(F.col("created_at") >= time_literal(since))
+        is_recent = F.col("created_at") >= time_literal(since)
+        return self.staged_subset(contract, lambda rows: rows.where(is_recent))
 
     def snapshot(self, contract: TableContract) -> DataFrame:
         """A table's current rows, as last stored."""

@@ -13,9 +13,9 @@ table's first content and is never written to.
 """
 
 import uuid
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
-from datetime import date, datetime
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,14 +23,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.contracts import TableContract
-from tillhouse.functions.dates import month_start, time_literal
+from tillhouse.functions.dates import month_start
 from tillhouse.operators.changes import DELETED, apply_changes
 from tillhouse.operators.joins import matching_any
 from tillhouse.operators.stack import union_all
 from tillhouse.operators.versions import latest_per_key
 from tillhouse.session import evaluate, new_shared_path
 from tillhouse.sources.folders import ANY_FILE_AGE, Folders, escape_glob, working_folder
-from tillhouse.sources.store import Store, empty_table
+from tillhouse.sources.store import Narrowing, Store, empty_table
 
 # Pending upserts are folded into a new copy once there are this many and they hold this share
 # of the table's bytes. The share keeps the rewriting in proportion to the changes.
@@ -88,13 +88,12 @@ class Warehouse(Store):
         """Given ``months``, a table that is stored by month leaves out the others."""
         return self._read(name, schema, months=months)
 
-    def staged_since(self, contract: TableContract, since: datetime) -> DataFrame:
-        """Of appends that hold only earlier loads, nothing but the load time is read."""
-        if not self.exists(contract.staging_table):
-            return super().staged_since(contract, since)
-        is_recent = F.col("created_at") >= time_literal(since)
-        rows = self._read(contract.staging_table, contract.staging_schema, parts_with=is_recent)
-        return rows.where(is_recent)
+    def staged_subset(self, contract: TableContract, narrow: Narrowing) -> DataFrame:
+        """Of the appends in which ``narrow`` keeps nothing, only the columns it tests are read."""
+        name, schema = contract.staging_table, contract.staging_schema
+        if not self.exists(name):
+            return super().staged_subset(contract, narrow)
+        return narrow(self._read(name, schema, parts_with=narrow))
 
     def lookup(
         self, name: str, schema: StructType, keys: DataFrame, months: Months | None = None
@@ -233,7 +232,11 @@ class Warehouse(Store):
         return enough_upserts and size(f"{live}/_upserts") >= size(live) * FOLD_AT_SHARE
 
     def _read_copy(
-        self, copy: str, schema: StructType | None, months: Months | None, parts_with: Column | None
+        self,
+        copy: str,
+        schema: StructType | None,
+        months: Months | None,
+        parts_with: Narrowing | None,
     ) -> DataFrame:
         """A copy's subfolders only matter for pruning, so they are looked at only for that."""
 
@@ -243,7 +246,7 @@ class Warehouse(Store):
         def folders(column: str, kind: str) -> DataFrame:
             return load(f"/{column}=*", StructType([*schema]).add(column, kind), basePath=copy)
 
-        prunable = "month=*" if months is not None else "part=*" if parts_with is not None else ""
+        prunable = "month=*" if months is not None else "part=*" if parts_with else ""
         if not (prunable and self._folders.any_match(copy, prunable)):
             return load("", schema, recursiveFileLookup=True)
         schema = schema or load("", None, recursiveFileLookup=True).schema
@@ -252,8 +255,8 @@ class Warehouse(Store):
             parts.append(_in_months(folders("month", "date"), months).drop("month"))
         if self._folders.any_match(copy, "part=*"):
             appended = folders("part", "string")
-            if parts_with is not None:
-                wanted = appended.where(parts_with).agg(F.collect_set("part")).first()[0]
+            if parts_with:
+                wanted = parts_with(appended).agg(F.collect_set("part")).first()[0]
                 appended = appended.where(F.col("part").isin(wanted))
             parts.append(appended.drop("part"))
         return union_all(parts)
@@ -262,9 +265,9 @@ class Warehouse(Store):
         self,
         name: str,
         schema: StructType | None,
-        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        narrow: Narrowing = lambda rows: rows,
         months: Months | None = None,
-        parts_with: Column | None = None,
+        parts_with: Narrowing | None = None,
     ) -> DataFrame:
         markers = self._markers(name)
         parts = []
