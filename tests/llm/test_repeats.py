@@ -87,6 +87,13 @@ def test_crowded_anchors_are_split_without_loss(spark, span, alphabet):
     assert_same_rows(result, expected(rows, span))
 
 
+def test_two_huge_texts_that_differ_in_thousands_of_places(spark):
+    shared = [Random(number).randbytes(150).hex() for number in range(15_000)]
+    result = remove_repeated_spans(corpus(spark, [(1, "+".join(shared)), (2, "-".join(shared))]))
+    found = result.where("size(spans) = 15000").select("doc_id", "text")
+    assert_same_rows(found, [(1, "+" * 14_999), (2, "-" * 14_999)])
+
+
 def test_no_documents(spark):
     assert remove_repeated_spans(corpus(spark, [])).count() == 0
 

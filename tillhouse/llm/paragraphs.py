@@ -123,13 +123,14 @@ def _excerpts(paragraphs: DataFrame, passage_words: int) -> DataFrame:
             chosen = least[run_starts(least)]
             rows = np.searchsorted(halves.offsets, chosen, "right") - 1
             starts = chosen - halves.offsets[rows]
-            spelled = words.values[(words.offsets[rows] + starts)[:, None] + np.arange(length)]
+            first, sums = words.offsets[rows] + starts, np.cumsum(words.values)
+            checks = sums[first + length - 1] - sums[first] + words.values[first]
             yield (
                 slab.drop_columns("text")
                 .take(rows)
                 .append_column("start", pa.array(starts))
                 .append_column("hash", pa.array(halves.values[chosen].view(np.int64)))
-                .append_column("check", pa.array(spelled.sum(axis=1).view(np.int64)))
+                .append_column("check", pa.array(checks.view(np.int64)))
             )
 
     return paragraphs.mapInArrow(

@@ -17,8 +17,7 @@ Fragments count as equal if the 64-bit hashes of both their anchors and their by
 """
 
 import uuid
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -192,11 +191,18 @@ def _with_data(fragments: DataFrame, texts: DataFrame, span: int, scratch: Wareh
     wanted = fragments.groupBy("doc_id").agg(F.collect_list(F.struct("*")).alias("wanted"))
     wanted = scratch.keep("wanted", wanted)
 
-    def fetched(one: Column) -> Column:
-        return one.withField("data", F.substring("data", one.start + 1, one.windows + span - 1))
+    def fetched(data: Column) -> Column:
+        return F.transform(
+            "wanted",
+            lambda one: one.withField("data", data.substr(one.start + 1, one.windows + span - 1)),
+        )
+
+    return only(texts, wanted).join(wanted, "doc_id").select(F.inline(_once("data", fetched)))
+
 
-    holders = only(texts, wanted).join(wanted, "doc_id")
-    return holders.select(F.inline(F.transform("wanted", fetched)))
+def _once(value: Column | str, use: Callable[[Column], Column]) -> Column:
+    """Inside an array function, Spark would copy or compute ``value`` again for every element."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _unique_by_index(fragments: DataFrame, span: int, folder: str) -> DataFrame:
@@ -239,33 +245,34 @@ def _with_spans(docs: DataFrame, span: int) -> DataFrame:
     begins = F.array_append(F.coalesce("begins", F.array()), n_windows)
     ends = F.array_append(F.coalesce("ends", F.array()), F.lit(0).cast("long"))
     widened = F.transform(F.array_except(begins, ends), lambda window: window + span - 1)
-    starts, stops = F.col("starts"), F.col("stops")
-    opening = F.filter(starts, lambda start, at: (at == 0) | (start > F.get(stops, at - 1)))
-    closing = F.filter(stops, lambda stop, at: stop < F.coalesce(F.get(starts, at + 1), stop + 1))
-    return docs.select(
-        "*",
-        F.sort_array(F.array_except(ends, begins)).alias("starts"),
-        F.sort_array(widened).alias("stops"),
-    ).select(
-        "doc_id",
-        "data",
-        n_bytes.alias("n_bytes"),
-        F.arrays_zip(opening.alias("start"), closing.alias("stop")).alias("spans"),
+    gaps = F.arrays_zip(
+        F.sort_array(F.array_except(ends, begins)).alias("start"),
+        F.sort_array(widened).alias("stop"),
     )
 
+    def merged(gaps: Column) -> Column:
+        opening = F.filter(gaps, lambda gap, at: (at == 0) | (gap.start > F.get(gaps, at - 1).stop))
+        closing = F.filter(
+            gaps, lambda gap, at: (at + 1 == F.size(gaps)) | (gap.stop < F.get(gaps, at + 1).start)
+        )
+        return F.zip_with(opening, closing, lambda first, last: first.withField("stop", last.stop))
+
+    return docs.withColumns({"n_bytes": n_bytes, "spans": _once(gaps, merged)})
+
 
 def _cut_out(docs: DataFrame) -> DataFrame:
-    between = F.zip_with(
-        F.array_prepend("spans.stop", F.lit(0).cast("long")),
-        F.array_append("spans.start", F.col("n_bytes")),
-        lambda start, stop: F.substring("data", start + 1, stop - start).cast("string"),
-    )
+    def between_spans(data: Column) -> Column:
+        return F.zip_with(
+            F.array_prepend("spans.stop", F.lit(0).cast("long")),
+            F.array_append("spans.start", F.col("n_bytes")),
+            lambda start, stop: data.substr(start + 1, stop - start).cast("string"),
+        )
 
     def whole_characters(piece: Column) -> Column:
         mended = F.btrim(F.make_valid_utf8(piece), F.lit("\N{REPLACEMENT CHARACTER}"))
         return F.coalesce(F.try_validate_utf8(piece), mended)
 
-    return docs.withColumn("pieces", between).select(
+    return docs.withColumn("pieces", _once("data", between_spans)).select(
         "doc_id",
         "n_bytes",
         "spans",

@@ -18,8 +18,9 @@ from tillhouse.llm.arrays import Ragged
 
 ID_TYPE = np.dtype("<u4")
 TEXT_SLAB_BYTES = 2 << 20
-MAX_REMEMBERED_PIECES = 600_000
+MAX_REMEMBERED_BYTES = 96 << 20
 
+_BYTES_PER_ENTRY = 128
 _PIECES_PER_CALL = 256
 # The UTF-8 of all white space beyond ASCII starts with one of these bytes.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
@@ -44,6 +45,7 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._end_id = end_id
         self._known: dict[bytes, bytes] = {}
+        self._known_bytes = 0
 
         settings = json.loads(definition)
         self._by_piece = _is_plain_byte_level(settings)
@@ -73,8 +75,8 @@ class TextEncoder:
         cuts = np.flatnonzero(is_cut)
         pieces = Ragged(data, cuts).to_binary().dictionary_encode()
         distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > MAX_REMEMBERED_PIECES:
-            self._known.clear()
+        if self._known_bytes > MAX_REMEMBERED_BYTES:
+            self._known, self._known_bytes = {}, 0
         if unknown := [piece for piece in distinct if piece not in self._known]:
             self._learn(unknown)
         encoded = pa.array([*map(self._known.get, distinct)], pa.large_binary())
@@ -100,6 +102,7 @@ class TextEncoder:
         ids = self._encode(texts).values
         ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), seams, "right") * ID_TYPE.itemsize
         packed = ids.tobytes()
+        self._known_bytes += len(data) + len(packed) + _BYTES_PER_ENTRY * len(pieces)
         self._known.update(zip(pieces, [packed[a:b] for a, b in pairwise(ends.tolist())]))
 
 
