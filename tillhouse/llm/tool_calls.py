@@ -70,7 +70,7 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     )
 
     links = checkpointed(_links(calls, results))
-    entries = union_all([spoken, *_linked_entries(calls, results, links, tools)])
+    entries = checkpointed(union_all([spoken, *_linked_entries(calls, results, links, tools)]))
     return entries.join(_positions(entries.select("place"), calls, links), "place").select(
         "place.conv_id",
         "position",
@@ -106,7 +106,7 @@ def _linked_entries(
     """The calls with their results, and the results that are left over."""
     place, first_call, first_result = F.col("place"), F.col("first_call"), F.col("first_result")
     hashed = links.hint("shuffle_hash")
-    calls, results = (join_on_keys(rows, hashed, _CALL_ID, "left") for rows in (calls, results))
+    results = checkpointed(join_on_keys(results, hashed, _CALL_ID, "left"))
     is_taken = first_call.isNotNull() & (place == first_result)
     answer = F.coalesce(F.try_parse_json("text"), F.col("text").try_cast("variant"))
     faults = {"no call": first_call.isNull(), "repeated id": place != first_result}
@@ -131,17 +131,18 @@ def _linked_entries(
     broken_rules = F.coalesce(schema_errors(parsed, schema, _REFERENCE), F.array())
     members = {"id": F.col("call_id"), "name": F.col("name"), "result": answer}
     arguments = F.coalesce(parsed, F.col("arguments").try_cast("variant"))
-    answered = (
-        calls.join(taken, "place", "left")
-        .withColumn("parsed", F.try_parse_json("arguments"))
+    # The joins are finished first, or the large schema check would be planned anew after each.
+    joined = checkpointed(
+        join_on_keys(calls, hashed, _CALL_ID, "left")
+        .join(taken, "place", "left")
         .transform(join_on_keys, schemas.dropna(), ["name"], "left")
-        .select(
-            place,
-            F.lit("call").alias("kind"),
-            "call_id",
-            F.concat(_errors(faults), broken_rules).alias("errors"),
-            canonical_object(arguments=arguments, **members).alias("json"),
-        )
+    )
+    answered = joined.withColumn("parsed", F.try_parse_json("arguments")).select(
+        place,
+        F.lit("call").alias("kind"),
+        "call_id",
+        F.concat(_errors(faults), broken_rules).alias("errors"),
+        canonical_object(arguments=arguments, **members).alias("json"),
     )
     return [answered, left_over]
 
@@ -180,26 +181,29 @@ def _moves(edges: DataFrame) -> DataFrame:
     one are peeled into layers as in Kahn's algorithm, and what cannot be peeled is ``stuck``. Both
     loops take a pass for each link of a chain that is out of order; chains in order cost none.
     """
-
-    def latest(candidates: DataFrame) -> DataFrame:
-        late = candidates.where(F.col("behind") >= F.col("place"))
-        return checkpointed(late.groupBy("place").agg(F.max("behind").alias("behind")))
-
-    moved = latest(edges.toDF("place", "behind"))
+    place, behind = F.col("place"), F.col("behind")
+    moved = edges.toDF("place", "behind").where(behind >= place)
+    moved = moved.groupBy(place).agg(F.max(behind).alias("behind"))
     while True:
-        needed = checkpointed(edges.join(moved.toDF("needs", "behind"), "needs"))
-        before, moved = moved, latest(moved.union(needed.select("place", "behind")))
-        if moved.subtract(before).isEmpty():
+        needed = edges.join(moved.toDF("needs", "behind"), "needs")
+        grown = checkpointed(
+            moved.withColumn("before", behind)
+            .unionByName(needed.where(behind >= place), allowMissingColumns=True)
+            .groupBy(place)
+            .agg(F.max(behind).alias("behind"), F.max("before").alias("before"))
+        )
+        moved = grown.drop("before")
+        if grown.where(~behind.eqNullSafe(F.col("before"))).isEmpty():
             break
 
     waiting = checkpointed(needed.join(moved, ["place", "behind"], "left_semi"))
-    passes = [moved.select("place", F.lit(False).alias("stuck"))]
-    while count := waiting.count():
-        held = waiting.select("place").distinct()
+    count, stuck = waiting.count(), False
+    passes = [moved.select(place, F.lit(stuck).alias("stuck"))]
+    while count and not stuck:
+        held = waiting.select(place).distinct()
         waiting = checkpointed(waiting.join(held.toDF("needs"), "needs", "left_semi"))
-        stuck = waiting.count() == count
+        before, count = count, waiting.count()
+        stuck = count == before
         passes.append(held.withColumn("stuck", F.lit(stuck)))
-        if stuck:
-            break
     layer = [F.count("*").alias("layer"), F.some("stuck").alias("stuck")]
     return moved.join(union_all(passes).groupBy("place").agg(*layer), "place")
