@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from tillhouse.functions.weather import PLACE_DAY, daily_measures, parse_answer, usable_series
 from tillhouse.operators.ordered import OrderedGroups
+from tillhouse.session import checkpointed
 
 # The functions that run on executors travel with the task, so the package need not be installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -156,3 +157,8 @@ class RecordedWeatherSource(WeatherSource):
     def fetch(self, requests: DataFrame) -> DataFrame:
         answers = requests.join(self._responses, [*PLACE_DAY, "attempt"], "left")
         return answers.fillna(True, ["unavailable"])
+
+    def rest(self, passes: int) -> None:
+        """No wait is needed. The responses will be read again, so they are numbered only once."""
+        if passes == 1:
+            self._responses = checkpointed(self._responses)
