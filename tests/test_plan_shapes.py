@@ -73,6 +73,13 @@ def test_range_lookups_and_parsing_need_no_nested_loop_and_no_python(spark, loca
     assert not re.search("CartesianProduct|NestedLoop|Python|InArrow|InPandas", plan)
 
 
+def test_only_purchases_with_a_return_are_sorted(spark, locations):
+    star = open_star(spark, locations["sales"])
+    timelines = sales.return_timelines(star)
+    assert "EqualTo(trn_type,Return)" in plan_of(timelines)
+    assert timelines.count() < star.sales("trn_line").count() / 4
+
+
 def test_the_fact_side_is_never_shuffled_by_store_alone(spark, locations):
     session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
     plan = plan_of(sales_fact(open_star(session, locations["sales"])))

@@ -1,6 +1,6 @@
 """The current state of the retail tables, under the names that facts and reports use."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +11,7 @@ from tillhouse.contracts.retail import DISCOUNTS, PRODUCTS, STORES, TRANSACTIONS
 from tillhouse.functions.dates import month_start, time_literal
 from tillhouse.functions.retail import SALE, store_tier
 from tillhouse.functions.weather import round_coordinate
-from tillhouse.operators.versions import current_rows, typed_column
+from tillhouse.operators.versions import current_rows, typed_columns
 from tillhouse.sources.store import Store
 from tillhouse.sources.warehouse import Warehouse
 
@@ -29,6 +29,15 @@ _LINE_COLUMNS: dict[str, tuple[str, Callable[[str], Column]]] = {
 }
 
 
+def _line_columns(read: Callable[[list[str]], DataFrame], columns: Sequence[str]) -> DataFrame:
+    """Derive ``columns`` from the typed staged columns that ``read`` is asked for."""
+    wanted = {name: _LINE_COLUMNS.get(name, (name, F.col)) for name in columns}
+    sources = dict.fromkeys(source for source, _ in wanted.values())
+    return read(list(sources)).select(
+        *[derive(source).alias(name) for name, (source, derive) in wanted.items()]
+    )
+
+
 class Star:
     """The current, typed rows of a store's tables.
 
@@ -60,10 +69,15 @@ class Star:
 
     def lines(self, *columns: str) -> DataFrame:
         """Invoice lines of any type, with staged columns or those of ``_LINE_COLUMNS``."""
-        wanted = {name: _LINE_COLUMNS.get(name, (name, F.col)) for name in columns}
-        sources = dict.fromkeys(source for source, _ in wanted.values())
-        return self.current(TRANSACTIONS, *sources).select(
-            *[derive(source).alias(name) for name, (source, derive) in wanted.items()]
+        return _line_columns(lambda sources: self.current(TRANSACTIONS, *sources), columns)
+
+    def line_versions(self, *columns: str) -> DataFrame:
+        """The ``lines``, and maybe versions that they replaced. This costs only a scan."""
+        if self._snapshots:
+            return self.lines(*columns)
+        staged = self.staged(TRANSACTIONS)
+        return _line_columns(
+            lambda sources: staged.select(*typed_columns(TRANSACTIONS, sources)), columns
         )
 
     def sales(self, *columns: str) -> DataFrame:
@@ -75,16 +89,7 @@ class Star:
 
         No versions are compared, so this costs a scan of two columns.
         """
-        if self._snapshots:
-            return self.lines("store_id", "sale_day").distinct()
-        return (
-            self.staged(TRANSACTIONS)
-            .select(
-                typed_column(TRANSACTIONS, "str_id").alias("store_id"),
-                typed_column(TRANSACTIONS, "trn_date").cast("date").alias("sale_day"),
-            )
-            .distinct()
-        )
+        return self.line_versions("store_id", "sale_day").distinct()
 
     def stores(self) -> DataFrame:
         """Stores with their tier and rounded coordinates."""

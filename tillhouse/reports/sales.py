@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.contracts.retail import DISCOUNTS
 from tillhouse.functions.retail import RETURN, SALE, money_total, total
 from tillhouse.operators.calendar import date_dimension, date_spine
-from tillhouse.operators.joins import join_on_keys
+from tillhouse.operators.joins import join_on_keys, with_match_flag
 from tillhouse.operators.ordered import OrderedGroups
 from tillhouse.plans.star import Source, Star, open_star
 from tillhouse.session import checkpointed
@@ -15,6 +15,8 @@ from tillhouse.session import checkpointed
 SHELF = ["product_category", "product_sub_category"]
 SHELF_DAY = [*SHELF, "sale_day"]
 
+PURCHASE = ["cstmr_id", "trn_prd_id"]
+
 
 def fiscal_sales_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Sales per currency by fiscal month, with subtotals for quarters, years and all time.
@@ -107,18 +109,28 @@ def campaign_sales(spark: SparkSession, source: Source) -> DataFrame:
     return every_campaign.select(*DISCOUNTS.columns, *counts)
 
 
+def return_timelines(star: Star) -> DataFrame:
+    """All returns, and the dated sales of each ``PURCHASE`` that any version of a return names."""
+    is_return, is_sale = F.col("trn_type") == RETURN, F.col("trn_type") == SALE
+    returned = star.line_versions(*PURCHASE, "trn_type").where(is_return).select(PURCHASE)
+    lines = star.lines("trn_invc_id", "trn_line", *PURCHASE, "trn_date", "trn_type")
+    return (
+        with_match_flag(lines, "returned", returned.dropna().distinct())
+        .where(is_return | (is_sale & F.col("returned") & F.isnotnull("trn_date")))
+        .drop("returned")
+    )
+
+
 def match_returns(spark: SparkSession, source: Source) -> DataFrame:
     """Each returned line with the customer's latest purchase of that product up to its time.
 
     Sales and returns form one timeline per customer and product, so a return meets only the sale
-    before it, even for the walk-in customer.
+    before it, even for the walk-in customer. Only the timelines that have a return are stored and
+    sorted.
     """
-    purchase = ["cstmr_id", "trn_prd_id"]
-    own = ["trn_invc_id", "trn_line", *purchase]
+    own = ["trn_invc_id", "trn_line", *PURCHASE]
     is_return = F.col("trn_type") == RETURN
-    traceable = F.isnotnull("cstmr_id") & F.isnotnull("trn_prd_id") & F.isnotnull("trn_date")
-    lines = open_star(spark, source).lines(*own, "trn_date", "trn_type")
-    timeline = checkpointed(lines.where(is_return | ((F.col("trn_type") == SALE) & traceable)))
+    timeline = checkpointed(return_timelines(open_star(spark, source)))
 
     sale = F.struct(
         F.col("trn_invc_id").alias("sale_invc_id"),
@@ -128,7 +140,7 @@ def match_returns(spark: SparkSession, source: Source) -> DataFrame:
     order = ["trn_date", is_return, "trn_invc_id", "trn_line"]
     days = F.datediff(F.col("trn_date").cast("date"), F.col("sale.sale_time").cast("date"))
     return (
-        OrderedGroups(timeline, purchase)
+        OrderedGroups(timeline, PURCHASE)
         .with_previous(timeline, "sale", F.when(~is_return, sale), order)
         .where(is_return)
         .select(*own, "sale.*", days.alias("days_to_return"))
