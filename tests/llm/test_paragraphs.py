@@ -1,3 +1,7 @@
+from random import Random
+
+import pytest
+
 from tests.llm.corpora import (
     classes_of,
     corpus,
@@ -38,6 +42,27 @@ def expected(rows: list[tuple]) -> list[tuple]:
     return result
 
 
+def assert_as_brute_force(result: list, rows: list[tuple], length: int = 50) -> None:
+    """Whole paragraphs go as ``expected``, and so does every run of words that was seen before."""
+    found, seen = {row.doc_id: row for row in result}, set()
+    whole = {doc_id: removed for doc_id, _, removed, _ in expected(rows)}
+    assert len(result) == len(whole)
+    for doc_id, text in sorted(texts_by_id(rows).items()):
+        lines = [line.split() for line in text.encode().split(b"\n")]
+        words = [(number, word) for number, line in enumerate(lines) for word in line]
+        folded, numbers = text.encode().lower().split(), {one["paragraph"] for one in whole[doc_id]}
+        gone = {at for at, (number, _) in enumerate(words) if number in numbers}
+        for at in range(len(words) - length + 1):
+            if (stretch := b" ".join(folded[at : at + length])) in seen:
+                gone.update(range(at, at + length))
+            seen.add(stretch)
+        row, lost = found[doc_id], [one.asDict() for one in found[doc_id].removed]
+        assert row.text.encode().split() == [w for at, (_, w) in enumerate(words) if at not in gone]
+        assert (row.n_removed, row.text == text) == (len(gone), not gone)
+        assert [one["paragraph"] for one in lost] == sorted({words[at][0] for at in gone})
+        assert all(one in lost for one in whole[doc_id])
+
+
 def test_odd_rows_and_a_paragraph_in_many_versions(spark):
     passage = prose("passage", 90)
     rows = odd_rows() + [
@@ -63,10 +88,23 @@ def test_passages_inside_paragraphs_stay_only_in_their_first_place(spark):
         after = row.text.split(" ")
         assert (after[:70], after[-40:]) == (before[:70], before[-40:])
         assert row.n_removed == len(before) - len(after)
-        assert row.n_removed >= max(25, size - 50) if copy else after == before
+        assert row.n_removed == size if copy else after == before
         assert [one.kept_doc_id for one in row.removed] == [10 * size] * bool(copy)
 
 
+@pytest.mark.parametrize("length", [7, 50])
+def test_passages_go_whole_however_they_are_broken_into_lines(spark, length):
+    random, source = Random(length), prose("source", 400, letters=9).split()
+    rows = odd_rows() + [(3000, "ha " * 300), (3001, "one two three " * 90)]
+    for doc_id in range(2000, 2080):
+        start, size = random.randrange(300), length + random.choice([-1, 0, 1, 40])
+        words = [*prose(doc_id, 30).split(), *source[start : start + size], f"end{doc_id}"]
+        rows.append((doc_id, "".join(word + random.choice("      \t\n") for word in words)))
+    docs = corpus(spark, rows, clashing=True)
+    result = remove_repeated_paragraphs(docs, passage_words=length).collect()
+    assert_as_brute_force(result, rows, length)
+
+
 def test_no_documents(spark):
     assert remove_repeated_paragraphs(corpus(spark, [])).count() == 0
 
@@ -74,10 +112,10 @@ def test_no_documents(spark):
 def test_generated_corpus_against_all_pairs(spark):
     folder = data_folder("sf0.001")
     texts = {row["doc_id"]: row["text"] for row in table_rows(folder, "documents")}
-    found = {row["doc_id"]: row for row in repeated_paragraph_removal(spark, folder).collect()}
-    for doc_id, text, removed, _ in expected(list(texts.items())):
-        lost = [one.asDict() for one in found[doc_id].removed]
-        assert all(one in lost for one in removed)
-        assert (found[doc_id].text == text) == (lost == removed)
-        for one in [one for one in lost if one not in removed]:
-            assert shingles_of(texts[doc_id], 25) & shingles_of(texts[one["kept_doc_id"]], 25)
+    result = repeated_paragraph_removal(spark, folder).collect()
+    assert_as_brute_force(result, list(texts.items()))
+    whole = {doc_id: removed for doc_id, _, removed, _ in expected(list(texts.items()))}
+    for row in result:
+        for one in [one for one in row.removed if one.asDict() not in whole[row.doc_id]]:
+            kept = "\n".join(texts[one.kept_doc_id].split("\n")[one.kept_paragraph :])
+            assert shingles_of(texts[row.doc_id], 50) & shingles_of(kept, 50)

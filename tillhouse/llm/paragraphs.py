@@ -1,16 +1,12 @@
 """Remove paragraphs that repeat, exactly or nearly, anywhere in the corpus.
 
-A passage that is pasted into the middle of other text leaves the paragraphs around it dissimilar.
-So a long paragraph also takes part through *excerpts*: of each stretch of a passage's length, the
-half that has the least hash. This is the stretch's MinHash, and equal stretches agree in it
-wherever they stand. One edit takes so short a text below any useful similarity, so an excerpt has
-a single band, which is all of it.
+A passage that is pasted into the middle of other text, or that is broken into lines anew, leaves
+the paragraphs around it dissimilar. So what ``passages`` finds is removed along with them.
 """
 
 import re
 from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillhouse.llm.arrays import Ragged, count_up, least_in_windows, run_starts, slabs
+from tillhouse.llm.arrays import Ragged, slabs
 from tillhouse.llm.banding import Banding, sketch_texts
 from tillhouse.llm.corpus import documents, only
 from tillhouse.llm.linking import similarity_classes
-from tillhouse.llm.shingles import SHINGLE_WORDS, permutations, shingle_hashes, word_hashes
-from tillhouse.operators.joins import join_on_keys
+from tillhouse.llm.passages import all_but_first, repeated_passages
+from tillhouse.llm.shingles import SHINGLE_WORDS, permutations
 from tillhouse.session import checkpointed
 from tillhouse.sources.store import Store
 from tillhouse.sources.warehouse import working_tables
@@ -52,14 +48,16 @@ def remove_repeated_paragraphs(
 
     A paragraph is what lies between line feeds, numbered from 0. Two paragraphs are linked if the
     exact Jaccard similarity of their ``width``-word shingles is at least ``percent``. The MinHash
-    bands are tuned to overlook such a pair with a probability of at most ``miss``. Paragraphs that
-    merely share ``passage_words`` words in a row always have equal excerpts, which are linked
-    instead. Of each component, the first in order of ``doc_id`` and position stays. ``removed``
-    lists each ``paragraph`` that lost words, how many, and where the first such text is.
-
-    Paragraphs under ``min_words`` words, such as headings, repeat by chance and always stay. A null
-    or empty text comes back empty. Texts and paragraphs of any length are compared whole. Null and
-    repeated ids and extra columns are read as ``corpus.documents`` says, and no rows give no rows.
+    bands are tuned to overlook such a pair with a probability of at most ``miss``. Of each
+    component, the first in order of ``doc_id`` and position stays. Besides, any ``passage_words``
+    words in a row go if an earlier place in the input has them too, whatever white space is between
+    them. ``removed`` lists each ``paragraph`` that lost words, how many, and where the first such
+    text begins.
+
+    Paragraphs under ``min_words`` words, such as headings, repeat by chance and go only as part of
+    a passage. A null or empty text comes back empty. Texts and paragraphs of any length are
+    compared whole. Null and repeated ids and extra columns are read as ``corpus.documents`` says,
+    and no rows give no rows.
     """
     docs = documents(docs)
     banding = Banding.tuned(percent / 100, miss, max_permutations)
@@ -67,14 +65,17 @@ def remove_repeated_paragraphs(
     with working_tables(docs.sparkSession) as scratch:
         sketches = sketch_texts(paragraphs, min_signatures, banding, width, min_words)
         classes = _paragraph_classes(docs, sketches, percent, width, scratch)
-        excerpts = scratch.keep("excerpts", _excerpts(paragraphs, passage_words))
+        removal = F.struct(
+            F.col("start").isNotNull().alias("is_passage"),
+            *["kept_doc_id", "kept_paragraph", "paragraph", "start", "stop"],
+        )
         removals = checkpointed(
-            _all_but_first(classes, ["root"])
-            .union(_all_but_first(excerpts, ["hash", "check"]))
+            all_but_first(classes, ["root"])
+            .union(repeated_passages(docs, passage_words, scratch))
             .groupBy("doc_id")
-            .agg(F.sort_array(F.collect_list("removal")).alias("removals"))
+            .agg(F.sort_array(F.collect_list(removal)).alias("removals"))
         )
-    shortened = _cut_out(docs.join(removals, "doc_id", "left"), passage_words // 2)
+    shortened = _cut_out(docs.join(removals, "doc_id", "left"))
     lost = F.aggregate("removed.n_words", F.lit(0).cast("long"), lambda total, n: total + n)
     return shortened.withColumn("n_removed", lost)
 
@@ -105,76 +106,38 @@ def _paragraph_classes(
 
     classes = similarity_classes(sketches, texts_of, percent, width, scratch)
     members = classes.union(classes.select(F.col("root").alias("id"), "root").distinct())
-    whole = F.lit(None).cast("long")
-    return scratch.keep("classes", members.join(places, "id")).withColumn("start", whole)
-
-
-def _excerpts(paragraphs: DataFrame, passage_words: int) -> DataFrame:
-    """Each excerpt's first word, ``start``, and two 64-bit hashes of it."""
-    length = passage_words // 2
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for slab in slabs(batches):
-            words = word_hashes(slab["text"])
-            stretches = np.maximum(words.sizes - passage_words + 1, 0)
-            halves = shingle_hashes(words, length)
-            least = least_in_windows(halves.values, passage_words - length + 1)
-            least = least[count_up(stretches, halves.offsets[:-1])]
-            chosen = least[run_starts(least)]
-            rows = np.searchsorted(halves.offsets, chosen, "right") - 1
-            starts = chosen - halves.offsets[rows]
-            first, sums = words.offsets[rows] + starts, np.cumsum(words.values)
-            checks = sums[first + length - 1] - sums[first] + words.values[first]
-            yield (
-                slab.drop_columns("text")
-                .take(rows)
-                .append_column("start", pa.array(starts))
-                .append_column("hash", pa.array(halves.values[chosen].view(np.int64)))
-                .append_column("check", pa.array(checks.view(np.int64)))
-            )
-
-    return paragraphs.mapInArrow(
-        choose, "doc_id long, paragraph int, start long, hash long, check long"
-    )
-
-
-def _all_but_first(members: DataFrame, component: list[str]) -> DataFrame:
-    """The ``doc_id`` and ``removal`` of each member that is not the first of its component."""
-    place = F.struct("doc_id", "paragraph", "start")
-    firsts = members.groupBy(*component).agg(F.min(place).alias("first"), F.count("*").alias("n"))
-    removal = F.struct(
-        "paragraph",
-        "start",
-        F.col("first.doc_id").alias("kept_doc_id"),
-        F.col("first.paragraph").alias("kept_paragraph"),
-    )
-    return (
-        join_on_keys(members, firsts.where(F.col("n") > 1), component)
-        .where(place != F.col("first"))
-        .select("doc_id", removal.alias("removal"))
-    )
-
-
-def _cut_out(docs: DataFrame, excerpt_words: int) -> DataFrame:
-    def shorten(text: str, removals: list[dict]) -> tuple[str, list[dict]]:
-        paragraphs, removed = dict(enumerate(text.split("\n"))), []
-        for number, (first, *others) in groupby(removals, itemgetter("paragraph")):
-            words = np.array(_WORD_AND_SPACE.findall(paragraphs[number]), object)
-            goes = np.full(len(words), is_whole := first["start"] is None)
-            if not is_whole:
-                for excerpt in (first, *others):
-                    goes[excerpt["start"] :][:excerpt_words] = True
-                first = min([first, *others], key=itemgetter("kept_doc_id", "kept_paragraph"))
-            paragraphs[number] = "".join(words[~goes])
-            if goes.all():
-                del paragraphs[number]
-            removed.append(first | {"n_words": goes.sum()})
-        return "\n".join(paragraphs.values()), removed
-
+    whole = dict.fromkeys(["start", "stop"], F.lit(None).cast("long"))
+    return scratch.keep("classes", members.join(places, "id")).withColumns(whole)
+
+
+def _shorten(text: str, removals: list[dict]) -> tuple[str, list[dict]]:
+    """What stays of a text, and each paragraph's loss, put down to the first removal in it."""
+    paragraphs = text.split("\n")
+    words = [_WORD_AND_SPACE.findall(paragraph) for paragraph in paragraphs]
+    bounds, stays = [0, *accumulate(map(len, words))], len(removals)
+    causes = [stays] * bounds[-1]
+    for cause, one in reversed([*enumerate(removals)]):
+        at = one["paragraph"]
+        start, stop = (one["start"], one["stop"]) if one["is_passage"] else bounds[at : at + 2]
+        causes[start:stop] = [cause] * (stop - start)
+
+    remaining, removed = [], []
+    for at, paragraph in enumerate(paragraphs):
+        own = causes[bounds[at] : bounds[at + 1]]
+        if not (lost := len(own) - own.count(stays)):
+            remaining.append(paragraph)
+            continue
+        removed.append(removals[min(own)] | {"paragraph": at, "n_words": lost})
+        if lost < len(own):
+            remaining.append("".join(word for word, cause in zip(words[at], own) if cause == stays))
+    return "\n".join(remaining), removed
+
+
+def _cut_out(docs: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in slabs(batches):
             listed = zip(slab["text"].to_pylist(), slab["removals"].to_pylist())
-            texts, removed = zip(*[shorten(*doc) if doc[1] else (doc[0], []) for doc in listed])
+            texts, removed = zip(*[_shorten(*doc) if doc[1] else (doc[0], []) for doc in listed])
             yield pa.record_batch([slab["doc_id"], texts, removed], schema=to_arrow_schema(schema))
 
     schema = StructType.fromDDL(f"doc_id long, text string, removed array<struct<{_REMOVED}>>")
