@@ -43,6 +43,33 @@ CASES = {
     "null": ["$: type"],
 }
 
+TREE = {
+    "$defs": {"a/b": {"type": "integer"}},
+    "type": "object",
+    "properties": {"n": {"$ref": "#/$defs/a~1b"}, "kids": {"items": {"$ref": "#"}}},
+}
+OPTIONAL = {"items": {"anyOf": [{"type": "null"}, {"type": "string", "minLength": 2}]}}
+EITHER = {"oneOf": [{"type": "integer"}, {"not": {"anyOf": [{"maximum": 2}, {"const": 9.5}]}}]}
+PAIR = {"prefixItems": [{"type": "string"}, {"$ref": "#/prefixItems/0"}], "items": False}
+COMPOSED = [
+    (TREE, {"n": 1, "kids": [{"kids": [{"n": 2}]}]}, []),
+    (TREE, {"kids": [{"kids": [{"kids": [{"n": "x"}]}]}]}, ["$.kids[0].kids[0].kids[0].n: type"]),
+    (OPTIONAL, [None, "ab", "a", 3, "${a}"], ["$[2]: anyOf", "$[3]: anyOf"]),
+    *[(EITHER, value, []) for value in (1, 2.5)],
+    *[(EITHER, value, ["$: oneOf"]) for value in (3, 1.5, 9.5)],
+    (PAIR, ["a", 1, 2], ["$[1]: type", "$[2]: not allowed"]),
+    ({"allOf": [{"minimum": 2}, {"type": "string"}, True]}, 1, ["$: minimum", "$: type"]),
+    ({"allOf": [{"$ref": "#"}, {"$ref": "#"}], "type": "null"}, [[1]], ["$: type"]),
+    ({"not": {}, "anyOf": [False, True]}, 1, ["$: not"]),
+    *[({"$ref": target}, 1, ["$: $ref"]) for target in ("#/gone", "other.json", 5)],
+    ({"exclusiveMinimum": 1, "exclusiveMaximum": 2}, 1, ["$: exclusiveMinimum"]),
+    ({"maximum": 0, "exclusiveMaximum": True}, 0, ["$: exclusiveMaximum"]),
+    ({"minimum": 0, "exclusiveMinimum": False}, 0, []),
+    ({"uniqueItems": True}, [{"a": 1, "b": 2}, {"b": 2, "a": 1.0}], ["$: uniqueItems"]),
+    ({"uniqueItems": True, "minProperties": 3}, [1, "1"], []),
+    ({"minProperties": 2, "maxProperties": 0}, {"a": 1}, ["$: maxProperties", "$: minProperties"]),
+]
+
 
 @pytest.fixture
 def link(spark):
@@ -69,6 +96,13 @@ def test_schema_rules_at_any_depth(spark):
     assert dict(found.collect()) == CASES
 
 
+def test_references_and_alternatives(spark):
+    rows = [(json.dumps(schema), json.dumps(value)) for schema, value, _ in COMPOSED]
+    errors = schema_errors(F.parse_json("text"), F.col("schema"), r"\$\{\w+\}")
+    found = frame(spark, "schema string, text string", rows).select("*", errors).collect()
+    assert sorted(map(tuple, found)) == sorted((*row, case[2]) for row, case in zip(rows, COMPOSED))
+
+
 def test_equal_values_have_one_canonical_text(spark):
     spellings = ['{"b": [1.50, {"z": null, "é": "\\u00e9\\n"}], "a": 10}']
     spellings += ['{ "a":10.0,"b":[1.5,{"\\u00e9":"é\\u000a","z":null}]}']

@@ -1,11 +1,19 @@
 """Canonical JSON and JSON Schema checks, as column expressions over Spark's variant type."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The JSON Schema type of a value, by the first character of its text. Anything else is a number.
 _TYPES = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 
+# The keywords that try a value against alternatives, and how many of these it must then satisfy.
+_CHOICES = {"anyOf": lambda n: n > 0, "oneOf": lambda n: n == 1, "not": lambda n: n == 0}
+
+# A finding counts against a ``branch``: the alternative that it lies in, or "" for the whole value.
+_FINDING = "branch: string, path: string, keyword: string"
+
 
 def canonical_object(**members: Column) -> Column:
     """A JSON object without white space, with sorted keys at every depth and no null members.
@@ -18,55 +26,140 @@ def canonical_object(**members: Column) -> Column:
 def schema_errors(value: Column, schema: Column, placeholder: str) -> Column:
     """The sorted ``"<path>: <keyword>"`` of each rule of a schema that a variant breaks.
 
-    ``schema`` is JSON text of any depth. Known are ``type``, ``enum``, ``const``, ``required``,
-    ``properties``, ``additionalProperties``, ``items``, ``minimum``, ``maximum``, ``minLength``,
-    ``maxLength``, ``minItems`` and ``maxItems``; other keywords pass. So does a string that is all
-    ``placeholder``, a pattern for values that are filled in later.
-    """
+    ``schema`` is JSON text of any depth. These keywords are checked, and all others pass:
 
-    def descend(state: Column, _: Column) -> Column:
-        nodes = F.filter(state.nodes, lambda node: ~node.json.rlike(f'^"{placeholder}"$'))
-        return F.struct(
-            F.flatten(F.transform(nodes, _children)).alias("nodes"),
-            F.concat(state.errors, F.flatten(F.transform(nodes, _own_errors))).alias("errors"),
-        )
+    - for any value ``type``, ``enum``, ``const``, ``allOf``, ``anyOf``, ``oneOf``, ``not`` and
+      ``$ref``, which may be recursive, and is broken unless it points into the schema itself;
+    - for numbers ``minimum``, ``maximum``, ``exclusiveMinimum`` and ``exclusiveMaximum``;
+    - for strings ``minLength`` and ``maxLength``;
+    - for arrays ``items``, ``prefixItems``, ``minItems``, ``maxItems`` and ``uniqueItems``;
+    - for objects ``required``, ``properties``, ``additionalProperties``, ``minProperties`` and
+      ``maxProperties``.
+
+    A string that is all ``placeholder``, a pattern for values that are filled in later, passes too.
+    """
+    root = F.try_parse_json(schema)
+
+    def ready(visits: Column, level: Column) -> Column:
+        visits = F.filter(visits, lambda visit: visit["schema"].isNotNull())
+        nodes = F.transform(visits, lambda visit, number: _node(visit, level, number, root))
+        return F.filter(nodes, lambda node: ~node.json.rlike(f'^"{placeholder}"$'))
+
+    def descend(state: Column, level: Column) -> Column:
+        def step(nodes: Column) -> Column:
+            return F.struct(
+                _gather(nodes, _next_visits).alias("visits"),
+                F.concat(state.errors, _gather(nodes, _own_errors)).alias("errors"),
+                F.concat(_gather(nodes, _choices), state.choices).alias("choices"),
+            )
+
+        # Transforming a single element makes the nodes once for their three uses.
+        advanced = F.transform(F.array(ready(state.visits, level)), step)[0]
+        return F.when(F.size(state.visits) > 0, advanced).otherwise(state)
+
+    def report(state: Column) -> Column:
+        errors = F.aggregate(state.choices, state.errors, _settle)
+        errors = F.filter(errors, lambda error: error.branch == "")
+        texts = F.transform(errors, lambda error: F.concat_ws(": ", error.path, error.keyword))
+        return F.sort_array(F.array_distinct(texts))
 
     start = F.struct(
-        F.array(_node(F.lit("$"), value, F.try_parse_json(schema))).alias("nodes"),
-        F.array().cast("array<string>").alias("errors"),
+        F.array(_visit(F.lit(""), F.lit("$"), value, root)).alias("visits"),
+        F.array().cast(f"array<struct<{_FINDING}>>").alias("errors"),
+        F.array().cast(f"array<struct<{_FINDING}, prefix: string, size: int>>").alias("choices"),
     )
-    # Each level of a schema opens an object, so their number bounds the depth.
-    levels = F.sequence(F.lit(0), F.regexp_count(schema, F.lit("[{]")))
-    return F.aggregate(levels, start, descend, lambda state: F.sort_array(state.errors))
+    # Each level of a schema opens an object. References can repeat them at each level of the value.
+    nested = F.when(schema.contains("$ref"), F.regexp_count(F.to_json(value), F.lit(r"[{\[]")))
+    depth = (F.regexp_count(schema, F.lit("[{]")) + 1) * (F.zeroifnull(nested) + 1)
+    return F.aggregate(F.sequence(F.lit(1), depth), start, descend, report)
+
+
+def _visit(
+    branch: Column, path: Column, value: Column, schema: Column, followed: Column | None = None
+) -> Column:
+    """A value to hold against a schema, with the references ``followed`` since it was reached."""
+    followed = F.array().cast("array<string>") if followed is None else followed
+    fields = dict(branch=branch, path=path, value=value, schema=schema, followed=followed)
+    return F.struct(*[field.alias(name) for name, field in fields.items()])
 
 
-def _node(path: Column, value: Column, schema: Column) -> Column:
+def _node(visit: Column, level: Column, number: Column, root: Column) -> Column:
+    pointer = F.try_variant_get(visit["schema"], "$['$ref']", "string")
     return F.struct(
-        path.alias("path"),
-        value.alias("value"),
-        F.to_json(value).alias("json"),
-        _members(schema).alias("rules"),
-        (F.to_json(schema) == "false").alias("forbidden"),
+        *[visit[name].alias(name) for name in ("branch", "path", "value", "followed")],
+        F.concat_ws(".", level, number).alias("id"),
+        F.to_json(visit.value).alias("json"),
+        _members(visit["schema"]).alias("rules"),
+        _pointed_at(root, pointer).alias("target"),
+        (F.to_json(visit["schema"]) == "false").alias("forbidden"),
     )
 
 
-def _children(node: Column) -> Column:
-    """The members and elements of a value for which there is a schema."""
+def _pointed_at(root: Column, pointer: Column) -> Column:
+    """The part of ``root`` that a JSON pointer such as ``#/$defs/leg`` names, if there is one."""
+
+    def step(found: Column, token: Column) -> Column:
+        name = F.regexp_replace(F.regexp_replace(token, "~1", "/"), "~0", "~")
+        return F.coalesce(_members(found)[name], F.get(_elements(found), token.try_cast("int")))
+
+    tokens = F.regexp_extract_all(pointer, F.lit("/([^/]*)"), 1)
+    return F.when(pointer.rlike("^#(/|$)"), F.aggregate(tokens, root, step))
+
+
+def _next_visits(node: Column) -> Column:
+    """The members and elements of a value, and the value itself under further schemas."""
+    rules, reference = node.rules, node.rules["$ref"].try_cast("string")
 
     def member(entry: Column) -> Column:
-        declared = _members(node.rules["properties"])[entry.key]
-        schema = F.coalesce(declared, node.rules["additionalProperties"])
-        return _node(F.concat(node.path, F.lit("."), entry.key), entry.value, schema)
+        schema = F.coalesce(_members(rules["properties"])[entry.key], rules["additionalProperties"])
+        return _visit(node.branch, F.concat(node.path, F.lit("."), entry.key), entry.value, schema)
 
     def element(value: Column, index: Column) -> Column:
-        return _node(F.format_string("%s[%d]", node.path, index), value, node.rules["items"])
+        schema = F.coalesce(F.get(_elements(rules["prefixItems"]), index), rules["items"])
+        return _visit(node.branch, F.format_string("%s[%d]", node.path, index), value, schema)
 
-    children = F.coalesce(
+    def again(schema: Column, branch: Column) -> Column:
+        followed = F.concat(node.followed, F.array(reference))
+        return _visit(branch, node.path, node.value, schema, followed)
+
+    def alternatives(choice: Column) -> Column:
+        return F.transform(
+            _alternatives(rules[choice.keyword]),
+            lambda schema, number: again(schema, F.concat(choice.prefix, number)),
+        )
+
+    is_new = ~F.exists(node.followed, lambda earlier: earlier.eqNullSafe(reference))
+    binding = _joined(F.array(F.when(is_new, node.target)), _elements(rules["allOf"]))
+    return _joined(
         F.transform(F.map_entries(_members(node.value)), member),
         F.transform(_elements(node.value), element),
-        F.array(),
+        F.transform(binding, lambda schema: again(schema, node.branch)),
+        _gather(_choices(node), alternatives),
+    )
+
+
+def _choices(node: Column) -> Column:
+    """Each keyword with alternatives: how many, and the ``prefix`` of their branches."""
+
+    def choice(keyword: Column) -> Column:
+        prefix = F.concat(node.id, keyword).alias("prefix")
+        size = F.size(_alternatives(node.rules[keyword])).alias("size")
+        return _finding(node.branch, node.path, keyword, prefix, size)
+
+    return _joined(
+        F.transform(F.filter(F.map_keys(node.rules), lambda key: key.isin(*_CHOICES)), choice)
+    )
+
+
+def _settle(errors: Column, choice: Column) -> Column:
+    """Replace the errors of a choice's alternatives by its verdict. Inner choices come first."""
+    failed = F.array_distinct(F.filter(errors.branch, lambda name: name.startswith(choice.prefix)))
+    passed = choice.size - F.size(failed)
+    holds = F.coalesce(*[F.when(choice.keyword == k, test(passed)) for k, test in _CHOICES.items()])
+    return _joined(
+        F.filter(errors, lambda error: ~error.branch.startswith(choice.prefix)),
+        F.when(~holds, F.array(_finding(choice.branch, choice.path, choice.keyword))),
     )
-    return F.filter(children, lambda child: child.forbidden.isNotNull())
 
 
 def _own_errors(node: Column) -> Column:
@@ -75,27 +168,63 @@ def _own_errors(node: Column) -> Column:
     kind = F.coalesce(by_first[F.substring(node.json, 1, 1)], F.lit("number"))
     number = F.when(kind == "number", value.try_cast("double"))
     length = F.when(kind == "string", F.length(value.try_cast("string")))
-    types = F.coalesce(_elements(rules["type"]), F.array(rules["type"])).try_cast("array<string>")
     is_whole = F.coalesce(number % 1 == 0, F.lit(False))
-    broken = {
-        "not allowed": node.forbidden,
-        "type": ~F.exists(types, lambda name: (name == kind) | ((name == "integer") & is_whole)),
-        "enum": ~F.exists(_elements(rules["enum"]), lambda one: F.to_json(one) == node.json),
-        "const": F.to_json(rules["const"]) != node.json,
-    }
-    for least, most, measure in (
-        ("minimum", "maximum", number),
-        ("minLength", "maxLength", length),
-        ("minItems", "maxItems", F.array_size(_elements(value))),
-    ):
-        broken[least] = measure < rules[least].try_cast("double")
-        broken[most] = measure > rules[most].try_cast("double")
-
-    errors = [F.when(is_so, F.concat(node.path, F.lit(f": {n}"))) for n, is_so in broken.items()]
+    items = F.array_size(_elements(value))
+    distinct = F.array_distinct(F.transform(_elements(value), lambda one: F.to_json(one)))
+
+    def is_broken(keyword: Column, rule: Column) -> Column:
+        types, bound = _alternatives(rule).try_cast("array<string>"), rule.try_cast("double")
+        # Older drafts say with a boolean that ``minimum`` or ``maximum`` is itself excluded.
+        is_true, is_flag = F.to_json(rule) == "true", F.to_json(rule).isin("true", "false")
+        above, below = (
+            F.when(is_true, rules[name].try_cast("double")).when(~is_flag, bound)
+            for name in ("minimum", "maximum")
+        )
+        tests = {
+            "type": ~F.exists(types, lambda one: (one == kind) | ((one == "integer") & is_whole)),
+            "enum": ~F.exists(_elements(rule), lambda one: F.to_json(one) == node.json),
+            "const": F.to_json(rule) != node.json,
+            "$ref": node.target.isNull(),
+            "exclusiveMinimum": number <= above,
+            "exclusiveMaximum": number >= below,
+            "uniqueItems": is_true & (F.array_size(distinct) < items),
+        }
+        for least, most, measure in (
+            ("minimum", "maximum", number),
+            ("minLength", "maxLength", length),
+            ("minItems", "maxItems", items),
+            ("minProperties", "maxProperties", F.array_size(F.map_keys(_members(value)))),
+        ):
+            tests |= {least: measure < bound, most: measure > bound}
+        return F.coalesce(*[F.when(keyword == name, test) for name, test in tests.items()])
+
+    def missing(name: Column) -> Column:
+        return _finding(node.branch, F.concat_ws(".", node.path, name), F.lit("required"))
+
+    forbidden = F.when(node.forbidden, F.array(F.lit("not allowed")))
+    broken = F.coalesce(forbidden, F.map_keys(F.map_filter(rules, is_broken)))
     required = rules["required"].try_cast("array<string>")
-    absent = F.array_except(required, F.map_keys(_members(value)))
-    missing = F.transform(absent, lambda name: F.format_string("%s.%s: required", node.path, name))
-    return F.concat(F.array_compact(F.array(*errors)), F.coalesce(missing, F.array()))
+    return _joined(
+        F.transform(broken, lambda keyword: _finding(node.branch, node.path, keyword)),
+        F.transform(F.array_except(required, F.map_keys(_members(value))), missing),
+    )
+
+
+def _finding(branch: Column, path: Column, keyword: Column, *more: Column) -> Column:
+    return F.struct(branch.alias("branch"), path.alias("path"), keyword.alias("keyword"), *more)
+
+
+def _gather(items: Column, listed: Callable[[Column], Column]) -> Column:
+    return F.flatten(F.transform(items, listed))
+
+
+def _joined(*arrays: Column) -> Column:
+    """The arrays one after the other, where null is empty."""
+    return F.concat(*[F.coalesce(array, F.array()) for array in arrays])
+
+
+def _alternatives(rule: Column) -> Column:
+    return F.coalesce(_elements(rule), F.array(rule))
 
 
 def _members(value: Column) -> Column:
