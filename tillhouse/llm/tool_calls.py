@@ -44,11 +44,8 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     anything. Other columns are ignored, and no messages give no rows.
     """
     content = ["role", "text", "tool_calls", "tool_call_id"]
-    rows = checkpointed(
-        messages.select("conv_id", "turn", *content)
-        .distinct()
-        .withColumn("tie", F.xxhash64(F.to_json(F.struct(*content))))
-    )
+    tie = F.xxhash64(F.to_json(F.struct(*content))).alias("tie")
+    rows = messages.select("conv_id", "turn", *content, tie)
     calls = rows.select("*", F.posexplode("tool_calls").alias("number", "call")).select(
         "conv_id",
         F.col("call.id").alias("call_id"),
@@ -60,6 +57,7 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     results = rows.where(is_result).select(
         "conv_id", F.col("tool_call_id").alias("call_id"), _place(F.lit(-1)), "text"
     )
+    calls, results = checkpointed(calls.distinct()), results.distinct()
     says_something = (F.col("text") != "") | (F.zeroifnull(F.array_size("tool_calls")) == 0)
     spoken = rows.where(~is_result & says_something).select(
         _place(F.lit(-1)),
@@ -70,8 +68,10 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     )
 
     links = checkpointed(_links(calls, results))
-    entries = checkpointed(union_all([spoken, *_linked_entries(calls, results, links, tools)]))
-    return entries.join(_positions(entries.select("place"), calls, links), "place").select(
+    # Messages hold most of the text. It is never stored, and is shuffled only to be placed.
+    entries = spoken.union(checkpointed(union_all(_linked_entries(calls, results, links, tools))))
+    placed = entries.join(_positions(entries.select("place").distinct(), calls, links), "place")
+    return placed.distinct().select(
         "place.conv_id",
         "position",
         "kind",
