@@ -1,3 +1,4 @@
+import re
 from random import Random
 
 import pytest
@@ -21,15 +22,29 @@ from tillhouse.llm.queries import repeated_paragraph_removal
 NO_PASSAGES = 2000
 
 
+def units_of(paragraphs: list[str]) -> set[tuple[int, int]]:
+    """The range of each paragraph, and of each run of short ones with and without blank lines."""
+    sizes = [len(words_of(paragraph)) for paragraph in paragraphs]
+    kinds = "".join("L" if size >= 20 else "s" if size else " " for size in sizes)
+    return {run.span() for shape in ("[Ls]", "s+", "s( *s)*") for run in re.finditer(shape, kinds)}
+
+
 def expected(rows: list[tuple]) -> list[tuple]:
     split = {doc_id: text.split("\n") for doc_id, text in texts_by_id(rows).items()}
     sets = {
-        (doc_id, number): shingles_of(paragraph)
+        (doc_id, stop, stop - start): shingles_of(text)
         for doc_id, paragraphs in split.items()
-        for number, paragraph in enumerate(paragraphs)
-        if len(words_of(paragraph)) >= 20
+        for start, stop in units_of(paragraphs)
+        if len(words_of(text := "\n".join(paragraphs[start:stop]))) >= 5
+    }
+    longest_first = sorted(classes_of(sets, 80).items(), key=lambda pair: -pair[0][2])
+    gone = {
+        (doc_id, number): (kept_id, kept_stop - kept_size)
+        for (doc_id, stop, size), (kept_id, kept_stop, kept_size) in longest_first
+        if (kept_id, kept_stop) <= (doc_id, stop - size)
+        for number in range(stop - size, stop)
+        if words_of(split[doc_id][number])
     }
-    gone = {place: first for place, first in classes_of(sets, 80).items() if place != first}
     names, result = ["paragraph", "n_words", "kept_doc_id", "kept_paragraph"], []
     for doc_id, paragraphs in split.items():
         staying = [text for number, text in enumerate(paragraphs) if (doc_id, number) not in gone]
@@ -73,7 +88,32 @@ def test_odd_rows_and_a_paragraph_in_many_versions(spark):
     docs = corpus(session_with(spark, AS_IF_LARGE), rows, clashing=True)
     result = remove_repeated_paragraphs(docs, passage_words=NO_PASSAGES).toArrow()
     assert_same_rows(result, expected(rows))
-    assert [row["n_removed"] for row in result.to_pylist() if row["doc_id"] == 500] == [20]
+    assert [row["n_removed"] for row in result.to_pylist() if row["doc_id"] == 500] == [39]
+
+
+def test_short_paragraphs_and_near_copies_in_short_lines(spark):
+    def wrapped(seed: str, size: int, gap: str = "\n", changed: bool = True) -> str:
+        words = prose(seed, 144).split()
+        if changed:
+            words[48] = words[96] = "changed"
+        return gap.join(" ".join(words[at : at + size]) for at in range(0, 144, size))
+
+    five, line, heading = prose("five", 5), prose("line", 18), prose("heading", 4)
+    texts_and_losses = [
+        (f"{five}\n{prose(1, 30)}\n{line} one\n{prose(2, 30)}\n{heading}", 0),
+        (f"{heading}\n{prose(3, 30)}\n{five}", 5),
+        (f"{line} other", 19),
+        (f"Title\n{prose('only once', 19)}", 0),
+        (wrapped("verse", 8, changed=False), 0),
+        (wrapped("verse", 3), 144),
+        (wrapped("verse", 9, gap="\n\n"), 144),
+        (prose("long", 144), 0),
+        (f"{wrapped('before', 9)}\n\n{wrapped('long', 9)}\n\n{wrapped('after', 9)}", 144),
+    ]
+    texts, losses = zip(*texts_and_losses)
+    result = sorted(remove_repeated_paragraphs(corpus(spark, enumerate(texts))).collect())
+    assert tuple(row.n_removed for row in result) == losses
+    assert_as_brute_force(result, list(enumerate(texts)))
 
 
 def test_passages_inside_paragraphs_stay_only_in_their_first_place(spark):

@@ -19,8 +19,9 @@ from tillhouse.llm.arrays import Ragged, slabs
 from tillhouse.llm.banding import Banding, sketch_texts
 from tillhouse.llm.corpus import documents, only
 from tillhouse.llm.linking import similarity_classes
-from tillhouse.llm.passages import all_but_first, repeated_passages
+from tillhouse.llm.passages import repeated_passages
 from tillhouse.llm.shingles import SHINGLE_WORDS, permutations
+from tillhouse.operators.joins import join_on_keys
 from tillhouse.session import checkpointed
 from tillhouse.sources.store import Store
 from tillhouse.sources.warehouse import working_tables
@@ -39,39 +40,41 @@ def remove_repeated_paragraphs(
     docs: DataFrame,
     percent: int = 80,
     width: int = SHINGLE_WORDS,
-    min_words: int = 20,
+    line_words: int = 20,
     passage_words: int = 50,
     miss: float = 1e-4,
     max_permutations: int = 64,
 ) -> DataFrame:
     """Each document's remaining ``text``, what was ``removed``, and its ``n_removed`` words.
 
-    A paragraph is what lies between line feeds, numbered from 0. Two paragraphs are linked if the
-    exact Jaccard similarity of their ``width``-word shingles is at least ``percent``. The MinHash
-    bands are tuned to overlook such a pair with a probability of at most ``miss``. Of each
-    component, the first in order of ``doc_id`` and position stays. Besides, any ``passage_words``
-    words in a row go if an earlier place in the input has them too, whatever white space is between
-    them. ``removed`` lists each ``paragraph`` that lost words, how many, and where the first such
-    text begins.
-
-    Paragraphs under ``min_words`` words, such as headings, repeat by chance and go only as part of
-    a passage. A null or empty text comes back empty. Texts and paragraphs of any length are
-    compared whole. Null and repeated ids and extra columns are read as ``corpus.documents`` says,
-    and no rows give no rows.
+    A paragraph is what lies between line feeds, numbered from 0. Each one is a *unit*, and so is
+    each whole run of paragraphs under ``line_words`` words, both up to and across blank lines. Two
+    units are linked if the exact Jaccard similarity of their ``width``-word shingles is at least
+    ``percent``. Equal sets are matched by digest, and the MinHash bands are tuned to overlook any
+    other such pair with a probability of at most ``miss``. A unit goes if one of its component lies
+    wholly before it, in order of ``doc_id`` and position. Besides, any ``passage_words`` words in a
+    row go if an earlier place in the input has them too, whatever white space is between them.
+    ``removed`` lists each ``paragraph`` that lost words, how many, and where the first such text
+    begins.
+
+    Paragraphs under ``width`` words, such as headings, have no full shingle and go only as part of
+    a run or a passage. A null or empty text comes back empty. Texts and paragraphs of any length
+    are compared whole. Null and repeated ids and extra columns are read as ``corpus.documents``
+    says, and no rows give no rows.
     """
     docs = documents(docs)
     banding = Banding.tuned(percent / 100, miss, max_permutations)
-    paragraphs = docs.select("doc_id", F.posexplode(_paragraphs()).alias("paragraph", "text"))
     with working_tables(docs.sparkSession) as scratch:
-        sketches = sketch_texts(paragraphs, min_signatures, banding, width, min_words)
-        classes = _paragraph_classes(docs, sketches, percent, width, scratch)
+        units = _units(docs, line_words)
+        sketches = sketch_texts(units, min_signatures, banding, width, min_words=width)
+        classes = _unit_classes(docs, sketches, percent, width, scratch)
         removal = F.struct(
             F.col("start").isNotNull().alias("is_passage"),
-            *["kept_doc_id", "kept_paragraph", "paragraph", "start", "stop"],
+            *["n_lines", "kept_doc_id", "kept_paragraph", "paragraph", "start", "stop"],
         )
         removals = checkpointed(
-            all_but_first(classes, ["root"])
-            .union(repeated_passages(docs, passage_words, scratch))
+            _later_units(classes)
+            .unionByName(repeated_passages(docs, passage_words, scratch), allowMissingColumns=True)
             .groupBy("doc_id")
             .agg(F.sort_array(F.collect_list(removal)).alias("removals"))
         )
@@ -84,30 +87,84 @@ def _paragraphs() -> Column:
     return F.split("text", "\n")
 
 
-def _paragraph_classes(
+def _units(docs: DataFrame, line_words: int) -> DataFrame:
+    """Each unit's ``doc_id``, first ``paragraph``, ``n_lines`` and ``text``."""
+
+    def described(text: Column, number: Column) -> Column:
+        is_blank = text.rlike(r"\A\s*+\z")
+        is_short = ~is_blank & ~text.rlike(rf"\A(?:\s*+\S++){{{line_words}}}")
+        return F.struct(number.alias("number"), is_blank.alias("blank"), is_short.alias("short"))
+
+    alone = F.transform("filled", lambda line: _unit(line.number, line.number))
+    units = F.concat(alone, _short_runs("filled"), _short_runs("lines"))
+    distinct = F.filter("units", lambda one, at: ~one.eqNullSafe(F.get("units", at - 1)))
+    return (
+        docs.select("doc_id", _paragraphs().alias("pieces"))
+        .withColumn("lines", F.transform("pieces", described))
+        .withColumn("filled", F.filter("lines", lambda line: ~line.blank))
+        .withColumn("units", F.sort_array(units))
+        .select("doc_id", F.inline(F.transform(distinct, _with_text)))
+    )
+
+
+def _unit(first: Column, last: Column) -> Column:
+    return F.struct(first.alias("paragraph"), (last - first + 1).alias("n_lines"))
+
+
+def _short_runs(lines: str) -> Column:
+    """A unit for each whole run of short lines in the array."""
+
+    def ends(side: int) -> Column:
+        return F.filter(
+            lines, lambda line, at: line.short & ~F.get(lines, at + side).short.eqNullSafe(True)
+        ).number
+
+    return F.zip_with(ends(-1), ends(1), _unit)
+
+
+def _with_text(unit: Column) -> Column:
+    """Add a unit's ``text`` from its document's ``pieces``."""
+    numbers = F.sequence(unit.paragraph, unit.paragraph + unit.n_lines - 1)
+    lines = F.transform(numbers, lambda number: F.get("pieces", number))
+    return unit.withField("text", F.array_join(lines, "\n"))
+
+
+def _unit_classes(
     docs: DataFrame, sketches: DataFrame, percent: int, width: int, scratch: Store
 ) -> DataFrame:
-    """The place of every linked paragraph, and the ``root`` that names its component."""
+    """The place of every linked unit, and the ``root`` that names its component."""
     sketches = scratch.keep("sketches", sketches.withColumn("id", F.monotonically_increasing_id()))
-    places = sketches.select("id", "doc_id", "paragraph")
+    places = sketches.select("id", "doc_id", "paragraph", "n_lines")
 
     def texts_of(ids: DataFrame) -> DataFrame:
-        listed = F.collect_list(F.struct("id", "paragraph")).alias("wanted")
+        listed = F.collect_list(F.struct("id", "paragraph", "n_lines")).alias("wanted")
         wanted = scratch.keep("listed", places.join(ids, "id").groupBy("doc_id").agg(listed))
-        pieces = F.col("pieces")
-        chosen = F.transform("wanted", lambda one: one.withField("text", pieces[one.paragraph]))
         # Exploding a single element splits each text once instead of once for every paragraph.
         return (
             only(docs, wanted)
             .join(wanted, "doc_id")
             .select("wanted", F.explode(F.array(_paragraphs())).alias("pieces"))
-            .select(F.inline(chosen))
+            .select(F.inline(F.transform("wanted", _with_text)))
         )
 
     classes = similarity_classes(sketches, texts_of, percent, width, scratch)
     members = classes.union(classes.select(F.col("root").alias("id"), "root").distinct())
-    whole = dict.fromkeys(["start", "stop"], F.lit(None).cast("long"))
-    return scratch.keep("classes", members.join(places, "id")).withColumns(whole)
+    return scratch.keep("classes", members.join(places, "id"))
+
+
+def _later_units(classes: DataFrame) -> DataFrame:
+    """The units that begin after their component's first has ended, and where that one is.
+
+    A run may be similar to one of its own lines, which makes neither a repeat of the other.
+    """
+    end = (F.col("paragraph") + F.col("n_lines")).alias("end")
+    earliest = F.min(F.struct("doc_id", end, "n_lines", "paragraph")).alias("first")
+    kept = [F.col(f"first.{name}").alias(f"kept_{name}") for name in ("doc_id", "paragraph")]
+    return (
+        join_on_keys(classes, classes.groupBy("root").agg(earliest), ["root"])
+        .where("doc_id > first.doc_id or paragraph >= first.end")
+        .select("doc_id", "paragraph", "n_lines", *kept)
+    )
 
 
 def _shorten(text: str, removals: list[dict]) -> tuple[str, list[dict]]:
@@ -117,8 +174,9 @@ def _shorten(text: str, removals: list[dict]) -> tuple[str, list[dict]]:
     bounds, stays = [0, *accumulate(map(len, words))], len(removals)
     causes = [stays] * bounds[-1]
     for cause, one in reversed([*enumerate(removals)]):
-        at = one["paragraph"]
-        start, stop = (one["start"], one["stop"]) if one["is_passage"] else bounds[at : at + 2]
+        at, start, stop = one["paragraph"], one["start"], one["stop"]
+        if not one["is_passage"]:
+            start, stop = bounds[at], bounds[at + one["n_lines"]]
         causes[start:stop] = [cause] * (stop - start)
 
     remaining, removed = [], []
