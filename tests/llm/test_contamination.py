@@ -12,16 +12,23 @@ UNPUNCTUATED = str.maketrans(string.punctuation, " " * len(string.punctuation))
 
 
 def expected(rows: list[tuple], items: list[tuple]) -> list[tuple]:
-    def shingles(text: str | None) -> set:
-        text = (text or "").translate(UNPUNCTUATED)
-        return shingles_of(text) if len(words_of(text)) >= 5 else set()
+    def words(text: str | None) -> list[str]:
+        return words_of((text or "").translate(UNPUNCTUATED))
 
-    docs = {doc_id: shingles(text) for doc_id, text in texts_by_id(rows).items()}
+    def shingles(text: str, width: int) -> set:
+        return shingles_of(" ".join(words(text)), width)
+
+    texts = texts_by_id(rows)
+    widths = {item: min(len(words(item[1])), 5) for item in items if words(item[1])}
+    docs = {
+        width: {doc_id: shingles(text, width) for doc_id, text in texts.items()}
+        for width in set(widths.values())
+    }
     return [
         (doc_id, item_id, shared, len(wanted), shared / len(wanted))
-        for item_id, text in set(items)
-        if (wanted := shingles(text))
-        for doc_id, held in docs.items()
+        for (item_id, text), width in widths.items()
+        if (wanted := shingles(text, width))
+        for doc_id, held in docs[width].items()
         if 100 * (shared := len(wanted & held)) >= 80 * len(wanted)
     ]
 
@@ -50,6 +57,15 @@ def test_items_of_every_size_are_found_in_odd_rows(spark, block_bytes):
     assert (240_003, 24, 16, 20, 0.8) in expected(rows, items)
 
 
+def test_items_shorter_than_a_shingle_are_matched_word_for_word(spark):
+    items = [(1, "red"), (2, "red fox"), (3, "Red, fox!"), (4, "the red fox ran"), (5, "?!")]
+    rows = [(1, f"{prose(1, 40)} THE red\nfox ran, red fox"), (2, "fox red"), (3, "red")]
+    rows += [(4, "fox ran"), (5, "hundred foxes"), (6, None), (7, "?!")]
+    found = find_contamination(corpus(spark, rows), frame(spark, ITEMS, items))
+    pairs = [(1, 1), (1, 2), (1, 3), (1, 4), (2, 1), (3, 1)]
+    assert_same_rows(found, [(*pair, 1, 1, 1.0) for pair in pairs])
+
+
 def test_either_table_may_be_empty(spark):
     rows = [(1, prose(1, 20))]
     assert find_contamination(corpus(spark, []), frame(spark, ITEMS, rows)).count() == 0

@@ -5,6 +5,7 @@ document that holds all of it. As in Zhu et al., "LSH Ensemble" (2016), the item
 by size, so that within a partition a containment threshold translates into a collision chance.
 Each partition sees the documents as windows of about its items' size and has the number of
 one-value bands that its chance calls for. Collisions are then checked against the whole document.
+An item that is shorter than a shingle is looked up exactly, among the runs of as many words.
 
 The corpus is never shuffled: it is scanned once for each block of items.
 """
@@ -71,6 +72,25 @@ class _SizePartition:
             yield from zip(texts[likely].repeat(found).tolist(), items.tolist())
 
 
+class _ShortItems:
+    """The sorted hashes of the items of ``length`` words, which are too few for a shingle."""
+
+    def __init__(self, words: Ragged, length: int):
+        items = np.flatnonzero(words.sizes == length)
+        runs = shingle_hashes(words, length)
+        hashes = runs.values[runs.offsets[items]]
+        self._items, self._hashes, self._length = items[np.argsort(hashes)], np.sort(hashes), length
+
+    def matches(self, words: Ragged) -> Iterator[tuple[int, int]]:
+        """The distinct (text, item) pairs in which the text has the item's words in a row."""
+        runs = shingle_hashes(words, self._length)
+        first = np.searchsorted(self._hashes, runs.values)
+        equal = self._hashes.take(first, mode="clip") == runs.values
+        texts, first = np.unique([runs.owners()[equal], first[equal]], axis=1)
+        found = np.searchsorted(self._hashes, self._hashes[first], "right") - first
+        return zip(texts.repeat(found).tolist(), self._items[count_up(found, first)].tolist())
+
+
 class _ItemIndex:
     """One block of benchmark items, searchable inside a task."""
 
@@ -85,12 +105,14 @@ class _ItemIndex:
             _SizePartition(self._sets, searchable[classes == size_class], percent, miss)
             for size_class in np.unique(classes)
         ]
+        self._short = [_ShortItems(words, size) for size in range(1, width) if size in words.sizes]
 
     def search(self, docs: pa.RecordBatch) -> pa.RecordBatch:
-        shingles = shingle_hashes(word_hashes(docs["text"], BY_PUNCTUATION_TOO), self._width)
+        words = word_hashes(docs["text"], BY_PUNCTUATION_TOO)
+        shingles = shingle_hashes(words, self._width)
         pairs = {pair for partition in self._partitions for pair in partition.collisions(shingles)}
         whole = {doc: np.sort(shingles.row(doc)) for doc in {doc for doc, _ in pairs}}
-        hits = []
+        hits = [(doc, item, 1, 1) for short in self._short for doc, item in short.matches(words)]
         for doc, item in pairs:
             wanted = self._sets.row(item)
             nearest = whole[doc].take(np.searchsorted(whole[doc], wanted), mode="clip")
@@ -121,13 +143,14 @@ def find_contamination(
     It does if it has at least ``percent`` of the item's distinct ``width``-word shingles, anywhere
     in a text of any length; a tie with the threshold counts. ``n_shared``, ``n_item_shingles`` and
     ``containment`` give the exact figures. The case of A to Z and ASCII punctuation are ignored.
-    A contained item is overlooked with a probability of at most ``miss``.
+    A contained item is overlooked with a probability of at most ``miss``. An item under ``width``
+    words is one shingle of its own length, found wherever a document has its words in a row.
 
     ``benchmark`` has an integer ``item_id``, which may be null, and a ``text``. It is broadcast in
     blocks that are measured to be within ``block_bytes`` or a single item. Repeated items count
-    once. Null, empty and shorter texts than ``width`` words match nothing, on either side. Null and
-    repeated document ids and extra columns are read as ``corpus.documents`` says. If either table
-    is empty, so is the result.
+    once. Null texts and those without words match nothing, on either side. Null and repeated
+    document ids and extra columns are read as ``corpus.documents`` says. If either table is empty,
+    so is the result.
     """
     docs = documents(docs)
 
