@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import corpus, ids_of, odd_rows, prose, texts_by_id
 from tests.support import AS_IF_LARGE, assert_same_rows, data_folder, session_with, table_rows
@@ -57,6 +58,17 @@ def test_odd_rows_are_packed_whole_however_they_are_partitioned(spark):
     assert_same_rows(pack_documents(reversed_docs, capacity=100, pool_docs=25), pieces)
 
 
+def test_full_windows_of_a_few_long_documents_do_not_meet_in_one_task(spark):
+    rows = [(number, prose(number, 400)) for number in range(12)]
+    packed = pack_documents(corpus(spark, rows), capacity=16)
+    pieces = packed.withColumn("task", F.spark_partition_id()).collect()
+    full = [piece for piece in pieces if piece.length == 16]
+    shared = {piece.sequence_id for piece in pieces if piece.length < 16}
+    assert len({piece.task for piece in full}) > 1
+    own = {piece.sequence_id for piece in full if piece.offset == 0} - shared
+    assert len(own) == len(full) == sum(len(ids_of(text)) // 16 for _, text in rows)
+
+
 def test_no_documents(spark):
     assert pack_documents(corpus(spark, [])).count() == 0
 

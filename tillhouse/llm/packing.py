@@ -1,21 +1,24 @@
 """Pack tokenized documents into training sequences by best-fit decreasing.
 
 As in Ding et al., "Fewer Truncations Improve Language Modeling" (2024), only a document that is
-longer than a sequence is cut, into full windows and a rest. The pieces are dealt into pools, and
-each pool is packed on its own, longest piece first. A pool of some thousand pieces already leaves
-next to no padding, so the pools cost little and bound the memory of a task.
+longer than a sequence is cut, into full windows and a rest. A full window is a sequence by itself
+and only needs a number. The other pieces are dealt into pools, and each pool is packed on its own,
+longest piece first. A pool of some thousand pieces already leaves next to no padding, so the pools
+cost little and bound the memory of a task.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Ragged, count_up, slabs
 from tillhouse.llm.corpus import documents
 from tillhouse.llm.tokens import ID_TYPE, TEXT_SLAB_BYTES, TextEncoder, read_definition
+from tillhouse.operators.joins import broadcast_if_few
+from tillhouse.session import checkpointed
 
 SEQUENCE_TOKENS = 1024
 POOL_DOCS = 8192
@@ -79,8 +82,8 @@ def pack_documents(
     """One row for each piece: the columns of ``cut_documents``, ``sequence_id`` and ``offset``.
 
     Every id lies in exactly one piece, and a sequence's pieces follow each other without a gap.
-    A null or empty text is one piece that holds ``end_id``. The full windows of a long text spread
-    over all pools. Pieces of one length are placed in order of ``doc_id`` and ``start``, so the
+    A null or empty text is one piece that holds ``end_id``. The full windows of a long text pass
+    through no pool. Pieces of one length are placed in order of ``doc_id`` and ``start``, so the
     result does not depend on partitioning. Null and repeated ids and extra columns are read as
     ``corpus.documents`` says, and no rows give no rows.
     """
@@ -130,8 +133,32 @@ def cut_documents(
 def pack_pieces(pieces: DataFrame, pools: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``doc_id``, ``start`` and ``length``.
 
-    Other columns stream through with their piece and are never held.
+    The pieces are computed once and stored. Full windows get the odd ids, and the sequences that
+    are packed from the rests the even ones. Other columns stream through with their piece.
     """
+    pieces, is_full = checkpointed(pieces), F.col("length") == capacity
+    packed = _pack_rests(pieces.where(~is_full), pools, capacity)
+    return packed.unionByName(_number_windows(pieces.where(is_full), pools, capacity))
+
+
+def _number_windows(windows: DataFrame, pools: int, capacity: int) -> DataFrame:
+    """Reserve a range of ids for each document, so that only a count for each is sorted."""
+    number, pool = F.expr(f"start div {capacity}"), F.pmod(F.xxhash64("doc_id"), pools)
+    before = F.sum("count").over(Window.partitionBy(pool).orderBy("doc_id")) - F.col("count")
+    firsts = checkpointed(
+        windows.groupBy("doc_id")
+        .agg((F.max(number) + 1).alias("count"))
+        .select("doc_id", (before * pools + pool).alias("sequence_id"))
+    )
+    return (
+        windows.join(broadcast_if_few(firsts), "doc_id")
+        .withColumn("sequence_id", 2 * (F.col("sequence_id") + number * pools) + 1)
+        .withColumn("offset", F.lit(0).cast("long"))
+    )
+
+
+def _pack_rests(pieces: DataFrame, pools: int, capacity: int) -> DataFrame:
+    """Best-fit decreasing within each pool."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, windows = None, None
@@ -144,7 +171,7 @@ def pack_pieces(pieces: DataFrame, pools: int, capacity: int = SEQUENCE_TOKENS)
                 places[row] = windows.place(length)
             yield (
                 batch.drop_columns("pool")
-                .append_column("sequence_id", pa.array(places[:, 0] * pools + pool_numbers))
+                .append_column("sequence_id", pa.array(2 * (places[:, 0] * pools + pool_numbers)))
                 .append_column("offset", pa.array(places[:, 1]))
             )
 
