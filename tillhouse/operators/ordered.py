@@ -43,23 +43,25 @@ class OrderedGroups:
     """The groups of ``rows`` by ``keys``, measured once and reusable for any subset of the rows.
 
     Measuring runs ``rows``, so pass a scan or a checkpoint. The ``order`` given to each method
-    must tell a key's rows apart, since equal rows cannot be spread over ranges.
+    must tell a key's rows apart, since equal rows cannot be spread over ranges. A key with more
+    than ``most`` rows is crowded even if the session's setting allows more.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], most: int | None = None):
         crowd = int(rows.sparkSession.conf.get(CROWD_SETTING, str(DEFAULT_CROWD)))
+        crowd = min(crowd, most or crowd)
         key_hash = F.xxhash64(*keys)
         sizes = rows.groupBy(key_hash.alias("hash")).count().where(F.col("count") > crowd)
         listed = [key.hash for key in sizes.orderBy("hash").take(MAX_LISTED_KEYS + 1)]
         self._keys = list(keys)
         self.any_crowded = bool(listed)
-        self._is_crowded = key_hash.isin(listed) if len(listed) <= MAX_LISTED_KEYS else F.lit(True)
+        self.is_crowded = key_hash.isin(listed) if len(listed) <= MAX_LISTED_KEYS else F.lit(True)
 
     @classmethod
     def all_crowded(cls, keys: Sequence[str]) -> "OrderedGroups":
         """Cut every key into ranges without measuring, for rows that are known to be skewed."""
         groups = cls.__new__(cls)
-        groups._keys, groups.any_crowded, groups._is_crowded = list(keys), True, F.lit(True)
+        groups._keys, groups.any_crowded, groups.is_crowded = list(keys), True, F.lit(True)
         return groups
 
     def with_previous(self, rows: DataFrame, name: str, value: Column, order: Order) -> DataFrame:
@@ -75,7 +77,7 @@ class OrderedGroups:
         """Reduce identical rows of crowded keys to one, for callers that discard them anyway."""
         if not self.any_crowded:
             return rows
-        return rows.where(~self._is_crowded).unionByName(rows.where(self._is_crowded).distinct())
+        return rows.where(~self.is_crowded).unionByName(rows.where(self.is_crowded).distinct())
 
     def _with_running(
         self, rows: DataFrame, name: str, value: Column, order: Order, running: _Running
@@ -87,7 +89,7 @@ class OrderedGroups:
 
         # Range bounds come from a sample, so the assignment is stored before it is used twice.
         ranged = checkpointed(
-            rows.where(self._is_crowded)
+            rows.where(self.is_crowded)
             .repartitionByRange(*keys, *order)
             .sortWithinPartitions(*keys, *order)
             .withColumn("_range", F.spark_partition_id())
@@ -106,7 +108,7 @@ class OrderedGroups:
             .withColumn(name, running.combine(F.col(name), F.col("_carry")))
             .drop("_range", "_position", "_carry")
         )
-        return rows.where(~self._is_crowded).withColumn(name, whole_key).unionByName(crowded)
+        return rows.where(~self.is_crowded).withColumn(name, whole_key).unionByName(crowded)
 
 
 def with_row_number(rows: DataFrame, name: str, order: Order) -> DataFrame:

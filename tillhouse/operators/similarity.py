@@ -5,19 +5,27 @@ missing, extra, wrong or swapped character. So nearness is an equality on each t
 and records are grouped instead of compared: a rule's exact fields form blocks, and each near
 field splits the blocks that still hold more than one id. No pairs are formed and no block is cut
 short, however large.
+
+A record has a variant for each of its characters, which is too much to shuffle. So the records of
+a first block go to one task, which makes and groups their variants. Only a crowded block has its
+variants spread over all tasks.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 from itertools import starmap
 from operator import and_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import join_on_keys
-from tillhouse.session import checkpointed
+from tillhouse.operators.ordered import OrderedGroups
+from tillhouse.session import checkpointed, task_count
+
+# The records, counted once for each rule, whose variants one task sorts.
+RECORDS_PER_TASK = 50_000
 
 
 class Rule(NamedTuple):
@@ -33,25 +41,35 @@ class Rule(NamedTuple):
 def similar_groups(records: DataFrame, member: str, rules: Mapping[str, Rule]) -> DataFrame:
     """Rows of ``rule``, ``block`` and ``member`` for each group of two or more matching ids.
 
-    An id may have several records, but no record may be repeated.
+    An id may have several records, but no record may be repeated. ``records`` is read more than
+    once.
     """
 
     def first_block(number: int, rule: Rule) -> Column:
         start = F.struct(
             F.lit(number).alias("rule"),
             F.xxhash64(F.lit(number), *records.columns).alias("_record"),
-            F.xxhash64(F.lit(number), *rule.same).alias("block"),
+            F.xxhash64(F.lit(number), *rule.same).alias("_home"),
             F.array(*rule.near).cast("array<string>").alias("_texts"),
         )
         return F.when(reduce(and_, map(F.isnotnull, [*rule.same, *rule.near])), start)
 
+    def split(blocks: DataFrame, shared: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+        blocks = shared(blocks.withColumn("_variant", F.lit(0)), member)
+        for _ in range(max(len(rule.near) for rule in rules.values())):
+            blocks = shared(_variants_of_next_text(blocks), member)
+        return blocks.select("rule", "block", member)
+
     starts = F.array(*starmap(first_block, enumerate(rules.values())))
-    blocks = records.select(member, F.inline(starts)).dropna(subset=["rule"])
-    blocks = _shared_parts(blocks.withColumn("_variant", F.lit(0)), member)
-    for _ in range(max(len(rule.near) for rule in rules.values())):
-        blocks = _shared_parts(_variants_of_next_text(blocks), member)
-    name = F.get(F.lit(list(rules)), "rule")
-    return blocks.select("rule", "block", member).distinct().withColumn("rule", name)
+    firsts = records.select(member, F.inline(starts)).dropna(subset=["rule"])
+    homes = OrderedGroups(firsts, ["_home"], RECORDS_PER_TASK)
+    tasks = task_count(records.sparkSession, records.count() * len(rules), RECORDS_PER_TASK)
+    ordinary = firsts.where(~homes.is_crowded).repartition(tasks, "_home")
+    groups = split(ordinary.withColumn("block", F.col("_home")), _shared_parts_at_home)
+    if homes.any_crowded:
+        crowded = firsts.where(homes.is_crowded).withColumnRenamed("_home", "block")
+        groups = groups.union(split(crowded, _shared_parts))
+    return groups.distinct().withColumn("rule", F.get(F.lit(list(rules)), "rule"))
 
 
 def _variants_of_next_text(blocks: DataFrame) -> DataFrame:
@@ -69,6 +87,15 @@ def _variants_of_next_text(blocks: DataFrame) -> DataFrame:
     )
 
 
+def _shared_parts_at_home(tried: DataFrame, member: str) -> DataFrame:
+    """``_shared_parts`` without a shuffle, for rows that are partitioned by their ``_home``."""
+    part = Window.partitionBy("_variant", "block", "_home")
+    shared = F.min(member).over(part) < F.max(member).over(part)
+    parts = tried.withColumns({"_shared": shared, "_name": F.bit_xor("_record").over(part)})
+    named = parts.where("_shared").withColumn("block", F.col("_name"))
+    return named.drop("_variant", "_shared", "_name").distinct()
+
+
 def _shared_parts(tried: DataFrame, member: str) -> DataFrame:
     """Make a block of each variant that several ids of a block share.
 

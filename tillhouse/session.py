@@ -114,6 +114,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """Partitions for rows that multiply after their shuffle, which Spark would size too large."""
+    return max(spark.sparkContext.defaultParallelism, rows // rows_per_task + 1)
+
+
 def evaluate(rows: DataFrame) -> None:
     """Compute every row for its side effects, and keep none."""
     rows.write.format("noop").mode("append").save()
