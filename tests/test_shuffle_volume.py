@@ -4,11 +4,16 @@ from collections.abc import Callable
 from contextlib import ExitStack
 from unittest import mock
 
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.classic import dataframe
 
-from tests.support import AS_IF_LARGE, assert_same_rows, session_with
+from tests.support import AS_IF_LARGE, assert_same_rows, expected_rows, loaded, session_with, stage
+from tillhouse.contracts.retail import PRODUCTS, STAGED_TABLES, STORES, TRANSACTIONS
+from tillhouse.crosscheck import sql_for
+from tillhouse.operators import sieve
 from tillhouse.operators.similarity import Rule, similar_groups
+from tillhouse.plans import snapshots
 from tillhouse.sources.plain import PlainTables
 from tillhouse.sources.warehouse import Warehouse
 
@@ -62,3 +67,39 @@ def test_the_variants_of_texts_are_shuffled_only_for_crowded_blocks(spark):
     found = groups({}).toArrow()
     assert len(set(found["block"].to_pylist())) == 100
     assert_same_rows(groups(AS_IF_LARGE), found)
+
+
+@pytest.fixture
+def large(spark):
+    """A session that takes every table for a large one."""
+    settings = {sieve.LARGE_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+    return session_with(spark, settings)
+
+
+@pytest.fixture
+def sales(tmp_path) -> str:
+    """Staging with 1000 made-up invoices of one line, of which a later load corrects ten."""
+    sale = {"trn_line": "1", "str_id": "1", "trn_prd_id": "7", "trn_qty": "1"}
+    lines = [
+        sale | {"trn_invc_id": f"I{at}", "trn_date": f"2024-01-01 {at // 60:02}:{at % 60:02}:00"}
+        for at in range(1000)
+    ]
+    lines += [line | loaded(9) | {"trn_line": "01", "trn_qty": "2"} for line in lines[:10]]
+    rows = {TRANSACTIONS: lines, STORES: [{"str_id": "1"}], PRODUCTS: [{"prd_id": "7"}]}
+    for table in STAGED_TABLES:
+        stage(tmp_path, table, rows.get(table, []))
+    return str(tmp_path)
+
+
+def assert_equals_its_sql(query: Callable, session, location: str) -> None:
+    assert_same_rows(query(session, location), expected_rows(sql_for(query.__name__), location))
+
+
+def test_a_snapshot_shuffles_only_lines_with_several_versions(large, sales):
+    assert shuffled("trn_sku", lambda: snapshots.snapshot_transactions(large, sales)) == 10
+
+
+@pytest.mark.parametrize("words", [sieve.WORDS, 1])
+def test_a_snapshot_is_exact_however_full_the_sieve(large, locations, monkeypatch, words):
+    monkeypatch.setattr(sieve, "WORDS", words)
+    assert_equals_its_sql(snapshots.snapshot_transactions, large, locations["messy"])

@@ -140,7 +140,8 @@ def unreadable_value_counts(staged: DataFrame, contract: TableContract) -> DataF
         # Only the few keys that ever had such a value need their newest version worked out.
         suspects = broadcast_if_few(found.select("key_hash"))
         versions = hashed.join(suspects, "key_hash", "left_semi")
-        newest = newest_versions(versions, contract, [field.name for field in value_fields])
+        names = [field.name for field in value_fields]
+        newest = newest_versions(versions, contract, names, rescan=False)
         found = found.unionByName(_unreadable_cells(newest, value_fields), allowMissingColumns=True)
     # A cell from a newest row is told from a staged one by having no load time.
     outside_key = ~F.col("column_name").isin(contract.key)

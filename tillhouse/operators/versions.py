@@ -14,6 +14,7 @@ from pyspark.sql.types import DoubleType
 from tillhouse.contracts import LINEAGE, TableContract
 from tillhouse.functions.parsing import finite, typed
 from tillhouse.functions.text import stripped
+from tillhouse.operators.sieve import split_repeated, worth_sifting
 
 LOAD = ["created_at", "batch_id"]
 
@@ -88,25 +89,38 @@ def newest_versions(
     contract: TableContract,
     needed: Sequence[str] | None = None,
     per: Sequence[str] = (),
+    rescan: bool = True,
 ) -> DataFrame:
-    """Each key's newest version as stored, or its newest for each value of the ``per`` columns."""
+    """Each key's newest version as stored, or its newest for each value of the ``per`` columns.
+
+    Of a large table, only keys that may have several versions are sorted and shuffled. Finding
+    them takes two more scans, so turn ``rescan`` off for rows that are costly to compute again.
+    """
     keys = [
         F.col(field.name) if field.key_decimals is None else F.round(field.name, field.key_decimals)
         for field in map(contract.field, contract.key)
     ]
     order = version_order(contract, needed)
-    newest = latest_per_key(with_typed_key(staged, contract), [*keys, *per], order)
+    versions, keys = with_typed_key(staged, contract), [*keys, *per]
+    if rescan and worth_sifting(staged):
+        alone, rivals = split_repeated(versions, keys)
+        newest = alone.unionByName(latest_per_key(rivals, keys, order))
+    else:
+        newest = latest_per_key(versions, keys, order)
     return newest if needed is None else newest.select(*needed)
 
 
 def current_rows(
-    staged: DataFrame, contract: TableContract, columns: Sequence[str] | None = None
+    staged: DataFrame,
+    contract: TableContract,
+    columns: Sequence[str] | None = None,
+    rescan: bool = True,
 ) -> DataFrame:
     """Each key's newest version, typed. Naming the ``columns`` narrows the scan and the shuffle.
 
     Values are typed after the choice, so an unreadable one never brings back an older version.
     """
-    newest = newest_versions(staged, contract, columns)
+    newest = newest_versions(staged, contract, columns, rescan=rescan)
     if columns is None:
         return newest.select(*typed_values(contract, [*contract.columns, *LINEAGE]))
     # Filters and join keys stay above a generator. Below it, each would parse its text again.
