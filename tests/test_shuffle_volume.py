@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.classic import dataframe
 
 from tests.support import AS_IF_LARGE, assert_same_rows, expected_rows, loaded, session_with, stage
-from tillhouse.contracts.retail import PRODUCTS, STAGED_TABLES, STORES, TRANSACTIONS
+from tillhouse.contracts.retail import CUSTOMERS, PRODUCTS, STAGED_TABLES, STORES, TRANSACTIONS
 from tillhouse.crosscheck import sql_for
 from tillhouse.operators import sieve
 from tillhouse.operators.similarity import Rule, similar_groups
 from tillhouse.plans import snapshots
+from tillhouse.plans.marts import publish_star_schema
 from tillhouse.sources.plain import PlainTables
 from tillhouse.sources.warehouse import Warehouse
 
@@ -103,3 +104,8 @@ def test_a_snapshot_shuffles_only_lines_with_several_versions(large, sales):
 def test_a_snapshot_is_exact_however_full_the_sieve(large, locations, monkeypatch, words):
     monkeypatch.setattr(sieve, "WORDS", words)
     assert_equals_its_sql(snapshots.snapshot_transactions, large, locations["messy"])
+
+
+def test_the_line_fact_is_shuffled_once_for_all_its_dimensions(large, sales, tmp_path):
+    stage(tmp_path, CUSTOMERS, [{"cstmr_id": "3"}])
+    assert shuffled("trn_crncy", lambda: publish_star_schema(large, sales).limit(0)) == 1000 + 10

@@ -20,6 +20,9 @@ DEFAULT_CROWD = 250_000
 # Up to this many crowded keys are singled out. With more, every key is treated as crowded.
 MAX_LISTED_KEYS = 1000
 
+# An event is compared with each state of its key only up to this many states.
+MAX_JOINED_STATES = 256
+
 Order = Sequence[Column | str]
 
 
@@ -149,19 +152,53 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 
 def as_of_join(
-    events: DataFrame, states: DataFrame, keys: Sequence[str], time: str, state: str
+    events: DataFrame,
+    states: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    state: str,
+    few_states: bool = False,
 ) -> DataFrame:
     """Give each event the ``state`` of its key at the latest ``time`` not after its own.
 
-    Of states with one time the greatest counts. Null keys and times match nothing. Events and
-    states are merged into one timeline, so no event meets more than one state.
+    Of states with one time the greatest counts. Null keys and times match nothing. A short history
+    is joined to its events, by broadcast if the caller has counted ``few_states``. A long one is
+    merged with them into a timeline. ``states`` is read more than once.
     """
+    common = events.select(*keys, time).union(states.select(*keys, time)).schema
+    alike = {field.name: F.col(field.name).cast(field.dataType) for field in common}
+    events, states = events.withColumns(alike), states.withColumns(alike)
+    states = states.dropna(subset=[*keys, time]).select(*keys, time, F.col(state).alias("_state"))
+    histories = OrderedGroups(states, keys, MAX_JOINED_STATES)
+    if not histories.any_crowded:
+        return _join_spans(events, states, keys, time, state, few_states)
+    events, long = checkpointed(events), histories.is_crowded
+    joined = _join_spans(events.where(~long), states.where(~long), keys, time, state, few_states)
+    merged = _merge_timelines(events.where(long), states.where(long), keys, time, state)
+    return joined.union(merged)
+
+
+def _join_spans(
+    events: DataFrame, states: DataFrame, keys: Sequence[str], time: str, state: str, few: bool
+) -> DataFrame:
+    """Each state lasts until its key's next, so an event lies in at most one span."""
+    partners = {key: f"_span_{key}" for key in keys}
+    until = F.lead(time).over(Window.partitionBy(*keys).orderBy(time, "_state"))
+    spans = states.withColumn("_until", until).withColumnsRenamed(partners | {time: "_from"})
+    matches = [F.col(key) == F.col(partner) for key, partner in partners.items()]
+    begun, lasting = F.col("_from") <= F.col(time), F.col(time) < F.col("_until")
+    matches += [begun, F.isnull("_until") | lasting]
+    joined = events.join(F.broadcast(spans) if few else spans, matches, "left")
+    return joined.select(*events.columns, F.col("_state").alias(state))
+
+
+def _merge_timelines(
+    events: DataFrame, states: DataFrame, keys: Sequence[str], time: str, state: str
+) -> DataFrame:
+    """Sort events and states together, so that no event meets more than one state."""
     timeline = checkpointed(
         events.withColumn("_is_event", F.lit(True)).unionByName(
-            states.dropna(subset=[*keys, time]).select(
-                *keys, time, F.col(state).alias("_state"), F.lit(False).alias("_is_event")
-            ),
-            allowMissingColumns=True,
+            states.withColumn("_is_event", F.lit(False)), allowMissingColumns=True
         )
     )
     others = [name for name in events.columns if name not in (*keys, time)]

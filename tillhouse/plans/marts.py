@@ -10,6 +10,7 @@ from tillhouse.contracts.retail import CUSTOMERS, EMPLOYEES, PRODUCTS, STORES
 from tillhouse.functions.dates import date_key, time_literal
 from tillhouse.operators.calendar import FIRST_DAY, LAST_DAY, date_dimension, date_spine
 from tillhouse.operators.history import validity_periods
+from tillhouse.operators.joins import MAX_BROADCAST_HASHES
 from tillhouse.operators.ordered import as_of_join, with_row_number
 from tillhouse.plans.serving import FACT_TABLES, sales_fact
 from tillhouse.plans.star import Star
@@ -64,6 +65,8 @@ def publish_star_schema(spark: SparkSession, location: str) -> DataFrame:
     for (name, (contract, _)), example in zip(DIMENSIONS.items(), examples):
         start = F.col("valid_from").alias(f"{name}_from")
         dimension = serving.read(f"dim_{name}").select(f"{name}_key", *contract.key, start, example)
+        if _fits_broadcast(name, dimension):
+            dimension = F.broadcast(dimension)
         lines, shown = lines.join(dimension, f"{name}_key"), shown + dimension.columns
     return lines.select(shown)
 
@@ -76,6 +79,11 @@ def _dimension(star: Star, contract: TableContract, key: str) -> DataFrame:
     return unknown.unionByName(numbered, allowMissingColumns=True)
 
 
+def _fits_broadcast(name: str, dimension: DataFrame) -> bool:
+    """Whether lines can meet a stored dimension where they lie. Customers grow with the lines."""
+    return name != "customer" and dimension.count() <= MAX_BROADCAST_HASHES
+
+
 def _with_key_in_force(lines: DataFrame, name: str, dimension: DataFrame) -> DataFrame:
     """Replace the lines' id of a dimension by the key of one of its rows."""
     (contract, column), key = DIMENSIONS[name], f"{name}_key"
@@ -83,5 +91,5 @@ def _with_key_in_force(lines: DataFrame, name: str, dimension: DataFrame) -> Dat
     start = F.when(F.col("version_no") == 1, always).otherwise(F.col("valid_from"))
     periods = dimension.select(F.col(*contract.key).alias(column), start.alias("time"), key)
     timed = lines.withColumn("time", F.coalesce("trn_date", always))
-    keyed = as_of_join(timed, periods, [column], "time", key)
+    keyed = as_of_join(timed, periods, [column], "time", key, _fits_broadcast(name, dimension))
     return keyed.fillna(UNKNOWN_KEY, [key]).drop("time", column)
