@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from contextlib import ExitStack
+from datetime import datetime
 from unittest import mock
 
 import pytest
@@ -14,7 +15,10 @@ from tillhouse.crosscheck import sql_for
 from tillhouse.operators import sieve
 from tillhouse.operators.similarity import Rule, similar_groups
 from tillhouse.plans import snapshots
+from tillhouse.plans.daily import run_daily
 from tillhouse.plans.marts import publish_star_schema
+from tillhouse.plans.weather import recorded_source
+from tillhouse.run import Run
 from tillhouse.sources.plain import PlainTables
 from tillhouse.sources.warehouse import Warehouse
 
@@ -109,3 +113,15 @@ def test_a_snapshot_is_exact_however_full_the_sieve(large, locations, monkeypatc
 def test_the_line_fact_is_shuffled_once_for_all_its_dimensions(large, sales, tmp_path):
     stage(tmp_path, CUSTOMERS, [{"cstmr_id": "3"}])
     assert shuffled("trn_crncy", lambda: publish_star_schema(large, sales).limit(0)) == 1000 + 10
+
+
+def test_the_daily_run_shuffles_whole_lines_only_if_they_have_rivals(large, sales, lake, locations):
+    warehouse = Warehouse(large, sales)
+
+    def daily() -> DataFrame:
+        weather = recorded_source(Warehouse(large, locations["empty"]))
+        run_daily(lake, warehouse, warehouse, weather, Run(datetime(2024, 1, 10)))
+        return warehouse.read("fact_sales_weather")
+
+    assert shuffled("trn_sku", daily) == 10
+    assert warehouse.read("fact_sales_weather").agg({"quantity_total": "sum"}).first()[0] == 1010
