@@ -17,6 +17,7 @@ from tillhouse.operators.similarity import Rule, similar_groups
 from tillhouse.plans import snapshots
 from tillhouse.plans.daily import run_daily
 from tillhouse.plans.marts import publish_star_schema
+from tillhouse.plans.refresh import refresh_fact_increment
 from tillhouse.plans.weather import recorded_source
 from tillhouse.run import Run
 from tillhouse.sources.plain import PlainTables
@@ -125,3 +126,15 @@ def test_the_daily_run_shuffles_whole_lines_only_if_they_have_rivals(large, sale
 
     assert shuffled("trn_sku", daily) == 10
     assert warehouse.read("fact_sales_weather").agg({"quantity_total": "sum"}).first()[0] == 1010
+
+
+def test_a_refresh_shuffles_only_the_versions_of_changed_lines(large, sales):
+    def changes() -> DataFrame:
+        return refresh_fact_increment(large, sales, datetime(2024, 1, 9))
+
+    assert 0 < shuffled("line", changes) < 200
+
+
+def test_a_sifted_refresh_finds_the_same_changes(spark, large, locations):
+    plain, sifted = (refresh_fact_increment(each, locations["messy"]) for each in (spark, large))
+    assert_same_rows(sifted, plain)

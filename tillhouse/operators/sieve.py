@@ -37,6 +37,19 @@ def split_repeated(rows: DataFrame, keys: Sequence[Column | str]) -> tuple[DataF
     return flagged.where(~passes).drop("_passes"), flagged.where(passes).drop("_passes")
 
 
+def sifted(rows: DataFrame, *key_sets: DataFrame) -> DataFrame:
+    """Every row that is in one of the key sets, null matching null, and maybe others."""
+    if not worth_sifting(rows):
+        return rows
+    flags, schema = [f"_passes_{number}" for number in range(len(key_sets))], rows.schema
+    for flag, keys in zip(flags, key_sets):
+        # Equal numbers of different types have different hashes.
+        alike = [F.col(name).try_cast(schema[name].dataType) for name in keys.columns]
+        hashes = keys.select(F.xxhash64(*alike).alias("_hash"))
+        rows = _with_flag(rows, flag, F.xxhash64(*keys.columns), hashes)
+    return rows.where(" or ".join(flags)).drop(*flags)
+
+
 def _with_flag(rows: DataFrame, name: str, key_hash: Column, hashes: DataFrame) -> DataFrame:
     """Add whether each row's ``key_hash`` may be a ``_hash`` of ``hashes``."""
     own = F.col("_hash")

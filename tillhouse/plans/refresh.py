@@ -1,11 +1,12 @@
 """Bring the stored fact up to date without rebuilding it.
 
-One narrow pass over the staged lines finds the fact rows that the new loads touch. After it, only
+Two narrow scans of the staged lines find the fact rows that the new loads touch. After them, only
 those rows' months are read of the fact, and of staging only the loads with their days or invoices.
 The whole fact is read only if a store or a product is described anew.
 
 Each set of affected keys is stored as a working table first. Spark then knows its true size, and
-broadcasts it if it is small enough.
+broadcasts it if it is small enough. Large tables are sifted before they meet such a set, so that
+what is shuffled follows the change and not the table.
 """
 
 from collections.abc import Iterable
@@ -19,7 +20,8 @@ from tillhouse.contracts.retail import PRODUCTS, STORES, TRANSACTIONS, WEATHER
 from tillhouse.functions.dates import time_literal
 from tillhouse.functions.weather import round_coordinate
 from tillhouse.operators.changes import DELETED, diff
-from tillhouse.operators.joins import join_on_keys, matching_any, with_match_flag
+from tillhouse.operators.joins import join_on_keys, matching_any
+from tillhouse.operators.sieve import sifted
 from tillhouse.operators.versions import current_rows, typed_column, version_order
 from tillhouse.plans.serving import (
     FACT_KEY,
@@ -80,8 +82,8 @@ def refresh_fact(staging: Store, serving: Warehouse, since: datetime) -> DataFra
         fact = serving.read(_FACT, months=None if altered else months_of(days, "sale_day"))
         old, members = _keep_all(
             working,
-            old=matching_any(fact.select("*", _sale_day()), recounted, store_days, *altered),
-            members=matching_any(nearby, recounted).select(_LINE_KEY).distinct(),
+            old=_among(fact.select("*", _sale_day()), recounted, store_days, *altered),
+            members=_among(nearby, recounted).select(_LINE_KEY).distinct(),
         )
 
         kept = join_on_keys(old, recounted, FACT_KEY, "left_anti").select(*FACT_KEY, *FACT_TOTALS)
@@ -113,6 +115,11 @@ def _nonempty(key_sets: Iterable[DataFrame]) -> list[DataFrame]:
     return [keys for keys in key_sets if not keys.isEmpty()]
 
 
+def _among(rows: DataFrame, *key_sets: DataFrame) -> DataFrame:
+    """``matching_any`` for a whole table, most of whose rows match nothing."""
+    return matching_any(sifted(rows, *key_sets), *key_sets)
+
+
 def _with_typed(staged: DataFrame, names: Iterable[str]) -> DataFrame:
     """Add those of the ``_TYPED`` columns that are named. Typing costs more than reading."""
     wanted = [name for name in names if name in _TYPED]
@@ -121,7 +128,7 @@ def _with_typed(staged: DataFrame, names: Iterable[str]) -> DataFrame:
 
 def _versions_with(staging: Store, values: DataFrame) -> DataFrame:
     """The staged lines that have one of the distinct ``values`` in the column of that name."""
-    return staging.staged_subset(TRANSACTIONS, lambda rows: matching_any(rows, values))
+    return staging.staged_subset(TRANSACTIONS, lambda rows: _among(rows, values))
 
 
 def _reloaded_lines(staging: Store, since: datetime) -> DataFrame:
@@ -157,9 +164,10 @@ def _sale_day() -> Column:
 def _overview(staged: DataFrame, *changed: DataFrame) -> DataFrame:
     """The sale days that each load holds, and the fact rows that the changed keys ``touched``."""
     keyed = _with_typed(staged, [name for keys in changed for name in keys.columns])
-    versions = _with_typed(with_match_flag(keyed, "is_changed", *changed), FACT_KEY)
-    touched = F.when(F.col("is_changed"), F.struct(*FACT_KEY)).alias("touched")
-    return versions.select("created_at", _sale_day(), touched).distinct()
+    versions = _with_typed(_among(keyed, *changed), FACT_KEY)
+    touched = versions.select("created_at", _sale_day(), F.struct(*FACT_KEY).alias("touched"))
+    held = _with_typed(staged, ["weather_date"]).select("created_at", _sale_day())
+    return touched.unionByName(held, allowMissingColumns=True).distinct()
 
 
 def _store_days_with_new_weather(star: Star, since: datetime) -> DataFrame:
@@ -175,5 +183,6 @@ def _recount(staging: Store, members: DataFrame, groups: DataFrame) -> DataFrame
     of_invoices = _versions_with(staging, members.select("trn_invc_id").distinct())
     versions = matching_any(_with_typed(of_invoices, _LINE_KEY), members)
     names = {_TYPED[name]: name for name in FACT_KEY}
-    lines = current_rows(versions, TRANSACTIONS, [*names, "trn_invc_id", "trn_line_ttl", "trn_qty"])
+    needed = [*names, "trn_invc_id", "trn_line_ttl", "trn_qty"]
+    lines = current_rows(versions, TRANSACTIONS, needed, rescan=False)
     return sales_totals(matching_any(lines.withColumnsRenamed(names), groups))
