@@ -138,3 +138,8 @@ def test_a_refresh_shuffles_only_the_versions_of_changed_lines(large, sales):
 def test_a_sifted_refresh_finds_the_same_changes(spark, large, locations):
     plain, sifted = (refresh_fact_increment(each, locations["messy"]) for each in (spark, large))
     assert_same_rows(sifted, plain)
+
+
+def test_all_snapshots_are_sifted_by_their_typed_or_rounded_keys(large, sales, locations):
+    assert shuffled("trn_sku", lambda: snapshots.current_snapshots(large, sales)) == 10
+    assert_equals_its_sql(snapshots.current_snapshots, large, locations["messy"])
