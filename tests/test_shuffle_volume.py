@@ -19,6 +19,7 @@ from tillhouse.plans.daily import run_daily
 from tillhouse.plans.marts import publish_star_schema
 from tillhouse.plans.refresh import refresh_fact_increment
 from tillhouse.plans.weather import recorded_source
+from tillhouse.reports.integrity import invoice_reconciliation
 from tillhouse.run import Run
 from tillhouse.sources.plain import PlainTables
 from tillhouse.sources.warehouse import Warehouse
@@ -143,3 +144,8 @@ def test_a_sifted_refresh_finds_the_same_changes(spark, large, locations):
 def test_all_snapshots_are_sifted_by_their_typed_or_rounded_keys(large, sales, locations):
     assert shuffled("trn_sku", lambda: snapshots.current_snapshots(large, sales)) == 10
     assert_equals_its_sql(snapshots.current_snapshots, large, locations["messy"])
+
+
+def test_reconciling_invoices_sorts_only_lines_with_several_versions(large, sales, locations):
+    assert shuffled("trn_sku", lambda: invoice_reconciliation(large, sales)) == 10
+    assert_equals_its_sql(invoice_reconciliation, large, locations["messy"])
