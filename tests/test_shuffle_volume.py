@@ -12,6 +12,7 @@ from pyspark.sql.classic import dataframe
 from tests.support import AS_IF_LARGE, assert_same_rows, expected_rows, loaded, session_with, stage
 from tillhouse.contracts.retail import CUSTOMERS, PRODUCTS, STAGED_TABLES, STORES, TRANSACTIONS
 from tillhouse.crosscheck import sql_for
+from tillhouse.models.recommendations import recommend
 from tillhouse.operators import sieve
 from tillhouse.operators.similarity import Rule, similar_groups
 from tillhouse.plans import snapshots
@@ -149,3 +150,12 @@ def test_all_snapshots_are_sifted_by_their_typed_or_rounded_keys(large, sales, l
 def test_reconciling_invoices_sorts_only_lines_with_several_versions(large, sales, locations):
     assert shuffled("trn_sku", lambda: invoice_reconciliation(large, sales)) == 10
     assert_equals_its_sql(invoice_reconciliation, large, locations["messy"])
+
+
+def test_the_offers_of_ordinary_customers_are_ranked_where_they_are_scored(large):
+    purchases = large.range(300).selectExpr(
+        "id as cstmr_id", "id % 7 as product_id", "'hats' as product_sub_category"
+    )
+    offers = recommend(purchases, top=5)
+    assert offers.count() == 1500
+    assert shuffled("score", lambda: offers) == 0

@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.retail import total
-from tillhouse.operators.joins import join_on_keys
+from tillhouse.operators.joins import broadcast_if_few, join_on_keys
 from tillhouse.operators.ordered import OrderedGroups
 from tillhouse.plans.star import Source, open_star
-from tillhouse.session import checkpointed
+from tillhouse.session import checkpointed, task_count
 
 # Bounds on the learned weight of the average customer in a taste, in purchases. Customers who are
 # wholly alike would give no finite weight, and wholly consistent ones would give none at all.
@@ -29,6 +29,7 @@ MAX_HEAD_ROWS = 200_000
 _GOODS = "product_sub_category"
 _OVERALL = "overall"
 _PAGE_PLACES = 1000
+_CANDIDATES_PER_TASK = 1_000_000
 
 
 def recommend_products(
@@ -69,19 +70,35 @@ def recommend(
     liking = F.col("picks") / F.col("goods_buyers") + prior / everyone
     score = liking * F.col("buyers") / (F.col("all_picks") + prior)
     charts = checkpointed(_charts(join_on_keys(products, goods, [_GOODS])))
-    candidates = _read_charts(_places_to_read(tastes, top), charts).select(
-        "cstmr_id", "product_id", _GOODS, score.alias("score")
+    heads = charts.where(F.col("place") < HEAD_PLACES)
+    heads = F.broadcast(heads) if heads.count() <= MAX_HEAD_ROWS else None
+
+    reads_deep = (F.col("all_picks") + top > HEAD_PLACES) | F.isnull("cstmr_id")
+    heavy = broadcast_if_few(checkpointed(tastes.where(reads_deep).select("cstmr_id").distinct()))
+    tasks = task_count(purchases.sparkSession, everyone * (top + 2), _CANDIDATES_PER_TASK)
+    head_places = _places_by_customer(
+        _charts_to_read(tastes.where(~reads_deep), top),
+        join_on_keys(purchases, heavy, ["cstmr_id"], "left_anti"),
+        tasks,
     )
-    best_first = Window.partitionBy("cstmr_id").orderBy(F.desc("score"), "product_id")
-    return (
-        candidates.unionByName(purchases, allowMissingColumns=True)
-        .groupBy("cstmr_id", "product_id", _GOODS)
+    offer = ["cstmr_id", "product_id", _GOODS]
+    for_most = (
+        head_places.join(charts if heads is None else heads, ["chart", "place"])
+        .where(~F.array_contains("bought", F.col("product_id")))
+        .groupBy(*offer)
+        .agg(F.max(score).alias("score"))
+    )
+    bought = join_on_keys(purchases, heavy, ["cstmr_id"], "left_semi")
+    deep_places = _places_in_pages(_charts_to_read(tastes.where(reads_deep), top))
+    for_heavy = (
+        _read_charts(deep_places, charts, heads)
+        .select(*offer, score.alias("score"))
+        .unionByName(bought, allowMissingColumns=True)
+        .groupBy(*offer)
         .agg(F.max("score").alias("score"), F.bool_and(F.isnotnull("score")).alias("is_new"))
         .where("is_new")
-        .withColumn("offer_rank", F.row_number().over(best_first))
-        .where(F.col("offer_rank") <= top)
-        .select("cstmr_id", "offer_rank", "product_id", _GOODS, "score")
     )
+    return _best_offers(for_most, top).union(_best_offers(for_heavy, top))
 
 
 def prior_purchases(tastes: DataFrame, by_chance: float, least: float, most: float) -> float:
@@ -102,33 +119,55 @@ def prior_purchases(tastes: DataFrame, by_chance: float, least: float, most: flo
     return min(max(weight, least), most)
 
 
-def _places_to_read(tastes: DataFrame, top: int) -> DataFrame:
-    """Each customer's charts, deep enough to leave ``top`` products after those that were bought.
+def _best_offers(candidates: DataFrame, top: int) -> DataFrame:
+    best_first = Window.partitionBy("cstmr_id").orderBy(F.desc("score"), "product_id")
+    return (
+        candidates.withColumn("offer_rank", F.row_number().over(best_first))
+        .where(F.col("offer_rank") <= top)
+        .select("cstmr_id", "offer_rank", "product_id", _GOODS, "score")
+    )
+
 
-    A walk-in account has bought nearly everything, so its places are spread in pages.
-    """
-    picks, start = F.col("picks"), F.col("start")
+def _charts_to_read(tastes: DataFrame, top: int) -> DataFrame:
+    """Each customer's charts, deep enough to leave ``top`` products after those bought."""
+    picks = F.col("picks")
     own = tastes.withColumns({"chart": _own_chart(), "last": picks + top - 1}).drop(_GOODS)
     customers = tastes.select("cstmr_id", "all_picks").distinct()
     overall = customers.withColumns(
         {"picks": F.lit(0), "chart": F.lit(_OVERALL), "last": F.col("all_picks") + top - 1}
     )
+    return own.unionByName(overall)
+
+
+def _places_by_customer(to_read: DataFrame, purchases: DataFrame, tasks: int) -> DataFrame:
+    """Each ``place`` to read, with all that its customer ``bought``, which must be little.
+
+    Places are listed in their customer's task, so they are scored and ranked without a shuffle.
+    """
+    own = purchases.select("cstmr_id", "product_id").repartition(tasks, "cstmr_id")
+    bought = own.groupBy("cstmr_id").agg(F.collect_list("product_id").alias("bought"))
+    listed = to_read.repartition(tasks, "cstmr_id").join(bought.hint("merge"), "cstmr_id")
+    return listed.withColumn("place", F.explode(F.sequence(F.lit(0), "last")))
+
+
+def _places_in_pages(to_read: DataFrame) -> DataFrame:
+    """Each ``place`` to read, spread in pages: a walk-in account has bought nearly everything."""
+    start = F.col("start")
     page = F.sequence(start, F.least(start + _PAGE_PLACES - 1, "last"))
     return (
-        own.unionByName(overall)
-        .withColumn("start", F.explode(F.sequence(F.lit(0), "last", F.lit(_PAGE_PLACES))))
+        to_read.withColumn("start", F.explode(F.sequence(F.lit(0), "last", F.lit(_PAGE_PLACES))))
         .hint("rebalance")
         .withColumn("place", F.explode(page))
     )
 
 
-def _read_charts(places: DataFrame, charts: DataFrame) -> DataFrame:
-    """Look up each ``chart`` and ``place``; only the rarely read deep places are shuffled."""
+def _read_charts(places: DataFrame, charts: DataFrame, heads: DataFrame | None) -> DataFrame:
+    """Look up each ``chart`` and ``place``; given ``heads``, only the deep places are shuffled."""
     key, in_head = ["chart", "place"], F.col("place") < HEAD_PLACES
-    if charts.where(in_head).count() > MAX_HEAD_ROWS:
+    if heads is None:
         return places.join(charts, key)
-    heads = places.where(in_head).join(F.broadcast(charts.where(in_head)), key)
-    return heads.unionByName(places.where(~in_head).join(charts.where(~in_head), key))
+    deep = places.where(~in_head).join(charts.where(~in_head), key)
+    return places.where(in_head).join(heads, key).unionByName(deep)
 
 
 def _own_chart() -> Column:
