@@ -9,7 +9,15 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.classic import dataframe
 
-from tests.support import AS_IF_LARGE, assert_same_rows, expected_rows, loaded, session_with, stage
+from tests.support import (
+    AS_IF_LARGE,
+    assert_same_rows,
+    expected_rows,
+    loaded,
+    session_with,
+    stage,
+    write_table,
+)
 from tillhouse.contracts.retail import CUSTOMERS, PRODUCTS, STAGED_TABLES, STORES, TRANSACTIONS
 from tillhouse.crosscheck import sql_for
 from tillhouse.models.recommendations import recommend
@@ -20,6 +28,7 @@ from tillhouse.plans.daily import run_daily
 from tillhouse.plans.marts import publish_star_schema
 from tillhouse.plans.refresh import refresh_fact_increment
 from tillhouse.plans.weather import recorded_source
+from tillhouse.reports.deliveries import delivery_drift
 from tillhouse.reports.integrity import invoice_reconciliation
 from tillhouse.run import Run
 from tillhouse.sources.plain import PlainTables
@@ -159,3 +168,9 @@ def test_the_offers_of_ordinary_customers_are_ranked_where_they_are_scored(large
     offers = recommend(purchases, top=5)
     assert offers.count() == 1500
     assert shuffled("score", lambda: offers) == 0
+
+
+def test_drift_sorts_only_lines_with_several_versions(large, sales, locations, tmp_path):
+    write_table(tmp_path, TRANSACTIONS.raw_table, TRANSACTIONS.raw_schema, [{"source_path": "a"}])
+    assert shuffled("trn_sku", lambda: delivery_drift(large, sales)) == 10
+    assert_equals_its_sql(delivery_drift, large, locations["messy"])
