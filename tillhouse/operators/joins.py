@@ -41,9 +41,10 @@ def with_match_flag(rows: DataFrame, name: str, *key_sets: DataFrame) -> DataFra
     return rows.withColumn(name, F.coalesce(*flags)).drop(*flags)
 
 
-def broadcast_if_few(hashes: DataFrame) -> DataFrame:
-    """Count a checkpointed column of hashes, and mark it for broadcast only if it is small.
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Count narrow rows, such as hashes, and mark them for broadcast only if they are few.
 
-    Spark does not know a checkpoint's size, and would start to shuffle the other side first.
+    Spark does not know the size of a checkpoint or of a few columns of a wide table, and would
+    start to shuffle the other side first.
     """
-    return F.broadcast(hashes) if hashes.count() <= MAX_BROADCAST_HASHES else hashes
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_HASHES else rows

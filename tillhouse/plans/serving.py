@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.contracts.retail import CUSTOMERS, EMPLOYEES
 from tillhouse.functions.dates import date_key
-from tillhouse.operators.joins import join_on_keys
+from tillhouse.operators.joins import broadcast_if_few
 from tillhouse.plans.star import DAY_WEATHER, Star
 from tillhouse.sources.plain import PlainTables
 from tillhouse.sources.store import Store
@@ -22,28 +22,36 @@ DETAIL_TABLE = "sale_detail"
 FACT_KEY = ["weather_date", "store_id", "product_id"]
 FACT_TOTALS = ["sales_total", "quantity_total", "transaction_count"]
 
+_DAY_KEY = "sale_day_key"
+_STORE_DAY = ["store_id", _DAY_KEY]
 
-def sales_totals(lines: DataFrame) -> DataFrame:
+
+def sales_totals(lines: DataFrame, *derived: str) -> DataFrame:
     """Add up lines for each ``FACT_KEY``, whatever their currency or transaction type.
 
-    ``transaction_count`` counts distinct invoices, so it cannot be summed over products.
+    ``transaction_count`` counts distinct invoices, so it cannot be summed over products. The
+    ``derived`` columns, which must follow from the key, are kept.
     """
-    return lines.groupBy(*FACT_KEY).agg(
+    return lines.groupBy(*FACT_KEY, *derived).agg(
         F.sum("trn_line_ttl").alias("sales_total"),
         F.sum("trn_qty").alias("quantity_total"),
         F.count_distinct("trn_invc_id").alias("transaction_count"),
     )
 
 
-def describe_totals(totals: DataFrame, store_days: DataFrame, star: Star) -> DataFrame:
+def describe_totals(
+    totals: DataFrame, store_days: DataFrame, star: Star, many: bool = False
+) -> DataFrame:
     """Turn totals into fact rows. Those of an unknown store or product are dropped.
 
     Store and weather are attached to the distinct ``store_days``, which must cover the totals. So
     the totals meet both in one join, on a key that spreads even the busiest store over its days.
+    For ``many`` totals, the products are counted and, if they are few enough, broadcast.
     """
     days = star.with_weather(store_days.join(star.stores(), "store_id"))
-    dated = totals.withColumn("sale_day", F.col("weather_date").cast("date"))
-    described = join_on_keys(dated.join(star.products(), "product_id"), days, store_days.columns)
+    products = broadcast_if_few(star.products()) if many else star.products()
+    dated = totals if _DAY_KEY in totals.columns else _with_day_key(totals, "weather_date")
+    described = dated.join(products, "product_id").join(_with_day_key(days, "sale_day"), _STORE_DAY)
     return described.select(
         "weather_date",
         "store_id",
@@ -61,11 +69,13 @@ def sales_fact(star: Star, grain: Grain = "time") -> DataFrame:
     """Sales by time or day, store and product, with the store's tier and that day's weather.
 
     Lines are added up under their three ids first, so no descriptive text enters that shuffle.
+    Many lines are shuffled by store and day, so their totals meet store and weather where they lie.
     """
     when = {"time": "trn_date", "day": "sale_day"}[grain]
     lines = star.lines(when, "store_id", "product_id", "trn_invc_id", "trn_line_ttl", "trn_qty")
-    totals = sales_totals(lines.withColumnRenamed(when, "weather_date"))
-    return describe_totals(totals, star.store_days(), star)
+    dated = _with_day_key(lines, when).withColumnRenamed(when, "weather_date")
+    totals = sales_totals(star.gather_lines(dated, *_STORE_DAY), _DAY_KEY)
+    return describe_totals(totals, star.store_days(), star, many=star.has_many_lines())
 
 
 def sale_details(star: Star) -> DataFrame:
@@ -131,3 +141,8 @@ def sale_detail_table(spark: SparkSession, location: str) -> DataFrame:
     """Trial run: publish and return one wide row per invoice line."""
     warehouse = Warehouse.trial(spark, location)
     return publish_details(Star(warehouse), warehouse)
+
+
+def _with_day_key(rows: DataFrame, time: str) -> DataFrame:
+    """A missing day becomes 0, since a null-safe join would shuffle both sides afresh."""
+    return rows.withColumn(_DAY_KEY, F.zeroifnull(date_key(F.col(time).cast("date"))))

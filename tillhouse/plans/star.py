@@ -11,7 +11,9 @@ from tillhouse.contracts.retail import DISCOUNTS, PRODUCTS, STORES, TRANSACTIONS
 from tillhouse.functions.dates import month_start, time_literal
 from tillhouse.functions.retail import SALE, store_tier
 from tillhouse.functions.weather import round_coordinate
+from tillhouse.operators.sieve import worth_sifting
 from tillhouse.operators.versions import current_rows, typed_columns
+from tillhouse.session import in_bounded_tasks
 from tillhouse.sources.store import Store
 from tillhouse.sources.warehouse import Warehouse
 
@@ -80,6 +82,16 @@ class Star:
             lambda sources: staged.select(*typed_columns(TRANSACTIONS, sources)), columns
         )
 
+    def has_many_lines(self) -> bool:
+        """Whether the lines lie in files, and are enough to repay counting rows before a job."""
+        return worth_sifting(self._stored_lines())
+
+    def gather_lines(self, lines: DataFrame, *keys: str) -> DataFrame:
+        """Shuffle many lines once, to tasks of bounded size, for all that is done by ``keys``."""
+        if not self.has_many_lines():
+            return lines
+        return in_bounded_tasks(lines, self._stored_lines().count(), *keys)
+
     def sales(self, *columns: str) -> DataFrame:
         """The ``lines`` that are sales."""
         return self.lines("trn_type", *columns).where(F.col("trn_type") == SALE).select(*columns)
@@ -129,6 +141,9 @@ class Star:
         """Add the weather of each row's sale day and place; rows without any keep nulls."""
         return rows.join(self.weather(), SALE_PLACE_DAY, "left")
 
+    def _stored_lines(self) -> DataFrame:
+        return self.current(TRANSACTIONS) if self._snapshots else self.staged(TRANSACTIONS)
+
 
 Source = str | Store | Star
 

@@ -17,6 +17,9 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A task can group this many narrow rows in memory, even if each is a group of its own.
+ROWS_PER_TASK = 400_000
+
 # Settings that can only be made when a session starts.
 START_SETTINGS = {
     # Delete a checkpoint once nothing uses it.
@@ -119,6 +122,15 @@ def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
     return max(spark.sparkContext.defaultParallelism, rows // rows_per_task + 1)
 
 
+def in_bounded_tasks(rows: DataFrame, at_most: int, *keys: str) -> DataFrame:
+    """Deal ``at_most`` rows by their keys to as many tasks as keep each near ``ROWS_PER_TASK``.
+
+    This suits groups of a few rows. Left to itself, Spark holds the groups of a whole input split
+    before the shuffle, to little gain, and a fixed share of all groups after it.
+    """
+    return rows.repartition(task_count(rows.sparkSession, at_most, ROWS_PER_TASK), *keys)
+
+
 def evaluate(rows: DataFrame) -> None:
     """Compute every row for its side effects, and keep none."""
     rows.write.format("noop").mode("append").save()
