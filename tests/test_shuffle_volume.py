@@ -174,3 +174,12 @@ def test_drift_sorts_only_lines_with_several_versions(large, sales, locations, t
     write_table(tmp_path, TRANSACTIONS.raw_table, TRANSACTIONS.raw_schema, [{"source_path": "a"}])
     assert shuffled("trn_sku", lambda: delivery_drift(large, sales)) == 10
     assert_equals_its_sql(delivery_drift, large, locations["messy"])
+
+
+def test_invoices_are_added_up_in_tasks_of_bounded_size(large, sales, monkeypatch):
+    monkeypatch.setattr("tillhouse.session.ROWS_PER_TASK", 100)
+    invoices = invoice_reconciliation(large, sales)
+    assert shuffled("trn_invc_id", lambda: invoices) == 1000 + 10
+    per_task = invoices.rdd.glom().map(len).collect()
+    assert sum(per_task) == 1000
+    assert max(per_task) < 130
