@@ -1,5 +1,6 @@
 """How many rows the jobs send through shuffles."""
 
+import re
 from collections.abc import Callable
 from contextlib import ExitStack
 from datetime import datetime
@@ -183,3 +184,19 @@ def test_invoices_are_added_up_in_tasks_of_bounded_size(large, sales, monkeypatc
     per_task = invoices.rdd.glom().map(len).collect()
     assert sum(per_task) == 1000
     assert max(per_task) < 130
+
+
+def test_key_hashes_are_compared_in_tasks_of_bounded_size(large, monkeypatch):
+    monkeypatch.setattr("tillhouse.session.ROWS_PER_TASK", 100)
+    for rows, tasks in [(500, 6), (2000, 21)]:
+        _, rivals = sieve.split_repeated(large.range(rows).selectExpr("greatest(id, 1) id"), ["id"])
+        assert [row.id for row in rivals.collect()] == [1, 1]
+        plan = rivals._jdf.queryExecution().executedPlan().toString()
+        assert set(re.findall(r"hashpartitioning\(_hash#\d+L, (\d+)\)", plan)) == {str(tasks)}
+
+
+def test_rows_without_a_key_send_no_hashes_to_one_task(large):
+    rows = large.range(1000).selectExpr("if(id < 100, greatest(id, 1), null) invoice", "1 line")
+    alone, rivals = sieve.split_repeated(rows, ["invoice", "line"])
+    assert shuffled("_hash", lambda: rivals) == 100
+    assert (alone.count(), rivals.count()) == (98, 902)

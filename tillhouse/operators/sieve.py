@@ -11,6 +11,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.session import in_bounded_tasks
+
 LARGE_SETTING = "spark.tillhouse.siftFromBytes"
 DEFAULT_LARGE = 8 << 20
 
@@ -30,10 +32,17 @@ def worth_sifting(rows: DataFrame) -> bool:
 
 
 def split_repeated(rows: DataFrame, keys: Sequence[Column | str]) -> tuple[DataFrame, DataFrame]:
-    """Rows that are surely alone under their key, and all others. ``rows`` is read three times."""
+    """Rows that are surely alone under their key, and all others.
+
+    ``rows`` is counted and then read three times. Key hashes are compared in tasks of bounded
+    size. Any number of rows can lack a part of their key, so those join the others uncompared.
+    """
     key_hash = F.xxhash64(*keys)
-    repeated = rows.groupBy(key_hash.alias("_hash")).count().where(F.col("count") > 1)
-    flagged, passes = _with_flag(rows, "_passes", key_hash, repeated), F.col("_passes")
+    incomplete = reduce(lambda some, missing: some | missing, map(F.isnull, keys))
+    hashes = rows.where(~incomplete).select(key_hash.alias("_hash"))
+    counts = in_bounded_tasks(hashes, rows.count(), "_hash").groupBy("_hash").count()
+    flagged = _with_flag(rows, "_passes", key_hash, counts.where(F.col("count") > 1))
+    passes = F.col("_passes") | incomplete
     return flagged.where(~passes).drop("_passes"), flagged.where(passes).drop("_passes")
 
 
