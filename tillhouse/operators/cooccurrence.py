basket_pairs: keep repeated work and rare pairs out of shuffles

Symptom: basket_pairs wrote and read 318 MB of shuffle for 45 MB of staged lines.
Evidence: All 1.8 million proposed pairs crossed four more shuffles (129 MB) to be looked up in large baskets, for 92,392 results, and the basket contents were shuffled afresh for every count and join.
Fix: Gather each basket once and count baskets, products and pairs from that; the fixed-size sieve keeps large baskets apart and drops pairs that cannot reach the threshold before they are joined.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 887 -> 613 s, shuffle 1.82 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 705 -> 469 MB; at 6 GB of input CPU 5572 -> 2265 s, shuffle 22.16 -> 8.58 GB, spill 1.33 -> 0.00 GB, read 3.43 -> 3.43 GB, longest task 69 -> 13 s, peak JVM execution memory of a task 1745 -> 704 MB; with hot keys, at 1 GB of input CPU 813 -> 628 s, shuffle 1.49 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 600 -> 423 MB.

@@ -9,12 +9,15 @@ Three exact reductions avoid that:
   Cleaning", 2006). So an item's largest baskets, if they are large at all, propose no pairs.
   They are only looked up for the pairs that other baskets have proposed.
 * What remains of a large basket is cut into tiles, so no row or task holds more than two tiles.
+
+Most pairs are rare. Sieves drop those that cannot reach the threshold before they are joined.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import join_on_keys
+from tillhouse.operators.sieve import split_by_key_size, with_sieve_flag
 from tillhouse.session import checkpointed
 
 TILE_ITEMS = 64
@@ -22,42 +25,69 @@ TILE_ITEMS = 64
 _PAIR = ["item_a", "item_b"]
 
 
+class Baskets:
+    """The distinct items of each basket, gathered once for all that is counted on them.
+
+    ``contents`` has a ``basket`` and an ``item``, neither null, in rows that may repeat, and is
+    read three times. ``small`` has the sorted ``items`` of each basket that surely fits one tile.
+    The others stay one row per ``basket`` and ``item`` in ``large``, so none is gathered in one
+    task. ``per_item`` has the ``count`` of baskets that hold each ``item``.
+    """
+
+    def __init__(self, contents: DataFrame, tile_items: int = TILE_ITEMS):
+        in_small, in_large = split_by_key_size(contents, ["basket"], tile_items)
+        items = F.sort_array(F.collect_set("item")).alias("items")
+        self.small = checkpointed(in_small.groupBy("basket").agg(items).select("items"))
+        self.large = checkpointed(in_large.distinct())
+        held = self.small.select(F.explode("items").alias("item")).union(self.large.select("item"))
+        self.per_item = checkpointed(held.groupBy("item").count())
+
+    def count(self) -> int:
+        return self.small.count() + self.large.select("basket").distinct().count()
+
+
 def frequent_pairs(
-    contents: DataFrame, min_baskets: int, tile_items: int = TILE_ITEMS
+    contents: DataFrame | Baskets, min_baskets: int, tile_items: int = TILE_ITEMS
 ) -> DataFrame:
     """The pairs ``item_a < item_b`` with at least ``min_baskets`` in common, as ``pair_baskets``.
 
-    ``contents`` has one row per ``basket`` and ``item``, neither null, and is read several times.
+    ``contents`` are ``Baskets``, or the rows to gather them from.
     """
-    frequent = contents.groupBy("item").count().where(F.col("count") >= min_baskets).drop("count")
-    large = (
-        contents.groupBy("basket")
-        .agg(F.count("*").alias("size"))
-        .where(F.col("size") > tile_items)
-    )
-    entries = checkpointed(
-        join_on_keys(join_on_keys(contents, frequent, ["item"]), large, ["basket"], "left")
+    baskets = contents if isinstance(contents, Baskets) else Baskets(contents, tile_items)
+    frequent = baskets.per_item.where(F.col("count") >= min_baskets).drop("count")
+    sizes = baskets.large.groupBy("basket").agg(F.count("*").alias("size"))
+    in_large = checkpointed(
+        join_on_keys(join_on_keys(baskets.large, frequent, ["item"]), sizes, ["basket"])
     )
-    in_large = entries.dropna(subset=["size"])
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
     set_aside = checkpointed(
         in_large.withColumn("place", F.row_number().over(largest_first))
         .where(F.col("place") < min_baskets)
-        .select("basket", "item")
+        .select("basket", "item", "place")
     )
     proposing = in_large.join(set_aside, ["basket", "item"], "left_anti")
     proposed = (
-        _pairs_in_small_baskets(entries.where(F.isnull("size")))
+        _sift_pairs(_pairs_in_small_baskets(baskets.small), frequent)
         .unionByName(_pairs_by_tile(proposing, tile_items))
         .groupBy(*_PAIR)
         .agg(F.count("*").alias("proposed"))
+        .withColumn("lacking", min_baskets - F.col("proposed"))
     )
-    counted = _add_set_aside(proposed, set_aside, in_large)
-    return counted.where(F.col("pair_baskets") >= min_baskets)
+    # A pair that lacks n baskets can only gain them if each of its items has an n-th large one.
+    can_gain = set_aside.select("item", F.col("place").cast("long").alias("lacking"))
+    hopeful = _sift_pairs(proposed, can_gain, keep=F.col("lacking") <= 0)
+    return _add_set_aside(hopeful, set_aside, in_large, min_baskets)
+
 
+def _sift_pairs(pairs: DataFrame, items: DataFrame, keep: Column | bool = False) -> DataFrame:
+    """The pairs to ``keep`` and those whose items may both be in ``items``, without a shuffle."""
+    for side in _PAIR:
+        flagged = with_sieve_flag(pairs, "listed", items.withColumnRenamed("item", side))
+        pairs = flagged.where(F.col("listed") | keep).drop("listed")
+    return pairs
 
-def _pairs_in_small_baskets(entries: DataFrame) -> DataFrame:
-    baskets = entries.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
+
+def _pairs_in_small_baskets(baskets: DataFrame) -> DataFrame:
     later_items = F.slice("items", F.col("at") + 2, F.size("items"))
     return baskets.select("items", F.posexplode("items").alias("at", "item_a")).select(
         "item_a", F.explode(later_items).alias("item_b")
@@ -87,8 +117,10 @@ def _pairs_by_tile(entries: DataFrame, tile_items: int) -> DataFrame:
     )
 
 
-def _add_set_aside(pairs: DataFrame, set_aside: DataFrame, in_large: DataFrame) -> DataFrame:
-    """Complete each pair's count with the set-aside baskets that hold both of its items.
+def _add_set_aside(
+    pairs: DataFrame, set_aside: DataFrame, in_large: DataFrame, min_baskets: int
+) -> DataFrame:
+    """The pairs that reach ``min_baskets`` with the set-aside baskets that hold both their items.
 
     One that both items set aside counts at once; one that only one did is looked up for the other.
     """
@@ -107,9 +139,12 @@ def _add_set_aside(pairs: DataFrame, set_aside: DataFrame, in_large: DataFrame)
 
     certain = F.col("proposed") + F.size(F.array_intersect("aside_a", "aside_b"))
     doubtful = F.concat(lookups("a", "b"), lookups("b", "a"))
+    wanted = pairs.select(*_PAIR, certain.alias("certain"), F.inline_outer(doubtful))
     return (
-        pairs.select(*_PAIR, certain.alias("certain"), F.inline_outer(doubtful))
+        with_sieve_flag(wanted, "listed", in_large.select("basket", "item"))
+        .where(F.col("listed") | (F.col("certain") >= min_baskets))
         .join(in_large, ["basket", "item"], "left")
         .groupBy(*_PAIR)
         .agg((F.max("certain") + F.count("size")).alias("pair_baskets"))
+        .where(F.col("pair_baskets") >= min_baskets)
     )

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.session import in_bounded_tasks
+from tillhouse.session import checkpointed, in_bounded_tasks
 
 LARGE_SETTING = "spark.tillhouse.siftFromBytes"
 DEFAULT_LARGE = 8 << 20
@@ -59,6 +59,27 @@ def sifted(rows: DataFrame, *key_sets: DataFrame) -> DataFrame:
     return rows.where(" or ".join(flags)).drop(*flags)
 
 
+def split_by_key_size(
+    rows: DataFrame, keys: Sequence[Column | str], most: int
+) -> tuple[DataFrame, DataFrame]:
+    """Rows whose key surely has ``most`` rows or fewer, and all others. No key is on both sides.
+
+    The keys are counted on the call and the outcome is stored, so each use of a side is one scan
+    of ``rows``, which must read alike each time. A hot key sends one count per input partition.
+    """
+    key_hash = F.xxhash64(*keys)
+    sizes = rows.groupBy(key_hash.alias("_hash")).count()
+    larger = checkpointed(sizes.where(F.col("count") > most).drop("count"))
+    flagged, passes = _with_flag(rows, "_passes", key_hash, larger), F.col("_passes")
+    return flagged.where(~passes).drop("_passes"), flagged.where(passes).drop("_passes")
+
+
+def with_sieve_flag(rows: DataFrame, name: str, keys: DataFrame) -> DataFrame:
+    """Add whether each row may be in ``keys``, whose columns it must have in the same types."""
+    key_hash = F.xxhash64(*keys.columns)
+    return _with_flag(rows, name, key_hash, keys.select(key_hash.alias("_hash")))
+
+
 def _with_flag(rows: DataFrame, name: str, key_hash: Column, hashes: DataFrame) -> DataFrame:
     """Add whether each row's ``key_hash`` may be a ``_hash`` of ``hashes``."""
     own = F.col("_hash")

@@ -6,7 +6,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.cooccurrence import frequent_pairs
+from tillhouse.operators.cooccurrence import Baskets, frequent_pairs
 from tillhouse.operators.joins import join_on_keys
 from tillhouse.plans.star import Source, open_star
 from tillhouse.session import checkpointed
@@ -19,13 +19,12 @@ def basket_pairs(spark: SparkSession, source: Source, min_baskets: int = 3) -> D
     matter, and every basket counts, however large.
     """
     sales = open_star(spark, source).sales("trn_invc_id", "product_id")
-    contents = checkpointed(sales.toDF("basket", "item").distinct().dropna())
-    all_baskets = contents.select("basket").distinct().count()
-    item_baskets = contents.groupBy("item").count()
+    baskets = Baskets(checkpointed(sales.toDF("basket", "item").dropna()))
+    all_baskets = baskets.count()
 
-    pairs = frequent_pairs(contents, min_baskets).toDF("product_a", "product_b", "pair_baskets")
+    pairs = frequent_pairs(baskets, min_baskets).toDF("product_a", "product_b", "pair_baskets")
     for side in "ab":
-        counts = item_baskets.toDF(f"product_{side}", f"baskets_{side}")
+        counts = baskets.per_item.toDF(f"product_{side}", f"baskets_{side}")
         pairs = join_on_keys(pairs, counts, [f"product_{side}"])
     by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
     return pairs.withColumn("lift", F.col("pair_baskets") * float(all_baskets) / by_chance)
