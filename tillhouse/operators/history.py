compact_staging: shuffle only keys that have several versions

Symptom: compact_staging wrote and read 530 MB of shuffle for 45 MB of staged lines.
Evidence: All 2,174,625 rows went through the window with all their columns (506 MB), although 87% are the only version of their key and are always kept.
Fix: In a large table, the key counts feed the fixed-size sieve; rows that are surely alone are written straight from the scan, and only the others are shuffled and compared.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 956 -> 804 s, shuffle 5.14 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 1.73 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 210 -> 243 MB; at 6 GB of input CPU 3739 -> 3480 s, shuffle 30.62 -> 6.52 GB, spill 0.00 -> 0.00 GB, read 10.51 -> 11.10 GB, longest task 38 -> 33 s, peak JVM execution memory of a task 621 -> 537 MB; with hot keys, at 1 GB of input CPU 1162 -> 958 s, shuffle 6.58 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 2.31 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 377 -> 377 MB.

@@ -7,6 +7,7 @@ from tillhouse.contracts import Field, TableContract
 from tillhouse.functions.parsing import unreadable
 from tillhouse.operators.joins import broadcast_if_few, join_on_keys
 from tillhouse.operators.ordered import OrderedGroups
+from tillhouse.operators.sieve import split_by_key_size, worth_sifting
 from tillhouse.operators.versions import (
     LOAD,
     newest_versions,
@@ -20,17 +21,27 @@ from tillhouse.session import checkpointed
 
 
 def drop_unchanged_versions(staged: DataFrame, contract: TableContract) -> DataFrame:
-    """Keep each version whose stored values differ from those of the version just before it."""
+    """Keep each version whose stored values differ from those of the version just before it.
+
+    Of a large table, only keys that may have several versions are sorted and shuffled.
+    """
     typed_key = {f"_typed_{name}": typed_column(contract, name) for name in contract.key}
     versions = staged.withColumns(typed_key)
-    groups = OrderedGroups(versions, list(typed_key))
     values = F.struct(*non_key_columns(contract))
     order = [*version_order(contract), *contract.key]
-    return (
-        groups.with_previous(groups.thin_copies(versions), "_before", values, order)
-        .where(~values.eqNullSafe(F.col("_before")))
-        .select(*staged.columns)
-    )
+
+    def changes(rows: DataFrame) -> DataFrame:
+        groups = OrderedGroups(rows, list(typed_key))
+        return (
+            groups.with_previous(groups.thin_copies(rows), "_before", values, order)
+            .where(~values.eqNullSafe(F.col("_before")))
+            .select(*staged.columns)
+        )
+
+    if not worth_sifting(staged):
+        return changes(versions)
+    alone, rivals = split_by_key_size(versions, list(typed_key), most=1)
+    return alone.select(*staged.columns).unionByName(changes(rivals))
 
 
 def validity_periods(staged: DataFrame, contract: TableContract) -> DataFrame:
