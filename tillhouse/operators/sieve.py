@@ -31,16 +31,19 @@ def worth_sifting(rows: DataFrame) -> bool:
     return size >= large and bool(rows.inputFiles())
 
 
-def split_repeated(rows: DataFrame, keys: Sequence[Column | str]) -> tuple[DataFrame, DataFrame]:
+def split_repeated(
+    rows: DataFrame, keys: Sequence[Column | str], row_count: int | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Rows that are surely alone under their key, and all others.
 
-    ``rows`` is counted and then read three times. Key hashes are compared in tasks of bounded
-    size. Any number of rows can lack a part of their key, so those join the others uncompared.
+    ``rows`` is read three times. Key hashes are compared in tasks of bounded size, for which the
+    rows are counted first unless their ``row_count`` is given. Any number of rows can lack a part
+    of their key, so those join the others uncompared.
     """
     key_hash = F.xxhash64(*keys)
     incomplete = reduce(lambda some, missing: some | missing, map(F.isnull, keys))
     hashes = rows.where(~incomplete).select(key_hash.alias("_hash"))
-    counts = in_bounded_tasks(hashes, rows.count(), "_hash").groupBy("_hash").count()
+    counts = in_bounded_tasks(hashes, row_count or rows.count(), "_hash").groupBy("_hash").count()
     flagged = _with_flag(rows, "_passes", key_hash, counts.where(F.col("count") > 1))
     passes = F.col("_passes") | incomplete
     return flagged.where(~passes).drop("_passes"), flagged.where(passes).drop("_passes")

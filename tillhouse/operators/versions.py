@@ -90,11 +90,13 @@ def newest_versions(
     needed: Sequence[str] | None = None,
     per: Sequence[str] = (),
     rescan: bool = True,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Each key's newest version as stored, or its newest for each value of the ``per`` columns.
 
     Of a large table, only keys that may have several versions are sorted and shuffled. Finding
     them takes two more scans, so turn ``rescan`` off for rows that are costly to compute again.
+    A known ``row_count`` spares counting them; it only decides the number of tasks.
     """
     keys = [
         F.col(field.name) if field.key_decimals is None else F.round(field.name, field.key_decimals)
@@ -103,7 +105,7 @@ def newest_versions(
     order = version_order(contract, needed)
     versions, keys = with_typed_key(staged, contract), [*keys, *per]
     if rescan and worth_sifting(staged):
-        alone, rivals = split_repeated(versions, keys)
+        alone, rivals = split_repeated(versions, keys, row_count)
         newest = alone.unionByName(latest_per_key(rivals, keys, order))
     else:
         newest = latest_per_key(versions, keys, order)
@@ -115,12 +117,13 @@ def current_rows(
     contract: TableContract,
     columns: Sequence[str] | None = None,
     rescan: bool = True,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Each key's newest version, typed. Naming the ``columns`` narrows the scan and the shuffle.
 
     Values are typed after the choice, so an unreadable one never brings back an older version.
     """
-    newest = newest_versions(staged, contract, columns, rescan=rescan)
+    newest = newest_versions(staged, contract, columns, rescan=rescan, row_count=row_count)
     if columns is None:
         return newest.select(*typed_values(contract, [*contract.columns, *LINEAGE]))
     # Filters and join keys stay above a generator. Below it, each would parse its text again.

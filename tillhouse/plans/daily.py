@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from tillhouse.contracts import TableContract
-from tillhouse.contracts.retail import DELIVERED_TABLES, WEATHER
+from tillhouse.contracts.retail import DELIVERED_TABLES, TRANSACTIONS, WEATHER
 from tillhouse.functions.weather import DEFAULT_TIME_ZONE
 from tillhouse.plans.cleaning import clean_raw_files
 from tillhouse.plans.landing import land_files
@@ -13,7 +13,7 @@ from tillhouse.plans.loading import load_batches
 from tillhouse.plans.refresh import refresh_fact
 from tillhouse.plans.serving import export_fact, publish_fact
 from tillhouse.plans.snapshots import merge_into_snapshot, rebuild_snapshots
-from tillhouse.plans.star import Star
+from tillhouse.plans.star import LineTally, Star
 from tillhouse.plans.weather import fetch_missing_weather
 from tillhouse.run import STAMP_FORMAT, Run
 from tillhouse.session import run_concurrently
@@ -60,15 +60,33 @@ def run_daily(
             if not staging.exists(contract.staging_table):
                 staging.append(contract.staging_table, empty_table(spark, contract.staging_schema))
 
-    # The fact expects the retail types, which snapshots under other contracts need not have.
-    star = Star(staging, snapshots=serving if set(DELIVERED_TABLES) <= set(contracts) else None)
+    tally: LineTally | None = None
+
+    def fetch_weather() -> None:
+        nonlocal tally
+        tally = Star(staging).tally_lines()
+        fetch_missing_weather(staging, weather, run, time_zone, store_days=tally.store_days)
+
+    def valid_tally() -> LineTally | None:
+        """None if a restart skipped the weather, or if lines may have been staged since."""
+        return tally if tally and tally.covers(staging.staged(TRANSACTIONS)) else None
+
+    def build_snapshots() -> None:
+        row_counts = {TRANSACTIONS: tally.lines} if valid_tally() else None
+        rebuild_snapshots([*contracts, WEATHER], staging, serving, row_counts=row_counts)
+
+    def build_fact() -> None:
+        # The fact expects the retail types, which snapshots under other contracts need not have.
+        snapshots = serving if set(DELIVERED_TABLES) <= set(contracts) else None
+        publish_fact(Star(staging, snapshots, tally=valid_tally()), serving)
+
     stages: dict[str, Stage] = {
         "land": lambda: land_files(spark, contracts, lake, run),
         "clean": lambda: clean_raw_files(spark, contracts, lake, run),
         "load": load,
-        "weather": lambda: fetch_missing_weather(staging, weather, run, time_zone),
-        "snapshots": lambda: rebuild_snapshots([*contracts, WEATHER], staging, serving),
-        "fact": lambda: publish_fact(star, serving),
+        "weather": fetch_weather,
+        "snapshots": build_snapshots,
+        "fact": build_fact,
     }
     if incremental and (finished := _last_finished_run(folders, lake)):
         since = min(finished, run.time)

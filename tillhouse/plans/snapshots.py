@@ -1,6 +1,6 @@
 """Typed tables with one row per key, and the history behind them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,17 +21,26 @@ from tillhouse.sources.warehouse import Warehouse
 
 
 def rebuild_snapshots(
-    contracts: Sequence[TableContract], staging: Store, target: Store, strict: bool = False
+    contracts: Sequence[TableContract],
+    staging: Store,
+    target: Store,
+    strict: bool = False,
+    row_counts: Mapping[TableContract, int] | None = None,
 ) -> None:
     """Replace each ``snapshot_<table>`` by the table's current rows, typed, with lineage.
 
     Unreadable values become null. In ``strict`` mode, one in a current row fails that table's
-    rebuild instead, and its earlier snapshot stays.
+    rebuild instead, and its earlier snapshot stays. Otherwise, staging tables whose
+    ``row_counts`` are given are not counted again.
     """
-    build = strict_current_rows if strict else current_rows
 
     def rebuild(contract: TableContract) -> None:
-        target.replace(contract.snapshot_table, build(staging.staged(contract), contract))
+        staged = staging.staged(contract)
+        if strict:
+            rows = strict_current_rows(staged, contract)
+        else:
+            rows = current_rows(staged, contract, row_count=(row_counts or {}).get(contract))
+        target.replace(contract.snapshot_table, rows)
 
     run_concurrently(staging.spark, rebuild, contracts)
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +10,11 @@ from pyspark.sql import functions as F
 from tillhouse.contracts import TableContract
 from tillhouse.contracts.retail import DISCOUNTS, PRODUCTS, STORES, TRANSACTIONS, WEATHER
 from tillhouse.functions.dates import month_start, time_literal
-from tillhouse.functions.retail import SALE, store_tier
+from tillhouse.functions.retail import SALE, store_tier, total
 from tillhouse.functions.weather import round_coordinate
 from tillhouse.operators.sieve import worth_sifting
 from tillhouse.operators.versions import current_rows, typed_columns
-from tillhouse.session import in_bounded_tasks
+from tillhouse.session import checkpointed, in_bounded_tasks
 from tillhouse.sources.store import Store
 from tillhouse.sources.warehouse import Warehouse
 
@@ -40,21 +41,39 @@ def _line_columns(read: Callable[[list[str]], DataFrame], columns: Sequence[str]
     )
 
 
+class LineTally(NamedTuple):
+    """The distinct store days and the number of the lines in some files, to share between jobs."""
+
+    store_days: DataFrame
+    lines: int
+    files: frozenset[str]
+
+    def covers(self, lines: DataFrame) -> bool:
+        """Whether a table is still the tallied files. Of a database, that cannot be told."""
+        return bool(self.files) and self.files == frozenset(lines.inputFiles())
+
+
 class Star:
     """The current, typed rows of a store's tables.
 
     They are worked out from staging on each use, optionally as they stood ``before`` a load time.
     Given a store of ``snapshots``, those are read instead, which spares every report that shuffle.
+    Given a ``tally`` that covers the staged lines, none are read to count them or their store days.
     """
 
     def __init__(
-        self, store: Store, snapshots: Store | None = None, before: datetime | None = None
+        self,
+        store: Store,
+        snapshots: Store | None = None,
+        before: datetime | None = None,
+        tally: LineTally | None = None,
     ):
         if snapshots and before:
             raise ValueError("Stored snapshots cannot be read as of an earlier time.")
         self.store = store
         self._snapshots = snapshots
         self._before = before
+        self._tally = tally
 
     def current(self, contract: TableContract, *columns: str) -> DataFrame:
         """A table's current rows; all columns and lineage unless some are named."""
@@ -90,7 +109,8 @@ class Star:
         """Shuffle many lines once, to tasks of bounded size, for all that is done by ``keys``."""
         if not self.has_many_lines():
             return lines
-        return in_bounded_tasks(lines, self._stored_lines().count(), *keys)
+        at_most = self._tally.lines if self._tally else self._stored_lines().count()
+        return in_bounded_tasks(lines, at_most, *keys)
 
     def sales(self, *columns: str) -> DataFrame:
         """The ``lines`` that are sales."""
@@ -101,8 +121,17 @@ class Star:
 
         No versions are compared, so this costs a scan of two columns.
         """
+        if self._tally:
+            return self._tally.store_days
         return self.line_versions("store_id", "sale_day").distinct()
 
+    def tally_lines(self) -> LineTally:
+        """Find the ``store_days`` and count the ``line_versions`` in one scan."""
+        versions = self.line_versions("store_id", "sale_day")
+        per_day = checkpointed(versions.groupBy("store_id", "sale_day").count())
+        (lines,) = per_day.agg(total(F.col("count"))).first()
+        return LineTally(per_day.drop("count"), lines, frozenset(versions.inputFiles()))
+
     def stores(self) -> DataFrame:
         """Stores with their tier and rounded coordinates."""
         needed = ("str_id", "str_cntry", "str_city", "str_emply_num", "str_lat", "str_lon")

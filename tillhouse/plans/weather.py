@@ -52,13 +52,17 @@ _STORE_PLACE = ["str_id", "str_lat", "str_lon", "str_city", "str_cntry"]
 log = logging.getLogger(__name__)
 
 
-def sold_place_days(lines: DataFrame, stores: DataFrame) -> DataFrame:
+def sold_place_days(
+    lines: DataFrame, stores: DataFrame, store_days: DataFrame | None = None
+) -> DataFrame:
     """The place-days of staged lines at every place where their store has ever been.
 
     Lines are reduced to store days first, so a busy store weighs no more than a quiet one.
+    They are not read if those ``store_days`` are given, as a typed store id and a day.
     """
-    sale_day = typed_column(TRANSACTIONS, "trn_date").cast("date").alias("weather_date")
-    store_days = lines.select(*typed_columns(TRANSACTIONS, ["str_id"]), sale_day).distinct()
+    if store_days is None:
+        sale_day = typed_column(TRANSACTIONS, "trn_date").cast("date").alias("weather_date")
+        store_days = lines.select(*typed_columns(TRANSACTIONS, ["str_id"]), sale_day).distinct()
     places = stores.select(
         *typed_columns(STORES, ["str_id"]),
         cache_coordinate(typed_column(STORES, "str_lat")).alias("latitude"),
@@ -66,7 +70,7 @@ def sold_place_days(lines: DataFrame, stores: DataFrame) -> DataFrame:
         F.col("str_city").alias("city"),
         F.col("str_cntry").alias("country"),
     ).distinct()
-    return named_place_days(store_days.join(places, "str_id"))
+    return named_place_days(store_days.toDF("str_id", "weather_date").join(places, "str_id"))
 
 
 def named_place_days(store_days: DataFrame) -> DataFrame:
@@ -103,15 +107,17 @@ class WeatherCache:
         cached = self._store.staged(WEATHER).where(self._in_scope)
         return place_days.join(cached.select("weather_date", *coordinates), PLACE_DAY, "left_anti")
 
-    def missing(self, since: datetime | None = None) -> DataFrame:
-        """The uncached place-days of all staged lines.
+    def missing(
+        self, since: datetime | None = None, store_days: DataFrame | None = None
+    ) -> DataFrame:
+        """The uncached place-days of all staged lines, whose ``store_days`` may be given.
 
         If all that was loaded before ``since`` has been asked for, they are found from the later
         lines and the failed requests. Earlier lines are read only if a store has a new place.
         """
         store, stores = self._store, self._store.staged(STORES)
         if since is None:
-            return self.uncached(sold_place_days(store.staged(TRANSACTIONS), stores))
+            return self.uncached(sold_place_days(store.staged(TRANSACTIONS), stores, store_days))
         wanted = [
             sold_place_days(store.staged_since(TRANSACTIONS, since), stores),
             self.latest_attempts().where(F.col("outcome") != OK).select(_NAMED_PLACE_DAY),
@@ -119,7 +125,7 @@ class WeatherCache:
         earlier = stores.where(F.col("created_at") < time_literal(since))
         moved = checkpointed(stores.select(_STORE_PLACE).subtract(earlier.select(_STORE_PLACE)))
         if not moved.isEmpty():
-            wanted.append(sold_place_days(store.staged(TRANSACTIONS), moved))
+            wanted.append(sold_place_days(store.staged(TRANSACTIONS), moved, store_days))
         return self.uncached(named_place_days(union_all(wanted)))
 
     def latest_attempts(self) -> DataFrame:
@@ -156,13 +162,15 @@ def fetch_missing_weather(
     run: Run,
     time_zone: str = DEFAULT_TIME_ZONE,
     since: datetime | None = None,
+    store_days: DataFrame | None = None,
 ) -> None:
     """Ask once for each missing place-day. A rejected one stays missing for the next run.
 
     ``since`` is the time of an earlier run of this job, and spares it the lines loaded before.
+    The ``store_days`` of all staged lines, if they are known, spare it the scan of those.
     """
     cache = WeatherCache(store)
-    requests = cache.next_requests(cache.missing(since), OK)
+    requests = cache.next_requests(cache.missing(since, store_days), OK)
     cache.log(source.ask(with_request(requests, time_zone)), run)
     cache.fill_from_log(run)
 
